@@ -1,14 +1,21 @@
 """The declared types, defaults and constraints of a table, applied to DataFrames."""
 
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.runtime import small_frame
 from lendlake.tables import Field, Table
 
 
+def with_computed_columns(frame: DataFrame, table: Table) -> DataFrame:
+    computed = {field.name: F.expr(field.formula) for field in table.fields if field.formula}
+    return frame.withColumns(computed) if computed else frame
+
+
 def conform(frame: DataFrame, table: Table, *extra: str) -> DataFrame:
     """The table's columns in their declared order and types, followed by ``extra``.
 
@@ -16,45 +23,89 @@ def conform(frame: DataFrame, table: Table, *extra: str) -> DataFrame:
     """
     present = set(frame.columns)
 
-    def source(field: Field) -> str:
-        return field.formula or (field.name if field.name in present else field.default or "null")
+    def declared(field: Field) -> str:
+        value = field.name if field.name in present else field.default or "null"
+        return f"cast({value} as {field.type}) as {field.name}"
 
-    return frame.selectExpr(*(f"cast({source(field)} as {field.type}) as {field.name}" for field in table.fields), *extra)
+    return with_computed_columns(frame.selectExpr(*map(declared, table.delivered), *extra), table)
 
 
-def is_too_long(field: Field) -> Column:
-    return F.length(field.name) > field.length
+def too_long(field: Field) -> str:
+    """The SQL condition for text with more code points than declared."""
+    return f"length({field.name}) > {field.length}"
 
 
-def _rule(column_name: str, rule_name: str, violations: Column) -> Column:
-    return F.struct(
-        F.lit(column_name).alias("column_name"), F.lit(rule_name).alias("rule_name"), violations.alias("violations")
-    )
+class _Rule(NamedTuple):
+    """A rule is broken by one value (``condition``) or judged against the keys of a table (``keys_of``)."""
 
+    table: Table
+    column: str
+    name: str
+    condition: str | None = None
+    keys_of: Table | None = None
 
-def _value_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """Every rule that looks at one value at a time, in a single scan."""
+
+def _rules(table: Table) -> list[_Rule]:
     required = [field.name for field in table.delivered if not field.nullable]
-    rules = [_rule(name, "not_null", F.count_if(F.isnull(name))) for name in required]
-    rules += [_rule(field.name, "max_length", F.count_if(is_too_long(field))) for field in table.fields if field.length]
-    return rows.agg(F.array(*rules).alias("rules")).select(F.inline("rules"))
+    return [
+        _Rule(table, table.key, "primary_key", keys_of=table),
+        *(_Rule(table, field.name, "foreign_key", keys_of=field.parent) for field in table.foreign_keys),
+        *(_Rule(table, name, "not_null", f"{name} is null") for name in required),
+        *(_Rule(table, field.name, "max_length", too_long(field)) for field in table.fields if field.length),
+    ]
+
 
+def _value_violations(frames: Mapping[Table, DataFrame], rules: Sequence[_Rule]) -> DataFrame:
+    """One row per broken value rule and table row, from a single scan of each table."""
 
-def _key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    repeats = F.count("*") - F.count_distinct(table.key)
-    return rows.agg(_rule(table.key, "primary_key", repeats).alias("rule")).select("rule.*")
+    def broken(table: Table) -> DataFrame:
+        checks = {number: rule.condition for number, rule in enumerate(rules) if rule.table is table and rule.condition}
+        numbers = ", ".join(f"if({condition}, {number}, null)" for number, condition in checks.items())
+        suspects = frames[table].where(" or ".join(checks.values()))
+        return suspects.selectExpr(f"explode(array({numbers})) as rule_no", "1L as violations")
 
+    return reduce(DataFrame.union, map(broken, frames)).dropna()
 
-def _foreign_key_violations(rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
-    """Rows are counted per value first, so a hot key reaches the join as one row."""
-    known = parent.select(F.col(field.parent.key).alias(field.name))
-    orphans = rows.groupBy(field.name).count().join(known, field.name, "left_anti")
-    orphan_rows = F.zeroifnull(F.sum(F.when(F.isnotnull(field.name), F.col("count"))))
-    return orphans.agg(_rule(field.name, "foreign_key", orphan_rows).alias("rule")).select("rule.*")
 
+def _key_violations(frames: Mapping[Table, DataFrame], rules: Sequence[_Rule]) -> DataFrame:
+    """Repeated keys and orphans from one aggregation, without a join.
 
-def count_violations(rows: DataFrame, table: Table, read_parent: Callable[[Table], DataFrame]) -> DataFrame:
-    """One row per declared rule of the table, with the number of ``rows`` that break it."""
-    parts = [_value_violations(rows, table), _key_violations(rows, table)]
-    parts += [_foreign_key_violations(rows, field, read_parent(field.parent)) for field in table.foreign_keys]
-    return reduce(DataFrame.union, parts).select(F.lit(table.name).alias("table_name"), "*")
+    Each key value is counted once per column that can hold it. Slot 0 is the primary key and the others are the
+    foreign keys that point at it, so a hot key leaves each task as a single row.
+    """
+    holders = [
+        sorted(
+            (number for number, rule in enumerate(rules) if rule.keys_of is table),
+            key=lambda number: rules[number].name != "primary_key",
+        )
+        for table in frames
+    ]
+    occurrences = (
+        frames[rules[number].table].selectExpr(f"{owner} as owner", f"{rules[number].column} as key", f"{slot} as slot")
+        for owner, numbers in enumerate(holders)
+        for slot, number in enumerate(numbers)
+    )
+    own, *uses = (F.count_if(F.col("slot") == slot) for slot in range(max(map(len, holders))))
+    repeats = F.when(F.isnull("key"), own).otherwise(own - 1)
+    orphans = [F.when(F.isnotnull("key") & (own == 0), count) for count in uses]
+    return (
+        reduce(DataFrame.union, occurrences)
+        .groupBy("owner", "key")
+        .agg(F.array(repeats, *orphans).alias("by_slot"))
+        .select("owner", F.posexplode("by_slot").alias("slot", "violations"))
+        .where(F.col("violations") > 0)
+        .select(F.lit(holders)[F.col("owner")][F.col("slot")].alias("rule_no"), "violations")
+    )
+
+
+def count_violations(frames: Mapping[Table, DataFrame]) -> DataFrame:
+    """One row per declared rule of the tables, with the rows that break it. A fact's dimensions must be among them."""
+    rules = [rule for table in frames for rule in _rules(table)]
+    labels = [(number, rule.table.name, rule.column, rule.name) for number, rule in enumerate(rules)]
+    counts = _value_violations(frames, rules).union(_key_violations(frames, rules))
+    counts = counts.groupBy("rule_no").agg(F.sum("violations").alias("violations"))
+    return (
+        small_frame(counts.sparkSession, labels, "rule_no int, table_name string, column_name string, rule_name string")
+        .join(counts, "rule_no", "left")
+        .select("table_name", "column_name", "rule_name", F.zeroifnull("violations").alias("violations"))
+    )

@@ -33,6 +33,11 @@ def latest_snapshots(loans: DataFrame) -> DataFrame:
     return last_per_key(loans, ["loan_id"], SNAPSHOT_ORDER)
 
 
+def latest_messages(payment_feed: DataFrame) -> DataFrame:
+    """The message that stands for each payment, after repeats and corrections."""
+    return last_per_key(payment_feed, ["txn_id"], ["message_id"])
+
+
 def earliest_snapshots(loans: DataFrame) -> DataFrame:
     """Each loan as it first stood."""
     return first_per_key(loans, ["loan_id"], SNAPSHOT_ORDER)

@@ -1,0 +1,22 @@
+"""The check that stands between a load and its release."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lendlake.errors import LoadRefused
+from lendlake.operators.constraints import count_violations
+from lendlake.tables import Table
+
+
+def require_integrity(frames: Mapping[Table, DataFrame]) -> None:
+    """Refuse repeated keys, orphans and missing required values.
+
+    Two findings pass: overlong text, which harms no report, and the missing risk level of an unscored customer.
+    """
+    is_tolerated = (F.col("rule_name") == "max_length") | (F.col("column_name") == "risk_level")
+    broken = count_violations(frames).where((F.col("violations") > 0) & ~is_tolerated).collect()
+    if broken:
+        findings = (f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count in sorted(broken))
+        raise LoadRefused("Nothing was published: " + "; ".join(findings))

@@ -19,8 +19,7 @@ def warehouse_constraint_check(spark: SparkSession, source: Source) -> DataFrame
     warehouse = open_warehouse(spark, source, verify=True)
     for table in tables.WAREHOUSE:
         require_columns(warehouse.table(table), table)
-    checks = (count_violations(warehouse.table(table), table, warehouse.table) for table in tables.WAREHOUSE)
-    return reduce(DataFrame.union, checks)
+    return count_violations({table: warehouse.table(table) for table in tables.WAREHOUSE})
 
 
 def warehouse_row_counts(spark: SparkSession, source: Source) -> DataFrame:

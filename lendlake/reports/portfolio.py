@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from lendlake.functions.credit import STEP_DAYS, WRITTEN_OFF
 from lendlake.operators.joins import join_catalog
 from lendlake.operators.loans import with_implied_rate
 from lendlake.operators.picking import SNAPSHOT_ORDER, last_per_key, latest_snapshots
+from lendlake.runtime import small_frame
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -137,12 +137,8 @@ def lifetime_write_off_probability(spark: SparkSession, source: Source) -> DataF
         if count and not is_final and state != WRITTEN_OFF:
             moves[state, target] = count
     chances = _write_off_chances(moves)
-    result = {
-        "state_id": pa.array(transitions.keys(), pa.string()),
-        "transitions": pa.array(transitions.values(), pa.int64()),
-        "write_off_probability": pa.array([chances.get(state, 0.0) for state in transitions], pa.float64()),
-    }
-    return spark.createDataFrame(pa.table(result))
+    rows = [(state, count, chances.get(state, 0.0)) for state, count in transitions.items()]
+    return small_frame(spark, rows, "state_id string, transitions bigint, write_off_probability double")
 
 
 def loan_effective_rate(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,8 @@
 WITH income AS (
     SELECT customer_sk, commission AS fees, 0 AS accrued FROM fact_transactions WHERE status = 'success'
     UNION ALL
-    (SELECT DISTINCT ON (loan_id) customer_sk, 0, accrued_interest FROM fact_loans
-     ORDER BY date_sk DESC, snapshot_sk DESC)
+    (SELECT customer_sk, 0, accrued_interest FROM fact_loans
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY date_sk DESC, snapshot_sk DESC) = 1)
 )
 SELECT customer_sk, segment,
        sum(fees)::DECIMAL(24, 4) AS commission,

@@ -1,13 +1,14 @@
 WITH current_versions AS (
-    SELECT DISTINCT ON (customer_id) * FROM dim_customer WHERE is_current ORDER BY customer_sk DESC
+    SELECT * FROM dim_customer WHERE is_current
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY customer_sk DESC) = 1
 ), payments AS (
     SELECT customer_id, count(*) AS n, sum(amount) AS paid, max(cal_date) AS last_txn_on
     FROM fact_transactions JOIN dim_calendar USING (date_sk) JOIN dim_customer USING (customer_sk)
     WHERE status = 'success'
     GROUP BY ALL
 ), latest AS (
-    SELECT DISTINCT ON (loan_id) * FROM fact_loans JOIN dim_calendar USING (date_sk)
-    ORDER BY cal_date DESC, snapshot_sk DESC
+    SELECT * FROM fact_loans JOIN dim_calendar USING (date_sk)
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY cal_date DESC, snapshot_sk DESC) = 1
 ), loans AS (
     SELECT customer_id, count(*) AS n, sum(balance) AS owed, max(dpd) AS worst_dpd
     FROM latest JOIN dim_customer USING (customer_sk)

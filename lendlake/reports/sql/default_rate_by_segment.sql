@@ -1,7 +1,9 @@
 WITH origins AS (
-    SELECT DISTINCT ON (loan_id) loan_id, customer_sk, principal FROM fact_loans ORDER BY date_sk, snapshot_sk
+    SELECT loan_id, customer_sk, principal FROM fact_loans
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY date_sk, snapshot_sk) = 1
 ), losses AS (
-    SELECT DISTINCT ON (loan_id) loan_id, balance FROM fact_loans WHERE is_written_off ORDER BY date_sk, snapshot_sk
+    SELECT loan_id, balance FROM fact_loans WHERE is_written_off
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY date_sk, snapshot_sk) = 1
 )
 SELECT segment,
        count(*) AS total_loans,

@@ -1,8 +1,8 @@
 -- Walks the chain for 2,000 steps, by which the chances have stopped changing.
 WITH RECURSIVE daily AS (
-    SELECT DISTINCT ON (loan_id, cal_date) *
+    SELECT *
     FROM fact_loans JOIN dim_calendar USING (date_sk) JOIN dim_loan_state USING (state_sk)
-    ORDER BY snapshot_sk DESC
+    QUALIFY row_number() OVER (PARTITION BY loan_id, cal_date ORDER BY snapshot_sk DESC) = 1
 ), moves AS MATERIALIZED (
     SELECT a.state_id AS origin, b.state_id AS target, a.is_final, count(*) AS n,
            count(*) / sum(count(*)) OVER (PARTITION BY a.state_id) AS share

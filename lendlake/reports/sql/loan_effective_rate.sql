@@ -1,6 +1,7 @@
 -- Bisection between zero and the rate of an endless loan.
 WITH RECURSIVE latest AS (
-    SELECT DISTINCT ON (loan_id) * FROM fact_loans ORDER BY date_sk DESC, snapshot_sk DESC
+    SELECT * FROM fact_loans
+    QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY date_sk DESC, snapshot_sk DESC) = 1
 ), search AS (
     SELECT loan_id, product_sk, annual_rate, installments_total AS n, principal / installment AS factor,
            0 AS halvings, installment / principal / 2 AS rate, installment / principal / 4 AS step

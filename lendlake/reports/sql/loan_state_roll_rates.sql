@@ -1,7 +1,7 @@
 WITH daily AS (
-    SELECT DISTINCT ON (loan_id, cal_date) *
+    SELECT *
     FROM fact_loans JOIN dim_calendar USING (date_sk) JOIN dim_loan_state USING (state_sk)
-    ORDER BY snapshot_sk DESC
+    QUALIFY row_number() OVER (PARTITION BY loan_id, cal_date ORDER BY snapshot_sk DESC) = 1
 )
 SELECT a.cal_year, a.cal_quarter, a.state_id AS from_state, b.state_id AS to_state,
        count(*) AS transitions,

@@ -1,7 +1,7 @@
 WITH month_ends AS (
-    SELECT DISTINCT ON (loan_id, cal_year, cal_month) *
+    SELECT *
     FROM fact_loans JOIN dim_calendar USING (date_sk)
-    ORDER BY cal_date DESC, snapshot_sk DESC
+    QUALIFY row_number() OVER (PARTITION BY loan_id, cal_year, cal_month ORDER BY cal_date DESC, snapshot_sk DESC) = 1
 )
 SELECT cal_year, cal_month, state_id, regulatory_category,
        count(*) AS loan_count,

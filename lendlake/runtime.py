@@ -3,16 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lendlake.errors import ConfigurationError
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -31,6 +33,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether tasks run inside the session's own process rather than on a cluster."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_process(spark):
             raise ConfigurationError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="lendlake-")
     if context.getCheckpointDir() is None:
@@ -58,13 +65,22 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 4
-) -> list[Result]:
-    """Apply ``action`` to independent items side by side, so that small Spark jobs fill the gaps of large ones.
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few literal rows. Going through Arrow gives Spark their exact size and starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: int = 4) -> list[Result]:
+    """Run independent actions side by side, so that small Spark jobs fill the gaps of large ones.
 
     The jobs stay in the caller's job group. A failure is raised once the other actions have ended.
     """
-    with ThreadPoolExecutor(workers) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        wait(futures)
+    finally:
+        pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]

@@ -9,8 +9,7 @@ class Folder:
     """A folder on shared storage. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,10 +25,11 @@ class Folder:
         """The names of the folder's entries, sorted."""
         if not self._fs.exists(self._path):
             return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
-        # Joined in the JVM, because fetching entries one by one costs several calls each.
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))

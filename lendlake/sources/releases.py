@@ -11,7 +11,9 @@ highest release: they see all of a job or none of it, and a job that stops midwa
     <location>/fact/fact_loans/7-9ab2…/month=202412/part-….parquet
 """
 
+import copy
 import json
+import threading
 import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -27,7 +29,12 @@ class StoredTable(NamedTuple):
     """Parquet folders, and the schema to read them with."""
 
     schema: str
-    folders: Sequence[str]
+    folders: list[str]
+
+    def moved(self, old: str, new: str) -> "StoredTable":
+        """The same table with the prefix ``old`` of its folders changed to ``new``."""
+        folders = [new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in self.folders]
+        return StoredTable(self.schema, folders)
 
 
 def _schema_text(schema: StructType) -> str:
@@ -43,25 +50,30 @@ class Release:
 
     def __init__(self, spark: SparkSession, location: str, number: int | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self._releases = Folder(spark, f"{location}/_releases")
+        self.location = self._releases.url.removesuffix("/_releases")
         self.tables: dict[str, StoredTable] = {}
-        self._releases = Folder(spark, f"{self.location}/_releases")
         self.number = _highest_number(self._releases) if number is None else number
         if self.number:
             self._restore(self._releases, self.number)
 
     def _restore(self, log: Folder, number: int) -> dict:
         record = json.loads(log.read_text(f"{number}.json"))
-        self.tables = {name: StoredTable(**table) for name, table in record["tables"].items()}
+        self.tables = {
+            name: StoredTable(**table).moved("./", f"{self.location}/") for name, table in record["tables"].items()
+        }
         return record
 
     def scan(self, table: StoredTable) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*table.folders)
 
-    def read(self, name: str) -> DataFrame:
+    def stored(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise InputError(f"{self.location} has no table {name}.")
-        return self.scan(self.tables[name])
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        return self.scan(self.stored(name))
 
 
 class Draft(Release):
@@ -72,9 +84,10 @@ class Draft(Release):
     """
 
     def __init__(self, spark: SparkSession, location: str, run_id: str | None = None):
-        super().__init__(spark, Folder(spark, location).url)
+        super().__init__(spark, location)
         self.number += 1
         self._published = dict(self.tables)
+        self._lock = threading.Lock()
         self._steps: list[str] = []
         self._progress = Folder(spark, f"{self.location}/_runs/{run_id}/{self.number}") if run_id else None
         if self._progress and (saved := _highest_number(self._progress)):
@@ -92,7 +105,9 @@ class Draft(Release):
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.tables[name] = self.write(name, rows, partition_by)
+        written = self.write(name, rows, partition_by)
+        # Without rows there are no partitions, but other tools need a folder to point at.
+        self.tables[name] = written if written.folders else self.write(name, self.scan(written))
         return self.read(name)
 
     def append(
@@ -110,22 +125,34 @@ class Draft(Release):
         self.tables[name] = StoredTable(schema, [*(kept for kept in folders if kept not in dropped), *added.folders])
         return self.scan(added)
 
-    def step(self, name: str, action: Callable[[], object]) -> None:
-        """Run one step of a job, unless an earlier attempt at the same run finished it."""
-        if name not in self._steps:
-            action()
+    def step(self, name: str, action: Callable[["Draft"], object]) -> None:
+        """Run one step of a job, unless an earlier attempt at the same run finished it.
+
+        The action gets a draft of its own, whose changes count only once it has ended. Steps that change
+        different tables can therefore run side by side.
+        """
+        if name in self._steps:
+            return
+        start, branch = dict(self.tables), copy.copy(self)
+        branch.tables = dict(start)
+        action(branch)
+        with self._lock:
+            self.tables.update({key: table for key, table in branch.tables.items() if table != start.get(key)})
             self._steps.append(name)
             if self._progress:
                 self._record(self._progress, len(self._steps))
 
-    def publish(self) -> None:
-        """Show all changes to readers at once. A draft without changes publishes nothing."""
-        if self.tables != self._published:
-            self._record(self._releases, self.number)
-            self._published = dict(self.tables)
-            self.number += 1
+    def publish(self, **written: StoredTable) -> None:
+        """Show all changes, and the tables in ``written``, to readers at once. Without changes it does nothing."""
+        with self._lock:
+            self.tables.update(written)
+            if self.tables != self._published:
+                self._record(self._releases, self.number)
+                self._published = dict(self.tables)
+                self.number += 1
 
     def _record(self, log: Folder, number: int) -> None:
-        tables = {name: table._asdict() for name, table in sorted(self.tables.items())}
+        # Folders are recorded relative to the location, so that a copy of the warehouse stands on its own.
+        tables = {name: table.moved(f"{self.location}/", "./")._asdict() for name, table in sorted(self.tables.items())}
         if not log.create_text(f"{number}.json", json.dumps({"steps": self._steps, "tables": tables}, indent=1)):
             raise ConcurrentPublish(f"Another job changed {self.location} while this one ran.")

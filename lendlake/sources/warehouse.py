@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lendlake import tables
 from lendlake.errors import InputError
 from lendlake.functions.payments import is_success
+from lendlake.operators.constraints import with_computed_columns
 from lendlake.operators.joins import join_catalog
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release
@@ -53,15 +54,17 @@ class Warehouse:
 
     def table(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
-            frame = self._read(table)
-            computed = {field.name: F.expr(field.formula) for field in table.fields if field.formula}
-            self._opened[table.name] = frame.withColumns(computed) if computed else frame
+            self._opened[table.name] = with_computed_columns(self._read(table), table)
         return self._opened[table.name]
 
     @property
     def successful_transactions(self) -> DataFrame:
         return self.transactions.where(is_success())
 
+    def next_key(self, table: Table) -> int:
+        """The key that follows the table's greatest."""
+        return (self.table(table).agg(F.max(table.key)).first()[0] or 0) + 1
+
     def calendar_span(self) -> tuple[date, date]:
         """The first and the last day of the calendar."""
         first_day, last_day = self.calendar.agg(F.min("cal_date"), F.max("cal_date")).first()

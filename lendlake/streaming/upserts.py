@@ -1,0 +1,69 @@
+"""Upserts into Parquet tables that write only what a batch changed.
+
+The keys of a batch are scattered over the whole table, so rewriting the files they touch would rewrite nearly all
+of them every time. A batch is instead stored as one more folder, and reading merges the folders. Folders are folded
+together as they pile up.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lendlake.operators.joins import is_small
+from lendlake.sources.files import Folder
+from lendlake.sources.releases import Draft, Release, StoredTable
+
+MAX_FOLDERS = 16
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table in which ``merge`` decides what stands, given any mix of old, new and repeated rows."""
+
+    name: str
+    merge: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
+        """Store already merged rows on top of the table, and return them as stored."""
+        if self.name in draft.tables and len(draft.stored(self.name).folders) >= MAX_FOLDERS:
+            self._fold(draft)
+        return draft.append(self.name, rows)
+
+    def read(self, release: Release) -> DataFrame:
+        return self.merge(release.read(self.name))
+
+    def read_keys(self, release: Release, keys: DataFrame) -> DataFrame:
+        """The rows of some keys. The others are dropped during the scan if the keys are few enough to broadcast."""
+        wanted = F.broadcast(keys) if is_small(keys) else keys.distinct()
+        return self.merge(release.read(self.name).join(wanted, keys.columns, "left_semi"))
+
+    def _fold(self, draft: Draft) -> None:
+        """Merge the newest folders. An older one joins in only once they outweigh it, so big ones rarely do."""
+        schema, folders = draft.stored(self.name)
+        sizes = [Folder(draft.spark, folder).size() for folder in folders]
+        start = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), -2)
+        newest = folders[start:]
+        draft.append(self.name, self.merge(draft.scan(StoredTable(schema, newest))), instead_of=newest)
+
+
+class GroupedTable:
+    """A table in which a batch replaces all rows of a key, possibly by none."""
+
+    def __init__(self, name: str, key: str):
+        self._key = key
+        self._versions = MergedTable(name, self._newest)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("_release")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+    def replace_groups(self, draft: Draft, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the only rows of ``keys``. A marker for each key withdraws the rows it had before."""
+        markers = keys.distinct().withColumn("_is_marker", F.lit(True))
+        versions = rows.unionByName(markers, allowMissingColumns=True).withColumn("_release", F.lit(draft.number))
+        self._versions.upsert(draft, versions)
+
+    def read(self, release: Release) -> DataFrame:
+        return self._versions.read(release).where(F.isnull("_is_marker")).drop("_is_marker", "_release")

@@ -55,6 +55,9 @@ class Table:
         """The delivered columns as a Spark schema string."""
         return ", ".join(f"{field.name} {field.type}" for field in self.delivered)
 
+    def field(self, name: str) -> Field:
+        return {field.name: field for field in self.fields}[name]
+
     def widened(self, **types: str) -> "Table":
         """The same table with roomier types for the named columns."""
         fields = tuple(replace(field, type=types.get(field.name, field.type)) for field in self.fields)
