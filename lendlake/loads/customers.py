@@ -10,6 +10,7 @@ from lendlake.functions.dates import strict_date
 from lendlake.loads.load import Load, loading
 from lendlake.operators import history
 from lendlake.operators.constraints import conform, too_long
+from lendlake.operators.joins import narrowed_to
 from lendlake.operators.ordering import number_rows
 from lendlake.runtime import checkpoint, run_together
 from lendlake.sources.csv_files import DAMAGED_LINE, read_csv
@@ -83,6 +84,10 @@ def customer_dimension_build(spark: SparkSession, source: str, location: str | N
     return load.customers.select(*_VERSION_COLUMNS, "risk_level", "district")
 
 
+def _judged_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    return history.judge_changes(_daily_changes(feed), narrowed_to(stored, feed, "customer_id"))
+
+
 def _ignored_changes(feed: DataFrame, judged: DataFrame) -> DataFrame:
     """The feed records that opened no version. Those that were never judged lost to a later one of their day."""
     outcomes = judged.select("change_id", F.coalesce("reason", F.lit("applied")).alias("reason"))
@@ -100,7 +105,7 @@ def merge_customers(load: Load, feed: DataFrame) -> None:
     Every change is recorded once: with the key of the version it opened, or with the reason for ignoring it.
     """
     stored = load.customers
-    judged = checkpoint(history.judge_changes(_daily_changes(feed), stored))
+    judged = checkpoint(_judged_changes(feed, stored))
     ignored = load.unseen(_ignored_changes(feed, judged), "change_id", _APPLIED, _IGNORED)
 
     def write_dimension() -> None:
@@ -123,6 +128,6 @@ def customer_dimension_merge(
     feed = read_extract(spark, source, CUSTOMER_FEED)
     with loading(spark, location, dry_run_from=source) as load:
         merge_customers(load, feed)
-        if recheck and history.judge_changes(_daily_changes(feed), load.customers).where(F.isnull("reason")).count():
+        if recheck and _judged_changes(feed, load.customers).where(F.isnull("reason")).count():
             raise LoadRefused("Merging the customer changes again would open further versions.")
     return load.customers.select(*_VERSION_COLUMNS, "district")

@@ -11,11 +11,11 @@ from lendlake.functions.dates import REPORTING_DAY
 from lendlake.functions.text import business_id
 from lendlake.loads.load import Load, first_member, loading
 from lendlake.operators.constraints import conform
-from lendlake.operators.history import Timeline
-from lendlake.operators.joins import join_catalog, lookup
+from lendlake.operators.joins import join_catalog, lookup, narrowed_to
 from lendlake.operators.loans import build_snapshots, term_problems, with_terms
-from lendlake.operators.ordering import number_rows
-from lendlake.runtime import checkpoint, run_together
+from lendlake.operators.ordering import assign_keys
+from lendlake.operators.timeline import Timeline
+from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.warehouse import Warehouse
 from lendlake.tables import ARREARS_FEED, CHANNELS, LOAN_CONTRACTS, LOANS
@@ -31,7 +31,7 @@ _LOADED_LOANS = LOANS.widened(
 
 def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Each distinct contract with its loan id, keys and terms, and a ``reason`` if it cannot be accepted."""
-    timeline = Timeline(warehouse.customers, warehouse.calendar_span())
+    timeline = Timeline(narrowed_to(warehouse.customers, delivered, "customer_id"), warehouse.calendar_span())
     days = warehouse.calendar.withColumnsRenamed({"cal_date": "disbursed_on", "date_sk": "disbursed_date_sk"})
     contracts = delivered.distinct()
     contracts = timeline.resolve(contracts, "disbursed_on", "customer_sk", spread_by="contract_no", skew_of=delivered)
@@ -127,12 +127,12 @@ def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horiz
     """
     wanted = _as_fact_rows(load, build_snapshots(contracts, movements, horizon))
     stored = lookup(load.loans, contracts.select("loan_id"), "loan_id", spread_by=LOANS.key, how="left_semi")
-    differences = checkpoint(
+    is_missing, is_outdated = F.isnull("_stored_key"), F.isnull("_is_wanted")
+    differences = (
         wanted.withColumn("_is_wanted", F.lit(True))
-        .join(stored.select(LOANS.key, *wanted.columns), wanted.columns, "full")
-        .where(F.isnull("_is_wanted") | F.isnull(LOANS.key))
+        .join(stored.select(F.col(LOANS.key).alias("_stored_key"), *wanted.columns), wanted.columns, "full")
+        .where(is_missing | is_outdated)
     )
-    missing = differences.where(F.isnull(LOANS.key))
-    numbered = number_rows(missing, ["date_sk", "loan_id"], LOANS.key, start=load.next_key(LOANS))
-    load.delete(LOANS, differences.where(F.isnull("_is_wanted")))
-    load.append(LOANS, conform(numbered, _LOADED_LOANS))
+    keyed = assign_keys(differences, LOANS.key, start=load.next_key(LOANS), where=is_missing)
+    load.delete(LOANS, keyed.where(is_outdated).select(F.col("_stored_key").alias(LOANS.key), "date_sk"))
+    load.append(LOANS, conform(keyed.where(is_missing), _LOADED_LOANS))

@@ -10,10 +10,10 @@ from lendlake.functions.payments import STATUSES, commission, failure_reason
 from lendlake.loads.load import Load, first_member, loading
 from lendlake.loads.merchants import source_code
 from lendlake.operators.constraints import conform, too_long
-from lendlake.operators.history import Timeline
-from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup, not_yet_in
-from lendlake.operators.ordering import number_rows
+from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup, narrowed_to, not_yet_in
+from lendlake.operators.ordering import assign_keys
 from lendlake.operators.picking import last_per_key, latest_messages
+from lendlake.operators.timeline import Timeline
 from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.warehouse import Warehouse
@@ -70,7 +70,7 @@ def payment_feed_validation(spark: SparkSession, source: str, location: str | No
 
 def _with_dimension_keys(warehouse: Warehouse, messages: DataFrame, feed: DataFrame) -> DataFrame:
     """Messages with the keys and prices that their codes stand for, and a ``reason`` if they cannot be loaded."""
-    timeline = Timeline(warehouse.customers, warehouse.calendar_span())
+    timeline = Timeline(narrowed_to(warehouse.customers, feed, "customer_id"), warehouse.calendar_span())
     messages = messages.withColumn("cal_date", F.col("occurred_at").cast("date"))
     messages = timeline.resolve(messages, "cal_date", "customer_sk", spread_by="message_id", skew_of=feed)
     messages = lookup(messages, _merchants_by_code(warehouse), "merchant_id", spread_by="message_id", skew_of=feed)
@@ -113,13 +113,12 @@ def append_payments(load: Load, feed: DataFrame) -> DataFrame:
     if _UNLOADED in load.draft.tables:
         feed = feed.unionByName(load.draft.read(_UNLOADED).drop("reason"))
     messages = _with_dimension_keys(load, not_yet_in(latest_messages(feed), load.transactions, "txn_id"), feed)
-    # Rejected messages sort last, so that the accepted ones get keys without gaps from the same pass.
-    is_rejected = F.isnotnull("reason")
-    numbered = number_rows(messages, [is_rejected, "message_id"], "txn_sk", start=load.next_key(TRANSACTIONS))
+    is_accepted = F.isnull("reason")
+    keyed = assign_keys(messages, "txn_sk", start=load.next_key(TRANSACTIONS), where=is_accepted)
     added, _ = run_together(
         load.spark,
-        lambda: load.append(TRANSACTIONS, _as_fact_rows(load, numbered.where(~is_rejected))),
-        lambda: load.draft.replace(_UNLOADED, numbered.where(is_rejected).select(*feed.columns, "reason")),
+        lambda: load.append(TRANSACTIONS, _as_fact_rows(load, keyed.where(is_accepted))),
+        lambda: load.draft.replace(_UNLOADED, keyed.where(~is_accepted).select(*feed.columns, "reason")),
     )
     return added
 

@@ -1,16 +1,14 @@
 """Upkeep of stored facts: removing repeats, repairing customer keys and flagging first events."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import MONEY
 from lendlake.functions.dates import month_label
 from lendlake.loads.load import Load, loading
-from lendlake.operators.history import Timeline
 from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup
-from lendlake.runtime import checkpoint, run_together
+from lendlake.operators.timeline import Timeline
+from lendlake.runtime import checkpoint, run_each, run_together
 from lendlake.sources.warehouse import Warehouse
 from lendlake.tables import FACTS, LOANS, TRANSACTIONS, Table
 
@@ -80,7 +78,7 @@ def fact_version_repair(spark: SparkSession, source: str, location: str | None =
     """Repair the rows of both facts that name a customer version which was not valid on their day."""
     with loading(spark, location, dry_run_from=source) as load:
         timeline = Timeline(load.customers, load.calendar_span())
-        transactions, loans = run_together(spark, *(partial(repair_customer_keys, load, fact, timeline) for fact in FACTS))
+        transactions, loans = run_each(spark, lambda fact: repair_customer_keys(load, fact, timeline), FACTS)
     return transactions.union(loans)
 
 

@@ -1,6 +1,7 @@
 """The declared types, defaults and constraints of a table, applied to DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from lendlake.runtime import small_frame
 from lendlake.tables import Field, Table
 
+Reader = Callable[[Table], DataFrame]
+
 
 def with_computed_columns(frame: DataFrame, table: Table) -> DataFrame:
     computed = {field.name: F.expr(field.formula) for field in table.fields if field.formula}
@@ -31,11 +34,11 @@ def conform(frame: DataFrame, table: Table, *extra: str) -> DataFrame:
 
 
 def too_long(field: Field) -> str:
-    """The SQL condition for text with more code points than declared."""
-    return f"length({field.name}) > {field.length}"
+    """The SQL condition for text with more code points than declared. Bytes come first as they need no counting."""
+    return f"(octet_length({field.name}) > {field.length} and length({field.name}) > {field.length})"
 
 
-class _Rule(NamedTuple):
+class Rule(NamedTuple):
     """A rule is broken by one value (``condition``) or judged against the keys of a table (``keys_of``)."""
 
     table: Table
@@ -45,67 +48,66 @@ class _Rule(NamedTuple):
     keys_of: Table | None = None
 
 
-def _rules(table: Table) -> list[_Rule]:
-    required = [field.name for field in table.delivered if not field.nullable]
-    return [
-        _Rule(table, table.key, "primary_key", keys_of=table),
-        *(_Rule(table, field.name, "foreign_key", keys_of=field.parent) for field in table.foreign_keys),
-        *(_Rule(table, name, "not_null", f"{name} is null") for name in required),
-        *(_Rule(table, field.name, "max_length", too_long(field)) for field in table.fields if field.length),
-    ]
+def declared_rules(*tables: Table) -> list[Rule]:
+    rules = []
+    for table in tables:
+        required = [field.name for field in table.delivered if not field.nullable]
+        rules.append(Rule(table, table.key, "primary_key", keys_of=table))
+        rules += [Rule(table, field.name, "foreign_key", keys_of=field.parent) for field in table.foreign_keys]
+        rules += [Rule(table, name, "not_null", f"{name} is null") for name in required]
+        rules += [Rule(table, field.name, "max_length", too_long(field)) for field in table.fields if field.length]
+    return rules
 
 
-def _value_violations(frames: Mapping[Table, DataFrame], rules: Sequence[_Rule]) -> DataFrame:
+def _value_violations(rules: Sequence[Rule], read: Reader) -> Iterator[DataFrame]:
     """One row per broken value rule and table row, from a single scan of each table."""
-
-    def broken(table: Table) -> DataFrame:
-        checks = {number: rule.condition for number, rule in enumerate(rules) if rule.table is table and rule.condition}
+    conditions = defaultdict(dict)
+    for number, rule in enumerate(rules):
+        if rule.condition:
+            conditions[rule.table][number] = rule.condition
+    for table, checks in conditions.items():
         numbers = ", ".join(f"if({condition}, {number}, null)" for number, condition in checks.items())
-        suspects = frames[table].where(" or ".join(checks.values()))
-        return suspects.selectExpr(f"explode(array({numbers})) as rule_no", "1L as violations")
-
-    return reduce(DataFrame.union, map(broken, frames)).dropna()
+        suspects = read(table).where(" or ".join(checks.values()))
+        yield suspects.selectExpr(f"explode(array_compact(array({numbers}))) as rule_no", "1L as violations")
 
 
-def _key_violations(frames: Mapping[Table, DataFrame], rules: Sequence[_Rule]) -> DataFrame:
+def _key_violations(rules: Sequence[Rule], read: Reader) -> Iterator[DataFrame]:
     """Repeated keys and orphans from one aggregation, without a join.
 
     Each key value is counted once per column that can hold it. Slot 0 is the primary key and the others are the
     foreign keys that point at it, so a hot key leaves each task as a single row.
     """
-    holders = [
-        sorted(
-            (number for number, rule in enumerate(rules) if rule.keys_of is table),
-            key=lambda number: rules[number].name != "primary_key",
-        )
-        for table in frames
-    ]
+    slots = {rule.table: [number] for number, rule in enumerate(rules) if rule.name == "primary_key"}
+    for number, rule in enumerate(rules):
+        if rule.name == "foreign_key":
+            slots[rule.keys_of].append(number)
+    if not slots:
+        return
     occurrences = (
-        frames[rules[number].table].selectExpr(f"{owner} as owner", f"{rules[number].column} as key", f"{slot} as slot")
-        for owner, numbers in enumerate(holders)
+        read(rules[number].table).selectExpr(f"{owner} as owner", f"{rules[number].column} as key", f"{slot} as slot")
+        for owner, numbers in enumerate(slots.values())
         for slot, number in enumerate(numbers)
     )
-    own, *uses = (F.count_if(F.col("slot") == slot) for slot in range(max(map(len, holders))))
+    own, *uses = (F.count_if(F.col("slot") == slot) for slot in range(max(map(len, slots.values()))))
     repeats = F.when(F.isnull("key"), own).otherwise(own - 1)
     orphans = [F.when(F.isnotnull("key") & (own == 0), count) for count in uses]
-    return (
+    yield (
         reduce(DataFrame.union, occurrences)
         .groupBy("owner", "key")
         .agg(F.array(repeats, *orphans).alias("by_slot"))
         .select("owner", F.posexplode("by_slot").alias("slot", "violations"))
         .where(F.col("violations") > 0)
-        .select(F.lit(holders)[F.col("owner")][F.col("slot")].alias("rule_no"), "violations")
+        .select(F.lit(list(slots.values()))[F.col("owner")][F.col("slot")].alias("rule_no"), "violations")
     )
 
 
-def count_violations(frames: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per declared rule of the tables, with the rows that break it. A fact's dimensions must be among them."""
-    rules = [rule for table in frames for rule in _rules(table)]
-    labels = [(number, rule.table.name, rule.column, rule.name) for number, rule in enumerate(rules)]
-    counts = _value_violations(frames, rules).union(_key_violations(frames, rules))
-    counts = counts.groupBy("rule_no").agg(F.sum("violations").alias("violations"))
-    return (
-        small_frame(counts.sparkSession, labels, "rule_no int, table_name string, column_name string, rule_name string")
-        .join(counts, "rule_no", "left")
-        .select("table_name", "column_name", "rule_name", F.zeroifnull("violations").alias("violations"))
+def count_violations(rules: Sequence[Rule], read: Reader) -> DataFrame:
+    """One row per rule, with the number of rows that break it. A foreign key needs its primary key among the rules."""
+    findings = reduce(DataFrame.union, [*_value_violations(rules, read), *_key_violations(rules, read)])
+    labels = small_frame(
+        findings.sparkSession,
+        [(number, rule.table.name, rule.column, rule.name) for number, rule in enumerate(rules)],
+        "rule_no int, table_name string, column_name string, rule_name string",
     )
+    counts = findings.groupBy("rule_no").agg(F.sum("violations").alias("violations"))
+    return labels.join(counts, "rule_no", "left").drop("rule_no").fillna({"violations": 0})

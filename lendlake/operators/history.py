@@ -1,18 +1,15 @@
-"""Type 2 customer history: turning changes into versions, and finding the version of a day.
+"""Type 2 customer history: turning changes into versions.
 
 A version is valid from ``valid_from`` to ``valid_to``, both included; the current one has no end. Changes are
 reduced to one per customer and day before any window sees them, so even a customer who sends a third of the feed
 fills a window with no more rows than there are days.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import first_match
 from lendlake.functions.credit import clamped_score
-from lendlake.operators.joins import lookup
 from lendlake.operators.ordering import with_neighbours
 from lendlake.operators.picking import last_per_key
 
@@ -34,9 +31,6 @@ UNTRACKED = (
 )
 VERSION_ORDER = ("valid_from", "customer_sk")
 
-_PERIOD_DAYS = 183
-_NEVER = 2**32
-
 
 def change_problem() -> Column:
     """Why a feed record cannot enter the history, or null if it can."""
@@ -69,11 +63,10 @@ def judge_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     A change with a null ``reason`` opens a version. It gets ``head_sk`` and the head's untracked attributes or,
     for a new customer, those of the customer's first change.
     """
-    heads = stored.groupBy("customer_id").agg(
-        F.max_by(F.struct(*VERSION_ORDER, F.struct(*TRACKED).alias("state"), *UNTRACKED), F.struct(*VERSION_ORDER))
-        .alias("head")
-    )
     head, state = F.col("head"), F.struct(*TRACKED)
+    heads = last_per_key(stored, ["customer_id"], VERSION_ORDER).select(
+        "customer_id", F.struct(*VERSION_ORDER, state.alias("state"), *UNTRACKED).alias("head")
+    )
     in_order = Window.partitionBy("customer_id", "_is_stale").orderBy("effective_on")
     previous = F.coalesce(F.lag(state).over(in_order), head["state"])
     return (
@@ -104,64 +97,3 @@ def with_next_version(customers: DataFrame, *columns: str) -> DataFrame:
     """Each version's keys, start and ``columns``, with those of the customer's following version under ``next``."""
     versions = customers.select("customer_id", *VERSION_ORDER, *columns)
     return with_neighbours(versions, "customer_id", VERSION_ORDER, F.struct("valid_from", *columns), {"next": 1})
-
-
-class Timeline:
-    """Finds the version of a customer that covers a day; of several that overlap, the one with the highest key.
-
-    A plain range join would compare every event of a customer with all of that customer's versions, and would
-    repeat events where versions overlap. Here the history is first cut into half-year periods and into spans that
-    do not overlap, so an event meets only the spans of its own period and matches at most one.
-
-    :param busy_days: the range in which most events lie. Days outside it share the first or the last period.
-    """
-
-    def __init__(self, customers: DataFrame, busy_days: tuple[date, date]):
-        self._first_period, self._last_period = (F.floor(F.unix_date(F.lit(day)) / _PERIOD_DAYS) for day in busy_days)
-        self._spans = self._without_overlaps(self._cut_into_periods(customers))
-
-    def _period(self, day_number: Column) -> Column:
-        return F.least(F.greatest(F.floor(day_number / _PERIOD_DAYS), self._first_period), self._last_period)
-
-    def _cut_into_periods(self, customers: DataFrame) -> DataFrame:
-        """Spans of day numbers from ``_start`` up to but excluding ``_stop``. Equal spans merge, which bounds them."""
-        start = F.unix_date("valid_from").cast("bigint")
-        stop = F.coalesce(F.unix_date("valid_to").cast("bigint") + 1, F.lit(_NEVER))
-        first, last, period = self._period(start), self._period(stop - 1), F.col("_period")
-        return (
-            customers.where(start < stop)
-            .withColumn("_period", F.explode(F.sequence(first, last)))
-            .groupBy(
-                "customer_id",
-                "_period",
-                F.when(period > first, period * _PERIOD_DAYS).otherwise(start).alias("_start"),
-                F.when(period < last, (period + 1) * _PERIOD_DAYS).otherwise(stop).alias("_stop"),
-            )
-            .agg(F.max("customer_sk").alias("_version"))
-        )
-
-    @staticmethod
-    def _without_overlaps(spans: DataFrame) -> DataFrame:
-        """The winner can change only where a span starts or stops, so it is settled once between such edges."""
-        group = ["customer_id", "_period"]
-        spans = spans.repartition(*group)
-        stretches = (
-            spans.select(*group, F.explode(F.array("_start", "_stop")).alias("_from"))
-            .withColumn("_until", F.lead("_from").over(Window.partitionBy(*group).orderBy("_from")))
-            .where(F.col("_from") < F.col("_until"))
-        )
-        return (
-            stretches.join(spans, group)
-            .where((F.col("_start") <= F.col("_from")) & (F.col("_until") <= F.col("_stop")))
-            .groupBy(*group, "_from", "_until")
-            .agg(F.max("_version").alias("_version"))
-        )
-
-    def resolve(
-        self, events: DataFrame, day: str, name: str, *, spread_by: str, skew_of: DataFrame | None = None
-    ) -> DataFrame:
-        """Add, as ``name``, the key of the version of ``customer_id`` that covers ``day``, or null."""
-        number = F.unix_date(day)
-        covers = (F.col("_period") == self._period(number)) & (F.col("_from") <= number) & (number < F.col("_until"))
-        found = lookup(events, self._spans, "customer_id", where=covers, spread_by=spread_by, skew_of=skew_of)
-        return found.drop("_period", "_from", "_until").withColumnRenamed("_version", name)

@@ -19,6 +19,8 @@ HOT_KEY_ROWS = 100_000
 
 # A key that is not among this many largest holds under a thousandth of the rows, and needs no splitting.
 _LARGEST_KEYS = 1_000
+# Keys are counted in a sample that catches this many rows of the smallest hot key.
+_SAMPLED_ROWS = 500
 
 
 def _setting(frame: DataFrame, name: str, default: int) -> int:
@@ -42,13 +44,17 @@ def join_catalog(rows: DataFrame, catalog: DataFrame, key: str, *columns: Column
 
 
 class HotKeys:
-    """The values of a column that have too many rows for one task, with the number of pieces each one needs."""
+    """The values of a column that have too many rows for one task, with the number of pieces each one needs.
+
+    Their sizes are estimates. They decide only which task handles a row, never whether it is in the result.
+    """
 
     def __init__(self, frame: DataFrame, key: str):
         rows_per_task = _setting(frame, "hotKeyRows", HOT_KEY_ROWS)
-        crowded = frame.groupBy(key).count().where(F.col("count") > rows_per_task)
-        largest = crowded.orderBy(F.desc("count")).limit(_LARGEST_KEYS).collect()
-        self._pieces: dict[Hashable, int] = {value: math.ceil(count / rows_per_task) for value, count in largest}
+        per_piece = min(rows_per_task, _SAMPLED_ROWS)
+        counts = frame.select(key).sample(per_piece / rows_per_task, seed=0).groupBy(key).count()
+        largest = counts.where(F.col("count") > per_piece).orderBy(F.desc("count")).limit(_LARGEST_KEYS).collect()
+        self._pieces: dict[Hashable, int] = {value: math.ceil(count / per_piece) for value, count in largest}
         self._null_pieces = self._pieces.pop(None, 1)
 
     def __bool__(self) -> bool:
@@ -95,9 +101,12 @@ def lookup(
     return rows.join(table, condition, how).drop("_match", "_salt", "_copy")
 
 
+def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Drop, during the scan, the stored rows that a small delivery cannot match. A large delivery leaves them all."""
+    wanted = delivery.select(key)
+    return stored.join(F.broadcast(wanted), key, "left_semi") if is_small(wanted) and not is_small(stored) else stored
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not stored. A small delivery filters the stored keys before they are shuffled."""
-    stored_keys, wanted = stored.select(key), rows.select(key)
-    if is_small(wanted):
-        stored_keys = stored_keys.join(F.broadcast(wanted), key, "left_semi")
-    return rows.join(stored_keys.distinct(), key, "left_anti")
+    """The rows whose key is not stored."""
+    return rows.join(narrowed_to(stored.select(key), rows, key).distinct(), key, "left_anti")

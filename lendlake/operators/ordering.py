@@ -15,30 +15,44 @@ from lendlake.operators.joins import HotKeys, broadcast_if_small
 from lendlake.runtime import checkpoint
 
 
-def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Rows with their ``_range`` and a ``_serial`` that is consecutive within it.
+def _with_serials(frame: DataFrame) -> DataFrame:
+    """Rows with their partition as ``_range``, and a ``_serial`` that is consecutive within it.
 
-    Spark samples the range bounds anew on every evaluation, so the result is checkpointed to pin them.
+    Another evaluation could deal the rows out differently, so the result is checkpointed to pin them.
     """
-    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    return checkpoint(frame.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
 
 
-def _numbered(frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int) -> tuple[DataFrame, int]:
-    ranges = _sorted_ranges(frame, order)
+def _sorted_ranges(frame: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    return _with_serials(frame.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _close_gaps(ranges: DataFrame, start: int) -> tuple[Column, int]:
+    """The expression that makes the serials run on from range to range, and the number of rows."""
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     shifts = np.zeros(sizes[-1][0] + 1 if sizes else 1, dtype=np.int64)
     rows_before = 0
     for index, first_serial, size in sizes:
         shifts[index] = start + rows_before - first_serial
         rows_before += size
-    number = F.col("_serial") + F.lit(shifts)[F.col("_range")]
-    return ranges.withColumn(name, number).drop("_range", "_serial"), rows_before
+    return F.col("_serial") + F.get(F.lit(shifts), "_range"), rows_before
 
 
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> DataFrame:
-    """Number all rows without gaps in ``order``, as an identity column would."""
-    return _numbered(frame, order, name, start)[0]
+    """Number all rows without gaps in ``order``."""
+    ranges = _sorted_ranges(frame, order)
+    number, _ = _close_gaps(ranges, start)
+    return ranges.withColumn(name, number).drop("_range", "_serial")
+
+
+def assign_keys(frame: DataFrame, name: str, start: int, where: Column) -> DataFrame:
+    """Give the rows that meet ``where`` keys without gaps, and the others null.
+
+    The keys follow no order, like those of an identity column, which saves the shuffle of :func:`number_rows`.
+    """
+    ranges = _with_serials(frame.sortWithinPartitions(where))
+    key, _ = _close_gaps(ranges.where(where), start)
+    return ranges.withColumn(name, F.when(where, key)).drop("_range", "_serial")
 
 
 def rank_within(frame: DataFrame, group: str, value: str, name: str) -> DataFrame:
@@ -64,13 +78,14 @@ def with_tiles(frame: DataFrame, measures: Mapping[str, Column], tiebreak: str,
     frame = checkpoint(frame)
     values = F.array(*measures.values())
     stacked = frame.select(F.posexplode(values).alias("_measure", "_value"), tiebreak)
-    numbered, stacked_rows = _numbered(stacked, stacked.columns, "_position", start=1)
+    ranges = _sorted_ranges(stacked, stacked.columns)
+    position, stacked_rows = _close_gaps(ranges, start=1)
 
     rows = stacked_rows // len(measures)
     size, larger_tiles = divmod(rows, tiles)
     tile_ends = {tile * size + min(tile, larger_tiles) for tile in range(1, tiles)}
     positions = [index * rows + end for index in range(len(measures)) for end in tile_ends]
-    last_rows = numbered.where(F.col("_position").isin(positions)).collect()
+    last_rows = ranges.where(position.isin(positions)).collect()
 
     def tile(index: int, measure: Column) -> Column:
         comes_after = (

@@ -1,31 +1,31 @@
-"""One row per key. These are aggregates, so each task reduces its share of a hot key before the shuffle."""
+"""One row per key.
 
-from collections.abc import Callable, Sequence
+Spark plans a filter on ``row_number() = 1`` as a group limit before the shuffle as well as after it. Every task
+thus passes on one row per key, and a hot key costs no more than any other.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A loan's snapshots in time order; of two for one day, the one loaded later counts as later.
 SNAPSHOT_ORDER = ("date_sk", "snapshot_sk")
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column], frame: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    values = [name for name in frame.columns if name not in keys]
-    # One aggregate per column lets Spark prune unused columns, and hash instead of sort when all are numbers.
-    rank = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    return frame.groupBy(*keys).agg(*(choose(F.col(name), rank).alias(name) for name in values))
+def _pick(frame: DataFrame, keys: Sequence[str], best_first: Sequence[Column]) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*best_first))
+    return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by ``order``. Rows that tie must be copies of each other."""
-    return _pick(F.max_by, frame, keys, order)
+    return _pick(frame, keys, [F.desc(name) for name in order])
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by ``order``. Rows that tie must be copies of each other."""
-    return _pick(F.min_by, frame, keys, order)
+    return _pick(frame, keys, [F.asc(name) for name in order])
 
 
 def latest_snapshots(loans: DataFrame) -> DataFrame:

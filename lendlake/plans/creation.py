@@ -1,13 +1,11 @@
 """Setting up a warehouse."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.operators.constraints import conform
-from lendlake.runtime import run_together, scratch_folder, small_frame
+from lendlake.operators.counting import count_rows
+from lendlake.runtime import run_each, scratch_folder, small_frame
 from lendlake.sources.catalog import catalog_name, register_tables
 from lendlake.sources.releases import Draft
 from lendlake.sources.seeds import starter_catalogs
@@ -33,7 +31,7 @@ def create_warehouse(spark: SparkSession, location: str, seeds: Source | None =
         rows = catalogs.table(table) if table in seeded else spark.range(0)
         draft.replace(table.path, conform(rows, table))
 
-    run_together(spark, *(partial(create, table) for table in tables.WAREHOUSE))
+    run_each(spark, create, tables.WAREHOUSE)
     draft.publish()
     register_tables(draft, prefix)
 
@@ -49,10 +47,8 @@ def describe_warehouse(spark: SparkSession, prefix: str = "") -> DataFrame:
     described = small_frame(
         spark, columns, "namespace_name string, table_name string, column_name string, ordinal int, data_type string"
     )
-    rows = reduce(DataFrame.union, (frame.select(F.lit(table.name).alias("table_name")) for table, frame in frames.items()))
-    return described.join(rows.groupBy("table_name").count(), "table_name", "left").select(
-        *described.columns, F.zeroifnull("count").alias("row_count")
-    )
+    sizes = count_rows({table.name: frame for table, frame in frames.items()}, "table_name")
+    return described.join(sizes, "table_name").select(*described.columns, "row_count")
 
 
 def warehouse_create(spark: SparkSession, source: Source) -> DataFrame:

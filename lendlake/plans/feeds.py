@@ -1,7 +1,6 @@
 """The regular load: all four feeds into the warehouse, as one release."""
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,8 @@ from lendlake import tables
 from lendlake.functions.dates import REPORTING_DAY
 from lendlake.loads import calendar, customers, loans, payments
 from lendlake.loads.load import Load, loading
+from lendlake.operators.constraints import declared_rules
+from lendlake.operators.counting import count_rows
 from lendlake.plans.validation import require_integrity
 from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
@@ -56,21 +57,15 @@ def _load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon:
 def _validate(load: Load, before: Warehouse) -> None:
     """Check all dimensions and the added facts. Faults of older facts are not this load's, and do not block it."""
     added = {fact: load.table(fact).where(F.col(fact.key) >= before.next_key(fact)) for fact in tables.FACTS}
-    require_integrity({table: load.table(table) for table in tables.DIMENSIONS} | added)
+    require_integrity(declared_rules(*tables.WAREHOUSE), lambda table: added.get(table, load.table(table)))
 
 
 def _row_changes(before: Release, after: Release) -> DataFrame:
-    rows = (
-        release.read(name).select(F.lit(name).alias("table_name"), F.lit(release is after).alias("is_after"))
-        for release in (before, after)
-        for name in release.tables
-        if name.startswith(("dim/", "fact/", "quarantine/"))
-    )
-    return (
-        reduce(DataFrame.union, rows)
-        .groupBy("table_name")
-        .agg(F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after"))
-    )
+    def sizes(release: Release, column: str) -> DataFrame:
+        shown = {name: release.read(name) for name in release.tables if name.startswith(("dim/", "fact/", "quarantine/"))}
+        return count_rows(shown, "table_name").withColumnRenamed("row_count", column)
+
+    return sizes(before, "rows_before").join(sizes(after, "rows_after"), "table_name", "right").fillna(0)
 
 
 def warehouse_build_from_feeds(

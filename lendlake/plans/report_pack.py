@@ -2,14 +2,13 @@
 
 import json
 from collections.abc import Iterable
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendlake.errors import ConfigurationError
+from lendlake.operators.counting import count_rows
 from lendlake.reports import REPORTS, STANDARD_REPORTS
-from lendlake.runtime import run_together, small_frame
+from lendlake.runtime import run_each, small_frame
 from lendlake.sources.files import Folder
 from lendlake.sources.releases import Draft, Release
 from lendlake.sources.warehouse import Warehouse, open_warehouse
@@ -47,7 +46,7 @@ def run_report_pack(
         pack.publish(**{name: pack.write(name, REPORTS[name](spark, warehouse))})
 
     pending = [name for name in names if name not in pack.tables]
-    run_together(spark, *(partial(run, name) for name in pending), at_once=at_once)
+    run_each(spark, run, pending, at_once)
     return pending
 
 
@@ -58,9 +57,5 @@ def describe_report_pack(spark: SparkSession, output: str) -> DataFrame:
         raise ConfigurationError(f"{output} holds no finished report.")
     results = {name: pack.read(name) for name in pack.tables}
     widths = [(name, len(result.columns)) for name, result in results.items()]
-    rows = reduce(DataFrame.union, (result.select(F.lit(name).alias("report_name")) for name, result in results.items()))
-    return (
-        small_frame(spark, widths, "report_name string, column_count int")
-        .join(rows.groupBy("report_name").count(), "report_name", "left")
-        .select("report_name", F.zeroifnull("count").alias("row_count"), "column_count")
-    )
+    described = small_frame(spark, widths, "report_name string, column_count int")
+    return count_rows(results, "report_name").join(described, "report_name")

@@ -1,22 +1,22 @@
 """The check that stands between a load and its release."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.errors import LoadRefused
-from lendlake.operators.constraints import count_violations
-from lendlake.tables import Table
+from lendlake.operators.constraints import Reader, Rule, count_violations
 
 
-def require_integrity(frames: Mapping[Table, DataFrame]) -> None:
-    """Refuse repeated keys, orphans and missing required values.
+def _is_tolerated(rule: Rule) -> bool:
+    """Overlong text harms no report, and a customer without a score has no risk level."""
+    return rule.name == "max_length" or rule.column == "risk_level"
 
-    Two findings pass: overlong text, which harms no report, and the missing risk level of an unscored customer.
-    """
-    is_tolerated = (F.col("rule_name") == "max_length") | (F.col("column_name") == "risk_level")
-    broken = count_violations(frames).where((F.col("violations") > 0) & ~is_tolerated).collect()
+
+def require_integrity(rules: Sequence[Rule], read: Reader) -> None:
+    """Refuse to go on if the tables have repeated keys, orphans or missing required values."""
+    binding = [rule for rule in rules if not _is_tolerated(rule)]
+    broken = count_violations(binding, read).where(F.col("violations") > 0).collect()
     if broken:
         findings = (f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count in sorted(broken))
         raise LoadRefused("Nothing was published: " + "; ".join(findings))

@@ -1,13 +1,12 @@
 """Audits: where the stored warehouse breaks its own rules."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.functions import all_matches
-from lendlake.operators.constraints import count_violations
+from lendlake.operators.constraints import count_violations, declared_rules
+from lendlake.operators.counting import count_rows
 from lendlake.operators.history import with_next_version
 from lendlake.operators.joins import lookup
 from lendlake.sources.extracts import require_columns
@@ -19,22 +18,14 @@ def warehouse_constraint_check(spark: SparkSession, source: Source) -> DataFrame
     warehouse = open_warehouse(spark, source, verify=True)
     for table in tables.WAREHOUSE:
         require_columns(warehouse.table(table), table)
-    return count_violations({table: warehouse.table(table) for table in tables.WAREHOUSE})
+    return count_violations(declared_rules(*tables.WAREHOUSE), warehouse.table)
 
 
 def warehouse_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The number of rows in each warehouse table, and their sum under the name ``total``."""
     warehouse = open_warehouse(spark, source)
-    counts = (
-        warehouse.table(table).agg(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count"))
-        for table in tables.WAREHOUSE
-    )
-    return (
-        reduce(DataFrame.union, counts)
-        .rollup("table_name")
-        .agg(F.sum("row_count").alias("row_count"))
-        .fillna({"table_name": "total"})
-    )
+    counts = count_rows({table.name: warehouse.table(table) for table in tables.WAREHOUSE}, "table_name")
+    return counts.rollup("table_name").agg(F.sum("row_count").alias("row_count")).fillna({"table_name": "total"})
 
 
 def customer_history_audit(spark: SparkSession, source: Source) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from typing import TypeVar
 
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from lendlake.errors import ConfigurationError
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -22,6 +23,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A few years of monthly folders are listed faster directly than by a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Loads and streams repeat many plans. These two let them share the generated code instead of recompiling it.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -72,15 +78,20 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Result], at_once: int = 4) -> list[Result]:
-    """Run independent actions side by side, so that small Spark jobs fill the gaps of large ones.
+def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
+    """Apply ``action`` to independent items side by side, so that small Spark jobs fill the gaps of large ones.
 
-    The jobs stay in the caller's job group. A failure is raised once the other actions have ended.
+    The jobs stay in the caller's job group. A failure is raised once the other items are done.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         wait(futures)
     finally:
         pool.shutdown(cancel_futures=True)
     return [future.result() for future in futures]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions side by side, as :func:`run_each` does."""
+    return run_each(spark, lambda action: action(), actions)
