@@ -133,7 +133,8 @@ def rfm_clusters(
         "log_monetary": F.log1p(F.greatest("monetary", F.lit(0))),
     }
     customers = checkpoint(measures.withColumns(axes))
-    if customers.isEmpty():
+    # Spark's k-means needs at least two different points.
+    if not any(customers.agg(*(F.min(axis) < F.max(axis) for axis in axes)).first()):
         return customers.select(*measures.columns, F.lit(1).alias("cluster_no"))
     stages = [
         VectorAssembler(inputCols=list(axes), outputCol="point"),

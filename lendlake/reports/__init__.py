@@ -81,6 +81,9 @@ FURTHER_REPORTS = _by_name(
     audits.warehouse_constraint_check,
     audits.warehouse_row_counts,
     audits.customer_history_audit,
+    audits.risk_level_audit,
+    audits.loan_state_audit,
+    behaviour.channel_usage_localized,
 )
 
 REPORTS = STANDARD_REPORTS | CORRECTED_REPORTS | FURTHER_REPORTS

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.functions import all_matches
+from lendlake.functions.arithmetic import share, total
+from lendlake.functions.credit import loan_state, risk_level
 from lendlake.operators.constraints import count_violations, declared_rules
 from lendlake.operators.counting import count_rows
 from lendlake.operators.history import with_next_version
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import join_catalog, lookup
 from lendlake.sources.extracts import require_columns
 from lendlake.sources.warehouse import Source, open_warehouse
 
@@ -53,3 +55,33 @@ def customer_history_audit(spark: SparkSession, source: Source) -> DataFrame:
         "no_current": next_start.isNull() & (F.col("current_versions") == 0),
     }
     return versions.select("customer_sk", F.explode(all_matches(problems)).alias("problem"), "customer_id")
+
+
+def risk_level_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Current customers by the risk level that was set by hand and the one that their credit score calls for."""
+    return (
+        open_warehouse(spark, source)
+        .current_customers.groupBy("risk_level", risk_level("credit_score").alias("score_level"))
+        .agg(F.count("*").alias("customers"))
+        .withColumn("share_of_level", share("customers", "risk_level"))
+    )
+
+
+def loan_state_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Snapshots by their stored state and the one that their arrears call for, with the provision this leaves out.
+
+    A snapshot counts as paid if it has neither a balance nor arrears and was not written off.
+    """
+    warehouse = open_warehouse(spark, source)
+    is_written_off = F.col("is_written_off")
+    is_paid = (F.col("balance") == 0) & (F.col("dpd") <= 0) & ~is_written_off
+    pairs = warehouse.loans.groupBy("state_sk", loan_state("dpd", is_paid, is_written_off).alias("due_state")).agg(
+        F.count("*").alias("snapshots"), total("balance")
+    )
+    states, rate = warehouse.loan_states, F.zeroifnull("provision_rate")
+    pairs = join_catalog(pairs, states, "state_sk", F.col("state_id").alias("stored_state"), rate.alias("stored_rate"))
+    pairs = join_catalog(pairs, states.withColumnRenamed("state_id", "due_state"), "due_state", rate.alias("due_rate"))
+    shortfall = F.col("balance") * (F.col("due_rate") - F.col("stored_rate")).cast("decimal(6,4)")
+    return pairs.select(
+        "stored_state", "due_state", "snapshots", "balance", shortfall.cast("decimal(30,6)").alias("provision_shortfall")
+    )

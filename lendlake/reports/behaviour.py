@@ -13,6 +13,7 @@ from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks,
 from lendlake.operators.joins import join_catalog, lookup
 from lendlake.operators.ordering import with_tiles
 from lendlake.operators.picking import earliest_snapshots, last_per_key, latest_snapshots
+from lendlake.reports.presentation import present
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
 
 
@@ -45,7 +46,7 @@ def rfm_segments_corrected(spark: SparkSession, source: Source, as_of: date = RE
 def cohort_retention(spark: SparkSession, source: Source, max_months: int = 12) -> DataFrame:
     """The share of each registration month's current customers that pays in that month and in the next ones."""
     warehouse = open_warehouse(spark, source)
-    members = warehouse.customers.where("is_current").select("customer_sk", month_number("registered_on").alias("cohort"))
+    members = warehouse.current_customers.select("customer_sk", month_number("registered_on").alias("cohort"))
     active = (
         warehouse.dated(warehouse.successful_transactions, month_number("cal_date").alias("month"))
         .select("customer_sk", "month")
@@ -137,6 +138,11 @@ def channel_usage_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def channel_usage_localized(spark: SparkSession, source: Source) -> DataFrame:
+    """The channel usage report as it is handed out: sorted, with the percentage in Spanish notation."""
+    return present("channel_usage_by_segment", channel_usage_by_segment(spark, source), localized=True)
+
+
 def _open_snapshots(loans: DataFrame) -> DataFrame:
     return loans.where(~F.col("is_written_off") & (F.col("installments_paid") < F.col("installments_total")))
 

@@ -85,7 +85,7 @@ def _lifetime_values(warehouse: Warehouse, loans: DataFrame, how: str) -> DataFr
     """Commission plus the interest of ``loans`` per current customer version, beside the segment's mean."""
     commission = warehouse.successful_transactions.groupBy("customer_sk").agg(total("commission", FINE_MONEY))
     interest = loans.groupBy("customer_sk").agg(F.sum("accrued_interest").cast(FINE_MONEY).alias("interest"))
-    current = warehouse.customers.where("is_current").select("customer_sk", "segment")
+    current = warehouse.current_customers.select("customer_sk", "segment")
     values = (
         current.join(commission.join(interest, "customer_sk", how), "customer_sk")
         .withColumns({"commission": F.zeroifnull("commission"), "interest": F.zeroifnull("interest")})

@@ -73,7 +73,7 @@ def dpd_monthly_trend_corrected(
 
 def _overdue_readings(warehouse: Warehouse) -> DataFrame:
     """A late loan's days past due per day and current customer name, beside the two readings before."""
-    names = warehouse.customers.where("is_current").select("customer_sk", full_name())
+    names = warehouse.current_customers.select("customer_sk", full_name())
     snapshots = lookup(warehouse.loans, names, "customer_sk", spread_by="snapshot_sk", how="inner")
     readings = (
         warehouse.dated(snapshots, F.col("cal_date").alias("snapshot_on"), "cal_year", "cal_month")

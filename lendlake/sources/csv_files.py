@@ -9,12 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 DAMAGED_LINE = "damaged_line"
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "lineSep": "\n",
+    # A quote is escaped by doubling it, and no other character is special.
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write to a folder that does not exist yet."""
-    frame.write.csv(folder, **_DIALECT, lineSep="\n", nullValue="", emptyValue='""')
+    frame.write.csv(folder, **_DIALECT, nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, keep_damaged: bool = False) -> DataFrame:
@@ -26,7 +34,6 @@ def read_csv(spark: SparkSession, folder: str, schema: str, keep_damaged: bool =
         folder,
         schema=f"{schema}, {DAMAGED_LINE} string" if keep_damaged else schema,
         **_DIALECT,
-        lineSep="\n",
         multiLine=True,
         enforceSchema=False,
         # Spark reads a pair of quotes as null unless null has a marker of its own. No text equals this one.

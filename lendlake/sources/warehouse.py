@@ -57,6 +57,10 @@ class Warehouse:
             self._opened[table.name] = with_computed_columns(self._read(table), table)
         return self._opened[table.name]
 
+    @property
+    def current_customers(self) -> DataFrame:
+        return self.customers.where("is_current")
+
     @property
     def successful_transactions(self) -> DataFrame:
         return self.transactions.where(is_success())
