@@ -134,7 +134,9 @@ class Load(Warehouse):
 def _borrow_tables(draft: Draft, source: str) -> None:
     """Start an empty warehouse with the tables of ``source`` by pointing at their files."""
     lender = Release(draft.spark, source)
-    extracts = {table.path: StoredTable(table.schema, [extract_path(lender.location, table)]) for table in tables.WAREHOUSE}
+    extracts = {
+        table.path: StoredTable(table.schema, [extract_path(lender.location, table)]) for table in tables.WAREHOUSE
+    }
     draft.publish(**(lender.tables or extracts))
 
 

@@ -34,10 +34,10 @@ def source_code(merchants: DataFrame) -> Column:
 def rebuild_merchants(load: Load, affiliations: DataFrame) -> None:
     """Replace the dimension with each merchant's latest affiliation, after exactly one no-merchant member."""
     load.require_no_facts(MERCHANTS)
-    real = affiliations.where(F.col("sector") != NO_MERCHANT["sector"]).withColumn("source_id", source_code(affiliations))
-    latest = last_per_key(real, ["source_id"], ["merchant_sk"])
+    coded = affiliations.withColumn("source_id", source_code(affiliations))
+    latest = last_per_key(coded.where(F.col("sector") != NO_MERCHANT["sector"]), ["source_id"], ["merchant_sk"])
     numbered = number_rows(latest, ["merchant_sk"], "merchant_sk", start=NO_MERCHANT["merchant_sk"] + 1)
-    member = load.spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in NO_MERCHANT.items()))
+    member = load.spark.sql("VALUES (0)").select(*(F.lit(value).alias(name) for name, value in NO_MERCHANT.items()))
     merchants = numbered.unionByName(member, allowMissingColumns=True).withColumn(
         "merchant_id", business_id(ID_PREFIX, F.col("merchant_sk") - 1, ID_DIGITS)
     )

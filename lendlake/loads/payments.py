@@ -143,9 +143,9 @@ def transaction_fact_load(spark: SparkSession, source: str, location: str | None
 def _restatements(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """New values for the stored transactions whose status differs from that of their last valid message."""
     verdicts = latest_messages(feed.where(F.col("status").isin(*STATUSES)))
-    transactions = warehouse.transactions
+    transactions = warehouse.transactions.withColumnRenamed("status", "old_status")
     outdated = lookup(
-        transactions.select("txn_sk", "date_sk", "txn_id", "merchant_sk", "amount", F.col("status").alias("old_status")),
+        transactions.select("txn_sk", "date_sk", "txn_id", "merchant_sk", "amount", "old_status"),
         verdicts.select("txn_id", "message_id", "status", "failure_reason"),
         "txn_id",
         where=F.col("status") != F.col("old_status"),

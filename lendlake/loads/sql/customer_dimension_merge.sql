@@ -9,7 +9,8 @@ WITH heads AS (
     QUALIFY row_number() OVER (PARTITION BY customer_id, effective_on ORDER BY change_id DESC) = 1
 ), openings AS (
     SELECT * REPLACE (first_value(district) OVER history AS district)
-    FROM (FROM changes UNION ALL SELECT customer_sk, customer_id, valid_from, segment, credit_score, district FROM heads)
+    FROM (FROM changes
+          UNION ALL SELECT customer_sk, customer_id, valid_from, segment, credit_score, district FROM heads)
     WINDOW history AS (PARTITION BY customer_id ORDER BY starts)
     QUALIFY segment IS DISTINCT FROM lag(segment) OVER history OR score IS DISTINCT FROM lag(score) OVER history
 ), versions AS (

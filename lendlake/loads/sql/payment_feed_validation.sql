@@ -6,7 +6,7 @@ WITH checks AS (
                if(customer_id IN (SELECT customer_id FROM dim_customer), NULL, 'unknown_customer'),
                CASE WHEN product_sk IS NULL THEN 'unknown_product' END,
                if(channel_id IN (SELECT channel_id FROM dim_channel), NULL, 'unknown_channel'),
-               if(merchant_id IS NULL OR merchant_id IN (SELECT merchant_id FROM dim_merchant), NULL, 'unknown_merchant'),
+               CASE WHEN merchant_id NOT IN (SELECT merchant_id FROM dim_merchant) THEN 'unknown_merchant' END,
                CASE WHEN amount IS NULL THEN 'missing_amount' END,
                CASE WHEN amount < min_amount OR amount > max_amount THEN 'amount_out_of_range' END,
                if(status IN ('success', 'failed', 'reversed'), NULL, 'bad_status'),

@@ -57,10 +57,9 @@ def repair_customer_keys(load: Load, fact: Table, timeline: Timeline) -> DataFra
     rows = load.table(fact)
     versions = load.customers.select("customer_sk", "customer_id", "valid_from", "valid_to")
     is_outside = (F.col("cal_date") < F.col("valid_from")) | (F.col("cal_date") > F.col("valid_to"))
-    misplaced = lookup(
-        load.dated(rows, "cal_date"), versions, "customer_sk", where=is_outside, how="inner", spread_by=fact.key, skew_of=rows
-    )
-    misplaced = checkpoint(misplaced.select(fact.key, "date_sk", "cal_date", "customer_sk", "customer_id"))
+    named = lookup(load.dated(rows, "cal_date"), versions, "customer_sk", how="inner", spread_by=fact.key, skew_of=rows)
+    needed = (fact.key, "date_sk", "cal_date", "customer_sk", "customer_id")
+    misplaced = checkpoint(named.where(is_outside).select(*needed))
     findings = load.draft.replace(
         f"audit/misplaced_{fact.name}", timeline.resolve(misplaced, "cal_date", "new_customer_sk", spread_by=fact.key)
     )

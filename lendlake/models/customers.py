@@ -6,7 +6,6 @@ are tested on what followed the later one. Inputs never reach past a row's own c
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import FINE_MONEY, ratio
 from lendlake.functions.dates import REPORTING_DAY
-from lendlake.models.learning import TEST, TRAIN, training_rows, with_probability
+from lendlake.models.learning import TEST, TRAIN, fit, training_rows, with_probability
 from lendlake.operators.activity import rfm_by_customer
 from lendlake.runtime import checkpoint
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
@@ -34,7 +33,8 @@ _MAX_GROWTH = 20
 
 def _histories(warehouse: Warehouse, cutoffs: tuple[date, date], days_ahead: int) -> DataFrame:
     """Per cutoff and customer with a payment by then: that past, and the payments of the ``days_ahead`` after it."""
-    ages = F.create_map(*(part for split, day in zip((TRAIN, TEST), cutoffs) for part in (F.lit(split), F.datediff(F.lit(day), "cal_date"))))
+    train_age, test_age = (F.datediff(F.lit(cutoff), "cal_date") for cutoff in cutoffs)
+    ages = F.create_map(F.lit(TRAIN), train_age, F.lit(TEST), test_age)
     age, commission = F.col("age"), F.col("commission")
     past = age >= 0
     # Each measure with its value per payment and the function that combines such values.
@@ -72,7 +72,14 @@ def churn_model(
     )
     counts = ("tenure", "txns", *(f"txns_{days}" for days in _LOOKBACK_DAYS))
     numbers = {"quiet_days": F.col("recency"), **{f"log_{name}": F.log1p(name) for name in counts}}
-    return with_probability(examples, numbers, save_to=save_to).select("customer_id", "data_split", "label", "probability")
+    scored = with_probability(examples, numbers, save_to=save_to)
+    return scored.select("customer_id", "data_split", "label", "probability")
+
+
+def _usual_commission(examples: DataFrame) -> float:
+    """The commission per payment of the median training customer."""
+    (median,) = training_rows(examples).agg(F.percentile_approx(ratio("past_commission", "txns"), 0.5)).first()
+    return max(median or 0.0, 0.0)
 
 
 def _run_rate(usual_commission: float) -> Column:
@@ -92,7 +99,6 @@ def customer_value_model(
     not grow with the customer, so one giant neither dominates the fit nor is scored far outside the others' range.
     """
     examples = checkpoint(_histories(open_warehouse(spark, source), cutoffs, VALUE_DAYS))
-    usual_commission = training_rows(examples).agg(F.percentile_approx(F.col("past_commission") / F.col("txns"), 0.5)).first()[0]
     inputs = {
         "log_recency": F.log1p("recency"),
         "quiet_years": F.col("recency") / 365,
@@ -101,18 +107,18 @@ def customer_value_model(
         **{f"share_{days}": F.col(f"txns_{days}") / F.col("txns") for days in _LOOKBACK_DAYS},
     }
     actual = F.zeroifnull("commission_ahead").cast(FINE_MONEY)
-    examples = examples.withColumns({**inputs, "run_rate": _run_rate(max(usual_commission or 0.0, 0.0))})
+    examples = examples.withColumns({**inputs, "run_rate": _run_rate(_usual_commission(examples))})
     growth = F.least(F.greatest(ratio(actual, "run_rate"), F.lit(0)), F.lit(_MAX_GROWTH))
     training = training_rows(examples).where(F.col("run_rate") > 0).withColumn("label", growth)
 
     if training.where(F.col("label") > 0).isEmpty():
         scored = examples.withColumn("prediction", F.lit(1.0))
     else:
-        regression = GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2)
-        model = Pipeline(stages=[VectorAssembler(inputCols=list(inputs), outputCol="features"), regression]).fit(training)
-        if save_to:
-            model.save(save_to)
-        scored = model.transform(examples)
+        stages = [
+            VectorAssembler(inputCols=list(inputs), outputCol="features"),
+            GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2),
+        ]
+        scored = fit(stages, training, save_to).transform(examples)
     return scored.select(
         "customer_id",
         "data_split",
@@ -126,7 +132,8 @@ def rfm_clusters(
 ) -> DataFrame:
     """Customer tiers found by k-means on recency, frequency and monetary value, numbered from the highest spending."""
     warehouse = open_warehouse(spark, source)
-    measures = rfm_by_customer(warehouse.dated(warehouse.successful_transactions, "cal_date"), warehouse.customers, as_of)
+    transactions = warehouse.dated(warehouse.successful_transactions, "cal_date")
+    measures = rfm_by_customer(transactions, warehouse.customers, as_of)
     axes = {
         "quiet_days": F.col("recency").cast("double"),
         "log_frequency": F.log1p("frequency"),
@@ -141,10 +148,7 @@ def rfm_clusters(
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=tiers, seed=1, maxIter=100, tol=5e-3),
     ]
-    model = Pipeline(stages=stages).fit(customers)
-    if save_to:
-        model.save(save_to)
-    clustered = model.transform(customers)
+    clustered = fit(stages, customers, save_to).transform(customers)
     spending = dict(clustered.groupBy("prediction").agg(F.avg("monetary")).collect())
     ranking = sorted(spending, key=spending.get, reverse=True)
     cluster_no = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -23,6 +23,14 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("data_split") == TRAIN)
 
 
+def fit(stages: list[Estimator | Transformer], rows: DataFrame, save_to: str | None) -> PipelineModel:
+    """Fit the stages, and keep the result in the new folder ``save_to`` if one is given."""
+    model = Pipeline(stages=stages).fit(rows)
+    if save_to:
+        model.save(save_to)
+    return model
+
+
 def with_probability(
     examples: DataFrame,
     numbers: Mapping[str, Column],
@@ -31,23 +39,24 @@ def with_probability(
 ) -> DataFrame:
     """Add the ``probability`` of ``label`` 1, from a logistic regression on the training rows.
 
+    Without any training row there is nothing to learn from, and every probability is one half.
+
     :param numbers: numeric inputs, which must not be null.
-    :param categories: categorical inputs. Null, rare and unseen values count as the baseline.
-    :param save_to: a new folder to keep the fitted pipeline in.
+    :param categories: categorical inputs. Rare and unseen values count as the baseline.
     """
     inputs = {name: value.cast("double") for name, value in numbers.items()}
     assembled, stages = list(numbers), []
     if categories:
         inputs["tags"] = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
         assembled.append("tag_flags")
-        stages.append(CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_MAX_CATEGORIES, minDF=_MIN_EXAMPLES))
+        stages.append(
+            CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_MAX_CATEGORIES, minDF=_MIN_EXAMPLES)
+        )
     stages.append(VectorAssembler(inputCols=assembled, outputCol="features"))
     stages.append(LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, probabilityCol="chances"))
 
     examples = checkpoint(examples.withColumns(inputs))
     if training_rows(examples).isEmpty():
         return examples.withColumn("probability", F.lit(0.5))
-    model = Pipeline(stages=stages).fit(training_rows(examples))
-    if save_to:
-        model.save(save_to)
+    model = fit(stages, training_rows(examples), save_to)
     return model.transform(examples).withColumn("probability", vector_to_array(F.col("chances"))[1])

@@ -69,6 +69,7 @@ def judge_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("customer_id", "_is_stale").orderBy("effective_on")
     previous = F.coalesce(F.lag(state).over(in_order), head["state"])
+    reasons = {"not_after_head": F.col("_is_stale"), "no_change": state.eqNullSafe(previous)}
     return (
         changes.join(heads, "customer_id", "left")
         .withColumn("_is_stale", F.col("effective_on") <= head["valid_from"])
@@ -79,7 +80,7 @@ def judge_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
             *TRACKED,
             *(F.nvl2(head, head[name], F.first(name).over(in_order)).alias(name) for name in UNTRACKED),
             head["customer_sk"].alias("head_sk"),
-            first_match({"not_after_head": F.col("_is_stale"), "no_change": state.eqNullSafe(previous)}).alias("reason"),
+            first_match(reasons).alias("reason"),
         )
     )
 

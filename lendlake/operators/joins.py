@@ -38,7 +38,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if is_small(frame) else frame
 
 
-def join_catalog(rows: DataFrame, catalog: DataFrame, key: str, *columns: Column | str, how: str = "inner") -> DataFrame:
+def join_catalog(
+    rows: DataFrame, catalog: DataFrame, key: str, *columns: Column | str, how: str = "inner"
+) -> DataFrame:
     """Attach columns of a table that does not grow with the business, such as the calendar or the channels."""
     return rows.join(broadcast_if_small(catalog.select(key, *columns)), key, how)
 

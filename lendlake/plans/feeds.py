@@ -17,6 +17,8 @@ from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release
 from lendlake.sources.warehouse import Warehouse
 
+_SUMMARIZED = ("dim/", "fact/", "quarantine/")
+
 
 def _keep_delivery(load: Load, name: str, rows: DataFrame, key: str) -> DataFrame:
     """Add the rows not seen before to a side table, and return all rows that it ever received."""
@@ -62,7 +64,7 @@ def _validate(load: Load, before: Warehouse) -> None:
 
 def _row_changes(before: Release, after: Release) -> DataFrame:
     def sizes(release: Release, column: str) -> DataFrame:
-        shown = {name: release.read(name) for name in release.tables if name.startswith(("dim/", "fact/", "quarantine/"))}
+        shown = {name: release.read(name) for name in release.tables if name.startswith(_SUMMARIZED)}
         return count_rows(shown, "table_name").withColumnRenamed("row_count", column)
 
     return sizes(before, "rows_before").join(sizes(after, "rows_after"), "table_name", "right").fillna(0)

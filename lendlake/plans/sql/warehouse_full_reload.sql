@@ -7,7 +7,8 @@ WITH new_keys AS (
 ), loans AS (
     SELECT new_key, balance AS money, channel_id IS NULL OR state_id IS NULL AS defaulted
     FROM fact_loans JOIN new_keys USING (customer_sk) JOIN dim_calendar USING (date_sk)
-    JOIN dim_product USING (product_sk) LEFT JOIN dim_channel USING (channel_sk) LEFT JOIN dim_loan_state USING (state_sk)
+    JOIN dim_product USING (product_sk)
+    LEFT JOIN dim_channel USING (channel_sk) LEFT JOIN dim_loan_state USING (state_sk)
     WHERE disbursed_date_sk IN (SELECT date_sk FROM dim_calendar)
 )
 SELECT 'fact_transactions' AS table_name, count(*) AS loaded_rows,

@@ -78,10 +78,8 @@ def loan_state_audit(spark: SparkSession, source: Source) -> DataFrame:
     pairs = warehouse.loans.groupBy("state_sk", loan_state("dpd", is_paid, is_written_off).alias("due_state")).agg(
         F.count("*").alias("snapshots"), total("balance")
     )
-    states, rate = warehouse.loan_states, F.zeroifnull("provision_rate")
+    states, rate = warehouse.loan_states, F.zeroifnull("provision_rate").cast("decimal(5,4)")
     pairs = join_catalog(pairs, states, "state_sk", F.col("state_id").alias("stored_state"), rate.alias("stored_rate"))
     pairs = join_catalog(pairs, states.withColumnRenamed("state_id", "due_state"), "due_state", rate.alias("due_rate"))
-    shortfall = F.col("balance") * (F.col("due_rate") - F.col("stored_rate")).cast("decimal(6,4)")
-    return pairs.select(
-        "stored_state", "due_state", "snapshots", "balance", shortfall.cast("decimal(30,6)").alias("provision_shortfall")
-    )
+    shortfall = (F.col("balance") * (F.col("due_rate") - F.col("stored_rate"))).cast("decimal(30,6)")
+    return pairs.select("stored_state", "due_state", "snapshots", "balance", shortfall.alias("provision_shortfall"))

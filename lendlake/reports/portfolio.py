@@ -69,8 +69,8 @@ def monthly_provisions(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("cal_year", "cal_month", "state_sk")
         .agg(F.count("*").alias("loan_count"), total("balance"), total("overdue"))
     )
-    states = join_catalog(totals, warehouse.loan_states, "state_sk", "state_id", "regulatory_category", "provision_rate")
-    return states.select(
+    attributes = ("state_id", "regulatory_category", "provision_rate")
+    return join_catalog(totals, warehouse.loan_states, "state_sk", *attributes).select(
         "cal_year",
         "cal_month",
         "state_id",

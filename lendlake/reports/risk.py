@@ -128,7 +128,8 @@ def _quarterly_totals(warehouse: Warehouse) -> DataFrame:
 def quarterly_delinquency(spark: SparkSession, source: Source) -> DataFrame:
     """Overdue amount and balance per quarter. The change in overdue starts afresh each year."""
     previous = F.lag("overdue").over(Window.partitionBy("cal_year").orderBy("cal_quarter"))
-    return _quarterly_totals(open_warehouse(spark, source)).withColumn("change_pct", percent_change("overdue", previous))
+    quarters = _quarterly_totals(open_warehouse(spark, source))
+    return quarters.withColumn("change_pct", percent_change("overdue", previous))
 
 
 def quarterly_delinquency_corrected(spark: SparkSession, source: Source) -> DataFrame:

@@ -78,7 +78,9 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def run_each(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4) -> list[Result]:
+def run_each(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
     """Apply ``action`` to independent items side by side, so that small Spark jobs fill the gaps of large ones.
 
     The jobs stay in the caller's job group. A failure is raised once the other items are done.

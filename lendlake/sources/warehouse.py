@@ -71,7 +71,7 @@ class Warehouse:
 
     def calendar_span(self) -> tuple[date, date]:
         """The first and the last day of the calendar."""
-        first_day, last_day = self.calendar.agg(F.min("cal_date"), F.max("cal_date")).first()
+        first_day, last_day = self.calendar.coalesce(1).agg(F.min("cal_date"), F.max("cal_date")).first()
         if first_day is None:
             raise InputError("The calendar is empty.")
         return first_day, last_day

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import is_small
+from lendlake.operators.joins import narrowed_to
 from lendlake.sources.files import Folder
 from lendlake.sources.releases import Draft, Release, StoredTable
 
@@ -35,9 +35,9 @@ class MergedTable:
         return self.merge(release.read(self.name))
 
     def read_keys(self, release: Release, keys: DataFrame) -> DataFrame:
-        """The rows of some keys. The others are dropped during the scan if the keys are few enough to broadcast."""
-        wanted = F.broadcast(keys) if is_small(keys) else keys.distinct()
-        return self.merge(release.read(self.name).join(wanted, keys.columns, "left_semi"))
+        """The rows of the keys in a frame of one column."""
+        (key,) = keys.columns
+        return self.merge(narrowed_to(release.read(self.name), keys, key)).join(keys, key, "left_semi")
 
     def _fold(self, draft: Draft) -> None:
         """Merge the newest folders. An older one joins in only once they outweigh it, so big ones rarely do."""

@@ -55,7 +55,10 @@ class ChannelHours(LiveView):
         )
         uncounted = messages.distinct()
         if self._counted.name in draft.tables:
-            uncounted = not_yet_in(uncounted, self._counted.read(draft), "message_id")
+            # Message ids rise over time, so this bound lets the scan skip all older files.
+            (oldest,) = messages.agg(F.min("message_id")).first()
+            recent = self._counted.read(draft).where(F.col("message_id") >= oldest)
+            uncounted = not_yet_in(uncounted, recent, "message_id")
         parts = self._counted.upsert(draft, uncounted).drop("message_id")
         if self.name in draft.tables:
             parts = parts.unionByName(draft.read(self.name))

@@ -13,6 +13,7 @@ _TEXTS = ["Ana", "ana", " Ana ", "", 'Say "hi", twice', "two\nlines", "Zoé", "
 _AMOUNTS = ["0", "0.01", "0.02", "-3.50", "10", "10", "33.34", "500", "500.01", "999999999999.99"]
 _STATUSES = ["success"] * 7 + ["failed", "reversed", "SUCCESS", "success ", "pending"]
 _SEGMENTS = ["active", "active", "new", "ACTIVE", " active"]
+_BIRTH_DATES = [None, "", "1990-02-28", "1990-02-30", "0000-01-01", "0001-01-01", "1990-2-8", "1990-02-28\n"]
 _SCORES = [None, -5, 299, 300, 449, 450, 600, 749, 750, 950, 1200]
 
 
@@ -102,7 +103,7 @@ def hostile_rows(seed: int = 7) -> dict[str, list[dict]]:
             "effective_on": maybe(pick([day(), date(2024, 12, 31), date(2025, 3, pick([1, 2, 3]))])),
             "segment": maybe(pick(_SEGMENTS)),
             "last_name": maybe("Test"),
-            "birth_date": pick([None, "", "1990-02-28", "1990-02-30", "0000-01-01", "0001-01-01", "1990-2-8", "1990-02-28\n"]),
+            "birth_date": pick(_BIRTH_DATES),
             "received_at": datetime.combine(day(), time()),
         }
 
@@ -150,7 +151,12 @@ def hostile_rows(seed: int = 7) -> dict[str, list[dict]]:
     streak = [
         transaction(2000 + number) | {"customer_sk": 3, "date_sk": 20240105 + 100 * (number % 4)} for number in range(8)
     ]
-    products = [("LOAN", "Loan", "loan"), ("PAY", "Pay", "payment"), ("SEND", "Send", "transfer"), ("TWIN", "Loan", "loan")]
+    products = [
+        ("LOAN", "Loan", "loan"),
+        ("PAY", "Pay", "payment"),
+        ("SEND", "Send", "transfer"),
+        ("TWIN", "Loan", "loan"),
+    ]
     return {
         "dim_calendar": calendar_rows(date(2023, 10, 15)),
         "dim_product": [

@@ -85,7 +85,8 @@ def test_merge_survives_a_stop_accounts_for_every_change_and_is_repeatable(spark
 
     for _ in range(2):
         customer_dimension_merge(spark, source, location)
-        assert values(read("dim/dim_customer"), "customer_sk", "valid_to", "is_current", "first_name", "district", "risk_level") == [
+        columns = ("customer_sk", "valid_to", "is_current", "first_name", "district", "risk_level")
+        assert values(read("dim/dim_customer"), *columns) == [
             (40, "2024-02-29", False, "Ana", "North", "low"),
             (41, None, True, "Ana", "North", "very_high"),
             (42, "2024-04-30", False, "Ana", None, "medium"),
@@ -97,7 +98,9 @@ def test_merge_survives_a_stop_accounts_for_every_change_and_is_repeatable(spark
 
 
 def test_rebuilding_merchants_from_their_own_result_changes_nothing(spark, extract, location):
-    merchants = each(merchant_id=["B", "none", "A", "B"], sector=["food", "N/A", "toys", "food"], mdr=["0.01", 0, None, "0.02"])
+    merchants = each(
+        merchant_id=["B", "none", "A", "B"], sector=["food", "N/A", "toys", "food"], mdr=["0.01", 0, None, "0.02"]
+    )
     expected = [(1, "COM0000", None, 0), (2, "COM0001", "A", None), (3, "COM0002", "B", 0.02)]
     for source in (extract(dim_merchant=merchants), location):
         built = merchant_dimension_build(spark, source, location)

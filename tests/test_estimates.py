@@ -19,7 +19,8 @@ def test_active_customers(spark, folder):
         FROM fact_transactions JOIN dim_calendar USING (date_sk) JOIN dim_customer USING (customer_sk)
         WHERE status = 'success' GROUP BY 1
     """).fetchall()
-    result = {row.cal_year * 12 + row.cal_month: row for row in estimates.approx_active_customers(spark, folder).collect()}
+    estimated = estimates.approx_active_customers(spark, folder).collect()
+    result = {row.cal_year * 12 + row.cal_month: row for row in estimated}
     assert {month: row.txn_count for month, row in result.items()} == {month: count for month, count, _ in months}
     for last, row in result.items():
         for estimate, span in ((row.active_month, 1), (row.active_3_months, 3), (row.active_to_date, last)):

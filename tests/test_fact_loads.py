@@ -37,7 +37,8 @@ def test_fact_load_appends_each_payment_once_despite_stops_and_reruns(spark, sto
     assert [transaction_fact_load(spark, source, location).count() for _ in range(2)] == [3, 0]
 
     assert values(read(TRANSACTIONS.path), "txn_sk") == [50, 51, 52, 53]
-    assert values(read(TRANSACTIONS.path), "txn_id", "amount", "merchant_sk", "channel_sk", "failure_reason", "margin") == [
+    columns = ("txn_id", "amount", "merchant_sk", "channel_sk", "failure_reason", "margin")
+    assert values(read(TRANSACTIONS.path), *columns) == [
         ("failed", 100, 2, 1, "timeout", -0.02),
         ("fixed", 100, 2, 1, None, 2.48),
         ("old", 100, 1, 1, None, 0),
@@ -83,9 +84,11 @@ def test_status_merge_rewrites_only_the_months_concerned(spark, stored, location
 
 
 def test_cleanup_keeps_the_removed_rows_and_then_finds_no_more(spark, stored, location, read):
-    source = stored(fact_transactions=each(txn_id=["a", "a", "A", "a"], date_sk=[20240110, 19990101, 20240210, 20240210]))
+    days = [20240110, 19990101, 20240210, 20240210]
+    source = stored(fact_transactions=each(txn_id=["a", "a", "A", "a"], date_sk=days))
     report = transaction_repeat_cleanup(spark, source, location)
-    assert values(report, "month_label", "kept_rows", "removed_rows") == [("2024-01", 0, 1), ("2024-02", 2, 0), ("unknown", 0, 1)]
+    counts = values(report, "month_label", "kept_rows", "removed_rows")
+    assert counts == [("2024-01", 0, 1), ("2024-02", 2, 0), ("unknown", 0, 1)]
     assert values(transaction_repeat_cleanup(spark, source, location), "removed_rows") == [0]
     assert values(read(TRANSACTIONS.path), "txn_sk") == [3, 4]
     assert values(read("audit/removed_transactions"), "txn_sk", "kept_txn_sk") == [(1, 4), (2, 4)]
@@ -112,7 +115,8 @@ def test_first_flags_span_versions(spark, stored, location, read):
     for _ in range(2):
         first_event_flags(spark, source, location)
         assert values(read(TRANSACTIONS.path), "txn_sk", "is_first_txn") == [(1, False), (2, True), (3, False)]
-        assert values(read(LOANS.path), "snapshot_sk", "is_first_loan") == [(1, True), (2, True), (3, False), (4, False), (5, True)]
+        flags = values(read(LOANS.path), "snapshot_sk", "is_first_loan")
+        assert flags == [(1, True), (2, True), (3, False), (4, False), (5, True)]
 
 
 def test_contract_intake_gives_reasons(spark, stored, location, read):

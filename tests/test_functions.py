@@ -104,7 +104,8 @@ def test_only_successful_payments_earn_commission(evaluate):
 
 
 def test_risk_level_bounds(evaluate):
-    cases = {-1: "very_high", 449: "very_high", 450: "high", 599: "high", 600: "medium", 749: "medium", 750: "low", None: None}
+    cases = {-1: "very_high", 449: "very_high", 450: "high", 599: "high", 600: "medium", 749: "medium", 750: "low"}
+    cases[None] = None
     assert evaluate(credit.risk_level("score"), cases, score="int") == list(cases.values())
 
 

@@ -16,6 +16,7 @@ few_examples = settings(max_examples=6, deadline=None, derandomize=True, databas
 
 START = date(2024, 1, 1)
 CUSTOMER_IDS = ("A", "a", "B", "C")
+ON_SCALE = {950: 950, 1000: 950, None: None}
 customer_ids = st.sampled_from(CUSTOMER_IDS)
 days = st.dates(START, START + timedelta(300))
 changes = st.fixed_dictionaries(
@@ -23,7 +24,7 @@ changes = st.fixed_dictionaries(
         "customer_id": customer_ids,
         "effective_on": st.sampled_from([*(START + timedelta(offset) for offset in range(12)), None]),
         "segment": st.sampled_from(["new", "active", "active", None]),
-        "credit_score": st.sampled_from([950, 1000, None]),
+        "credit_score": st.sampled_from(list(ON_SCALE)),
     }
 )
 versions = st.fixed_dictionaries({"customer_id": customer_ids, "valid_from": days, "valid_to": days | st.none()})
@@ -32,7 +33,7 @@ versions = st.fixed_dictionaries({"customer_id": customer_ids, "valid_from": day
 def folded(feed: list[dict]) -> list[tuple]:
     """The history of a feed, one change at a time."""
     daily = {
-        (row["customer_id"], row["effective_on"]): (row["segment"], row["credit_score"] and min(row["credit_score"], 950))
+        (row["customer_id"], row["effective_on"]): (row["segment"], ON_SCALE[row["credit_score"]])
         for row in feed
         if row["effective_on"] and row["segment"]
     }

@@ -85,4 +85,5 @@ def test_tiles_equal_ntile(as_if_huge, skewed, rows):
 def test_neighbours_equal_lag_and_lead(at_any_size, skewed):
     window = Window.partitionBy("key").orderBy("value", "id")
     expected = skewed.withColumns({"back": F.lag("id", 2).over(window), "on": F.lead("id").over(window)})
-    assert values(with_neighbours(skewed, "key", ["value", "id"], F.col("id"), {"back": -2, "on": 1})) == values(expected)
+    found = with_neighbours(skewed, "key", ["value", "id"], F.col("id"), {"back": -2, "on": 1})
+    assert values(found) == values(expected)

@@ -19,13 +19,14 @@ LOAN_LABELS = """
         FROM fact_loans LEFT JOIN dim_calendar USING (date_sk) GROUP BY 1
     )
     SELECT loan_id,
-           CASE WHEN cal_date < '2023-07-01' THEN 'train' WHEN cal_year = 2023 THEN 'test' ELSE 'score' END AS data_split,
+           if(cal_date < '2023-07-01', 'train', if(cal_year = 2023, 'test', 'score')) AS data_split,
            label
     FROM loans JOIN dim_calendar USING (date_sk)
 """
 CUSTOMER_LABELS = """
     SELECT customer_id, data_split, {label}
-    FROM (SELECT *, unnest(['train', 'test']) AS data_split, cal_date - unnest({cutoffs})::DATE AS after FROM dim_calendar)
+    FROM (SELECT *, unnest(['train', 'test']) AS data_split, cal_date - unnest({cutoffs})::DATE AS after
+          FROM dim_calendar)
     JOIN fact_transactions USING (date_sk) JOIN dim_customer USING (customer_sk)
     WHERE status = 'success' GROUP BY 1, 2 HAVING bool_or({seen})
 """
@@ -82,7 +83,8 @@ def test_value_model(spark, sample):
         seen="after <= 0",
     )
     scored = checked(customers.customer_value_model(spark, sample), labels, sample)
-    actual, predicted, is_test = scored.actual_commission.astype(float), scored.predicted_commission, scored.data_split == "test"
+    actual, predicted = scored.actual_commission.astype(float), scored.predicted_commission
+    is_test = scored.data_split == "test"
     assert actual[is_test].rank().corr(predicted[is_test].rank()) >= 0.68
     assert (actual - predicted)[is_test].abs().mean() < 0.6 * (actual[is_test] - actual[~is_test].mean()).abs().mean()
 

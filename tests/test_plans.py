@@ -30,7 +30,8 @@ def fail(*_):
 def test_a_new_warehouse_has_starter_catalogs_and_declared_constraints(spark, location):
     create_warehouse(spark, location)
     sizes = {table.name: spark.table(f"{table.namespace}.{table.name}").count() for table in tables.WAREHOUSE}
-    assert {name: size for name, size in sizes.items() if size} == {"dim_product": 8, "dim_channel": 6, "dim_loan_state": 7}
+    filled = {name: size for name, size in sizes.items() if size}
+    assert filled == {"dim_product": 8, "dim_channel": 6, "dim_loan_state": 7}
     assert sector_rates(spark).count() == 10
     declared = dict(spark.sql("SHOW TBLPROPERTIES fact.fact_loans").collect())
     assert declared["lendlake.primary_key"] == "snapshot_sk"
@@ -68,7 +69,8 @@ def test_full_reload_renumbers_and_keeps_the_catalogs(spark, stored, extract, lo
             ("fact_loans", 0, 1, None, 0, 0, 0),
             ("fact_transactions", 2, 1, 2, 1, 3, 3),
         ]
-        assert values(read(TRANSACTIONS.path), "txn_sk", "customer_sk", "channel_sk", "margin") == [(1, 2, 1, 2), (2, 1, 2, 1)]
+        reloaded = values(read(TRANSACTIONS.path), "txn_sk", "customer_sk", "channel_sk", "margin")
+        assert reloaded == [(1, 2, 1, 2), (2, 1, 2, 1)]
         assert values(read("quarantine/fact_transactions"), "txn_sk", "reason") == [(6, "unknown_customer_sk")]
     release = Release(spark, location)
     assert release.stored(tables.CHANNELS.path) == channels
@@ -93,7 +95,10 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
         fact_transactions=[{"txn_id": "old"}],
         fact_loans=[{}],
         customer_feed=[{"customer_id": "C2"}, {"customer_id": "C3", "first_name": None}],
-        payment_feed=[{"customer_id": "C2", "occurred_at": "2025-01-05 08:00:00"}, {"txn_id": "old", "status": "reversed"}],
+        payment_feed=[
+            {"customer_id": "C2", "occurred_at": "2025-01-05 08:00:00"},
+            {"txn_id": "old", "status": "reversed"},
+        ],
         loan_contracts=[{"customer_id": "C2"}],
         arrears_feed=[{"step_no": 1, "dpd_delta": 121}],
     )
@@ -112,7 +117,8 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
         ("fact/fact_transactions", 1, 2),
         ("quarantine/unfit_customer_changes", 0, 1),
     ]
-    assert values(read(TRANSACTIONS.path), "date_sk", "customer_sk", "status") == [(20240110, 1, "reversed"), (20250105, 2, "success")]
+    payments = values(read(TRANSACTIONS.path), "date_sk", "customer_sk", "status")
+    assert payments == [(20240110, 1, "reversed"), (20250105, 2, "success")]
     assert values(read(LOANS.path).where("is_written_off"), "loan_id", "date_sk") == [("PREST000001", 20240131)]
 
     loaded = {table: values(read(table.path)) for table in (CUSTOMERS, TRANSACTIONS, LOANS)}
@@ -122,12 +128,15 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
     correction = extract(arrears_feed=[{"movement_id": 2, "step_no": 1, "dpd_delta": 5}])
     warehouse_build_from_feeds(spark, correction, location, as_of=date(2024, 3, 1))
     snapshots = read(LOANS.path).where("loan_id = 'PREST000001'").withColumn("is_new", F.col("snapshot_sk") > 3)
-    assert values(snapshots, "date_sk", "dpd", "is_new") == [(20240101, 0, False), (20240131, 5, True), (20240301, 5, True)]
+    course = values(snapshots, "date_sk", "dpd", "is_new")
+    assert course == [(20240101, 0, False), (20240131, 5, True), (20240301, 5, True)]
     assert warehouse_constraint_check(spark, location).where("violations > 0").isEmpty()
 
 
 def test_feed_load_publishes_nothing_that_breaks_a_constraint(spark, stored, location):
-    source = stored(dim_loan_state=[{"state_id": "current"}], loan_contracts=[{}], fact_transactions=[{"customer_sk": 9}])
+    source = stored(
+        dim_loan_state=[{"state_id": "current"}], loan_contracts=[{}], fact_transactions=[{"customer_sk": 9}]
+    )
     with pytest.raises(LoadRefused, match=r"published: fact_loans.state_sk breaks not_null in 1 rows$"):
         warehouse_build_from_feeds(spark, source, location)
     assert Release(spark, location).number == 1
@@ -136,8 +145,9 @@ def test_feed_load_publishes_nothing_that_breaks_a_constraint(spark, stored, loc
 def test_report_pack_resumes_on_the_release_it_began_with(spark, stored, extract, location, tmp_path, monkeypatch):
     stored(fact_loans=each(dpd=[1, 2]))
     output, names = str(tmp_path / "pack"), ["channel_profitability", "portfolio_by_dpd"]
+    breaks_midway = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) as id")
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
-        patch.setitem(REPORTS, names[1], lambda *_: spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) as id"))
+        patch.setitem(REPORTS, names[1], lambda *_: breaks_midway)
         run_report_pack(spark, location, output, names)
     finished = Release(spark, output).tables
     assert list(finished) == names[:1]

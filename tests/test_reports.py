@@ -2,8 +2,8 @@
 
 import pytest
 
-from lendlake import Warehouse, tables
-from lendlake.reports import REPORTS, STANDARD_REPORTS, audits, behaviour, portfolio, profitability, risk, trends, vintages
+from lendlake import Warehouse, reports, tables
+from lendlake.reports import audits, behaviour, portfolio, profitability, risk, trends, vintages
 from lendlake.reports.presentation import LOCALIZED_PLACES, READING_ORDER, present
 from tests.builders import each, frame, values
 
@@ -35,13 +35,15 @@ def test_vintage_labels(spark, extract):
 def test_write_off_curve_has_every_age(spark, extract):
     loans = each(loan_id=["A", "A", "B"], date_sk=[20241005, 20241104, 20241005], is_written_off=[False, True, False])
     source = extract(fact_loans=[loan | {"disbursed_date_sk": 20241005} for loan in loans])
-    assert values(vintages.vintage_write_off_curve(spark, source), "age_months", "write_off_rate") == [(0, 0), (1, 0.5), (2, 0.5)]
+    curve = vintages.vintage_write_off_curve(spark, source)
+    assert values(curve, "age_months", "write_off_rate") == [(0, 0), (1, 0.5), (2, 0.5)]
 
 
 def test_dpd_trend_truncates_twice(spark, extract):
     source = extract(fact_loans=each(date_sk=[20240110, 20240111, 20240510], dpd=[1, 2, 4]))
     assert values(risk.dpd_monthly_trend(spark, source), "avg_dpd", "moving_avg_dpd") == [(1, 1), (4, 2)]
-    assert values(risk.dpd_monthly_trend_corrected(spark, source), "avg_dpd", "moving_avg_dpd") == [(1.5, 1.5), (4, 2.75)]
+    corrected = risk.dpd_monthly_trend_corrected(spark, source)
+    assert values(corrected, "avg_dpd", "moving_avg_dpd") == [(1.5, 1.5), (4, 2.75)]
 
 
 def test_escalation_categories(spark, extract):
@@ -52,9 +54,10 @@ def test_escalation_categories(spark, extract):
         "first_increase": (0, 0, 5),
         "no_growth": (30, 20, 10),
     }
-    loans = [{"loan_id": name, "date_sk": day, "dpd": dpd} for name in courses for day, dpd in zip(MONTHS, courses[name])]
+    loans = [row for name in courses for row in each(loan_id=[name] * 3, date_sk=MONTHS, dpd=courses[name])]
     source = extract(fact_loans=loans)
-    assert values(risk.dpd_escalation(spark, source), "loan_id", "category") == [(name, name) for name in sorted(courses)]
+    categories = values(risk.dpd_escalation(spark, source), "loan_id", "category")
+    assert categories == [(name, name) for name in sorted(courses)]
     assert values(risk.dpd_escalation_corrected(spark, source, months=10), "loan_id") == ["worsened"]
     assert risk.dpd_escalation_corrected(spark, source, months=9).isEmpty()
 
@@ -79,7 +82,8 @@ def test_write_off_probability_with_a_state_that_never_leaves(spark, extract):
 
 def test_commission_growth_skips_empty_months(spark, extract):
     source = extract(fact_transactions=each(date_sk=[20230110, 20240110, 20240510], commission=[200, 300, 400]))
-    assert values(profitability.commission_growth(spark, source), "commission", "growth_pct") == [(200, None), (300, 50), (400, 33)]
+    standard = profitability.commission_growth(spark, source)
+    assert values(standard, "commission", "growth_pct") == [(200, None), (300, 50), (400, 33)]
     corrected = profitability.commission_growth_corrected(spark, source)
     assert values(corrected, "ytd_commission", "growth_pct") == [(200, None), (300, 50), (700, None)]
 
@@ -88,7 +92,10 @@ def test_lifetime_value(spark, extract):
     source = extract(
         dim_customer=[{}, {}],
         fact_transactions=[{"commission": 10}],
-        fact_loans=[*each(date_sk=MONTHS, accrued_interest=[0, 5, 10]), {"loan_id": "L2", "customer_sk": 2, "accrued_interest": 4}],
+        fact_loans=[
+            *each(date_sk=MONTHS, accrued_interest=[0, 5, 10]),
+            {"loan_id": "L2", "customer_sk": 2, "accrued_interest": 4},
+        ],
     )
     columns = ("customer_sk", "ltv", "segment_avg_ltv")
     assert values(profitability.customer_ltv(spark, source), *columns) == [(1, 25, 25)]
@@ -97,7 +104,8 @@ def test_lifetime_value(spark, extract):
 
 def test_equal_mean_tickets_share_a_rank(spark, extract):
     source = extract(fact_transactions=each(merchant_sk=[1, 2, 2, 2], amount=["0.10"] * 4))
-    assert values(profitability.ticket_by_sector_weekday(spark, source), "ticket_rank", "volume_rank") == [(1, 1), (1, 2)]
+    result = profitability.ticket_by_sector_weekday(spark, source)
+    assert values(result, "ticket_rank", "volume_rank") == [(1, 1), (1, 2)]
 
 
 def test_rfm_terciles(spark, extract):
@@ -119,12 +127,14 @@ def test_churn_runs_with_and_without_gaps(spark, extract):
     months = {1: (1, 3, 7), 2: (1, 2, 3), 3: (10, 11, 12)}
     paid = [{"customer_sk": key, "date_sk": 20240005 + 100 * month} for key in months for month in months[key]]
     source = extract(dim_customer=[{}] * 3, fact_transactions=[*paid, *paid, {"customer_sk": 2, "date_sk": 20240405}])
-    assert values(behaviour.churn_risk(spark, source), "customer_sk", "streak_month") == [(1, "2024-07-01"), (2, "2024-03-01"), (3, "2024-12-01")]
+    last_runs = values(behaviour.churn_risk(spark, source), "customer_sk", "streak_month")
+    assert last_runs == [(1, "2024-07-01"), (2, "2024-03-01"), (3, "2024-12-01")]
     assert values(behaviour.churn_risk_corrected(spark, source)) == [(2, "2024-03-01", "Ana Test", 1)]
 
 
 def test_reactivation_needs_ninety_days_and_takes_the_first_channel(spark, extract):
-    transactions = each(date_sk=[20240101, 20240330, 20240628, 20240628], txn_id=["a", "b", "d", "c"], channel_sk=[1, 1, 1, 2])
+    days = [20240101, 20240330, 20240628, 20240628]
+    transactions = each(date_sk=days, txn_id=["a", "b", "d", "c"], channel_sk=[1, 1, 1, 2])
     result = behaviour.reactivated_customers(spark, extract(fact_transactions=transactions))
     assert values(result) == [(1, "2024-06-28", "2024-03-30", 90, "Desk")]
 
@@ -164,7 +174,7 @@ def test_district_ties_and_the_null_district(spark, extract):
 
 
 def test_constraint_check_counts_each_kind_of_violation(spark, extract):
-    rows = [{"txn_sk": 7}, {"txn_sk": 7}, {"customer_sk": 9}, {"customer_sk": 9}, {"amount": None}, {"channel_sk": None}]
+    rows = [*each(txn_sk=[7, 7]), *each(customer_sk=[9, 9]), {"amount": None}, {"channel_sk": None}]
     source = extract(fact_transactions=rows, dim_customer=each(gender=["🌿", "F "]))
     assert values(audits.warehouse_constraint_check(spark, source).where("violations > 0")) == [
         ("dim_customer", "gender", "max_length", 1),
@@ -186,15 +196,17 @@ def test_localized_percentages_sort_as_text(spark, extract):
         dim_customer=each(segment=["a", "b"]),
         fact_transactions=[{}] * 157 + [{"channel_sk": 2}] * 24 + [{"customer_sk": 2}] * 19,
     )
-    assert [row.usage_pct for row in behaviour.channel_usage_localized(spark, source).collect()] == ["9,50", "78,50", "12,00"]
+    shown = behaviour.channel_usage_localized(spark, source).collect()
+    assert [row.usage_pct for row in shown] == ["9,50", "78,50", "12,00"]
 
 
 def test_presentation_names_real_reports():
-    assert set(LOCALIZED_PLACES) <= set(READING_ORDER) <= set(STANDARD_REPORTS)
+    assert set(LOCALIZED_PLACES) <= set(READING_ORDER) <= set(reports.STANDARD_REPORTS)
 
 
 @pytest.mark.parametrize(
-    "name", ["rfm_segments", "approx_rfm_scores", "product_margin_rank", "margin_contribution", "approx_active_customers"]
+    "name",
+    ["rfm_segments", "approx_rfm_scores", "product_margin_rank", "margin_contribution", "approx_active_customers"],
 )
 def test_no_facts_give_no_rows(spark, extract, name):
-    assert REPORTS[name](spark, extract()).collect() == []
+    assert reports.REPORTS[name](spark, extract()).collect() == []

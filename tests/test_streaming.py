@@ -22,7 +22,7 @@ def test_an_older_message_overwrites_nothing(spark, location):
 
 def test_a_redelivery_in_a_later_batch_counts_once(spark, location):
     view = views.ChannelHours(spark, location)
-    rows = [{"occurred_at": "2024-09-08 00:30:00", "channel_id": None, "status": status} for status in ("success", "failed")]
+    rows = each(occurred_at=["2024-09-08 00:30:00"] * 2, channel_id=[None] * 2, status=["success", "failed"])
     assert after(view, rows[:1]) == [("2024-09-08 00:00:00", None, 1, 0, 100, None)]
     assert after(view, rows) == [("2024-09-08 00:00:00", None, 2, 1, 100, None)]
 
