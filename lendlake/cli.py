@@ -62,7 +62,7 @@ def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace all tables with those of an extract or another warehouse, unchanged."""
     reload.copy_warehouse(spark, args.source, args.warehouse, args.run_id)
-    return warehouse_row_counts(spark, args.warehouse)
+    return reload.describe_contents(spark, args.warehouse)
 
 
 def _feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -1,13 +1,14 @@
 """The declared types, defaults and constraints of a table, applied to DataFrames."""
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators.counting import count_keys
 from lendlake.runtime import small_frame
 from lendlake.tables import Field, Table
 
@@ -39,71 +40,74 @@ def too_long(field: Field) -> str:
 
 
 class Rule(NamedTuple):
-    """A rule is broken by one value (``condition``) or judged against the keys of a table (``keys_of``)."""
+    """A constraint on one column. ``condition`` is the SQL that finds a bad value; rules about keys have none."""
 
     table: Table
     column: str
     name: str
     condition: str | None = None
-    keys_of: Table | None = None
 
 
 def declared_rules(*tables: Table) -> list[Rule]:
     rules = []
     for table in tables:
         required = [field.name for field in table.delivered if not field.nullable]
-        rules.append(Rule(table, table.key, "primary_key", keys_of=table))
-        rules += [Rule(table, field.name, "foreign_key", keys_of=field.parent) for field in table.foreign_keys]
+        rules.append(Rule(table, table.key, "primary_key"))
+        rules += [Rule(table, field.name, "foreign_key") for field in table.foreign_keys]
         rules += [Rule(table, name, "not_null", f"{name} is null") for name in required]
         rules += [Rule(table, field.name, "max_length", too_long(field)) for field in table.fields if field.length]
     return rules
 
 
-def _value_violations(rules: Sequence[Rule], read: Reader) -> Iterator[DataFrame]:
-    """One row per broken value rule and table row, from a single scan of each table."""
-    conditions = defaultdict(dict)
-    for number, rule in enumerate(rules):
-        if rule.condition:
-            conditions[rule.table][number] = rule.condition
-    for table, checks in conditions.items():
-        numbers = ", ".join(f"if({condition}, {number}, null)" for number, condition in checks.items())
-        suspects = read(table).where(" or ".join(checks.values()))
-        yield suspects.selectExpr(f"explode(array_compact(array({numbers}))) as rule_no", "1L as violations")
-
+def _per_table(rules: Mapping[int, Rule]) -> dict[Table, dict[int, Rule]]:
+    grouped = defaultdict(dict)
+    for number, rule in rules.items():
+        grouped[rule.table][number] = rule
+    return grouped
+
+
+def _bad_values(rules: Mapping[int, Rule], read: Reader) -> DataFrame:
+    """Each table is scanned once, and only the rows that break some rule are looked at rule by rule."""
+    findings = []
+    for table, checks in _per_table(rules).items():
+        broken = ", ".join(f"if({rule.condition}, {number}, null)" for number, rule in checks.items())
+        suspects = read(table).where(" or ".join(rule.condition for rule in checks.values()))
+        findings.append(suspects.selectExpr(f"array({broken}) as broken"))
+    return reduce(DataFrame.union, findings).selectExpr("explode(broken) as rule_no", "1L as violations").dropna()
+
+
+def _repeated_keys(rules: Mapping[int, Rule], read: Reader) -> DataFrame:
+    keys = {str(number): read(rule.table).select(rule.column) for number, rule in rules.items()}
+    return count_keys(keys, "rule_no").selectExpr("int(rule_no) as rule_no", "row_count - distinct_keys as violations")
+
+
+def _orphans(rules: Mapping[int, Rule], read: Reader) -> DataFrame:
+    """Rows are counted per foreign key value first, so a hot key reaches the join as one row."""
+    parents, uses = {}, []
+    for number, rule in rules.items():
+        parent_no = parents.setdefault(rule.table.field(rule.column).parent, len(parents))
+        columns = (f"{number} as rule_no", f"{parent_no} as parent_no", f"{rule.column} as key")
+        uses.append(read(rule.table).selectExpr(*columns))
+    known = (read(parent).selectExpr(f"{no} as parent_no", f"{parent.key} as key") for parent, no in parents.items())
+    return (
+        reduce(DataFrame.union, uses)
+        .dropna()
+        .groupBy("rule_no", "parent_no", "key")
+        .agg(F.count("*").alias("violations"))
+        .join(reduce(DataFrame.union, known), ["parent_no", "key"], "left_anti")
+        .select("rule_no", "violations")
+    )
 
-def _key_violations(rules: Sequence[Rule], read: Reader) -> Iterator[DataFrame]:
-    """Repeated keys and orphans from one aggregation, without a join.
 
-    Each key value is counted once per column that can hold it. Slot 0 is the primary key and the others are the
-    foreign keys that point at it, so a hot key leaves each task as a single row.
-    """
-    slots = {rule.table: [number] for number, rule in enumerate(rules) if rule.name == "primary_key"}
-    for number, rule in enumerate(rules):
-        if rule.name == "foreign_key":
-            slots[rule.keys_of].append(number)
-    if not slots:
-        return
-    occurrences = (
-        read(rules[number].table).selectExpr(f"{owner} as owner", f"{rules[number].column} as key", f"{slot} as slot")
-        for owner, numbers in enumerate(slots.values())
-        for slot, number in enumerate(numbers)
-    )
-    own, *uses = (F.count_if(F.col("slot") == slot) for slot in range(max(map(len, slots.values()))))
-    repeats = F.when(F.isnull("key"), own).otherwise(own - 1)
-    orphans = [F.when(F.isnotnull("key") & (own == 0), count) for count in uses]
-    yield (
-        reduce(DataFrame.union, occurrences)
-        .groupBy("owner", "key")
-        .agg(F.array(repeats, *orphans).alias("by_slot"))
-        .select("owner", F.posexplode("by_slot").alias("slot", "violations"))
-        .where(F.col("violations") > 0)
-        .select(F.lit(list(slots.values()))[F.col("owner")][F.col("slot")].alias("rule_no"), "violations")
-    )
+_FINDERS = {"primary_key": _repeated_keys, "foreign_key": _orphans, "not_null": _bad_values, "max_length": _bad_values}
 
 
 def count_violations(rules: Sequence[Rule], read: Reader) -> DataFrame:
-    """One row per rule, with the number of rows that break it. A foreign key needs its primary key among the rules."""
-    findings = reduce(DataFrame.union, [*_value_violations(rules, read), *_key_violations(rules, read)])
+    """One row per rule, with the number of rows that break it."""
+    by_finder = defaultdict(dict)
+    for number, rule in enumerate(rules):
+        by_finder[_FINDERS[rule.name]][number] = rule
+    findings = reduce(DataFrame.union, (find(own_rules, read) for find, own_rules in by_finder.items()))
     labels = small_frame(
         findings.sparkSession,
         [(number, rule.table.name, rule.column, rule.name) for number, rule in enumerate(rules)],

@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions import ColumnOrName
-from lendlake.operators.joins import HotKeys, broadcast_if_small
+from lendlake.operators.joins import HotKeys
 from lendlake.runtime import checkpoint
 
+# Below the natural logarithm of the smallest double.
+_LEAST_LOGARITHM = -750
+
 
 def _with_serials(frame: DataFrame) -> DataFrame:
     """Rows with their partition as ``_range``, and a ``_serial`` that is consecutive within it.
@@ -55,17 +58,22 @@ def assign_keys(frame: DataFrame, name: str, start: int, where: Column) -> DataF
     return ranges.withColumn(name, F.when(where, key)).drop("_range", "_serial")
 
 
+def _band(value: Column) -> Column:
+    """A number that rises with the value, by one for every tenth of a percent. Any scale gets fine bands."""
+    steps = F.floor((F.log(F.abs(value)) - _LEAST_LOGARITHM) * 1000)
+    return F.when(value > 0, steps).when(value < 0, -steps).otherwise(0)
+
+
 def rank_within(frame: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """SQL's ``RANK`` by ascending ``value``, for a few groups that are each very large. Groups must not be null."""
-    ranges = _sorted_ranges(frame, [group, value])
-    earlier = Window.partitionBy(group).orderBy("_range")
-    offsets = ranges.groupBy(group, "_range").agg(F.count("*").alias("_size"))
-    offsets = offsets.select(group, "_range", (F.sum("_size").over(earlier) - F.col("_size")).alias("_offset"))
-    ranked = ranges.withColumn(name, F.rank().over(Window.partitionBy(group, "_range").orderBy(value)))
+    """SQL's ``RANK`` by an ascending number, for a few groups that are each very large. Neither may be null."""
+    banded = frame.withColumn("_band", _band(F.col(value)))
+    size = F.count("*")
+    rows_before = F.sum(size).over(Window.partitionBy(group).orderBy("_band")) - size
+    offsets = banded.groupBy(group, "_band").agg(rows_before.alias("_offset"))
     return (
-        ranked.join(broadcast_if_small(offsets), [group, "_range"])
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .select(*frame.columns, name)
+        banded.withColumn("_rank", F.rank().over(Window.partitionBy(group, "_band").orderBy(value)))
+        .join(offsets, [group, "_band"])
+        .select(*frame.columns, (F.col("_offset") + F.col("_rank")).alias(name))
     )
 
 

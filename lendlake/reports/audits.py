@@ -11,6 +11,7 @@ from lendlake.operators.constraints import count_violations, declared_rules
 from lendlake.operators.counting import count_rows
 from lendlake.operators.history import with_next_version
 from lendlake.operators.joins import join_catalog, lookup
+from lendlake.runtime import run_each
 from lendlake.sources.extracts import require_columns
 from lendlake.sources.warehouse import Source, open_warehouse
 
@@ -18,8 +19,7 @@ from lendlake.sources.warehouse import Source, open_warehouse
 def warehouse_constraint_check(spark: SparkSession, source: Source) -> DataFrame:
     """The number of violations of every declared key, foreign key, required column and text length."""
     warehouse = open_warehouse(spark, source, verify=True)
-    for table in tables.WAREHOUSE:
-        require_columns(warehouse.table(table), table)
+    run_each(spark, lambda table: require_columns(warehouse.table(table), table), tables.WAREHOUSE)
     return count_violations(declared_rules(*tables.WAREHOUSE), warehouse.table)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lendlake.operators.counting import count_keys
 from lendlake.operators.joins import HotKeys, is_small, lookup, narrowed_to, not_yet_in
 from lendlake.operators.ordering import assign_keys, number_rows, rank_within, with_neighbours, with_tiles
 from lendlake.operators.picking import first_per_key, last_per_key
@@ -70,7 +71,7 @@ def test_numbering_no_rows(skewed):
 
 
 def test_rank_within_equals_rank(as_if_huge, skewed):
-    rows = skewed.dropna()
+    rows = skewed.dropna().withColumn("value", F.expr("(value - 6) * pow(1e-3, id % 4) * (1 + id % 5 / 1e5)"))
     expected = rows.withColumn("r", F.rank().over(Window.partitionBy("key").orderBy("value")))
     assert values(rank_within(rows, "key", "value", "r")) == values(expected)
 
@@ -87,3 +88,9 @@ def test_neighbours_equal_lag_and_lead(at_any_size, skewed):
     expected = skewed.withColumns({"back": F.lag("id", 2).over(window), "on": F.lead("id").over(window)})
     found = with_neighbours(skewed, "key", ["value", "id"], F.col("id"), {"back": -2, "on": 1})
     assert values(found) == values(expected)
+
+
+def test_key_counts_are_exact_for_any_whole_numbers(spark):
+    extremes = spark.sql(f"select explode(array({-(2**63)}L, {2**63 - 1}L, null, null))")
+    keys = spark.range(-130, 130).union(spark.range(60, 70)).union(extremes)
+    assert values(count_keys({"some": keys, "none": spark.range(0)}, "name")) == [("none", 0, 0), ("some", 274, 262)]
