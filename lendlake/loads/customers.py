@@ -43,7 +43,7 @@ def take_in_customer_files(spark: SparkSession, source: str, location: str | Non
     Returns every distinct record in the shape of the customer table, with its ``change_id`` and ``verdict``.
     """
     records = read_csv(spark, source, CUSTOMER_FEED.schema, keep_damaged=True).distinct()
-    judged = records.withColumns(
+    assessed = records.withColumns(
         {
             "verdict": F.when(F.isnotnull(DAMAGED_LINE), "damaged").otherwise(record_verdict()),
             "birth_date": strict_date("birth_date"),
@@ -51,7 +51,7 @@ def take_in_customer_files(spark: SparkSession, source: str, location: str | Non
             "valid_from": F.col("effective_on"),
         }
     )
-    conformed = conform(judged, CUSTOMERS, "change_id", "received_at", "verdict", DAMAGED_LINE)
+    conformed = conform(assessed, CUSTOMERS, "change_id", "received_at", "verdict", DAMAGED_LINE)
     with loading(spark, location) as load:
         stored = load.triage("customer_records", conformed, F.col("verdict") == ACCEPTED)
     return stored
@@ -84,13 +84,13 @@ def customer_dimension_build(spark: SparkSession, source: str, location: str | N
     return load.customers.select(*_VERSION_COLUMNS, "risk_level", "district")
 
 
-def _judged_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    return history.judge_changes(_daily_changes(feed), narrowed_to(stored, feed, "customer_id"))
+def _assessed_changes(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    return history.assess_changes(_daily_changes(feed), narrowed_to(stored, feed, "customer_id"))
 
 
-def _ignored_changes(feed: DataFrame, judged: DataFrame) -> DataFrame:
-    """The feed records that opened no version. Those that were never judged lost to a later one of their day."""
-    outcomes = judged.select("change_id", F.coalesce("reason", F.lit("applied")).alias("reason"))
+def _ignored_changes(feed: DataFrame, assessed: DataFrame) -> DataFrame:
+    """The feed records that opened no version. Those that were never assessed lost to a later one of their day."""
+    outcomes = assessed.select("change_id", F.coalesce("reason", F.lit("applied")).alias("reason"))
     return (
         feed.distinct()
         .join(outcomes, "change_id", "left")
@@ -105,11 +105,11 @@ def merge_customers(load: Load, feed: DataFrame) -> None:
     Every change is recorded once: with the key of the version it opened, or with the reason for ignoring it.
     """
     stored = load.customers
-    judged = checkpoint(_judged_changes(feed, stored))
-    ignored = load.unseen(_ignored_changes(feed, judged), "change_id", _APPLIED, _IGNORED)
+    assessed = checkpoint(_assessed_changes(feed, stored))
+    ignored = load.unseen(_ignored_changes(feed, assessed), "change_id", _APPLIED, _IGNORED)
 
     def write_dimension() -> None:
-        openings = history.as_versions(judged.where(F.isnull("reason")))
+        openings = history.as_versions(assessed.where(F.isnull("reason")))
         new = number_rows(openings, _KEY_ORDER, "customer_sk", start=load.next_key(CUSTOMERS))
         if not new.isEmpty():
             load.replace(CUSTOMERS, history.close_heads(stored, new).unionByName(_as_dimension_rows(new)))
@@ -128,6 +128,6 @@ def customer_dimension_merge(
     feed = read_extract(spark, source, CUSTOMER_FEED)
     with loading(spark, location, dry_run_from=source) as load:
         merge_customers(load, feed)
-        if recheck and _judged_changes(feed, load.customers).where(F.isnull("reason")).count():
+        if recheck and _assessed_changes(feed, load.customers).where(F.isnull("reason")).count():
             raise LoadRefused("Merging the customer changes again would open further versions.")
     return load.customers.select(*_VERSION_COLUMNS, "district")

@@ -1,4 +1,4 @@
-"""What customers will do, judged from their successful payments over all their versions.
+"""What customers will do, assessed from their successful payments over all their versions.
 
 The predictive models look at each customer as of two cutoff days. They learn from what followed the earlier one and
 are tested on what followed the later one. Inputs never reach past a row's own cutoff.

@@ -1,4 +1,4 @@
-"""How a loan will end, judged from what is known on the day it is disbursed.
+"""How a loan will end, assessed from what is known on the day it is disbursed.
 
 Loans are split by that day, as they would be in use: the oldest train the model, the next test it, and the newest,
 whose outcome is still open, are only scored.

@@ -57,7 +57,7 @@ def build_versions(changes: DataFrame) -> DataFrame:
     return as_versions(changes.withColumn("_opens", ~state.eqNullSafe(previous)).where("_opens").drop("_opens"))
 
 
-def judge_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def assess_changes(changes: DataFrame, stored: DataFrame) -> DataFrame:
     """Compare :func:`daily_changes` with the stored history, of which only each customer's head (last version) counts.
 
     A change with a null ``reason`` opens a version. It gets ``head_sk`` and the head's untracked attributes or,

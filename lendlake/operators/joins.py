@@ -9,7 +9,7 @@ Two session settings tune them:
 """
 
 import math
-from collections.abc import Hashable
+from collections.abc import Hashable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,18 @@ def join_catalog(
     return rows.join(broadcast_if_small(catalog.select(key, *columns)), key, how)
 
 
+def join_for_sums(rows: DataFrame, dimension: DataFrame, key: str, by: Sequence[str], *measures: str) -> DataFrame:
+    """Attach a growing dimension to rows whose ``measures`` are about to be summed. ``row_count`` sums to a count.
+
+    A small dimension is broadcast. Otherwise the rows are first summed per ``key`` and ``by``, so that few are
+    shuffled and a hot key has no more of them than any other.
+    """
+    if is_small(dimension):
+        return rows.select(key, *by, *measures, F.lit(1).alias("row_count")).join(F.broadcast(dimension), key)
+    sums = (F.sum(name).alias(name) for name in measures)
+    return rows.groupBy(key, *by).agg(*sums, F.count("*").alias("row_count")).join(dimension, key)
+
+
 class HotKeys:
     """The values of a column that have too many rows for one task, with the number of pieces each one needs.
 

@@ -11,6 +11,7 @@ from lendlake.loads import calendar, customers, loans, payments
 from lendlake.loads.load import Load, loading
 from lendlake.operators.constraints import declared_rules
 from lendlake.operators.counting import count_rows
+from lendlake.operators.joins import narrowed_to
 from lendlake.plans.validation import require_integrity
 from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
@@ -37,8 +38,14 @@ def _load_customers(load: Load, feed: DataFrame) -> None:
 
 
 def _load_payments(load: Load, feed: DataFrame) -> None:
-    payments.merge_statuses(load, feed)
-    payments.append_payments(load, feed)
+    """Statuses of earlier deliveries are kept, so that a message that arrives after its correction undoes nothing."""
+    statuses = feed.select("message_id", "txn_id", "status", "failure_reason")
+    all_statuses, _ = run_together(
+        load.spark,
+        lambda: _keep_delivery(load, "feed/payment_statuses", statuses, "message_id"),
+        lambda: payments.append_payments(load, feed),
+    )
+    payments.merge_statuses(load, narrowed_to(all_statuses, feed, "txn_id"))
 
 
 def _load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> None:

@@ -10,7 +10,7 @@ from lendlake.functions.arithmetic import MONEY, percent, total
 from lendlake.functions.dates import REPORTING_DAY, age_in_years, month_number, month_start
 from lendlake.functions.text import full_name
 from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks, returns_after_gap, rfm_by_version
-from lendlake.operators.joins import join_catalog, lookup
+from lendlake.operators.joins import join_catalog, join_for_sums, lookup
 from lendlake.operators.ordering import with_tiles
 from lendlake.operators.picking import earliest_snapshots, last_per_key, latest_snapshots
 from lendlake.reports.presentation import present
@@ -125,15 +125,12 @@ def reactivated_customers(spark: SparkSession, source: Source, min_gap_days: int
 def channel_usage_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """Successful transactions per customer segment and channel, as a percentage of them all."""
     warehouse = open_warehouse(spark, source)
-    per_version = (
-        warehouse.successful_transactions.groupBy("customer_sk", "channel_sk")
-        .agg(F.count("*").alias("txn_count"))
-        .join(warehouse.customers.select("customer_sk", "segment"), "customer_sk")
-    )
+    segments = warehouse.customers.select("customer_sk", "segment")
+    transactions = join_for_sums(warehouse.successful_transactions, segments, "customer_sk", ["channel_sk"])
     return (
-        join_catalog(per_version, warehouse.channels, "channel_sk", "channel_name")
+        join_catalog(transactions, warehouse.channels, "channel_sk", "channel_name")
         .groupBy("segment", "channel_name")
-        .agg(total("txn_count", "bigint"))
+        .agg(F.sum("row_count").alias("txn_count"))
         .withColumn("usage_pct", percent("txn_count", F.sum("txn_count").over(Window.partitionBy())))
     )
 

@@ -5,10 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.arithmetic import total
 from lendlake.functions.dates import REPORTING_DAY
 from lendlake.operators.activity import rfm_by_customer
-from lendlake.operators.joins import join_catalog
+from lendlake.operators.joins import join_catalog, join_for_sums
 from lendlake.runtime import checkpoint
 from lendlake.sources.warehouse import Source, open_warehouse
 
@@ -22,13 +21,12 @@ def approx_active_customers(spark: SparkSession, source: Source, sketch_bits: in
     ``1.04 / sqrt(2 ** sketch_bits)``, which is 0.6% by default.
     """
     warehouse = open_warehouse(spark, source)
+    transactions = warehouse.dated(warehouse.successful_transactions, "cal_year", "cal_month")
+    customers = warehouse.customers.select("customer_sk", F.xxhash64("customer_id").alias("customer"))
     monthly = (
-        warehouse.dated(warehouse.successful_transactions, "cal_year", "cal_month")
-        .groupBy("customer_sk", "cal_year", "cal_month")
-        .agg(F.count("*").alias("txn_count"))
-        .join(warehouse.customers.select("customer_sk", F.xxhash64("customer_id").alias("customer")), "customer_sk")
+        join_for_sums(transactions, customers, "customer_sk", ["cal_year", "cal_month"])
         .groupBy("cal_year", "cal_month")
-        .agg(total("txn_count", "bigint"), F.hll_sketch_agg("customer", sketch_bits).alias("sketch"))
+        .agg(F.sum("row_count").alias("txn_count"), F.hll_sketch_agg("customer", sketch_bits).alias("sketch"))
     )
     months = Window.orderBy(F.col("cal_year") * 12 + F.col("cal_month"))
     return monthly.select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.functions import first_match
 from lendlake.functions.arithmetic import FINE_MONEY, percent_change, ratio, rounded_percent_change, total, whole_mean
 from lendlake.functions.payments import SUCCESS
-from lendlake.operators.joins import join_catalog, lookup
+from lendlake.operators.joins import join_catalog, join_for_sums, lookup
 from lendlake.operators.ordering import rank_within
 from lendlake.operators.picking import latest_snapshots
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
@@ -114,13 +114,12 @@ def customer_ltv_corrected(spark: SparkSession, source: Source) -> DataFrame:
 def ticket_by_sector_weekday(spark: SparkSession, source: Source, top: int = 3) -> DataFrame:
     """Mean amount and volume per merchant sector and weekday, with each weekday's ``top`` sectors labelled."""
     warehouse = open_warehouse(spark, source)
+    weekday, sectors = ("weekday_no", "day_name"), warehouse.merchants.select("merchant_sk", "sector")
+    transactions = warehouse.dated(warehouse.successful_transactions, *weekday)
     totals = (
-        warehouse.dated(warehouse.successful_transactions, "weekday_no", "day_name")
-        .groupBy("merchant_sk", "weekday_no", "day_name")
-        .agg(total("amount"), F.count("*").alias("txn_count"))
-        .join(warehouse.merchants.select("merchant_sk", "sector"), "merchant_sk")
-        .groupBy("sector", "weekday_no", "day_name")
-        .agg(total("amount"), total("txn_count", "bigint"))
+        join_for_sums(transactions, sectors, "merchant_sk", weekday, "amount")
+        .groupBy("sector", *weekday)
+        .agg(total("amount"), F.sum("row_count").alias("txn_count"))
     )
     # Ranked on the decimal quotient, because equal means can differ as doubles.
     ticket = F.col("amount") / F.col("txn_count")
@@ -140,18 +139,15 @@ def ticket_by_sector_weekday(spark: SparkSession, source: Source, top: int = 3)
 def rate_by_product_risk(spark: SparkSession, source: Source) -> DataFrame:
     """Mean annual rate and credit score over snapshots, per product and risk level, ranked within the product."""
     warehouse = open_warehouse(spark, source)
-    per_version = (
-        warehouse.loans.groupBy("customer_sk", "product_sk")
-        .agg(total("annual_rate", FINE_MONEY), F.count("*").alias("snapshots"))
-        .join(warehouse.customers.select("customer_sk", "risk_level", "credit_score"), "customer_sk")
-    )
-    snapshots, score = F.col("snapshots"), F.col("credit_score")
+    ratings = warehouse.customers.select("customer_sk", "risk_level", "credit_score")
+    loans = join_for_sums(warehouse.loans, ratings, "customer_sk", ["product_sk"], "annual_rate")
+    snapshots, score = F.col("row_count"), F.col("credit_score")
     totals = (
-        join_catalog(per_version, warehouse.products, "product_sk", "product_name")
+        join_catalog(loans, warehouse.products, "product_sk", "product_name")
         .groupBy("product_name", "risk_level")
         .agg(
             total("annual_rate", FINE_MONEY),
-            total("snapshots", "bigint"),
+            total("row_count", "bigint"),
             whole_mean(F.sum(score * snapshots), F.sum(F.when(score.isNotNull(), snapshots))).alias("avg_score"),
         )
     )
@@ -187,20 +183,19 @@ def mdr_by_sector(spark: SparkSession, source: Source) -> DataFrame:
 def margin_contribution(spark: SparkSession, source: Source) -> DataFrame:
     """Margin by customer segment and channel, with both subtotals, the total and each row's share of it."""
     warehouse = open_warehouse(spark, source)
-    per_version = (
-        warehouse.successful_transactions.groupBy("customer_sk", "channel_sk")
-        .agg(F.count("*").alias("txn_count"), total("margin", FINE_MONEY))
-        .join(warehouse.customers.select("customer_sk", "segment"), "customer_sk")
+    segments = warehouse.customers.select("customer_sk", "segment")
+    # The cube copies its input four times, so it gets the finest level rather than the transactions.
+    cells = (
+        join_for_sums(warehouse.successful_transactions, segments, "customer_sk", ["channel_sk"], "margin")
+        .groupBy("segment", "channel_sk")
+        .agg(F.sum("row_count").alias("txn_count"), total("margin", FINE_MONEY))
     )
-    sums = (total("txn_count", "bigint"), total("margin", FINE_MONEY))
-    # The cube copies its input four times, so it gets the finest level rather than the customers.
-    cells = per_version.groupBy("segment", "channel_sk").agg(*sums)
     breakdown = F.lit(["segment_channel", "segment", "channel", "total"])[F.grouping_id()]
     total_margin = F.max(F.when(F.col("breakdown") == "total", F.col("margin"))).over(Window.partitionBy())
     return (
         join_catalog(cells, warehouse.channels, "channel_sk", "channel_name")
         .cube("segment", "channel_name")
-        .agg(breakdown.alias("breakdown"), *sums)
+        .agg(breakdown.alias("breakdown"), total("txn_count", "bigint"), total("margin", FINE_MONEY))
         .select("breakdown", "segment", "channel_name", "txn_count", "margin")
         .withColumn("margin_share", ratio("margin", total_margin))
     )

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT state_sk, balance AS owed,
            CASE WHEN is_written_off OR dpd > 120 THEN 'written_off' WHEN dpd > 60 THEN 'severe_arrears'
                 WHEN dpd > 30 THEN 'mid_arrears' WHEN dpd > 0 THEN 'early_arrears' WHEN balance = 0 THEN 'paid'
@@ -10,5 +10,5 @@ SELECT held.state_id AS stored_state, due_state,
        sum(owed)::DECIMAL(24, 2) AS balance,
        sum(owed::DECIMAL(24, 2) * (coalesce(due.provision_rate, 0) - coalesce(held.provision_rate, 0)))::DECIMAL(30, 6)
            AS provision_shortfall
-FROM judged JOIN dim_loan_state held USING (state_sk) JOIN dim_loan_state due ON due.state_id = due_state
+FROM assessed JOIN dim_loan_state held USING (state_sk) JOIN dim_loan_state due ON due.state_id = due_state
 GROUP BY ALL

@@ -58,6 +58,8 @@ class Release:
             self._restore(self._releases, self.number)
 
     def _restore(self, log: Folder, number: int) -> dict:
+        if not log.has(f"{number}.json"):
+            raise InputError(f"{self.location} has no release {number}.")
         record = json.loads(log.read_text(f"{number}.json"))
         self.tables = {
             name: StoredTable(**table).moved("./", f"{self.location}/") for name, table in record["tables"].items()

@@ -70,7 +70,7 @@ class Warehouse:
         return (self.table(table).agg(F.max(table.key)).first()[0] or 0) + 1
 
     def calendar_span(self) -> tuple[date, date]:
-        """The first and the last day of the calendar."""
+        """The first and the last day of the calendar, which is short enough for one task."""
         first_day, last_day = self.calendar.coalesce(1).agg(F.min("cal_date"), F.max("cal_date")).first()
         if first_day is None:
             raise InputError("The calendar is empty.")

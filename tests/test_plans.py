@@ -125,8 +125,12 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
     warehouse_build_from_feeds(spark, source, location)
     assert {table: values(read(table.path)) for table in loaded} == loaded
 
-    correction = extract(arrears_feed=[{"movement_id": 2, "step_no": 1, "dpd_delta": 5}])
-    warehouse_build_from_feeds(spark, correction, location, as_of=date(2024, 3, 1))
+    late = extract(
+        arrears_feed=[{"movement_id": 2, "step_no": 1, "dpd_delta": 5}],
+        payment_feed=[{"message_id": 0, "txn_id": "old", "status": "success"}],
+    )
+    warehouse_build_from_feeds(spark, late, location, as_of=date(2024, 3, 1))
+    assert values(read(TRANSACTIONS.path)) == loaded[TRANSACTIONS]
     snapshots = read(LOANS.path).where("loan_id = 'PREST000001'").withColumn("is_new", F.col("snapshot_sk") > 3)
     course = values(snapshots, "date_sk", "dpd", "is_new")
     assert course == [(20240101, 0, False), (20240131, 5, True), (20240301, 5, True)]
