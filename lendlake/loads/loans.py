@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions import first_match
@@ -11,7 +11,7 @@ from lendlake.functions.dates import REPORTING_DAY
 from lendlake.functions.text import business_id
 from lendlake.loads.load import Load, first_member, loading
 from lendlake.operators.constraints import conform
-from lendlake.operators.joins import join_catalog, lookup, narrowed_to
+from lendlake.operators.joins import join_catalog, lookup, narrowed_to, not_yet_in
 from lendlake.operators.loans import build_snapshots, term_problems, with_terms
 from lendlake.operators.ordering import assign_keys
 from lendlake.operators.timeline import Timeline
@@ -29,6 +29,10 @@ _LOADED_LOANS = LOANS.widened(
 )
 
 
+def _loan_id() -> Column:
+    return business_id(ID_PREFIX, "contract_no", ID_DIGITS)
+
+
 def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Each distinct contract with its loan id, keys and terms, and a ``reason`` if it cannot be accepted."""
     timeline = Timeline(narrowed_to(warehouse.customers, delivered, "customer_id"), warehouse.calendar_span())
@@ -45,7 +49,7 @@ def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     }
     return with_terms(contracts).withColumns(
         {
-            "loan_id": business_id(ID_PREFIX, "contract_no", ID_DIGITS),
+            "loan_id": _loan_id(),
             "channel_sk": F.coalesce("channel_sk", F.lit(first_member(warehouse.channels, CHANNELS).channel_sk)),
             "is_refinanced": F.coalesce("is_refinanced", F.lit(False)),
             "reason": first_match(problems),
@@ -119,6 +123,13 @@ def _as_fact_rows(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return conform(rows.withColumn("is_written_off", F.col("state_id") == WRITTEN_OFF), _LOADED_LOANS).drop(LOANS.key)
 
 
+def unsettled_contracts(warehouse: Warehouse, contracts: DataFrame, new_movements: DataFrame) -> DataFrame:
+    """The contracts whose snapshots can still change: all but the stored loans that ended and got no correction."""
+    ended = join_catalog(warehouse.loans, warehouse.loan_states.where("is_final"), "state_sk").select("loan_id")
+    corrected = new_movements.select(_loan_id().alias("loan_id"))
+    return contracts.join(not_yet_in(ended.distinct(), corrected, "loan_id"), "loan_id", "left_anti")
+
+
 def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> None:
     """Make the fact's snapshots of the accepted ``contracts`` equal to what their movements call for.
 

@@ -77,9 +77,9 @@ def churn_model(
 
 
 def _usual_commission(examples: DataFrame) -> float:
-    """The commission per payment of the median training customer."""
-    (median,) = training_rows(examples).agg(F.percentile_approx(ratio("past_commission", "txns"), 0.5)).first()
-    return max(median or 0.0, 0.0)
+    """The commission per payment of a typical training customer: a mean of logarithms, which outliers barely move."""
+    per_payment = F.greatest(ratio("past_commission", "txns"), F.lit(0))
+    return training_rows(examples).agg(F.expm1(F.avg(F.log1p(per_payment)))).first()[0] or 0.0
 
 
 def _run_rate(usual_commission: float) -> Column:

@@ -49,18 +49,19 @@ def _load_payments(load: Load, feed: DataFrame) -> None:
 
 
 def _load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> None:
-    """A snapshot depends on the whole past of its loan, so deliveries are kept and the book is derived from all."""
-    contracts, movements = run_together(
+    """A snapshot depends on the whole past of its loan, so deliveries are kept and open loans derived from all."""
+    all_contracts, all_movements = run_together(
         load.spark,
         lambda: _keep_delivery(load, tables.LOAN_CONTRACTS.path, contracts, tables.LOAN_CONTRACTS.key),
         lambda: _keep_delivery(load, tables.ARREARS_FEED.path, movements, tables.ARREARS_FEED.key),
     )
     screened, _ = run_together(
         load.spark,
-        lambda: loans.take_in_contracts(load, contracts),
-        lambda: loans.quarantine_stray_movements(load, movements, contracts),
+        lambda: loans.take_in_contracts(load, all_contracts),
+        lambda: loans.quarantine_stray_movements(load, all_movements, all_contracts),
     )
-    loans.sync_loan_fact(load, screened.where(F.isnull("reason")), movements, horizon)
+    unsettled = loans.unsettled_contracts(load, screened.where(F.isnull("reason")), movements)
+    loans.sync_loan_fact(load, unsettled, all_movements, horizon)
 
 
 def _validate(load: Load, before: Warehouse) -> None:

@@ -15,6 +15,7 @@ _DIALECT = {
     # A quote is escaped by doubling it, and no other character is special.
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -22,7 +23,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write to a folder that does not exist yet."""
-    frame.write.csv(folder, **_DIALECT, nullValue="", emptyValue='""')
+    frame.write.options(**_DIALECT).csv(folder, nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, folder: str, schema: str, keep_damaged: bool = False) -> DataFrame:
@@ -30,10 +31,9 @@ def read_csv(spark: SparkSession, folder: str, schema: str, keep_damaged: bool =
 
     :param keep_damaged: return the text of a record that does not fit in ``damaged_line`` instead of failing.
     """
-    return spark.read.csv(
+    return spark.read.options(**_DIALECT).csv(
         folder,
         schema=f"{schema}, {DAMAGED_LINE} string" if keep_damaged else schema,
-        **_DIALECT,
         multiLine=True,
         enforceSchema=False,
         # Spark reads a pair of quotes as null unless null has a marker of its own. No text equals this one.

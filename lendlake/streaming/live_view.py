@@ -57,5 +57,6 @@ class LiveView(ABC):
 
     def follow_inbox(self, inbox: str, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
         """Start on a folder into which the feed is delivered as Parquet files, ``max_files`` to a batch."""
-        reader = self.spark.readStream.schema(self.feed.schema)
-        return self.follow(reader.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True).parquet(inbox), every)
+        # By default Spark skips a file whose modification time lies a week behind the newest, as a restored one may.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+        return self.follow(reader.schema(self.feed.schema).parquet(inbox, recursiveFileLookup=True), every)

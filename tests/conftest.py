@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """The distributed operators equal the plain joins and windows that they stand in for."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,17 @@ def test_assign_keys_leaves_no_gaps_and_skips_other_rows(skewed):
     assert keyed.where("n is null").count() == 600 - wanted.count()
 
 
+def test_keys_stay_dense_when_tasks_are_lost(skewed):
+    def lose_first_attempts(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2:
+            raise OSError("made-up loss of a task")
+
+    keyed = assign_keys(skewed.mapInArrow(lose_first_attempts, skewed.schema), "n", start=1, where=F.col("id") >= 0)
+    assert values(keyed, "n") == list(range(1, 601)) and values(keyed, "id") == list(range(600))
+
+
 def test_numbering_no_rows(skewed):
     assert number_rows(skewed.where("id < 0"), ["id"], "n").count() == 0
 

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from lendlake import tables
+from lendlake.definitions import sql_definition
 from lendlake.errors import ConfigurationError, InputError, LoadRefused
 from lendlake.loads import customers, loans
 from lendlake.plans.creation import create_warehouse
@@ -21,6 +22,8 @@ from lendlake.sources.releases import Release
 from lendlake.sources.seeds import sector_rates
 from lendlake.tables import CUSTOMERS, LOANS, TRANSACTIONS
 from tests.builders import each, values
+from tests.comparison import assert_matches_sql
+from tests.hostile import hostile_rows
 
 
 def fail(*_):
@@ -137,6 +140,36 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
     assert warehouse_constraint_check(spark, location).where("violations > 0").isEmpty()
 
 
+def test_feed_load_accounts_for_every_hostile_row(spark, stored, location, read):
+    rows = hostile_rows()
+    source = stored(**rows)
+    warehouse_build_from_feeds(spark, source, location)
+
+    def found(key: str, *names: str) -> list:
+        return sorted(value for name in names for value in values(read(name), key))
+
+    def given(key: str, name: str) -> set:
+        return {row[key] for row in rows[name]}
+
+    outcomes = ("audit/applied", "quarantine/ignored", "quarantine/unfit")
+    changes = found("change_id", *(f"{outcome}_customer_changes" for outcome in outcomes))
+    assert changes == sorted(given("change_id", "customer_feed"))
+    contracts = found("contract_no", "staging/loan_contracts", "quarantine/loan_contracts")
+    assert contracts == sorted(given("contract_no", "loan_contracts"))
+    earlier = [row["txn_id"] for row in rows["fact_transactions"]]
+    payments = found("txn_id", TRANSACTIONS.path, "quarantine/payments")
+    assert payments == sorted([*earlier, *given("txn_id", "payment_feed").difference(earlier)])
+
+    expected = f"""
+        SELECT printf('PREST%06d', contract_no) AS loan_id, strftime(snapshot_on, '%Y%m%d')::BIGINT AS date_sk,
+               state_sk, dpd, balance
+        FROM ({sql_definition(loans.loan_snapshot_build)}) JOIN dim_loan_state USING (state_id)
+        WHERE contract_no IN {found("contract_no", "staging/loan_contracts")}
+    """
+    added = read(LOANS.path).where("loan_id like 'PREST%'").select("loan_id", "date_sk", "state_sk", "dpd", "balance")
+    assert assert_matches_sql(added, expected, source) > 0
+
+
 def test_feed_load_publishes_nothing_that_breaks_a_constraint(spark, stored, location):
     source = stored(
         dim_loan_state=[{"state_id": "current"}], loan_contracts=[{}], fact_transactions=[{"customer_sk": 9}]

@@ -13,7 +13,7 @@ from lendlake.reports.audits import warehouse_constraint_check
 from lendlake.sources.csv_files import read_csv, write_csv
 from lendlake.sources.database import Database
 from lendlake.sources.releases import Draft, Release
-from tests.builders import values
+from tests.builders import frame, values
 
 
 def test_changes_show_only_once_published(spark, location):
@@ -98,6 +98,13 @@ def test_csv_round_trip_keeps_text_exactly(spark, texts):
     assert values(read_csv(spark, folder, schema)) == rows
 
 
+def test_csv_round_trip_keeps_dates_and_microseconds(spark, tmp_path):
+    rows = [{"effective_on": "0001-01-01", "registered_on": None, "received_at": "2024-09-08 00:30:00.123456"}]
+    feed, folder = frame(spark, tables.CUSTOMER_FEED, rows), str(tmp_path / "files")
+    write_csv(feed, folder)
+    assert values(read_csv(spark, folder, tables.CUSTOMER_FEED.schema)) == values(feed)
+
+
 def test_database_round_trip_in_several_batches(spark):
     database = Database.embedded(spark)
     rows = spark.range(1200).selectExpr("id", "cast(id + 12345678901234567890.1234 as decimal(24,4)) as amount")

@@ -1,3 +1,5 @@
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -62,6 +64,17 @@ def test_folding_leaves_a_large_old_folder_alone(spark, location, monkeypatch):
     assert values(view.read(), "message_id") == [*range(2, 5001), 6003]
 
 
+def test_a_file_with_an_old_timestamp_is_not_too_late(spark, tmp_path, location):
+    view, inbox = views.LoanArrears(spark, location), tmp_path / "inbox"
+    inbox.mkdir()
+    for contract, modified in ((1, 1_700_000_000), (2, 1_600_000_000)):
+        file = inbox / f"{contract}.parquet"
+        pq.write_table(arrow_table(view.feed, [{"movement_id": contract, "contract_no": contract}]), file)
+        os.utime(file, (modified, modified))
+        view.follow_inbox(str(inbox)).awaitTermination()
+    assert values(view.read(), "contract_no") == [1, 2]
+
+
 @pytest.mark.parametrize("name", LIVE_VIEWS)
 def test_a_crashing_stream_ends_like_one_batch(spark, tmp_path, monkeypatch, name):
     kind, inbox = LIVE_VIEWS[name], tmp_path / "inbox"
