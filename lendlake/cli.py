@@ -1,6 +1,7 @@
 """The command line: ``python -m lendlake --help``."""
 
 import argparse
+import inspect
 import logging
 import os
 import sys
@@ -9,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.errors import LendlakeError
+from lendlake.errors import ConfigurationError, LendlakeError
 from lendlake.functions.dates import REPORTING_DAY
 from lendlake.loads import calendar, customers, loans, merchants, payments, upkeep
 from lendlake.models import MODELS
@@ -48,6 +49,33 @@ LOADS = {
 _CREDENTIALS = {"user": "LENDLAKE_JDBC_USER", "password": "LENDLAKE_JDBC_PASSWORD"}
 
 
+def _like(default: object, text: str) -> object:
+    """The text as a value of the same kind as ``default``."""
+    if isinstance(default, tuple):
+        return tuple(_like(item, part) for item, part in zip(default, text.split(","), strict=True))
+    if isinstance(default, bool):
+        return bool(["false", "true"].index(text))
+    return date.fromisoformat(text) if isinstance(default, date) else type(default)(text)
+
+
+def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Keyword arguments for a job from texts such as ``as_of=2025-06-30``."""
+    defaults = {
+        name: parameter.default
+        for name, parameter in inspect.signature(job).parameters.items()
+        if parameter.default not in (None, parameter.empty)
+    }
+    chosen = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in defaults:
+            raise ConfigurationError(f"{job.__name__} has no parameter {name}, only {list(defaults)}.")
+        try:
+            chosen[name] = _like(defaults[name], text)
+        except ValueError as error:
+            raise ConfigurationError(f"{text!r} is no value for {name}.") from error
+    return chosen
+
+
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create an empty warehouse with its catalogs."""
     creation.create_warehouse(spark, args.warehouse, args.seeds, args.prefix)
@@ -72,7 +100,8 @@ def _feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a single load or upkeep job."""
-    return LOADS[args.name](spark, args.source, args.warehouse)
+    job = LOADS[args.name]
+    return job(spark, args.source, args.warehouse, **_parameters(job, args.set))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,19 +113,21 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Show one report, or write it as CSV."""
-    result = present(args.name, REPORTS[args.name](spark, args.warehouse), args.localized)
+    report = REPORTS[args.name]
+    result = present(args.name, report(spark, args.warehouse, **_parameters(report, args.set)), args.localized)
     return write_csv(result, args.output) if args.output else result
 
 
 def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write many reports as Parquet, resuming where an earlier run stopped."""
-    report_pack.run_report_pack(spark, args.warehouse, args.output, args.names or STANDARD_REPORTS)
+    report_pack.run_report_pack(spark, args.warehouse, args.output, args.names or STANDARD_REPORTS, args.as_of)
     return report_pack.describe_report_pack(spark, args.output)
 
 
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train a model, and show its scores or write them as Parquet."""
-    scores = MODELS[args.name](spark, args.warehouse, save_to=args.save_to)
+    model = MODELS[args.name]
+    scores = model(spark, args.warehouse, model_folder=args.model_folder, **_parameters(model, args.set))
     return scores.write.parquet(args.output) if args.output else scores
 
 
@@ -125,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         if names:
             sub.add_argument("name", choices=names, metavar="name", help=f"one of: {', '.join(names)}")
+            sub.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="change a default")
         for option, text in required.items():
             sub.add_argument(f"--{option}", required=True, help=text)
         sub.add_argument("--rows", type=int, default=30, help="how many rows of the result to show")
@@ -151,11 +183,12 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report, REPORTS, warehouse=readable)
     report.add_argument("--localized", action="store_true", help="show headline numbers in Spanish notation")
     model = command(_model, MODELS, warehouse=readable)
-    model.add_argument("--save-to", help="a new folder for the fitted model")
+    model.add_argument("--model-folder", help="score with the model kept here; if there is none, train and keep one")
     for sub in (report, model):
         sub.add_argument("--output", help="a new folder for the whole result")
     pack = command(_pack, warehouse=readable, output="folder of the pack")
     pack.add_argument("names", nargs="*", help="reports to run; by default the 23 standard ones")
+    pack.add_argument("--as-of", type=date.fromisoformat, default=REPORTING_DAY, help="day to measure recency to")
     command(_export, warehouse=readable, output="a new folder")
     command(_publish, warehouse=readable, url="JDBC connection string")
     return parser

@@ -9,7 +9,10 @@ from collections.abc import Callable
 from importlib import resources
 
 
-def sql_definition(query: Callable) -> str | None:
-    """The statement in ``sql/<function name>.sql`` of the query's package, or null if SQL cannot state the result."""
-    file = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None
+def sql_definition(query: Callable, name: str | None = None) -> str | None:
+    """The statement in ``sql/<function name>.sql`` of the query's package, or None if SQL cannot state the result.
+
+    :param name: another statement of that package, for the exact part of an estimate or a model.
+    """
+    file = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{name or query.__name__}.sql"
+    return file.read_text(encoding="utf-8") if name or file.is_file() else None

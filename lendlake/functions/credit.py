@@ -1,5 +1,7 @@
 """Credit scores, repayment terms and arrears."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +20,15 @@ STATE_DPD_CEILINGS = {"current": 0, "early_arrears": 30, "mid_arrears": 60, "sev
 PAID = "paid"
 WRITTEN_OFF = "written_off"
 
+# A borrower's chance of arrears is the base chance minus score / SCORE_SCALE, but at least the least chance.
+BASE_ARREARS_CHANCE = Decimal("0.40")
+SCORE_SCALE = 1400
+LEAST_ARREARS_CHANCE = Decimal("0.02")
+
+# This share of the balance falls overdue for every so many days past due.
+OVERDUE_SHARE = Decimal("0.1")
+OVERDUE_DAYS = 90
+
 # A few units in the last place of a double, so that an exact half cent is not lost to floating point.
 _HALF_CENT_GUARD = 1 + 1e-15
 
@@ -58,17 +69,15 @@ def installment(principal: ColumnOrName, annual_rate: ColumnOrName, count: Colum
 
 
 def expected_payment(due: ColumnOrName, score: ColumnOrName) -> Column:
-    """What a borrower pays of each installment, in cents: all but half their chance of arrears.
-
-    That chance is ``max(0.02, 0.40 - score / 1400)``, counted here in 1400ths to keep it exact.
-    """
-    chance = F.greatest(F.lit(28), 560 - F.coalesce(column(score), F.lit(ASSUMED_SCORE)).cast("decimal(10,0)"))
-    return F.round(column(due) * (2800 - chance) / 2800, 2)
+    """What a borrower pays of each installment, to the cent: all but half their chance of arrears."""
+    score = F.coalesce(column(score), F.lit(ASSUMED_SCORE))
+    # The chance stays multiplied by the scale, so that the only division comes last and rounding is exact.
+    chance = F.greatest(F.lit(LEAST_ARREARS_CHANCE * SCORE_SCALE), F.lit(BASE_ARREARS_CHANCE * SCORE_SCALE) - score)
+    return F.round(column(due) * (2 * SCORE_SCALE - chance) / (2 * SCORE_SCALE), 2)
 
 
 def overdue_amount(opening_balance: ColumnOrName, dpd: ColumnOrName) -> Column:
-    """A tenth of the balance falls overdue for every 90 days past due."""
-    return F.round(column(opening_balance) * column(dpd) / 900, 2)
+    return F.round(column(opening_balance) * column(dpd) * OVERDUE_SHARE / OVERDUE_DAYS, 2)
 
 
 def accrued_interest(principal: ColumnOrName, annual_rate: ColumnOrName, steps: ColumnOrName) -> Column:

@@ -137,7 +137,7 @@ def _borrow_tables(draft: Draft, source: str) -> None:
     extracts = {
         table.path: StoredTable(table.schema, [extract_path(lender.location, table)]) for table in tables.WAREHOUSE
     }
-    draft.publish(**(lender.tables or extracts))
+    draft.publish(lender.tables or extracts)
 
 
 @contextmanager

@@ -82,7 +82,8 @@ def loan_contract_intake(spark: SparkSession, source: str, location: str | None
 def quarantine_stray_movements(load: Load, movements: DataFrame, contracts: DataFrame) -> None:
     """Set aside the movements of contracts that were never delivered."""
     known = contracts.select("contract_no").distinct()
-    strays = lookup(movements, known, "contract_no", spread_by="movement_id", how="left_anti").distinct()
+    distinct = movements.distinct()
+    strays = lookup(distinct, known, "contract_no", spread_by="movement_id", skew_of=movements, how="left_anti")
     load.quarantine("arrears_movements", strays.withColumn("reason", F.lit("unknown_contract")))
 
 

@@ -1,4 +1,7 @@
-"""Models learnt from the warehouse with Spark ML. Each function trains, scores and returns one row per subject."""
+"""Models learnt from the warehouse with Spark ML. Each function trains, scores and returns one row per subject.
+
+Given a ``model_folder``, it scores with the model kept there, and trains and keeps one only if there is none.
+"""
 
 from lendlake.models import customers, loans
 

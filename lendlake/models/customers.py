@@ -1,4 +1,4 @@
-"""What customers will do, assessed from their successful payments over all their versions.
+"""What customers will do, predicted from their successful payments over all their versions.
 
 The predictive models look at each customer as of two cutoff days. They learn from what followed the earlier one and
 are tested on what followed the later one. Inputs never reach past a row's own cutoff.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import FINE_MONEY, ratio
 from lendlake.functions.dates import REPORTING_DAY
-from lendlake.models.learning import TEST, TRAIN, fit, training_rows, with_probability
+from lendlake.models.learning import TEST, TRAIN, fitted, training_rows, with_probability
 from lendlake.operators.activity import rfm_by_customer
 from lendlake.runtime import checkpoint
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
@@ -61,7 +61,7 @@ def _histories(warehouse: Warehouse, cutoffs: tuple[date, date], days_ahead: int
 
 
 def churn_model(
-    spark: SparkSession, source: Source, cutoffs: tuple[date, date] = CHURN_CUTOFFS, save_to: str | None = None
+    spark: SparkSession, source: Source, cutoffs: tuple[date, date] = CHURN_CUTOFFS, model_folder: str | None = None
 ) -> DataFrame:
     """The probability that a customer who paid in the last 90 days makes no payment in the next 90."""
     examples = (
@@ -72,7 +72,7 @@ def churn_model(
     )
     counts = ("tenure", "txns", *(f"txns_{days}" for days in _LOOKBACK_DAYS))
     numbers = {"quiet_days": F.col("recency"), **{f"log_{name}": F.log1p(name) for name in counts}}
-    scored = with_probability(examples, numbers, save_to=save_to)
+    scored = with_probability(examples, numbers, model_folder=model_folder)
     return scored.select("customer_id", "data_split", "label", "probability")
 
 
@@ -91,7 +91,7 @@ def _run_rate(usual_commission: float) -> Column:
 
 
 def customer_value_model(
-    spark: SparkSession, source: Source, cutoffs: tuple[date, date] = VALUE_CUTOFFS, save_to: str | None = None
+    spark: SparkSession, source: Source, cutoffs: tuple[date, date] = VALUE_CUTOFFS, model_folder: str | None = None
 ) -> DataFrame:
     """The commission that each customer is expected to bring in the next 180 days, beside what they did bring.
 
@@ -110,15 +110,12 @@ def customer_value_model(
     examples = examples.withColumns({**inputs, "run_rate": _run_rate(_usual_commission(examples))})
     growth = F.least(F.greatest(ratio(actual, "run_rate"), F.lit(0)), F.lit(_MAX_GROWTH))
     training = training_rows(examples).where(F.col("run_rate") > 0).withColumn("label", growth)
-
-    if training.where(F.col("label") > 0).isEmpty():
-        scored = examples.withColumn("prediction", F.lit(1.0))
-    else:
-        stages = [
-            VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2),
-        ]
-        scored = fit(stages, training, save_to).transform(examples)
+    stages = [
+        VectorAssembler(inputCols=list(inputs), outputCol="features"),
+        GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2),
+    ]
+    model = fitted(stages, training, F.max("label") > 0, model_folder)
+    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(1.0))
     return scored.select(
         "customer_id",
         "data_split",
@@ -128,7 +125,7 @@ def customer_value_model(
 
 
 def rfm_clusters(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, tiers: int = 3, save_to: str | None = None
+    spark: SparkSession, source: Source, as_of: date = REPORTING_DAY, tiers: int = 3, model_folder: str | None = None
 ) -> DataFrame:
     """Customer tiers found by k-means on recency, frequency and monetary value, numbered from the highest spending."""
     warehouse = open_warehouse(spark, source)
@@ -140,15 +137,16 @@ def rfm_clusters(
         "log_monetary": F.log1p(F.greatest("monetary", F.lit(0))),
     }
     customers = checkpoint(measures.withColumns(axes))
-    # Spark's k-means needs at least two different points.
-    if not any(customers.agg(*(F.min(axis) < F.max(axis) for axis in axes)).first()):
-        return customers.select(*measures.columns, F.lit(1).alias("cluster_no"))
     stages = [
         VectorAssembler(inputCols=list(axes), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
         KMeans(k=tiers, seed=1, maxIter=100, tol=5e-3),
     ]
-    clustered = fit(stages, customers, save_to).transform(customers)
+    points_differ = F.greatest(*(F.min(axis) < F.max(axis) for axis in axes))
+    model = fitted(stages, customers, points_differ, model_folder)
+    if model is None:
+        return customers.select(*measures.columns, F.lit(1).alias("cluster_no"))
+    clustered = model.transform(customers)
     spending = dict(clustered.groupBy("prediction").agg(F.avg("monetary")).collect())
     ranking = sorted(spending, key=spending.get, reverse=True)
     cluster_no = F.array_position(F.lit(ranking), F.col("prediction")).cast("int")

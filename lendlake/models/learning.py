@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.runtime import checkpoint
+from lendlake.sources.files import Folder
 
 TRAIN = "train"
 TEST = "test"
@@ -23,11 +24,20 @@ def training_rows(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("data_split") == TRAIN)
 
 
-def fit(stages: list[Estimator | Transformer], rows: DataFrame, save_to: str | None) -> PipelineModel:
-    """Fit the stages, and keep the result in the new folder ``save_to`` if one is given."""
+def fitted(
+    stages: list[Estimator | Transformer], rows: DataFrame, can_learn: Column, model_folder: str | None
+) -> PipelineModel | None:
+    """The model kept in ``model_folder``, or else one that is fitted on ``rows`` now and kept there.
+
+    :param can_learn: an aggregate over the rows. If it does not hold, there is no model.
+    """
+    if model_folder and Folder(rows.sparkSession, model_folder).has("metadata"):
+        return PipelineModel.load(model_folder)
+    if not rows.agg(can_learn).first()[0]:
+        return None
     model = Pipeline(stages=stages).fit(rows)
-    if save_to:
-        model.save(save_to)
+    if model_folder:
+        model.save(model_folder)
     return model
 
 
@@ -35,7 +45,7 @@ def with_probability(
     examples: DataFrame,
     numbers: Mapping[str, Column],
     categories: Mapping[str, Column] | None = None,
-    save_to: str | None = None,
+    model_folder: str | None = None,
 ) -> DataFrame:
     """Add the ``probability`` of ``label`` 1, from a logistic regression on the training rows.
 
@@ -56,7 +66,7 @@ def with_probability(
     stages.append(LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, probabilityCol="chances"))
 
     examples = checkpoint(examples.withColumns(inputs))
-    if training_rows(examples).isEmpty():
+    model = fitted(stages, training_rows(examples), F.count("*") > 0, model_folder)
+    if model is None:
         return examples.withColumn("probability", F.lit(0.5))
-    model = fit(stages, training_rows(examples), save_to)
     return model.transform(examples).withColumn("probability", vector_to_array(F.col("chances"))[1])

@@ -1,4 +1,4 @@
-"""How a loan will end, assessed from what is known on the day it is disbursed.
+"""How a loan will end, predicted from what is known on the day it is disbursed.
 
 Loans are split by that day, as they would be in use: the oldest train the model, the next test it, and the newest,
 whose outcome is still open, are only scored.
@@ -49,7 +49,9 @@ def _examples(warehouse: Warehouse, outcome: Column, test_period: tuple[date, da
     return lookup(loans, borrowers, "customer_sk", spread_by="loan_id", skew_of=warehouse.loans)
 
 
-def _predict(warehouse: Warehouse, outcome: Column, test_period: tuple[date, date], save_to: str | None) -> DataFrame:
+def _predict(
+    warehouse: Warehouse, outcome: Column, test_period: tuple[date, date], model_folder: str | None
+) -> DataFrame:
     numbers = {
         "log_principal": F.log1p(F.greatest("principal", F.lit(0))),
         "log_term": F.log1p(F.greatest("term_days", F.lit(0))),
@@ -64,20 +66,20 @@ def _predict(warehouse: Warehouse, outcome: Column, test_period: tuple[date, dat
         "risk": F.col("risk_level"),
         "segment": F.lower(F.trim("segment")),
     }
-    scored = with_probability(_examples(warehouse, outcome, test_period), numbers, categories, save_to)
+    scored = with_probability(_examples(warehouse, outcome, test_period), numbers, categories, model_folder)
     return scored.select("loan_id", "data_split", "label", "probability")
 
 
 def write_off_model(
-    spark: SparkSession, source: Source, test_period: tuple[date, date] = TEST_PERIOD, save_to: str | None = None
+    spark: SparkSession, source: Source, test_period: tuple[date, date] = TEST_PERIOD, model_folder: str | None = None
 ) -> DataFrame:
     """Each loan's probability of being written off."""
-    return _predict(open_warehouse(spark, source), F.col("is_written_off"), test_period, save_to)
+    return _predict(open_warehouse(spark, source), F.col("is_written_off"), test_period, model_folder)
 
 
 def prepayment_model(
-    spark: SparkSession, source: Source, test_period: tuple[date, date] = TEST_PERIOD, save_to: str | None = None
+    spark: SparkSession, source: Source, test_period: tuple[date, date] = TEST_PERIOD, model_folder: str | None = None
 ) -> DataFrame:
     """Each loan's probability of being repaid in full before it matures."""
     repaid_early = (F.col("balance") == 0) & ~F.col("is_written_off") & (F.col("snapshot_on") < F.col("maturity_date"))
-    return _predict(open_warehouse(spark, source), repaid_early, test_period, save_to)
+    return _predict(open_warehouse(spark, source), repaid_early, test_period, model_folder)

@@ -3,7 +3,7 @@
 Two session settings tune them:
 
 ``spark.lendlake.broadcastBytes``
-    A side is broadcast only if Spark estimates it at no more than this.
+    A side is broadcast only if its estimated size, and eight bytes for each of its rows, are within this.
 ``spark.lendlake.hotKeyRows``
     A key with more rows than this is split over several tasks.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_ROWS = 100_000
 
-# A key that is not among this many largest holds under a thousandth of the rows, and needs no splitting.
+_LEAST_ROW_BYTES = 8
+# A key that is not among this many largest holds under a thousandth of the rows, and is left to adaptive execution.
 _LARGEST_KEYS = 1_000
 # Keys are counted in a sample that catches this many rows of the smallest hot key.
 _SAMPLED_ROWS = 500
@@ -28,9 +29,14 @@ def _setting(frame: DataFrame, name: str, default: int) -> int:
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether the frame is known to fit in every executor. It runs no job, and an unknown size counts as large."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _setting(frame, "broadcastBytes", BROADCAST_BYTES)
+    """Whether the frame is known to fit in every executor. An unknown size counts as large.
+
+    Spark's estimate comes from compressed files, which can grow thirtyfold in memory. Unless it is far below the
+    limit, the rows are therefore counted as well.
+    """
+    limit = _setting(frame, "broadcastBytes", BROADCAST_BYTES)
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate * 10 <= limit or (estimate <= limit and frame.count() * _LEAST_ROW_BYTES <= limit)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -118,7 +124,9 @@ def lookup(
 def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """Drop, during the scan, the stored rows that a small delivery cannot match. A large delivery leaves them all."""
     wanted = delivery.select(key)
-    return stored.join(F.broadcast(wanted), key, "left_semi") if is_small(wanted) and not is_small(stored) else stored
+    if is_small(stored) or not is_small(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), key, "left_semi")
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:

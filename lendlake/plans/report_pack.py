@@ -1,11 +1,14 @@
 """Running many reports as one job that can be stopped and resumed."""
 
+import inspect
 import json
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.errors import ConfigurationError
+from lendlake.functions.dates import REPORTING_DAY
 from lendlake.operators.counting import count_rows
 from lendlake.reports import REPORTS, STANDARD_REPORTS
 from lendlake.runtime import run_each, small_frame
@@ -16,21 +19,27 @@ from lendlake.sources.warehouse import Warehouse, open_warehouse
 _ORIGIN = "_origin.json"
 
 
-def _pinned_warehouse(spark: SparkSession, source: str, output: str) -> Warehouse:
+def _pinned_warehouse(spark: SparkSession, source: str, output: str, as_of: date) -> Warehouse:
     """The warehouse at the release that the pack began with, so that a resumed pack does not mix two."""
     latest, folder = Release(spark, source), Folder(spark, output)
+    subject = f"{latest.location} as of {as_of}"
     if not folder.has(_ORIGIN):
-        folder.create_text(_ORIGIN, json.dumps({"warehouse": latest.location, "release": latest.number}))
+        folder.create_text(_ORIGIN, json.dumps({"subject": subject, "release": latest.number}))
     origin = json.loads(folder.read_text(_ORIGIN))
-    if origin["warehouse"] != latest.location:
-        raise ConfigurationError(f"{output} holds reports on {origin['warehouse']}; choose another folder.")
+    if origin["subject"] != subject:
+        raise ConfigurationError(f"{output} holds reports on {origin['subject']}; choose another folder.")
     if origin["release"]:
         return Warehouse.of_release(Release(spark, source, origin["release"]))
     return open_warehouse(spark, source, verify=True)
 
 
 def run_report_pack(
-    spark: SparkSession, source: str, output: str, names: Iterable[str] = tuple(STANDARD_REPORTS), at_once: int = 4
+    spark: SparkSession,
+    source: str,
+    output: str,
+    names: Iterable[str] = tuple(STANDARD_REPORTS),
+    as_of: date = REPORTING_DAY,
+    at_once: int = 4,
 ) -> list[str]:
     """Write each named report to its own folder under ``output``, and return the names of those written now.
 
@@ -40,10 +49,12 @@ def run_report_pack(
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in REPORTS]:
         raise ConfigurationError(f"There is no report named {', '.join(unknown)}.")
-    warehouse, pack = _pinned_warehouse(spark, source, output), Draft(spark, output)
+    warehouse, pack = _pinned_warehouse(spark, source, output, as_of), Draft(spark, output)
 
     def run(name: str) -> None:
-        pack.publish(**{name: pack.write(name, REPORTS[name](spark, warehouse))})
+        report = REPORTS[name]
+        options = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+        pack.publish({name: pack.write(name, report(spark, warehouse, **options))})
 
     pending = [name for name in names if name not in pack.tables]
     run_each(spark, run, pending, at_once)

@@ -36,16 +36,16 @@ WITH declared(table_name, key_column, optional, lengths) AS (VALUES
     UNION ALL SELECT 'fact_loans', *
     FROM (SELECT COLUMNS(*)::VARCHAR FROM fact_loans) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(*)))
 ), checked AS (
-    SELECT table_name, column_name, cell, column_name = key_column AS is_key,
+    SELECT table_name, column_name, cell, cells.table_name AS row_of, column_name = key_column AS is_key,
            list_contains(optional, column_name) AS is_optional, lengths[column_name] AS max_length
-    FROM cells JOIN declared USING (table_name)
+    FROM declared JOIN information_schema.columns USING (table_name) LEFT JOIN cells USING (table_name, column_name)
 ), known_keys AS (
     SELECT DISTINCT column_name AS key_name, cell AS key_value FROM checked WHERE is_key
 )
-SELECT table_name, column_name, 'primary_key' AS rule_name, count(*) - count(DISTINCT cell) AS violations
+SELECT table_name, column_name, 'primary_key' AS rule_name, count(row_of) - count(DISTINCT cell) AS violations
 FROM checked WHERE is_key GROUP BY ALL
 UNION ALL
-SELECT table_name, column_name, 'not_null', count(*) - count(cell)
+SELECT table_name, column_name, 'not_null', count(row_of) - count(cell)
 FROM checked WHERE NOT is_optional GROUP BY ALL
 UNION ALL
 SELECT table_name, column_name, 'max_length', count(*) FILTER (length(cell) > max_length)

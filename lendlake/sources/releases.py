@@ -15,7 +15,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +144,10 @@ class Draft(Release):
             if self._progress:
                 self._record(self._progress, len(self._steps))
 
-    def publish(self, **written: StoredTable) -> None:
+    def publish(self, written: Mapping[str, StoredTable] | None = None) -> None:
         """Show all changes, and the tables in ``written``, to readers at once. Without changes it does nothing."""
         with self._lock:
-            self.tables.update(written)
+            self.tables.update(written or {})
             if self.tables != self._published:
                 self._record(self._releases, self.number)
                 self._published = dict(self.tables)

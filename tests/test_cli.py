@@ -15,6 +15,20 @@ def test_create_reload_and_report(spark, extract, location, capsys):
     assert "12.345" in capsys.readouterr().out
 
 
+def test_parameters_replace_defaults(spark, extract, capsys):
+    report = ["report", "delinquency_by_segment", "--warehouse", extract(fact_loans=[{"dpd": 1}]), "--set"]
+    assert main([*report, "low_band=1,5"]) == 0
+    assert "|low" in capsys.readouterr().out
+    assert main([*report, "low_band=1"]) == main([*report, "band=1,5"]) == 1
+    assert "only ['low_band']" in capsys.readouterr().err
+
+
+def test_pack_measures_recency_to_the_given_day(spark, extract, location, read):
+    source = extract(fact_transactions=[{"date_sk": 20240110}])
+    assert main(["pack", "--warehouse", source, "--output", location, "--as-of", "2024-01-15", "rfm_segments"]) == 0
+    assert read("rfm_segments").first().recency == 5
+
+
 def test_stream_catches_up_and_ends(spark, tmp_path, location, capsys):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(ARREARS_FEED, [{"dpd_delta": 77}]), tmp_path / "inbox" / "first.parquet")

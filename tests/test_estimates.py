@@ -2,9 +2,10 @@
 
 import pytest
 
+from lendlake.definitions import sql_definition
 from lendlake.reports import estimates
 from tests.builders import write_extract
-from tests.comparison import RFM_BY_CUSTOMER, assert_same_table, connect
+from tests.comparison import assert_same_table, connect
 from tests.hostile import hostile_rows
 
 
@@ -13,12 +14,12 @@ def folder(request, data_dir, tmp_path):
     return str(data_dir / "sf0.1") if request.param == "sample" else write_extract(tmp_path, **hostile_rows())
 
 
+def statement(name: str) -> str:
+    return sql_definition(estimates.approx_rfm_scores, name)
+
+
 def test_active_customers(spark, folder):
-    months = connect(folder).sql("""
-        SELECT cal_year * 12 + cal_month, count(*), list(DISTINCT customer_id)
-        FROM fact_transactions JOIN dim_calendar USING (date_sk) JOIN dim_customer USING (customer_sk)
-        WHERE status = 'success' GROUP BY 1
-    """).fetchall()
+    months = connect(folder).sql(statement("paying_customers_by_month")).fetchall()
     estimated = estimates.approx_active_customers(spark, folder).collect()
     result = {row.cal_year * 12 + row.cal_month: row for row in estimated}
     assert {month: row.txn_count for month, row in result.items()} == {month: count for month, count, _ in months}
@@ -29,11 +30,7 @@ def test_active_customers(spark, folder):
 
 
 def test_response_percentiles(spark, folder):
-    groups = connect(folder).sql("""
-        SELECT channel_id, cal_year, cal_month, list(response_ms)
-        FROM fact_transactions JOIN dim_calendar USING (date_sk) JOIN dim_channel USING (channel_sk)
-        WHERE response_ms IS NOT NULL GROUP BY ALL
-    """).fetchall()
+    groups = connect(folder).sql(statement("response_times_by_channel_month")).fetchall()
     result = {row[:3]: row for row in estimates.approx_response_percentiles(spark, folder).collect()}
     assert len(result) == len(groups)
     for *key, times in groups:
@@ -47,7 +44,7 @@ def test_response_percentiles(spark, folder):
 
 def test_rfm_scores(spark, folder):
     result = estimates.approx_rfm_scores(spark, folder).toArrow()
-    assert_same_table(result.select(range(4)), connect(folder).sql(RFM_BY_CUSTOMER).to_arrow_table())
+    assert_same_table(result.select(range(4)), connect(folder).sql(statement("rfm_by_customer")).to_arrow_table())
     customers = result.to_pandas()
     third = len(customers) / 3
     for score, measure in (("r_score", "recency"), ("f_score", "frequency"), ("m_score", "monetary")):

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.counting import count_keys
-from lendlake.operators.joins import HotKeys, is_small, lookup, narrowed_to, not_yet_in
+from lendlake.operators.joins import BROADCAST_BYTES, HotKeys, is_small, lookup, narrowed_to, not_yet_in
 from lendlake.operators.ordering import assign_keys, number_rows, rank_within, with_neighbours, with_tiles
 from lendlake.operators.picking import first_per_key, last_per_key
 from tests.builders import values
@@ -41,6 +41,12 @@ def test_size_check(spark):
     assert is_small(spark.range(1000)) and not is_small(spark.range(10**9))
 
 
+def test_size_check_sees_through_compression(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("abs(hash(id)) % 256 as code").write.parquet(str(tmp_path / "codes"))
+    assert sum(file.stat().st_size for file in (tmp_path / "codes").iterdir()) < BROADCAST_BYTES
+    assert not is_small(spark.read.parquet(str(tmp_path / "codes")))
+
+
 def test_a_small_delivery_narrows_a_large_table(spark):
     stored, delivery = spark.range(0, 4_000_000, 2), spark.range(5)
     assert values(narrowed_to(stored, delivery, "id"), "id") == [0, 2, 4]

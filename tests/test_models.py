@@ -3,34 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lendlake import Warehouse, open_warehouse, tables
+from lendlake.definitions import sql_definition
 from lendlake.models import MODELS, customers, loans
+from lendlake.reports.estimates import approx_rfm_scores
 from tests.builders import each, write_extract
-from tests.comparison import RFM_BY_CUSTOMER, assert_same_table, connect
+from tests.comparison import assert_same_table, connect
 from tests.hostile import hostile_rows
 
-LOAN_LABELS = """
-    WITH loans AS (
-        SELECT loan_id, arg_min(disbursed_date_sk, (date_sk, snapshot_sk)) AS date_sk,
-               (count(*) FILTER ({outcome}) > 0)::INT AS label
-        FROM fact_loans LEFT JOIN dim_calendar USING (date_sk) GROUP BY 1
-    )
-    SELECT loan_id,
-           if(cal_date < '2023-07-01', 'train', if(cal_year = 2023, 'test', 'score')) AS data_split,
-           label
-    FROM loans JOIN dim_calendar USING (date_sk)
-"""
-CUSTOMER_LABELS = """
-    SELECT customer_id, data_split, {label}
-    FROM (SELECT *, unnest(['train', 'test']) AS data_split, cal_date - unnest({cutoffs})::DATE AS after
-          FROM dim_calendar)
-    JOIN fact_transactions USING (date_sk) JOIN dim_customer USING (customer_sk)
-    WHERE status = 'success' GROUP BY 1, 2 HAVING bool_or({seen})
-"""
-
 
 @pytest.fixture
 def sample(data_dir):
@@ -53,35 +35,22 @@ def assert_predicts(scored: pd.DataFrame, least_area: float) -> None:
     assert test.probability.mean() == pytest.approx(test.label.mean(), abs=0.04)
 
 
-@pytest.mark.parametrize(
-    ("model", "outcome"),
-    [
-        (loans.write_off_model, "is_written_off"),
-        (loans.prepayment_model, "balance = 0 AND NOT is_written_off AND cal_date < maturity_date"),
-    ],
-    ids=["write_off", "prepayment"],
-)
-def test_loan_models(spark, sample, model, outcome):
-    assert_predicts(checked(model(spark, sample), LOAN_LABELS.format(outcome=outcome), sample), least_area=0.83)
-
-
-def test_churn_model(spark, sample, tmp_path):
-    labels = CUSTOMER_LABELS.format(
-        label="(NOT bool_or(after BETWEEN 1 AND 90))::INT AS label",
-        cutoffs=["2024-06-30", "2024-09-30"],
-        seen="after BETWEEN -89 AND 0",
-    )
+@pytest.mark.parametrize("outcome", ["write_off", "prepayment"])
+def test_loan_models(spark, sample, outcome):
+    model = MODELS[f"{outcome}_model"]
+    assert_predicts(checked(model(spark, sample), sql_definition(model, f"{outcome}_labels"), sample), least_area=0.83)
+
+
+def test_churn_model(spark, sample, extract, tmp_path):
+    labels = sql_definition(customers.churn_model, "churn_labels")
     saved = str(tmp_path / "model")
-    assert_predicts(checked(customers.churn_model(spark, sample, save_to=saved), labels, sample), least_area=0.73)
-    assert PipelineModel.load(saved).stages[-1].numClasses == 2
+    assert_predicts(checked(customers.churn_model(spark, sample, model_folder=saved), labels, sample), least_area=0.73)
+    newcomer = extract(fact_transactions=[{"date_sk": 20240930}] * 50)
+    assert customers.churn_model(spark, newcomer, model_folder=saved).first().probability < 0.1
 
 
 def test_value_model(spark, sample):
-    labels = CUSTOMER_LABELS.format(
-        label="sum(if(after BETWEEN 1 AND 180, commission, 0))::DECIMAL(24, 4) AS actual_commission",
-        cutoffs=["2023-12-31", "2024-06-30"],
-        seen="after <= 0",
-    )
+    labels = sql_definition(customers.customer_value_model, "commission_after_cutoff")
     scored = checked(customers.customer_value_model(spark, sample), labels, sample)
     actual, predicted = scored.actual_commission.astype(float), scored.predicted_commission
     is_test = scored.data_split == "test"
@@ -92,7 +61,8 @@ def test_value_model(spark, sample):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
 def test_clusters_are_tight_and_ordered(spark, data_dir, scale):
     folder = str(data_dir / scale)
-    found = checked(customers.rfm_clusters(spark, folder), RFM_BY_CUSTOMER, folder)
+    measures = sql_definition(approx_rfm_scores, "rfm_by_customer")
+    found = checked(customers.rfm_clusters(spark, folder), measures, folder)
     monetary = found.monetary.astype(float)
     assert list(monetary.groupby(found.cluster_no).mean().sort_values(ascending=False).index) == [1, 2, 3]
     points = np.column_stack([found.recency, np.log1p(found.frequency), np.log1p(monetary.clip(lower=0))])

@@ -31,9 +31,9 @@ def test_changes_show_only_once_published(spark, location):
 
 def test_the_second_of_two_writers_is_refused(spark, location, read):
     first, second = Draft(spark, location), Draft(spark, location)
-    first.publish(a=first.write("a", spark.range(1)))
+    first.publish({"a": first.write("a", spark.range(1))})
     with pytest.raises(ConcurrentPublish):
-        second.publish(a=second.write("a", spark.range(5)))
+        second.publish({"a": second.write("a", spark.range(5))})
     assert read("a").count() == 1
 
 
@@ -65,7 +65,7 @@ def test_a_restart_keeps_finished_steps_and_forgets_half_done_ones(spark, locati
 
 def test_a_copied_location_stands_on_its_own(spark, location, tmp_path):
     draft = Draft(spark, location)
-    draft.publish(a=draft.write("a", spark.range(3)))
+    draft.publish({"a": draft.write("a", spark.range(3))})
     copy = Release(spark, shutil.copytree(location, str(tmp_path / "a copy")))
     assert copy.read("a").count() == 3 and all("a copy" in folder for folder in copy.stored("a").folders)
 
