@@ -14,7 +14,7 @@ from lendlake.errors import ConfigurationError, LendlakeError
 from lendlake.functions.dates import REPORTING_DAY
 from lendlake.loads import calendar, customers, loans, merchants, payments, upkeep
 from lendlake.models import MODELS
-from lendlake.plans import creation, exports, feeds, reload, report_pack
+from lendlake.plans import creation, exports, feeds, reload, report_pack, retention
 from lendlake.reports import REPORTS, STANDARD_REPORTS
 from lendlake.reports.audits import warehouse_row_counts
 from lendlake.reports.presentation import present
@@ -24,6 +24,7 @@ from lendlake.sources.csv_files import write_csv
 from lendlake.sources.database import Database
 from lendlake.sources.releases import Release
 from lendlake.streaming import LIVE_VIEWS
+from lendlake.tables import WAREHOUSE
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -40,6 +41,7 @@ LOADS = {
         payments.transaction_status_merge,
         loans.loan_contract_intake,
         loans.loan_snapshot_build,
+        loans.loan_fact_load,
         upkeep.first_event_flags,
         upkeep.fact_version_repair,
         upkeep.transaction_repeat_cleanup,
@@ -139,7 +141,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the monthly channel totals into a database, as LENDLAKE_JDBC_USER with LENDLAKE_JDBC_PASSWORD."""
     options = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
-    return exports.database_publish(spark, args.warehouse, Database(args.url, options))
+    database = Database(args.url, options)
+    exports.publish_tables(spark, args.warehouse, database, [table for table in WAREHOUSE if table.name in args.tables])
+    return exports.database_publish(spark, args.warehouse, database)
 
 
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -147,6 +151,12 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     register_tables(Release(spark, args.warehouse), args.prefix)
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no recent release needs, one per line. Nothing is deleted."""
+    for folder in retention.unused_folders(spark, args.warehouse, args.keep):
+        print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake", description="A lending and payments warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -190,7 +200,10 @@ def _parser() -> argparse.ArgumentParser:
     pack.add_argument("names", nargs="*", help="reports to run; by default the 23 standard ones")
     pack.add_argument("--as-of", type=date.fromisoformat, default=REPORTING_DAY, help="day to measure recency to")
     command(_export, warehouse=readable, output="a new folder")
-    command(_publish, warehouse=readable, url="JDBC connection string")
+    publish = command(_publish, warehouse=readable, url="JDBC connection string")
+    table_names = [table.name for table in WAREHOUSE]
+    publish.add_argument("--tables", nargs="+", default=[], choices=table_names, help="also replace these whole tables")
+    command(_unused, warehouse=stored).add_argument("--keep", type=int, default=7, help="releases to keep readable")
     return parser
 
 

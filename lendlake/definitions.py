@@ -1,9 +1,11 @@
 """Plain SQL that states what each query returns.
 
 The statements are in DuckDB's dialect, over tables under their own names. They make no attempt to scale, which keeps
-them short enough to read as definitions, and the tests hold the Spark code to them.
+them short enough to read as definitions, and the tests hold the Spark code to them. ``$name`` stands for another
+statement of the same folder.
 """
 
+import re
 import sys
 from collections.abc import Callable
 from importlib import resources
@@ -15,4 +17,6 @@ def sql_definition(query: Callable, name: str | None = None) -> str | None:
     :param name: another statement of that package, for the exact part of an estimate or a model.
     """
     file = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{name or query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if name or file.is_file() else None
+    if name is None and not file.is_file():
+        return None
+    return re.sub(r"\$(\w+)", lambda other: sql_definition(query, other[1]), file.read_text(encoding="utf-8"))

@@ -130,6 +130,11 @@ class Load(Warehouse):
                 rows = not_yet_in(rows, self.draft.read(name), key)
         return rows
 
+    def accumulate(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add the rows not seen before to a side table, and return all rows that it ever received."""
+        self.draft.append(name, self.unseen(rows.distinct(), key, name))
+        return self.draft.read(name)
+
 
 def _borrow_tables(draft: Draft, source: str) -> None:
     """Start an empty warehouse with the tables of ``source`` by pointing at their files."""

@@ -57,7 +57,7 @@ def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     )
 
 
-def take_in_contracts(load: Load, delivered: DataFrame) -> DataFrame:
+def _take_in_contracts(load: Load, delivered: DataFrame) -> DataFrame:
     """Stage the acceptable contracts and quarantine the others. Returns them all."""
     return load.triage("loan_contracts", screen_contracts(load, delivered), accepted=F.isnull("reason"))
 
@@ -65,7 +65,7 @@ def take_in_contracts(load: Load, delivered: DataFrame) -> DataFrame:
 def loan_contract_intake(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Take in loan contracts: format their ids, resolve their keys as of disbursement and work out their terms."""
     with loading(spark, location, dry_run_from=source) as load:
-        contracts = take_in_contracts(load, read_extract(spark, source, LOAN_CONTRACTS))
+        contracts = _take_in_contracts(load, read_extract(spark, source, LOAN_CONTRACTS))
     return contracts.select(
         "contract_no",
         "loan_id",
@@ -79,7 +79,7 @@ def loan_contract_intake(spark: SparkSession, source: str, location: str | None
     )
 
 
-def quarantine_stray_movements(load: Load, movements: DataFrame, contracts: DataFrame) -> None:
+def _quarantine_stray_movements(load: Load, movements: DataFrame, contracts: DataFrame) -> None:
     """Set aside the movements of contracts that were never delivered."""
     known = contracts.select("contract_no").distinct()
     distinct = movements.distinct()
@@ -111,7 +111,7 @@ def loan_snapshot_build(
             spark,
             lambda: load.draft.replace("staging/loan_snapshots", snapshots),
             lambda: load.quarantine("loan_terms", contracts.where(F.isnotnull("reason"))),
-            lambda: quarantine_stray_movements(load, movements, delivered),
+            lambda: _quarantine_stray_movements(load, movements, delivered),
         )
     return stored
 
@@ -124,18 +124,18 @@ def _as_fact_rows(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return conform(rows.withColumn("is_written_off", F.col("state_id") == WRITTEN_OFF), _LOADED_LOANS).drop(LOANS.key)
 
 
-def unsettled_contracts(warehouse: Warehouse, contracts: DataFrame, new_movements: DataFrame) -> DataFrame:
+def _unsettled_contracts(warehouse: Warehouse, contracts: DataFrame, new_movements: DataFrame) -> DataFrame:
     """The contracts whose snapshots can still change: all but the stored loans that ended and got no correction."""
     ended = join_catalog(warehouse.loans, warehouse.loan_states.where("is_final"), "state_sk").select("loan_id")
     corrected = new_movements.select(_loan_id().alias("loan_id"))
     return contracts.join(not_yet_in(ended.distinct(), corrected, "loan_id"), "loan_id", "left_anti")
 
 
-def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> None:
+def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> DataFrame:
     """Make the fact's snapshots of the accepted ``contracts`` equal to what their movements call for.
 
     Snapshots that are already right keep their rows and keys, so a repeated load changes nothing, and a late
-    correction replaces only the snapshots that it alters.
+    correction replaces only the snapshots that it alters. Returns the added snapshots.
     """
     wanted = _as_fact_rows(load, build_snapshots(contracts, movements, horizon))
     stored = lookup(load.loans, contracts.select("loan_id"), "loan_id", spread_by=LOANS.key, how="left_semi")
@@ -147,4 +147,33 @@ def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horiz
     )
     keyed = assign_keys(differences, LOANS.key, start=load.next_key(LOANS), where=is_missing)
     load.delete(LOANS, keyed.where(is_outdated).select(F.col("_stored_key").alias(LOANS.key), "date_sk"))
-    load.append(LOANS, conform(keyed.where(is_missing), _LOADED_LOANS))
+    return load.append(LOANS, conform(keyed.where(is_missing), _LOADED_LOANS))
+
+
+def load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> DataFrame:
+    """Work a delivery of contracts and movements into the loan fact, and return the snapshots that it adds.
+
+    A snapshot depends on the whole past of its loan, so deliveries are kept and open loans derived from all of them.
+    """
+    all_contracts, all_movements = run_together(
+        load.spark,
+        lambda: load.accumulate(LOAN_CONTRACTS.path, contracts, LOAN_CONTRACTS.key),
+        lambda: load.accumulate(ARREARS_FEED.path, movements, ARREARS_FEED.key),
+    )
+    screened, _ = run_together(
+        load.spark,
+        lambda: _take_in_contracts(load, all_contracts),
+        lambda: _quarantine_stray_movements(load, all_movements, all_contracts),
+    )
+    unsettled = _unsettled_contracts(load, screened.where(F.isnull("reason")), movements)
+    return sync_loan_fact(load, unsettled, all_movements, horizon)
+
+
+def loan_fact_load(
+    spark: SparkSession, source: str, location: str | None = None, horizon: date = REPORTING_DAY
+) -> DataFrame:
+    """Add the snapshots of delivered loans to the loan fact, with their keys, replacing those that were corrected."""
+    contracts, movements = read_extract(spark, source, LOAN_CONTRACTS), read_extract(spark, source, ARREARS_FEED)
+    with loading(spark, location, dry_run_from=source) as load:
+        added = load_loans(load, contracts, movements, horizon)
+    return added.drop(LOANS.key)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_ROWS = 100_000
 
+# However well a row compresses, it counts as at least this much against the broadcast limit.
 _LEAST_ROW_BYTES = 8
 # A key that is not among this many largest holds under a thousandth of the rows, and is left to adaptive execution.
 _LARGEST_KEYS = 1_000

@@ -8,7 +8,7 @@ from lendlake.operators.counting import count_rows
 from lendlake.runtime import run_each, scratch_folder, small_frame
 from lendlake.sources.catalog import catalog_name, register_tables
 from lendlake.sources.releases import Draft
-from lendlake.sources.seeds import starter_catalogs
+from lendlake.sources.seeds import sector_rates, starter_catalogs
 from lendlake.sources.warehouse import Source, open_warehouse
 from lendlake.tables import Table
 
@@ -19,7 +19,7 @@ def create_warehouse(spark: SparkSession, location: str, seeds: Source | None =
     """Create the namespaces ``dim`` and ``fact`` if absent, and start their eight tables afresh at ``location``.
 
     Channels and loan states are copied from ``seeds`` and the other tables are empty. Without seeds, the starter
-    channels, loan states and products are used. What the location held before stays in its earlier releases.
+    channels, loan states, products and sector rates are stored. What the location held stays in its earlier releases.
 
     :param prefix: put before both namespace names, so that one Spark catalog can hold several warehouses.
     """
@@ -32,6 +32,8 @@ def create_warehouse(spark: SparkSession, location: str, seeds: Source | None =
         draft.replace(table.path, conform(rows, table))
 
     run_each(spark, create, tables.WAREHOUSE)
+    if seeds is None:
+        draft.replace("dim/sector_rates", sector_rates(spark))
     draft.publish()
     register_tables(draft, prefix)
 

@@ -21,19 +21,13 @@ from lendlake.sources.warehouse import Warehouse
 _SUMMARIZED = ("dim/", "fact/", "quarantine/")
 
 
-def _keep_delivery(load: Load, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Add the rows not seen before to a side table, and return all rows that it ever received."""
-    load.draft.append(name, load.unseen(rows.distinct(), key, name))
-    return load.draft.read(name)
-
-
 def _load_customers(load: Load, feed: DataFrame) -> None:
     fits = customers.record_verdict() == customers.ACCEPTED
     unfit = feed.where(~fits).withColumn("reason", customers.record_verdict())
     run_together(
         load.spark,
         lambda: customers.merge_customers(load, feed.where(fits)),
-        lambda: _keep_delivery(load, "quarantine/unfit_customer_changes", unfit, "change_id"),
+        lambda: load.accumulate("quarantine/unfit_customer_changes", unfit, "change_id"),
     )
 
 
@@ -42,28 +36,12 @@ def _load_payments(load: Load, feed: DataFrame) -> None:
     statuses = feed.select("message_id", "txn_id", "status", "failure_reason")
     all_statuses, _ = run_together(
         load.spark,
-        lambda: _keep_delivery(load, "feed/payment_statuses", statuses, "message_id"),
+        lambda: load.accumulate("feed/payment_statuses", statuses, "message_id"),
         lambda: payments.append_payments(load, feed),
     )
     payments.merge_statuses(load, narrowed_to(all_statuses, feed, "txn_id"))
 
 
-def _load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> None:
-    """A snapshot depends on the whole past of its loan, so deliveries are kept and open loans derived from all."""
-    all_contracts, all_movements = run_together(
-        load.spark,
-        lambda: _keep_delivery(load, tables.LOAN_CONTRACTS.path, contracts, tables.LOAN_CONTRACTS.key),
-        lambda: _keep_delivery(load, tables.ARREARS_FEED.path, movements, tables.ARREARS_FEED.key),
-    )
-    screened, _ = run_together(
-        load.spark,
-        lambda: loans.take_in_contracts(load, all_contracts),
-        lambda: loans.quarantine_stray_movements(load, all_movements, all_contracts),
-    )
-    unsettled = loans.unsettled_contracts(load, screened.where(F.isnull("reason")), movements)
-    loans.sync_loan_fact(load, unsettled, all_movements, horizon)
-
-
 def _validate(load: Load, before: Warehouse) -> None:
     """Check all dimensions and the added facts. Faults of older facts are not this load's, and do not block it."""
     added = {fact: load.table(fact).where(F.col(fact.key) >= before.next_key(fact)) for fact in tables.FACTS}
@@ -104,7 +82,7 @@ def warehouse_build_from_feeds(
         run_together(
             spark,
             lambda: load.step("payments", _load_payments, messages),
-            lambda: load.step("loans", _load_loans, contracts, movements, as_of),
+            lambda: load.step("loans", loans.load_loans, contracts, movements, as_of),
         )
         _validate(load, Warehouse.of_release(before))
     return _row_changes(before, load.draft)

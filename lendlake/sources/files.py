@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -21,11 +22,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._new_path(self._path, name))
 
+    def _entries(self) -> Iterable:
+        return self._fs.listStatus(self._path) if self._fs.exists(self._path) else ()
+
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        if not self._fs.exists(self._path):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

@@ -41,8 +41,8 @@ def _schema_text(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
-def _highest_number(log: Folder) -> int:
-    return max((int(name.removesuffix(".json")) for name in log.names() if name.endswith(".json")), default=0)
+def _numbers(log: Folder) -> list[int]:
+    return sorted(int(name.removesuffix(".json")) for name in log.names() if name.endswith(".json"))
 
 
 class Release:
@@ -53,10 +53,14 @@ class Release:
         self._releases = Folder(spark, f"{location}/_releases")
         self.location = self._releases.url.removesuffix("/_releases")
         self.tables: dict[str, StoredTable] = {}
-        self.number = _highest_number(self._releases) if number is None else number
+        self.number = max(self.numbers(), default=0) if number is None else number
         if self.number:
             self._restore(self._releases, self.number)
 
+    def numbers(self) -> list[int]:
+        """All releases of the location, oldest first."""
+        return _numbers(self._releases)
+
     def _restore(self, log: Folder, number: int) -> dict:
         if not log.has(f"{number}.json"):
             raise InputError(f"{self.location} has no release {number}.")
@@ -92,8 +96,8 @@ class Draft(Release):
         self._lock = threading.Lock()
         self._steps: list[str] = []
         self._progress = Folder(spark, f"{self.location}/_runs/{run_id}/{self.number}") if run_id else None
-        if self._progress and (saved := _highest_number(self._progress)):
-            self._steps = self._restore(self._progress, saved)["steps"]
+        if self._progress and (saved := _numbers(self._progress)):
+            self._steps = self._restore(self._progress, saved[-1])["steps"]
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
         """Write rows to a new folder, or to one per value of ``partition_by``, without adding them to a table."""
@@ -102,7 +106,7 @@ class Draft(Release):
             rows.write.parquet(folder)
             return StoredTable(_schema_text(rows.schema), [folder])
         rows.write.partitionBy(partition_by).parquet(folder)
-        parts = [part for part in Folder(self.spark, folder).names() if part.startswith(f"{partition_by}=")]
+        parts = [part for part in Folder(self.spark, folder).subfolders() if part.startswith(f"{partition_by}=")]
         return StoredTable(_schema_text(rows.drop(partition_by).schema), [f"{folder}/{part}" for part in parts])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -1,8 +1,10 @@
 import pyarrow.parquet as pq
 
+from lendlake import open_warehouse
 from lendlake.cli import main
+from lendlake.sources.database import Database
 from lendlake.tables import ARREARS_FEED
-from tests.builders import arrow_table, each
+from tests.builders import arrow_table, each, values
 
 
 def test_create_reload_and_report(spark, extract, location, capsys):
@@ -29,6 +31,12 @@ def test_pack_measures_recency_to_the_given_day(spark, extract, location, read):
     assert read("rfm_segments").first().recency == 5
 
 
+def test_publish_copies_whole_tables(spark, extract):
+    source, database = extract(fact_transactions=each(failure_reason=[None, "ñ"])), Database.embedded(spark)
+    assert main(["publish", "--warehouse", source, "--url", database.url, "--tables", "fact_transactions"]) == 0
+    assert values(database.read(spark, "fact_transactions")) == values(open_warehouse(spark, source).transactions)
+
+
 def test_stream_catches_up_and_ends(spark, tmp_path, location, capsys):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(ARREARS_FEED, [{"dpd_delta": 77}]), tmp_path / "inbox" / "first.parquet")

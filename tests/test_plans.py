@@ -14,12 +14,12 @@ from lendlake.plans.exports import database_publish, localized_report_export
 from lendlake.plans.feeds import warehouse_build_from_feeds
 from lendlake.plans.reload import copy_warehouse, warehouse_full_reload
 from lendlake.plans.report_pack import describe_report_pack, run_report_pack
+from lendlake.plans.retention import unused_folders
 from lendlake.reports import REPORTS
 from lendlake.reports.audits import warehouse_constraint_check
 from lendlake.sources.catalog import register_tables
 from lendlake.sources.database import Database
-from lendlake.sources.releases import Release
-from lendlake.sources.seeds import sector_rates
+from lendlake.sources.releases import Draft, Release
 from lendlake.tables import CUSTOMERS, LOANS, TRANSACTIONS
 from tests.builders import each, values
 from tests.comparison import assert_matches_sql
@@ -30,12 +30,12 @@ def fail(*_):
     raise OSError("made-up failure")
 
 
-def test_a_new_warehouse_has_starter_catalogs_and_declared_constraints(spark, location):
+def test_a_new_warehouse_has_starter_catalogs_and_declared_constraints(spark, location, read):
     create_warehouse(spark, location)
     sizes = {table.name: spark.table(f"{table.namespace}.{table.name}").count() for table in tables.WAREHOUSE}
     filled = {name: size for name, size in sizes.items() if size}
     assert filled == {"dim_product": 8, "dim_channel": 6, "dim_loan_state": 7}
-    assert sector_rates(spark).count() == 10
+    assert read("dim/sector_rates").count() == 10
     declared = dict(spark.sql("SHOW TBLPROPERTIES fact.fact_loans").collect())
     assert declared["lendlake.primary_key"] == "snapshot_sk"
     assert "disbursed_date_sk -> dim_calendar.date_sk" in declared["lendlake.foreign_keys"]
@@ -214,3 +214,19 @@ def test_publishing_twice_leaves_the_same_rows(spark, extract):
         assert values(database_publish(spark, source, database), "channel_sk", "txn_count") == [(1, 2), (2, 1)]
     with pytest.raises(InputError, match="dim_channel is empty"):
         database_publish(spark, extract(dim_channel=[]), database)
+
+
+def test_unused_folders_spare_kept_releases_running_jobs_and_other_stores(spark, location):
+    draft, rows = Draft(spark, location), spark.range(2).selectExpr("id", "id as part")
+    (abandoned,) = draft.write("dim/a", rows).folders
+    draft.publish({"dim/a": draft.write("dim/a", rows), "fact/b": draft.write("fact/b", rows, "part")})
+    (replaced,), (rewritten, _) = draft.stored("dim/a").folders, draft.stored("fact/b").folders
+    draft.replace("dim/a", rows)
+    draft.append("fact/b", rows.where("part = 0"), "part", instead_of=[rewritten])
+    draft.publish()
+    draft.replace("dim/a", rows)
+    nested = Draft(spark, f"{location}/live")
+    nested.publish({"c": nested.write("c", rows)})
+
+    assert unused_folders(spark, location, keep_releases=2) == [abandoned]
+    assert sorted(unused_folders(spark, location, keep_releases=1)) == sorted([abandoned, replaced, rewritten])
