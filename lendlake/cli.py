@@ -27,6 +27,7 @@ from lendlake.streaming import LIVE_VIEWS
 from lendlake.tables import WAREHOUSE
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+Option = tuple[str, dict[str, object]]
 
 LOADS = {
     job.__name__: job
@@ -48,6 +49,7 @@ LOADS = {
     )
 }
 
+_COMMANDS: dict[Command, Sequence[Option]] = {}
 _CREDENTIALS = {"user": "LENDLAKE_JDBC_USER", "password": "LENDLAKE_JDBC_PASSWORD"}
 
 
@@ -78,34 +80,77 @@ def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     return chosen
 
 
+def _option(flag: str, text: str, **settings: object) -> Option:
+    return flag, {"help": text, **settings}
+
+
+def _name(choices: dict) -> Option:
+    return _option("name", f"one of: {', '.join(choices)}", choices=choices, metavar="name")
+
+
+def _command(*options: Option) -> Callable[[Command], Command]:
+    """Offer a function as the command of its name. If it returns rows, it needs the option ``_ROWS``."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[run] = options
+        return run
+
+    return register
+
+
+_STORED = _option("--warehouse", "location of the warehouse", required=True)
+_STORED_OR_DRY_RUN = _option("--warehouse", "location of the warehouse; leave out for a dry run")
+_READABLE = _option("--warehouse", "location of the warehouse, or a folder of extracts", required=True)
+_SOURCE = _option("--source", "folder with the input", required=True)
+_RUN_ID = _option("--run-id", "restart with the same id to skip finished steps")
+_AS_OF = _option("--as-of", "the reporting day", type=date.fromisoformat, default=REPORTING_DAY)
+_PREFIX = _option("--prefix", "put before the namespace names dim and fact", default="")
+_SET = _option("--set", "change a default", action="append", default=[], metavar="PARAMETER=VALUE")
+_OUTPUT = _option("--output", "folder to write to", required=True)
+_OPTIONAL_OUTPUT = _option("--output", "write the whole result to this new folder instead of showing it")
+_ROWS = _option("--rows", "how many rows of the result to show", type=int, default=30)
+
+
+@_command(_STORED, _option("--seeds", "take channels and loan states from this extract"), _PREFIX, _ROWS)
 def _create(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Create an empty warehouse with its catalogs."""
     creation.create_warehouse(spark, args.warehouse, args.seeds, args.prefix)
     return warehouse_row_counts(spark, args.warehouse)
 
 
+@_command(_SOURCE, _STORED_OR_DRY_RUN, _RUN_ID, _ROWS)
 def _reload(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace the facts and four dimensions from an extract, with new keys."""
     return reload.warehouse_full_reload(spark, args.source, args.warehouse, args.run_id)
 
 
+@_command(_SOURCE, _STORED, _RUN_ID, _ROWS)
 def _copy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Replace all tables with those of an extract or another warehouse, unchanged."""
     reload.copy_warehouse(spark, args.source, args.warehouse, args.run_id)
     return reload.describe_contents(spark, args.warehouse)
 
 
+@_command(_SOURCE, _STORED_OR_DRY_RUN, _RUN_ID, _AS_OF, _ROWS)
 def _feeds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load all four feeds as one release."""
     return feeds.warehouse_build_from_feeds(spark, args.source, args.warehouse, args.run_id, args.as_of)
 
 
+@_command(_name(LOADS), _SOURCE, _STORED_OR_DRY_RUN, _SET, _ROWS)
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a single load or upkeep job."""
     job = LOADS[args.name]
     return job(spark, args.source, args.warehouse, **_parameters(job, args.set))
 
 
+@_command(
+    _name(LIVE_VIEWS),
+    _option("--inbox", "folder that receives Parquet files", required=True),
+    _option("--every", "keep running at this interval, such as '1 minute'"),
+    _OUTPUT,
+    _ROWS,
+)
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live view current from a feed's inbox."""
     view = LIVE_VIEWS[args.name](spark, args.output)
@@ -113,6 +158,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return view.read()
 
 
+@_command(
+    _name(REPORTS),
+    _READABLE,
+    _option("--localized", "show headline numbers in Spanish notation", action="store_true"),
+    _SET,
+    _OPTIONAL_OUTPUT,
+    _ROWS,
+)
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Show one report, or write it as CSV."""
     report = REPORTS[args.name]
@@ -120,12 +173,21 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return write_csv(result, args.output) if args.output else result
 
 
+@_command(_option("names", "by default the 23 standard reports", nargs="*"), _READABLE, _OUTPUT, _AS_OF, _ROWS)
 def _pack(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write many reports as Parquet, resuming where an earlier run stopped."""
     report_pack.run_report_pack(spark, args.warehouse, args.output, args.names or STANDARD_REPORTS, args.as_of)
     return report_pack.describe_report_pack(spark, args.output)
 
 
+@_command(
+    _name(MODELS),
+    _READABLE,
+    _option("--model-folder", "score with the model kept here; if there is none, train and keep one"),
+    _SET,
+    _OPTIONAL_OUTPUT,
+    _ROWS,
+)
 def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Train a model, and show its scores or write them as Parquet."""
     model = MODELS[args.name]
@@ -133,11 +195,18 @@ def _model(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return scores.write.parquet(args.output) if args.output else scores
 
 
+@_command(_READABLE, _OUTPUT, _ROWS)
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the monthly volume report as a CSV file in Spanish notation."""
     return exports.localized_report_export(spark, args.warehouse, args.output)
 
 
+@_command(
+    _READABLE,
+    _option("--url", "JDBC connection string", required=True),
+    _option("--tables", "also replace these", nargs="+", default=[], choices=[table.name for table in WAREHOUSE]),
+    _ROWS,
+)
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the monthly channel totals into a database, as LENDLAKE_JDBC_USER with LENDLAKE_JDBC_PASSWORD."""
     options = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
@@ -146,11 +215,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return exports.database_publish(spark, args.warehouse, database)
 
 
+@_command(_STORED, _PREFIX)
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point the Spark catalog's dim and fact tables at the latest release."""
     register_tables(Release(spark, args.warehouse), args.prefix)
 
 
+@_command(_STORED, _option("--keep", "how many releases to keep readable", type=int, default=7))
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that no recent release needs, one per line. Nothing is deleted."""
     for folder in retention.unused_folders(spark, args.warehouse, args.keep):
@@ -160,50 +231,11 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendlake", description="A lending and payments warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(run: Command, names: dict | None = None, **required: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        sub.set_defaults(run=run)
-        if names:
-            sub.add_argument("name", choices=names, metavar="name", help=f"one of: {', '.join(names)}")
-            sub.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE", help="change a default")
-        for option, text in required.items():
-            sub.add_argument(f"--{option}", required=True, help=text)
-        sub.add_argument("--rows", type=int, default=30, help="how many rows of the result to show")
-        return sub
-
-    stored, extract = "location of the warehouse", "folder with the input as <name>.parquet"
-    readable = "location of the warehouse, or a folder of extracts"
-    create, register = command(_create, warehouse=stored), command(_register, warehouse=stored)
-    create.add_argument("--seeds", help="take channels and loan states from here instead of the starter catalogs")
-    for sub in (create, register):
-        sub.add_argument("--prefix", default="", help="put before the namespace names dim and fact")
-
-    full, regular = command(_reload, source=extract), command(_feeds, source=extract)
-    single, copy = command(_load, LOADS, source=extract), command(_copy, source=readable, warehouse=stored)
-    regular.add_argument("--as-of", type=date.fromisoformat, default=REPORTING_DAY, help="last day of loan snapshots")
-    for sub in (full, regular, single):
-        sub.add_argument("--warehouse", help=f"{stored}; leave out for a dry run")
-    for sub in (full, regular, copy):
-        sub.add_argument("--run-id", help="restart with the same id to skip finished steps")
-
-    stream = command(_stream, LIVE_VIEWS, inbox="folder that receives Parquet files", output="location of the view")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
-
-    report = command(_report, REPORTS, warehouse=readable)
-    report.add_argument("--localized", action="store_true", help="show headline numbers in Spanish notation")
-    model = command(_model, MODELS, warehouse=readable)
-    model.add_argument("--model-folder", help="score with the model kept here; if there is none, train and keep one")
-    for sub in (report, model):
-        sub.add_argument("--output", help="a new folder for the whole result")
-    pack = command(_pack, warehouse=readable, output="folder of the pack")
-    pack.add_argument("names", nargs="*", help="reports to run; by default the 23 standard ones")
-    pack.add_argument("--as-of", type=date.fromisoformat, default=REPORTING_DAY, help="day to measure recency to")
-    command(_export, warehouse=readable, output="a new folder")
-    publish = command(_publish, warehouse=readable, url="JDBC connection string")
-    table_names = [table.name for table in WAREHOUSE]
-    publish.add_argument("--tables", nargs="+", default=[], choices=table_names, help="also replace these whole tables")
-    command(_unused, warehouse=stored).add_argument("--keep", type=int, default=7, help="releases to keep readable")
+    for run, options in _COMMANDS.items():
+        command = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
     return parser
 
 

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.errors import LoadRefused
 from lendlake.functions import first_match
 from lendlake.functions.credit import WRITTEN_OFF
-from lendlake.functions.dates import REPORTING_DAY
+from lendlake.functions.dates import REPORTING_DAY, date_key
 from lendlake.functions.text import business_id
 from lendlake.loads.load import Load, first_member, loading
-from lendlake.operators.constraints import conform
+from lendlake.loads.validation import require_integrity
+from lendlake.operators.constraints import conform, declared_rules
 from lendlake.operators.joins import join_catalog, lookup, narrowed_to, not_yet_in
 from lendlake.operators.loans import build_snapshots, term_problems, with_terms
 from lendlake.operators.ordering import assign_keys
@@ -117,7 +119,7 @@ def loan_snapshot_build(
 
 
 def _as_fact_rows(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
-    """Snapshots in the shape of the fact, still without a key. An unknown day or state leaves a null to be caught."""
+    """Snapshots in the shape of the fact, without a key. An unknown day or state is null, which validation refuses."""
     days = warehouse.calendar.withColumnRenamed("cal_date", "snapshot_on")
     rows = join_catalog(snapshots, days, "snapshot_on", "date_sk", how="left")
     rows = join_catalog(rows, warehouse.loan_states, "state_id", "state_sk", how="left")
@@ -146,7 +148,10 @@ def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horiz
         .where(is_missing | is_outdated)
     )
     keyed = assign_keys(differences, LOANS.key, start=load.next_key(LOANS), where=is_missing)
-    load.delete(LOANS, keyed.where(is_outdated).select(F.col("_stored_key").alias(LOANS.key), "date_sk"))
+    outdated = keyed.where(is_outdated).select(F.col("_stored_key").alias(LOANS.key), "date_sk")
+    if not outdated.where(F.col("date_sk") > date_key(F.lit(horizon))).isEmpty():
+        raise LoadRefused(f"Snapshots after {horizon} are already stored; loading up to that day would remove them.")
+    load.delete(LOANS, outdated)
     return load.append(LOANS, conform(keyed.where(is_missing), _LOADED_LOANS))
 
 
@@ -176,4 +181,5 @@ def loan_fact_load(
     contracts, movements = read_extract(spark, source, LOAN_CONTRACTS), read_extract(spark, source, ARREARS_FEED)
     with loading(spark, location, dry_run_from=source) as load:
         added = load_loans(load, contracts, movements, horizon)
+        require_integrity([rule for rule in declared_rules(LOANS) if rule.condition], lambda _: added)
     return added.drop(LOANS.key)

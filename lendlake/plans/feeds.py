@@ -9,10 +9,10 @@ from lendlake import tables
 from lendlake.functions.dates import REPORTING_DAY
 from lendlake.loads import calendar, customers, loans, payments
 from lendlake.loads.load import Load, loading
+from lendlake.loads.validation import require_integrity
 from lendlake.operators.constraints import declared_rules
 from lendlake.operators.counting import count_rows
 from lendlake.operators.joins import narrowed_to
-from lendlake.plans.validation import require_integrity
 from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release

@@ -15,6 +15,17 @@ def test_create_reload_and_report(spark, extract, location, capsys):
     capsys.readouterr()
     assert main(["report", "portfolio_by_dpd", "--warehouse", location, "--localized"]) == 0
     assert "12.345" in capsys.readouterr().out
+    assert main(["register", "--warehouse", location, "--prefix", "cli_"]) == 0
+    assert spark.table("cli_fact.fact_transactions").count() == 1
+    assert main(["unused", "--warehouse", location, "--keep", "1"]) == 0
+    assert "fact/fact_transactions/2-" in capsys.readouterr().out
+
+
+def test_copy_export_and_model(spark, extract, location, tmp_path):
+    assert main(["copy", "--source", extract(fact_transactions=[{}]), "--warehouse", location]) == 0
+    assert main(["export", "--warehouse", location, "--output", str(tmp_path / "volume")]) == 0
+    assert main(["model", "rfm_clusters", "--warehouse", location, "--output", str(tmp_path / "tiers")]) == 0
+    assert any((tmp_path / "volume").glob("*.csv")) and pq.read_table(tmp_path / "tiers").num_rows == 1
 
 
 def test_parameters_replace_defaults(spark, extract, capsys):

@@ -1,5 +1,11 @@
+from datetime import date
+
+import pytest
+
+from lendlake.errors import LoadRefused
 from lendlake.loads.customers import customer_dimension_merge
-from lendlake.loads.loans import loan_contract_intake, loan_snapshot_build
+from lendlake.loads.loans import loan_contract_intake, loan_fact_load, loan_snapshot_build
+from lendlake.loads.merchants import merchant_dimension_build
 from lendlake.loads.payments import payment_feed_validation, transaction_fact_load, transaction_status_merge
 from lendlake.loads.upkeep import fact_version_repair, first_event_flags, transaction_repeat_cleanup
 from lendlake.sources.releases import Release
@@ -57,6 +63,12 @@ def test_a_quarantined_payment_loads_once_its_customer_arrives(spark, stored, ex
     assert read("quarantine/payments").isEmpty()
 
 
+def test_payments_find_their_merchant_after_it_got_a_new_id(spark, stored, location):
+    source = stored(payment_feed=[{}])
+    merchant_dimension_build(spark, source, location)
+    assert values(transaction_fact_load(spark, source, location), "merchant_sk", "commission") == [(2, 2.5)]
+
+
 def test_status_merge_rewrites_only_the_months_concerned(spark, stored, location, read, stopped):
     source = stored(
         fact_transactions=[
@@ -140,6 +152,15 @@ def test_snapshot_build_replaces_its_table(spark, extract, location, read):
     assert values(read("quarantine/arrears_movements"), "contract_no") == [3]
 
 
+def test_loan_load_goes_neither_back_in_time_nor_past_the_calendar(spark, stored, location, read):
+    source = stored(loan_contracts=[{"disbursed_on": "2024-11-15"}])
+    loan_fact_load(spark, source, location)
+    for horizon, message in ((date(2024, 11, 30), "already stored"), (date(2025, 1, 31), "date_sk breaks not_null")):
+        with pytest.raises(LoadRefused, match=message):
+            loan_fact_load(spark, source, location, horizon)
+    assert values(read(LOANS.path), "date_sk") == [20241115, 20241215]
+
+
 def test_a_dry_run_leaves_a_stored_source_alone(spark, stored, location, read):
     stored(fact_transactions=each(txn_id=["a", "a"]))
     assert values(transaction_repeat_cleanup(spark, location), "removed_rows") == [1]
