@@ -1,21 +1,25 @@
 """Joins that hold up when a table outgrows memory or one key holds much of the data.
 
-Two session settings tune them:
+Three session settings tune them. They choose how rows meet, never which rows are in a result.
 
 ``spark.lendlake.broadcastBytes``
     A side is broadcast only if its estimated size, and eight bytes for each of its rows, are within this.
 ``spark.lendlake.hotKeyRows``
     A key with more rows than this is split over several tasks.
+``spark.lendlake.bloomWords``
+    The most 64-bit words in a broadcast Bloom filter. Each word serves about eight keys.
 """
 
 import math
 from collections.abc import Hashable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_ROWS = 100_000
+BLOOM_WORDS = 2**21
 
 # However well a row compresses, it counts as at least this much against the broadcast limit.
 _LEAST_ROW_BYTES = 8
@@ -122,12 +126,39 @@ def lookup(
     return rows.join(table, condition, how).drop("_match", "_salt", "_copy")
 
 
+def _bloom_probe(key: Column, words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that holds a key, and the key's four bits in it."""
+    hashed = F.xxhash64(key)
+    places = (F.shiftrightunsigned(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(4))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.shiftrightunsigned(hashed, 24) % words, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
+
+
 def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
-    """Drop, during the scan, the stored rows that a small delivery cannot match. A large delivery leaves them all."""
-    wanted = delivery.select(key)
-    if is_small(stored) or not is_small(wanted):
+    """Drop, during the scan, most of the stored rows whose key is not delivered, so that a later join shuffles few.
+
+    Other rows may remain: this only speeds up a join on ``key``, and :func:`only_in` is the exact filter. The keys of
+    a small delivery are broadcast, and those of a large one are folded into a Bloom filter of bounded size.
+    """
+    if is_small(stored):
         return stored
-    return stored.join(F.broadcast(wanted), key, "left_semi")
+    wanted = delivery.select(F.col(key).cast(stored.schema[key].dataType).alias("_wanted"))
+    if is_small(wanted):
+        return stored.join(F.broadcast(wanted), F.col(key) == wanted["_wanted"], "left_semi")
+    words = _setting(stored, "bloomWords", BLOOM_WORDS)
+    word, bits = _bloom_probe(F.col("_wanted"), words)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _bloom_probe(F.col(key), words)
+    may_match = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def only_in(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """Exactly the stored rows whose key is delivered."""
+    wanted = delivery.select(key)
+    if is_small(wanted):
+        return stored.join(F.broadcast(wanted), key, "left_semi")
+    return narrowed_to(stored, wanted, key).join(wanted.distinct(), key, "left_semi")
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
