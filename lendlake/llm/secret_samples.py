@@ -54,6 +54,13 @@ def _identifier(phrase: Column) -> Column:
     return _one_of([*plain, F.translate(F.initcap(words), " ", "_"), *numbered], F.hash(phrase))
 
 
+def _filler(phrase: Column) -> Column:
+    """A ruler or a placeholder: one mark, or one letter of the phrase, several times over."""
+    letters = F.translate(F.lower(phrase), " ", "")
+    letter = F.substr(letters, F.pmod(F.hash(phrase), F.length(letters)) + 1, F.lit(1))
+    return F.repeat(_one_of([letter, letter, letter, F.upper(letter), *map(F.lit, "-_/+0")], F.xxhash64(phrase)), 5)
+
+
 def _sampled_texts(docs: DataFrame, most: int) -> DataFrame:
     """The distinct texts with the smallest hashes, which are the same however the table is partitioned."""
     texts = docs.select(whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
@@ -73,5 +80,6 @@ def labelled_samples(docs: DataFrame, max_documents: int = 500, generated: int =
     three_words = F.regexp_extract_all("text", F.lit(r"\b[A-Za-z][a-z]*+ [a-z]++ [a-z]++\b"), 0)
     phrases = _sampled_texts(docs, max_documents).select(F.explode(three_words).alias("phrase"))
     phrases = phrases.union(numbers.select(F.concat_ws(" ", *picks)))
-    ordinary = phrases.select(_identifier(F.col("phrase")).alias("value"), F.lit(False).alias("is_random"))
+    values = F.explode(F.array(_identifier(F.col("phrase")), _filler(F.col("phrase"))))
+    ordinary = phrases.select(values.alias("value"), F.lit(False).alias("is_random"))
     return ordinary.union(numbers.select(_random_string(F.col("id")), F.lit(True)))
