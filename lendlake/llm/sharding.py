@@ -12,7 +12,7 @@ from lendlake.operators.joins import lookup
 from lendlake.operators.ordering import number_rows
 from lendlake.scratch import Scratch
 
-_PHASES = 2**20
+_GOLDEN_RATIO = (1 + 5**0.5) / 2
 
 
 def _div(dividend: Column, divisor: int) -> Column:
@@ -37,11 +37,12 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
 
     with Scratch(docs.sparkSession, "shards") as scratch:
         ranked = number_rows(scratch.table(rows), ["stratum", "draw", "content"], "rank", start=0)
-        strata = scratch.table(ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size")))
+        strata = ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
+        strata = scratch.table(number_rows(strata, ["size", "stratum"], "number"))
         total = strata.agg(F.sum("size")).first()[0] or 1
 
-        # Each stratum starts at a phase of its own, or all the tiny ones would meet in the middle shard.
-        phase = (F.pmod("stratum", F.lit(_PHASES)) + 0.5) / _PHASES
+        # Strata of like size start at evenly spread phases, or all the tiny ones would meet in the middle shard.
+        phase = F.col("number") * _GOLDEN_RATIO % 1
         fraction = (F.col("rank") - F.col("first") + phase) / F.col("size")
         spaced = lookup(ranked, strata, "stratum", spread_by="rank").select("row", fraction.alias("fraction"), "rank")
         interleaved = number_rows(spaced, ["fraction", "rank"], "place", start=0)
