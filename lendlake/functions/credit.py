@@ -29,8 +29,9 @@ LEAST_ARREARS_CHANCE = Decimal("0.02")
 OVERDUE_SHARE = Decimal("0.1")
 OVERDUE_DAYS = 90
 
-# A few units in the last place of a double, so that an exact half cent is not lost to floating point.
-_HALF_CENT_GUARD = 1 + 1e-15
+_CENTS = "decimal(18,2)"
+_CENT = Decimal("0.01")
+_FRACTION = "decimal(38,37)"
 
 
 def clamped_score(score: ColumnOrName) -> Column:
@@ -43,6 +44,11 @@ def risk_level(score: ColumnOrName) -> Column:
     return first_match({level: clamped_score(score) >= floor for level, floor in RISK_LEVEL_FLOORS.items()})
 
 
+def assigned_risk_level(score: ColumnOrName) -> Column:
+    """The level that a new customer version gets. One without a score is rated by the assumed score."""
+    return risk_level(F.coalesce(column(score), F.lit(ASSUMED_SCORE)))
+
+
 def loan_state(dpd: ColumnOrName, is_paid: Column, is_written_off: Column | bool = False) -> Column:
     """The ``state_id`` that a snapshot calls for. The catalog's DPD ranges overlap, so they cannot decide it."""
     open_states = {state: column(dpd) <= ceiling for state, ceiling in STATE_DPD_CEILINGS.items()}
@@ -53,19 +59,34 @@ def installments_total(term_days: ColumnOrName) -> Column:
     return F.greatest(F.floor(column(term_days) / STEP_DAYS), F.lit(1)).cast("int")
 
 
+def _power(fraction: Column, exponent: Column) -> Column:
+    """A decimal from 0 to 1 to a positive whole power, by repeated squaring. Every step keeps 35 places."""
+
+    def step(power: Column, digit: Column) -> Column:
+        squared = (power * power).cast(_FRACTION)
+        return F.when(digit == "1", (squared * fraction.cast(_FRACTION)).cast(_FRACTION)).otherwise(squared)
+
+    return F.aggregate(F.split(F.bin(exponent), ""), F.lit(1).cast(_FRACTION), step)
+
+
 def installment(principal: ColumnOrName, annual_rate: ColumnOrName, count: ColumnOrName) -> Column:
     """The equal monthly payment that repays the principal at a twelfth of the annual rate, half up to cents.
 
-    Interest-free and single-payment loans often land on half a cent, so they are computed in decimals.
+    All arithmetic is decimal. A quotient keeps only six places, which can lift a value just below half a cent onto
+    it, so the rounded result is checked by multiplying back.
     """
     principal, annual_rate, count = column(principal), column(annual_rate), column(count)
-    simple = principal * (annual_rate + 12) / (count * 12)
-    rate = annual_rate.cast("double") / 12
-    annuity = principal.cast("double") * rate / -F.expm1(-count * F.log1p(rate))
-    return (
-        F.when((annual_rate == 0) | (count == 1), simple.cast("decimal(18,2)"))
-        .otherwise((annuity * _HALF_CENT_GUARD).cast("decimal(18,2)"))
-    )
+    yearly_interest = principal * annual_rate
+
+    def quotient(divisor: Column) -> Column:
+        cents = (yearly_interest / divisor).cast(_CENTS)
+        is_too_high = F.round((cents - _CENT / 2) * divisor, 14) > yearly_interest
+        return F.when(is_too_high, cents - _CENT).otherwise(cents).cast(_CENTS)
+
+    discount = _power(F.lit(12).cast("decimal(38,36)") / (annual_rate + 12), count)
+    divisor = ((1 - discount) * 12).cast("decimal(32,30)")
+    annuity = F.transform(F.array(divisor), quotient)[0]
+    return F.when(annual_rate == 0, (principal / count).cast(_CENTS)).otherwise(annuity)
 
 
 def expected_payment(due: ColumnOrName, score: ColumnOrName) -> Column:

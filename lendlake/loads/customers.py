@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lendlake.errors import LoadRefused
 from lendlake.functions import first_match
-from lendlake.functions.credit import risk_level
+from lendlake.functions.credit import assigned_risk_level
 from lendlake.functions.dates import strict_date
 from lendlake.loads.load import Load, loading
 from lendlake.operators import history
@@ -47,7 +47,7 @@ def take_in_customer_files(spark: SparkSession, source: str, location: str | Non
         {
             "verdict": F.when(F.isnotnull(DAMAGED_LINE), "damaged").otherwise(record_verdict()),
             "birth_date": strict_date("birth_date"),
-            "risk_level": risk_level("credit_score"),
+            "risk_level": assigned_risk_level("credit_score"),
             "valid_from": F.col("effective_on"),
         }
     )
@@ -62,7 +62,7 @@ def _daily_changes(feed: DataFrame) -> DataFrame:
 
 
 def _as_dimension_rows(versions: DataFrame) -> DataFrame:
-    return conform(versions.withColumn("risk_level", risk_level("credit_score")), CUSTOMERS)
+    return conform(versions.withColumn("risk_level", assigned_risk_level("credit_score")), CUSTOMERS)
 
 
 def rebuild_customers(load: Load, feed: DataFrame) -> None:

@@ -8,14 +8,9 @@ from lendlake.errors import LoadRefused
 from lendlake.operators.constraints import Reader, Rule, count_violations
 
 
-def _is_tolerated(rule: Rule) -> bool:
-    """Overlong text harms no report, and a customer without a score has no risk level."""
-    return rule.name == "max_length" or rule.column == "risk_level"
-
-
 def require_integrity(rules: Sequence[Rule], read: Reader) -> None:
-    """Refuse to go on if the tables have repeated keys, orphans or missing required values."""
-    binding = [rule for rule in rules if not _is_tolerated(rule)]
+    """Refuse to go on if the tables have repeated keys, orphans or missing required values. Long text is harmless."""
+    binding = [rule for rule in rules if rule.name != "max_length"]
     broken = count_violations(binding, read).where(F.col("violations") > 0).collect()
     if broken:
         findings = (f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count in sorted(broken))

@@ -51,10 +51,10 @@ def test_file_intake_stages_or_quarantines_every_record(spark, tmp_path, locatio
 
 def test_a_customer_rebuild_replaces_the_table_and_restarts_keys(spark, extract, location, read):
     customer_dimension_build(spark, extract(customer_feed=each(customer_id=["X", "Y", "Z"])), location)
-    feed = each(effective_on=["2024-03-01", "2024-01-01", None], credit_score=[1200, 700, 700])
+    feed = each(effective_on=["2024-03-01", "2024-01-01", None], credit_score=[1200, None, 700])
     built = customer_dimension_build(spark, extract(customer_feed=feed), location)
     assert values(built, "customer_sk", "valid_to", "credit_score", "risk_level") == [
-        (1, "2024-02-29", 700, "medium"),
+        (1, "2024-02-29", None, "medium"),
         (2, None, 950, "low"),
     ]
     assert read("dim/dim_customer").dtypes == [(field.name, field.type) for field in CUSTOMERS.fields]

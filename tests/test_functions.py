@@ -1,3 +1,4 @@
+import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -141,6 +142,15 @@ def test_installment_equals_exact_fractions_even_on_half_cents(evaluate):
     assert got == [cents(exact(*row)) for row in rows]
 
 
+def test_installment_equals_exact_fractions_up_to_the_largest_principal(evaluate):
+    rng = random.Random(0)
+    principals = [Decimal(amount) / 100 for amount in (10**14 - 1, *(rng.randrange(10**14) for _ in range(500)))]
+    rates = [Decimal(rate) / 10_000 for rate in (1, 999_999, *(rng.randrange(1, 30_000) for _ in range(30)))]
+    rows = [(principal, rate, rng.choice([1, 2, 7, 12, 60, 360])) for principal in principals for rate in rates]
+    got = evaluate(credit.installment("p", "r", "n"), rows, p="decimal(14,2)", r="decimal(6,4)", n="int")
+    assert got == [cents(Fraction(p) * Fraction(r) / 12 / (1 - (1 + Fraction(r) / 12) ** -n)) for p, r, n in rows]
+
+
 def test_expected_payment_equals_exact_fractions(evaluate):
     rows = list(product([Decimal(due) / 100 for due in range(9_950, 10_051)], [None, -2**31, 0, 300, 420, 532, 950]))
 
