@@ -68,12 +68,18 @@ def _settle_overlaps(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _histories(spans: DataFrame) -> DataFrame:
+    """One row per customer, with spans that do not overlap as arrays in time order. The days in use bound them."""
+    in_order = F.sort_array(F.collect_list(F.struct("_start", "_stop", "_version")))
+    return spans.groupBy("customer_id").agg(*(in_order[name].alias(name) for name in ("_start", "_stop", "_version")))
+
+
 class Timeline:
     """Customer history without overlaps. Where versions overlap, the one with the highest key holds.
 
-    Settling overlaps on the dimension lets an event match at most one span, so events are joined once and never
-    multiplied. Only overlapping versions are compared with each other, and only within a period of 64 days, which
-    bounds that work and spreads it over tasks.
+    Only overlapping versions are compared with each other, and only within a period of 64 days, which bounds that work
+    and spreads it over tasks. An event then joins one row, its customer's history, and finds its day there by binary
+    search, so it costs about the same however many versions the customer has.
 
     :param busy_days: the range in which most versions start and end. It affects speed, never the result.
     """
@@ -81,12 +87,19 @@ class Timeline:
     def __init__(self, customers: DataFrame, busy_days: tuple[date, date]):
         spans = checkpoint(_spans(customers))
         settled = _settle_overlaps(_cut_into_periods(spans.where("_overlaps"), busy_days))
-        self._spans = spans.where(~F.col("_overlaps")).drop("_overlaps").unionByName(settled.drop("_period"))
+        disjoint = spans.where(~F.col("_overlaps")).drop("_overlaps").unionByName(settled.drop("_period"))
+        self._histories = checkpoint(_histories(disjoint))
+        self._halvings = (self._histories.agg(F.max(F.size("_start"))).first()[0] or 1).bit_length()
 
     def resolve(
         self, events: DataFrame, day: str, name: str, *, spread_by: str, skew_of: DataFrame | None = None
     ) -> DataFrame:
         """Add, as ``name``, the key of the version of ``customer_id`` that covers ``day``, or null."""
-        covers = (F.col("_start") <= F.unix_date(day)) & (F.unix_date(day) < F.col("_stop"))
-        found = lookup(events, self._spans, "customer_id", where=covers, spread_by=spread_by, skew_of=skew_of)
-        return found.drop("_start", "_stop").withColumnRenamed("_version", name)
+        # Each step is a column of its own, which keeps the search inside generated code and the arrays uncopied.
+        steps = [f"unix_date({day}) as _day", f"0 as _at{self._halvings}"]
+        for bit in reversed(range(self._halvings)):
+            further = f"_at{bit + 1} + {2**bit}"
+            steps.append(f"if(get(_start, {further}) <= _day, {further}, _at{bit + 1}) as _at{bit}")
+        version = F.expr("if(_start[_at0] <= _day and _day < _stop[_at0], _version[_at0], null)")
+        found = lookup(events, self._histories, "customer_id", spread_by=spread_by, skew_of=skew_of)
+        return found.selectExpr("*", *steps).select(*events.columns, version.alias(name))
