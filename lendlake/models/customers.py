@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +27,6 @@ VALUE_DAYS = 180
 _LOOKBACK_DAYS = (30, 90, 180)
 # A customer's mean commission is blended with this many average payments.
 _PRIOR_PAYMENTS = 3
-# In training, no customer counts as having outgrown their run rate by more than this factor.
-_MAX_GROWTH = 20
 
 
 def _histories(warehouse: Warehouse, cutoffs: tuple[date, date], days_ahead: int) -> DataFrame:
@@ -95,8 +93,9 @@ def customer_value_model(
 ) -> DataFrame:
     """The commission that each customer is expected to bring in the next 180 days, beside what they did bring.
 
-    A Poisson regression learns by what factor customers beat or miss their own run rate. Its target and inputs do
-    not grow with the customer, so one giant neither dominates the fit nor is scored far outside the others' range.
+    A regression learns by what factor customers beat or miss their own run rate. Its target and inputs do not grow
+    with the customer, so one giant neither dominates the fit nor is scored far outside the others' range. The factor is
+    fitted on the scale of asinh, which is logarithmic for huge values and takes zero and refunds as they are.
     """
     examples = checkpoint(_histories(open_warehouse(spark, source), cutoffs, VALUE_DAYS))
     inputs = {
@@ -108,19 +107,19 @@ def customer_value_model(
     }
     actual = F.zeroifnull("commission_ahead").cast(FINE_MONEY)
     examples = examples.withColumns({**inputs, "run_rate": _run_rate(_usual_commission(examples))})
-    growth = F.least(F.greatest(ratio(actual, "run_rate"), F.lit(0)), F.lit(_MAX_GROWTH))
+    growth = F.asinh(ratio(actual, "run_rate"))
     training = training_rows(examples).where(F.col("run_rate") > 0).withColumn("label", growth)
     stages = [
         VectorAssembler(inputCols=list(inputs), outputCol="features"),
-        GeneralizedLinearRegression(family="poisson", regParam=0.001, tol=1e-2),
+        LinearRegression(solver="normal", regParam=0.001),
     ]
-    model = fitted(stages, training, F.max("label") > 0, model_folder)
-    scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(1.0))
+    model = fitted(stages, training, F.min("label") < F.max("label"), model_folder)
+    scored = model.transform(examples) if model else examples.withColumn("prediction", F.asinh(F.lit(1.0)))
     return scored.select(
         "customer_id",
         "data_split",
         actual.alias("actual_commission"),
-        (F.col("run_rate") * F.col("prediction")).alias("predicted_commission"),
+        (F.col("run_rate") * F.sinh("prediction")).alias("predicted_commission"),
     )
 
 

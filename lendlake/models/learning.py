@@ -15,9 +15,8 @@ from lendlake.sources.files import Folder
 TRAIN = "train"
 TEST = "test"
 
-# A category gets a weight of its own if it is among this many most frequent and has this many examples.
-_MAX_CATEGORIES = 256
-_MIN_EXAMPLES = 20
+# The vectorizer would otherwise keep only its default number of categories.
+_ALL_CATEGORIES = 2**31 - 1
 
 
 def training_rows(examples: DataFrame) -> DataFrame:
@@ -52,16 +51,14 @@ def with_probability(
     Without any training row there is nothing to learn from, and every probability is one half.
 
     :param numbers: numeric inputs, which must not be null.
-    :param categories: categorical inputs. Rare and unseen values count as the baseline.
+    :param categories: categorical inputs. Every value seen in training gets a weight; others count as the baseline.
     """
     inputs = {name: value.cast("double") for name, value in numbers.items()}
     assembled, stages = list(numbers), []
     if categories:
         inputs["tags"] = F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in categories.items()))
         assembled.append("tag_flags")
-        stages.append(
-            CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_MAX_CATEGORIES, minDF=_MIN_EXAMPLES)
-        )
+        stages.append(CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=_ALL_CATEGORIES))
     stages.append(VectorAssembler(inputCols=assembled, outputCol="features"))
     stages.append(LogisticRegression(family="binomial", regParam=0.003, tol=1e-4, probabilityCol="chances"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake import Warehouse, open_warehouse, tables
 from lendlake.definitions import sql_definition
 from lendlake.models import MODELS, customers, loans
+from lendlake.models.learning import with_probability
 from lendlake.reports.estimates import approx_rfm_scores
 from tests.builders import each, write_extract
 from tests.comparison import assert_same_table, connect
@@ -49,6 +50,12 @@ def test_churn_model(spark, sample, extract, tmp_path):
     assert customers.churn_model(spark, newcomer, model_folder=saved).first().probability < 0.1
 
 
+def test_every_category_gets_a_weight_however_rare(spark):
+    examples = spark.range(1200).selectExpr("id % 300 as kind", "id % 2 as label", "'train' as data_split")
+    scored = with_probability(examples, {}, {"kind": F.col("kind")})
+    assert scored.where("abs(probability - label) > 0.3").isEmpty()
+
+
 def test_value_model(spark, sample):
     labels = sql_definition(customers.customer_value_model, "commission_after_cutoff")
     scored = checked(customers.customer_value_model(spark, sample), labels, sample)
