@@ -71,6 +71,8 @@ FURTHER_REPORTS = _by_name(
     portfolio.loan_state_roll_rates,
     portfolio.lifetime_write_off_probability,
     portfolio.loan_effective_rate,
+    portfolio.effective_rate_by_product,
+    portfolio.portfolio_roll_forward,
     profitability.mdr_by_sector,
     profitability.margin_contribution,
     behaviour.customer_profile,

@@ -70,16 +70,21 @@ def risk_level_audit(spark: SparkSession, source: Source) -> DataFrame:
 def loan_state_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Snapshots by their stored state and the one that their arrears call for, with the provision this leaves out.
 
-    A snapshot counts as paid if it has neither a balance nor arrears and was not written off.
+    A snapshot counts as paid if it has neither a balance nor arrears and was not written off. Every snapshot is
+    counted: those whose state is not in the catalog have a null ``stored_state``, and nothing set aside.
     """
     warehouse = open_warehouse(spark, source)
     is_written_off = F.col("is_written_off")
     is_paid = (F.col("balance") == 0) & (F.col("dpd") <= 0) & ~is_written_off
-    pairs = warehouse.loans.groupBy("state_sk", loan_state("dpd", is_paid, is_written_off).alias("due_state")).agg(
-        F.count("*").alias("snapshots"), total("balance")
+    states, rate = warehouse.loan_states, F.col("provision_rate")
+    stored = (F.col("state_id").alias("stored_state"), rate.alias("stored_rate"))
+    pairs = (
+        join_catalog(warehouse.loans, states, "state_sk", *stored, how="left")
+        .groupBy("stored_state", "stored_rate", loan_state("dpd", is_paid, is_written_off).alias("due_state"))
+        .agg(F.count("*").alias("snapshots"), total("balance"))
     )
-    states, rate = warehouse.loan_states, F.zeroifnull("provision_rate").cast("decimal(5,4)")
-    pairs = join_catalog(pairs, states, "state_sk", F.col("state_id").alias("stored_state"), rate.alias("stored_rate"))
-    pairs = join_catalog(pairs, states.withColumnRenamed("state_id", "due_state"), "due_state", rate.alias("due_rate"))
-    shortfall = (F.col("balance") * (F.col("due_rate") - F.col("stored_rate"))).cast("decimal(30,6)")
+    due_states = states.withColumnRenamed("state_id", "due_state")
+    pairs = join_catalog(pairs, due_states, "due_state", rate.alias("due_rate"), how="left")
+    gap = (F.zeroifnull("due_rate") - F.zeroifnull("stored_rate")).cast("decimal(6,4)")
+    shortfall = (F.col("balance") * gap).cast("decimal(30,6)")
     return pairs.select("stored_state", "due_state", "snapshots", "balance", shortfall.alias("provision_shortfall"))

@@ -3,17 +3,20 @@
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import ratio, share, total
 from lendlake.functions.credit import STEP_DAYS, WRITTEN_OFF
+from lendlake.functions.dates import month_label, month_number, month_start
 from lendlake.operators.joins import join_catalog
 from lendlake.operators.loans import with_implied_rate
 from lendlake.operators.picking import SNAPSHOT_ORDER, last_per_key, latest_snapshots
 from lendlake.runtime import small_frame
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
 
+_BOOK_MONEY = "decimal(28,2)"
+
 
 def default_rate_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The share of loans written off and the balance lost, by the customer's segment when the loan began."""
@@ -141,12 +144,93 @@ def lifetime_write_off_probability(spark: SparkSession, source: Source) -> DataF
     return small_frame(spark, rows, "state_id string, transitions bigint, write_off_probability double")
 
 
+def _is_rated() -> Column:
+    """Whether a loan bears interest and its installments add up to more than its principal."""
+    count, principal = F.col("installments_total"), F.col("principal")
+    return (F.col("annual_rate") > 0) & (principal > 0) & (count > 0) & (count * F.col("installment") > principal)
+
+
 def loan_effective_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The rate that each interest-bearing loan really costs, fees included, beside its stated rate."""
-    count, principal = F.col("installments_total"), F.col("principal")
-    loans = latest_snapshots(open_warehouse(spark, source).loans).where(
-        (F.col("annual_rate") > 0) & (principal > 0) & (count > 0) & (count * F.col("installment") > principal)
-    )
+    loans = latest_snapshots(open_warehouse(spark, source).loans).where(_is_rated())
     return with_implied_rate(loans).select(
         "loan_id", "product_sk", "annual_rate", "monthly_rate", "effective_annual_rate"
     )
+
+
+def effective_rate_by_product(spark: SparkSession, source: Source) -> DataFrame:
+    """What each product's loans really cost, beside their stated rate and the product's reference rate.
+
+    Each loan counts once, as it last stood. Both means are weighted by principal, over the loans that have a rate.
+    """
+    warehouse = open_warehouse(spark, source)
+    loans = latest_snapshots(warehouse.loans).withColumn("principal", F.when(_is_rated(), F.col("principal")))
+
+    def mean(rate: str) -> Column:
+        return ratio(F.sum(F.col("principal") * F.col(rate)), F.sum("principal"))
+
+    rates = with_implied_rate(loans).groupBy("product_sk").agg(
+        F.count("*").alias("loan_count"),
+        F.count("principal").alias("rated_loans"),
+        F.zeroifnull(F.sum("principal")).cast(_BOOK_MONEY).alias("rated_principal"),
+        mean("annual_rate").alias("stated_rate"),
+        mean("effective_annual_rate").alias("effective_rate"),
+    )
+    product = ("product_sk", "product_name", "reference_rate")
+    return join_catalog(rates, warehouse.products, *product).select(*product, *rates.columns[1:])
+
+
+def _book_movements(warehouse: Warehouse) -> DataFrame:
+    """What each snapshot changes in the book of the product that its loan began with. A write-off ends the loan."""
+    daily = last_per_key(warehouse.dated(warehouse.loans, "cal_date"), ["loan_id", "cal_date"], ["snapshot_sk"])
+    in_order, is_lost = Window.partitionBy("loan_id").orderBy("cal_date"), F.col("is_written_off")
+
+    def change(value: Column) -> Column:
+        position = F.when(is_lost, 0).otherwise(value)
+        return position - F.zeroifnull(F.lag(position).over(in_order))
+
+    earlier_losses = F.count_if(is_lost).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    kept = daily.withColumn("earlier_losses", earlier_losses).where(F.col("earlier_losses") == 0)
+    return kept.select(
+        F.first("product_sk").over(in_order).alias("product_sk"),
+        month_number("cal_date").alias("month"),
+        F.when(F.lag("cal_date").over(in_order).isNull(), F.col("principal")).alias("lent"),
+        F.when(is_lost, F.col("balance")).alias("written_off"),
+        change(F.col("balance")).alias("balance"),
+        change(F.col("overdue")).alias("overdue"),
+        change((F.col("balance") > 0).cast("int")).alias("loans"),
+    )
+
+
+def portfolio_roll_forward(spark: SparkSession, source: Source) -> DataFrame:
+    """Each product's book, month by month: opening balance plus lending, less repayments and write-offs, is closing.
+
+    A loan keeps its position through months without a snapshot. Positions are running sums of the changes that
+    snapshots bring, so no loan is ever expanded into its months.
+    """
+    warehouse = open_warehouse(spark, source)
+    _, last_day = warehouse.calendar_span()
+    changes = _book_movements(warehouse)
+    measures = changes.columns[2:]
+    monthly = changes.groupBy("product_sk", "month").agg(*(F.sum(name).alias(name) for name in measures))
+
+    so_far = Window.partitionBy("product_sk").orderBy("month")
+    last_quiet_month = F.coalesce(F.lead("month").over(so_far) - 1, month_number(F.lit(last_day)))
+    spanned = monthly.withColumn("months", F.sequence("month", last_quiet_month))
+    filled = spanned.select("product_sk", *measures, F.posexplode("months").alias("wait", "month")).withColumns(
+        {name: F.zeroifnull(F.when(F.col("wait") == 0, F.col(name))) for name in measures}
+    )
+    money = {
+        "opening_balance": F.sum("balance").over(so_far) - F.col("balance"),
+        "lent": F.col("lent"),
+        "repaid": F.col("lent") - F.col("written_off") - F.col("balance"),
+        "written_off": F.col("written_off"),
+        "closing_balance": F.sum("balance").over(so_far),
+        "closing_overdue": F.sum("overdue").over(so_far),
+    }
+    return filled.select(
+        "product_sk",
+        month_label(month_start("month")).alias("month_label"),
+        *(amount.cast(_BOOK_MONEY).alias(name) for name, amount in money.items()),
+        F.sum("loans").over(so_far).alias("open_loans"),
+    )

@@ -10,5 +10,5 @@ SELECT held.state_id AS stored_state, due_state,
        sum(owed)::DECIMAL(24, 2) AS balance,
        sum(owed::DECIMAL(24, 2) * (coalesce(due.provision_rate, 0) - coalesce(held.provision_rate, 0)))::DECIMAL(30, 6)
            AS provision_shortfall
-FROM assessed JOIN dim_loan_state held USING (state_sk) JOIN dim_loan_state due ON due.state_id = due_state
+FROM assessed LEFT JOIN dim_loan_state held USING (state_sk) LEFT JOIN dim_loan_state due ON due.state_id = due_state
 GROUP BY ALL
