@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions import first_match
 from lendlake.functions.arithmetic import MONEY, percent, total
 from lendlake.functions.dates import REPORTING_DAY, age_in_years, month_number, month_start
+from lendlake.functions.payments import is_success
 from lendlake.functions.text import full_name
 from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks, returns_after_gap, rfm_by_version
 from lendlake.operators.joins import join_catalog, join_for_sums, lookup
@@ -15,6 +16,7 @@ from lendlake.operators.ordering import with_tiles
 from lendlake.operators.picking import earliest_snapshots, last_per_key, latest_snapshots
 from lendlake.reports.presentation import present
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
+from lendlake.tables import TRANSACTIONS
 
 
 def _rfm_segments(warehouse: Warehouse, as_of: date, direction: int) -> DataFrame:
@@ -148,9 +150,9 @@ def _with_recent_activity(warehouse: Warehouse, loans: DataFrame, days: int) ->
     """Loans with the number of successful transactions that their customer made in the calendar's last days."""
     _, last_day = warehouse.calendar_span()
     recent_days = warehouse.calendar.where(F.col("cal_date") >= last_day - timedelta(days)).select("date_sk")
-    # Literal keys reach the Parquet scan, which then skips all older months. A join would read them.
     counts = (
-        warehouse.successful_transactions.where(F.col("date_sk").isin([day.date_sk for day in recent_days.collect()]))
+        warehouse.on_days(TRANSACTIONS, [day.date_sk for day in recent_days.collect()])
+        .where(is_success())
         .groupBy("customer_sk")
         .agg(F.count("*").alias("txn_count"))
     )

@@ -15,7 +15,7 @@ import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +24,9 @@ from pyspark.sql.types import StructType
 from lendlake.errors import ConcurrentPublish, InputError
 from lendlake.sources.files import Folder
 
+# A table that only grows is folded once it has this many folders.
+MAX_FOLDERS = 16
+
 
 class StoredTable(NamedTuple):
     """Parquet folders, and the schema to read them with."""
@@ -36,8 +39,18 @@ class StoredTable(NamedTuple):
         folders = [new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in self.folders]
         return StoredTable(self.schema, folders)
 
+    def pruned(self, partition_by: str, values: Iterable[int]) -> "StoredTable":
+        """The folders that can hold these values: their partitions, and any folder that is no such partition."""
+        wanted = {f"{partition_by}={value}" for value in values}
+
+        def may_hold(folder: str) -> bool:
+            name = folder.rpartition("/")[2]
+            return name in wanted or not name.removeprefix(f"{partition_by}=").isdigit()
+
+        return StoredTable(self.schema, list(filter(may_hold, self.folders)))
+
 
-def _schema_text(schema: StructType) -> str:
+def schema_text(schema: StructType) -> str:
     return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
 
 
@@ -81,6 +94,18 @@ class Release:
     def read(self, name: str) -> DataFrame:
         return self.scan(self.stored(name))
 
+    def to_fold(self, name: str) -> StoredTable | None:
+        """The newest folders of a table that has too many, to be rewritten as one.
+
+        An older folder joins in only once the newer ones outweigh it, so large ones are rarely rewritten.
+        """
+        schema, folders = self.tables.get(name, ("", []))
+        if len(folders) < MAX_FOLDERS:
+            return None
+        sizes = [Folder(self.spark, folder).size() for folder in folders]
+        start = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), -2)
+        return StoredTable(schema, folders[start:])
+
 
 class Draft(Release):
     """The next release. Its own reads see its changes; nobody else does until :meth:`publish`.
@@ -99,15 +124,18 @@ class Draft(Release):
         if self._progress and (saved := _numbers(self._progress)):
             self._steps = self._restore(self._progress, saved[-1])["steps"]
 
+    def new_folder(self, name: str) -> str:
+        return f"{self.location}/{name}/{self.number}-{uuid.uuid4().hex}"
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
         """Write rows to a new folder, or to one per value of ``partition_by``, without adding them to a table."""
-        folder = f"{self.location}/{name}/{self.number}-{uuid.uuid4().hex}"
+        folder = self.new_folder(name)
         if partition_by is None:
             rows.write.parquet(folder)
-            return StoredTable(_schema_text(rows.schema), [folder])
+            return StoredTable(schema_text(rows.schema), [folder])
         rows.write.partitionBy(partition_by).parquet(folder)
         parts = [part for part in Folder(self.spark, folder).subfolders() if part.startswith(f"{partition_by}=")]
-        return StoredTable(_schema_text(rows.drop(partition_by).schema), [f"{folder}/{part}" for part in parts])
+        return StoredTable(schema_text(rows.drop(partition_by).schema), [f"{folder}/{part}" for part in parts])
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -119,17 +147,18 @@ class Draft(Release):
     def append(
         self, name: str, rows: DataFrame, partition_by: str | None = None, instead_of: Sequence[str] = ()
     ) -> DataFrame:
-        """Add ``rows`` to a table, in place of the folders ``instead_of``, and return them as stored.
-
-        The table's schema grows to hold new columns and wider decimals.
-        """
+        """Add ``rows`` to a table, in place of the folders ``instead_of``, and return them as stored."""
         added = self.write(name, rows, partition_by)
+        self.attach(name, added, instead_of)
+        return self.scan(added)
+
+    def attach(self, name: str, added: StoredTable, instead_of: Sequence[str] = ()) -> None:
+        """Add written folders to a table, whose schema grows to hold new columns and wider decimals."""
         schema, folders = self.tables.get(name, StoredTable(added.schema, []))
         if added.folders and schema != added.schema:
-            schema = _schema_text(self.scan(StoredTable(schema, [])).unionByName(self.scan(added), True).schema)
+            schema = schema_text(self.scan(StoredTable(schema, [])).unionByName(self.scan(added), True).schema)
         dropped = set(instead_of)
         self.tables[name] = StoredTable(schema, [*(kept for kept in folders if kept not in dropped), *added.folders])
-        return self.scan(added)
 
     def step(self, name: str, action: Callable[["Draft"], object]) -> None:
         """Run one step of a job, unless an earlier attempt at the same run finished it.

@@ -51,8 +51,24 @@ def at_any_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+@pytest.fixture
+def set_conf(spark):
+    """Changes a session setting until the test ends."""
+    names = []
+
+    def change(name: str, value: object) -> None:
+        names.append(name)
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name in names:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

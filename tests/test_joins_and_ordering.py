@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.counting import count_keys
-from lendlake.operators.joins import BROADCAST_BYTES, HotKeys, is_small, lookup, narrowed_to, not_yet_in
+from lendlake.operators.joins import BROADCAST_BYTES, HotKeys, is_small, lookup, narrowed_to, not_yet_in, only_in
 from lendlake.operators.ordering import assign_keys, number_rows, rank_within, with_neighbours, with_tiles
 from lendlake.operators.picking import first_per_key, last_per_key
 from tests.builders import values
@@ -53,6 +53,16 @@ def test_a_small_delivery_narrows_a_large_table(spark):
     assert values(not_yet_in(delivery, stored, "id"), "id") == [1, 3]
 
 
+def test_a_large_delivery_narrows_by_bloom_filter_before_any_shuffle(spark, as_if_huge, set_conf, capsys):
+    stored, delivery = spark.range(200_000), spark.range(0, 400_000, 100).selectExpr("int(id) as id")
+    set_conf("spark.lendlake.bloomWords", 1000)
+    narrowed = narrowed_to(stored, delivery, "id")
+    narrowed.explain()
+    assert "Exchange" not in capsys.readouterr().out.partition("Range (0, 200000")[0]
+    assert 2000 < narrowed.count() < 5000
+    assert values(only_in(stored, delivery, "id"), "id") == list(range(0, 200_000, 100))
+
+
 def test_picking_keeps_one_whole_row_per_key(skewed):
     doubled = skewed.union(skewed)
     for pick, choose in ((last_per_key, F.max), (first_per_key, F.min)):

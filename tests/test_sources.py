@@ -10,6 +10,7 @@ from lendlake import open_warehouse, runtime, tables
 from lendlake.errors import ConcurrentPublish, ConfigurationError, InputError
 from lendlake.operators.constraints import conform
 from lendlake.reports.audits import warehouse_constraint_check
+from lendlake.scratch import Scratch
 from lendlake.sources.csv_files import read_csv, write_csv
 from lendlake.sources.database import Database
 from lendlake.sources.releases import Draft, Release
@@ -126,3 +127,11 @@ def test_a_cluster_gets_no_local_stand_ins(spark, monkeypatch):
         runtime.shared_folder(spark)
     with pytest.raises(ConfigurationError, match="embedded"):
         Database.embedded(spark)
+
+
+def test_scratch_tables_go_when_the_job_ends_and_its_result_stays(spark):
+    with Scratch(spark, "test") as scratch:
+        table = scratch.table(spark.range(5))
+        folder, result = Path(table.inputFiles()[0].removeprefix("file://")).parent, scratch.result(table)
+        assert folder.exists()
+    assert not folder.parent.exists() and result.count() == 5
