@@ -1,6 +1,11 @@
-"""The stored warehouse as tables of the Spark catalog, for people who work in SQL."""
+"""Stored folders as tables of the Spark catalog: for people who work in SQL, and for Spark's bucketing."""
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import tables
 from lendlake.errors import ConfigurationError
@@ -59,3 +64,36 @@ def register_tables(release: Release, prefix: str = "") -> None:
             f"CREATE TABLE {name} ({stored.schema}) USING parquet "
             f"LOCATION {_quoted(_location(release, stored))} TBLPROPERTIES ({properties})"
         )
+
+
+@dataclass(frozen=True)
+class Bucketing:
+    """Folders whose files are bucketed by a key, so that joins, groups and windows on it need no shuffle.
+
+    Spark knows of buckets only through its catalog, so each read or write declares an external table for a moment.
+    """
+
+    key: str
+    buckets: int
+
+    @contextmanager
+    def _declared(self, release: Release, stored: StoredTable) -> Iterator[str]:
+        name = f"lendlake_buckets_{uuid.uuid4().hex}"
+        release.spark.sql(
+            f"CREATE TABLE {name} ({stored.schema}) USING parquet "
+            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS "
+            f"LOCATION {_quoted(_location(release, stored))}"
+        )
+        try:
+            yield name
+        finally:
+            release.spark.sql(f"DROP TABLE {name}")
+
+    def write(self, release: Release, target: StoredTable, rows: DataFrame) -> None:
+        """Write one file per bucket into the one new folder of ``target``."""
+        with self._declared(release, target) as name:
+            rows.repartition(self.buckets, self.key).write.insertInto(name)
+
+    def scan(self, release: Release, stored: StoredTable) -> DataFrame:
+        with self._declared(release, stored) as name:
+            return release.spark.table(name)

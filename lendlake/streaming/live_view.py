@@ -1,24 +1,41 @@
 """What all streams share: reading a feed's inbox, publishing each batch, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.sources.catalog import Bucketing
+from lendlake.sources.files import Folder
 from lendlake.sources.releases import Draft, Release
 from lendlake.tables import Table
 
+_BUCKETS = "_buckets"
+
 
 class LiveView(ABC):
-    """A stored table that follows a feed. Each view needs a ``location`` of its own on shared storage."""
+    """A stored table that follows a feed. Each view needs a ``location`` of its own on shared storage.
+
+    :param buckets: how many tasks share the keys, by default the session's cores. The first use of a location fixes it.
+    """
 
     name: ClassVar[str]
     feed: ClassVar[Table]
+    key: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
         self.location = location
+        self._wanted_buckets = buckets or spark.sparkContext.defaultParallelism
+
+    @cached_property
+    def _bucketing(self) -> Bucketing:
+        folder = Folder(self.spark, self.location)
+        if not folder.has(_BUCKETS):
+            folder.create_text(_BUCKETS, str(self._wanted_buckets))
+        return Bucketing(self.key, int(folder.read_text(_BUCKETS)))
 
     @abstractmethod
     def _update(self, draft: Draft, batch: DataFrame) -> None:

@@ -1,59 +1,53 @@
-"""Upserts into Parquet tables that write only what a batch changed.
+"""Upserts into bucketed Parquet tables that write and shuffle only what a batch changed.
 
 The keys of a batch are scattered over the whole table, so rewriting the files they touch would rewrite nearly all
-of them every time. A batch is instead stored as one more folder, and reading merges the folders. Folders are folded
-together as they pile up.
+of them every time. A batch is instead stored as one more folder, and reading merges the folders. All folders share
+Spark's bucketing by key, so that merge needs no shuffle. Folders are folded together as they pile up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import narrowed_to
-from lendlake.sources.files import Folder
-from lendlake.sources.releases import Draft, Release, StoredTable
-
-MAX_FOLDERS = 16
+from lendlake.operators.joins import only_in
+from lendlake.sources.catalog import Bucketing
+from lendlake.sources.releases import Draft, Release, StoredTable, schema_text
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table in which ``merge`` decides what stands, given any mix of old, new and repeated rows."""
+    """A table in which ``merge`` decides, key by key, what stands of any mix of old, new and repeated rows."""
 
     name: str
+    bucketing: Bucketing
     merge: Callable[[DataFrame], DataFrame]
 
+    def _append(self, draft: Draft, rows: DataFrame, instead_of: Sequence[str] = ()) -> StoredTable:
+        added = StoredTable(schema_text(rows.schema), [draft.new_folder(self.name)])
+        self.bucketing.write(draft, added, rows)
+        draft.attach(self.name, added, instead_of)
+        return added
+
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Store already merged rows on top of the table, and return them as stored."""
-        if self.name in draft.tables and len(draft.stored(self.name).folders) >= MAX_FOLDERS:
-            self._fold(draft)
-        return draft.append(self.name, rows)
-
-    def read(self, release: Release) -> DataFrame:
-        return self.merge(release.read(self.name))
-
-    def read_keys(self, release: Release, keys: DataFrame) -> DataFrame:
-        """The rows of the keys in a frame of one column."""
-        (key,) = keys.columns
-        return self.merge(narrowed_to(release.read(self.name), keys, key)).join(keys, key, "left_semi")
+        if newest := draft.to_fold(self.name):
+            self._append(draft, self.merge(self.bucketing.scan(draft, newest)), instead_of=newest.folders)
+        return self.bucketing.scan(draft, self._append(draft, rows))
 
-    def _fold(self, draft: Draft) -> None:
-        """Merge the newest folders. An older one joins in only once they outweigh it, so big ones rarely do."""
-        schema, folders = draft.stored(self.name)
-        sizes = [Folder(draft.spark, folder).size() for folder in folders]
-        start = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), -2)
-        newest = folders[start:]
-        draft.append(self.name, self.merge(draft.scan(StoredTable(schema, newest))), instead_of=newest)
+    def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
+        """The rows that stand, for all keys or for those in the key column of ``keys``."""
+        rows = self.bucketing.scan(release, release.stored(self.name))
+        return self.merge(rows if keys is None else only_in(rows, keys, self.bucketing.key))
 
 
 class GroupedTable:
     """A table in which a batch replaces all rows of a key, possibly by none."""
 
-    def __init__(self, name: str, key: str):
-        self._key = key
-        self._versions = MergedTable(name, self._newest)
+    def __init__(self, name: str, bucketing: Bucketing):
+        self._key = bucketing.key
+        self._versions = MergedTable(name, bucketing, self._newest)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(self._key).orderBy(F.desc("_release")))

@@ -1,9 +1,10 @@
 """The live views. Their results do not depend on arrival order, batch boundaries or restarts."""
 
+import operator
 from abc import abstractmethod
-from typing import ClassVar
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake import tables
@@ -16,6 +17,7 @@ from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks,
 from lendlake.operators.joins import not_yet_in
 from lendlake.operators.loans import roll_dpd, standing_movements
 from lendlake.operators.picking import latest_messages
+from lendlake.runtime import run_together
 from lendlake.sources.releases import Draft, Release
 from lendlake.streaming.live_view import LiveView
 from lendlake.streaming.upserts import GroupedTable, MergedTable
@@ -26,7 +28,11 @@ class PaymentStates(LiveView):
 
     name = "payment_states"
     feed = tables.PAYMENT_FEED
-    _payments = MergedTable(name, latest_messages)
+    key = "txn_id"
+
+    @property
+    def _payments(self) -> MergedTable:
+        return MergedTable(self.name, self._bucketing, latest_messages)
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
         messages = batch.select("txn_id", "message_id", "occurred_at", "customer_id", "amount", "status")
@@ -36,12 +42,25 @@ class PaymentStates(LiveView):
         return self._payments.read(release)
 
 
+def _near_ids_of(messages: DataFrame) -> Column:
+    """A filter that the ids of the messages meet, and by which a scan can skip most files of other ids.
+
+    Ids rise over time, so a batch has many recent ones and a few old redeliveries. One range per order of magnitude of
+    their age makes at most 64 ranges, and keeps an old one from stretching the filter over all the time between.
+    """
+    message_id = F.col("message_id")
+    (newest,) = messages.agg(F.max(message_id)).first()
+    age = F.floor(F.log2(F.lit(newest).cast("double") - message_id + 1))
+    ranges = messages.groupBy(age).agg(F.min(message_id), F.max(message_id)).collect()
+    return reduce(operator.or_, (message_id.between(low, high) for _, low, high in ranges), F.lit(False))
+
+
 class ChannelHours(LiveView):
     """Messages, failures, successful amount and slowest response per clock hour and channel."""
 
     name = "channel_hours"
     feed = tables.PAYMENT_FEED
-    _counted = MergedTable("counted_messages", lambda messages: messages)
+    key = "message_id"
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
         messages = batch.where(F.isnotnull("occurred_at")).select(
@@ -53,13 +72,10 @@ class ChannelHours(LiveView):
             F.zeroifnull(F.when(is_success(), F.col("amount"))).alias("success_amount"),
             F.col("response_ms").alias("max_response_ms"),
         )
-        uncounted = messages.distinct()
-        if self._counted.name in draft.tables:
-            # Message ids rise over time, so this bound lets the scan skip all older files.
-            (oldest,) = messages.agg(F.min("message_id")).first()
-            recent = self._counted.read(draft).where(F.col("message_id") >= oldest)
-            uncounted = not_yet_in(uncounted, recent, "message_id")
-        parts = self._counted.upsert(draft, uncounted).drop("message_id")
+        counted, uncounted = MergedTable("counted_messages", self._bucketing, lambda ids: ids), messages.distinct()
+        if counted.name in draft.tables:
+            uncounted = not_yet_in(uncounted, counted.read(draft).where(_near_ids_of(messages)), self.key)
+        parts = uncounted.drop(self.key)
         if self.name in draft.tables:
             parts = parts.unionByName(draft.read(self.name))
         hours = parts.groupBy("hour_start", "channel_id").agg(
@@ -68,8 +84,12 @@ class ChannelHours(LiveView):
             total("success_amount"),
             F.max("max_response_ms").alias("max_response_ms"),
         )
-        # The table grows with time, not with traffic, so rewriting it is cheap.
-        draft.replace(self.name, hours)
+        # The hours grow with time, not with traffic, so rewriting them is cheap.
+        run_together(
+            self.spark,
+            lambda: draft.replace(self.name, hours),
+            lambda: counted.upsert(draft, uncounted.select(self.key)),
+        )
 
     def _result(self, release: Release) -> DataFrame:
         return release.read(self.name)
@@ -81,8 +101,6 @@ class _RecomputedPerKey(LiveView):
     It remembers a digest of each key's past, and recomputes the keys that a batch touches from that.
     """
 
-    key: ClassVar[str]
-
     @abstractmethod
     def _relevant(self, batch: DataFrame) -> DataFrame:
         """The feed rows that matter, in the shape of the digest."""
@@ -96,13 +114,13 @@ class _RecomputedPerKey(LiveView):
         """The view's rows for the keys in the digest."""
 
     def _update(self, draft: Draft, batch: DataFrame) -> None:
-        memory = MergedTable("digest", self._digest)
+        memory = MergedTable("digest", self._bucketing, self._digest)
         touched = memory.upsert(draft, self._digest(self._relevant(batch))).select(self.key)
-        rows = self._derive(memory.read_keys(draft, touched))
-        GroupedTable(self.name, self.key).replace_groups(draft, touched, rows)
+        rows = self._derive(memory.read(draft, touched))
+        GroupedTable(self.name, self._bucketing).replace_groups(draft, touched, rows)
 
     def _result(self, release: Release) -> DataFrame:
-        return GroupedTable(self.name, self.key).read(release)
+        return GroupedTable(self.name, self._bucketing).read(release)
 
 
 class CustomerHistory(_RecomputedPerKey):

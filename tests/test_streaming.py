@@ -4,8 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendlake.sources import releases
 from lendlake.sources.releases import Draft, Release
-from lendlake.streaming import LIVE_VIEWS, upserts, views
+from lendlake.streaming import LIVE_VIEWS, views
 from tests.builders import arrow_table, each, frame, values
 from tests.hostile import hostile_rows
 
@@ -22,6 +23,21 @@ def test_an_older_message_overwrites_nothing(spark, location):
     assert after(view, [{"message_id": 7}], "message_id", "amount") == [(9, None)]
 
 
+@pytest.mark.parametrize("name", ["payment_states", "customer_history"])
+def test_reading_a_view_needs_no_shuffle(spark, location, name, capsys):
+    for number, buckets in ((1, 3), (2, 5)):
+        view = LIVE_VIEWS[name](spark, location, buckets)
+        view.apply(frame(spark, view.feed, [{view.feed.key: number}]))
+    view.read().explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "3 out of 3" in plan and view.read().count() == 1
+
+
+def test_an_old_redelivery_does_not_widen_the_search_for_counted_messages(spark):
+    batch = frame(spark, views.ChannelHours.feed, each(message_id=[7, *range(90_000, 90_100)]))
+    assert spark.range(100_000).toDF("message_id").where(views._near_ids_of(batch)).count() == 101
+
+
 def test_a_redelivery_in_a_later_batch_counts_once(spark, location):
     view = views.ChannelHours(spark, location)
     rows = each(occurred_at=["2024-09-08 00:30:00"] * 2, channel_id=[None] * 2, status=["success", "failed"])
@@ -43,7 +59,7 @@ def test_a_correction_undoes_a_write_off(spark, location):
 
 
 def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_FOLDERS", 2)
+    monkeypatch.setattr(releases, "MAX_FOLDERS", 2)
     view = views.Reactivations(spark, location)
     assert after(view, each(occurred_at=["2024-01-01", "2024-05-01"]), "days_inactive") == [121]
     assert after(view, [{"occurred_at": "2024-02-01"}], "days_inactive") == [90]
@@ -53,7 +69,7 @@ def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, mo
 
 
 def test_folding_leaves_a_large_old_folder_alone(spark, location, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(releases, "MAX_FOLDERS", 3)
     view = views.PaymentStates(spark, location)
     view.apply(frame(spark, view.feed, [{}] * 5000))
     (large,) = Release(spark, location).stored(view.name).folders
