@@ -12,17 +12,28 @@ from lendlake.operators.constraints import with_computed_columns
 from lendlake.operators.joins import broadcast_if_small, not_yet_in
 from lendlake.runtime import scratch_folder
 from lendlake.sources.extracts import extract_path
-from lendlake.sources.releases import Draft, Release, StoredTable
-from lendlake.sources.warehouse import Warehouse
+from lendlake.sources.releases import Draft, Release, StoredTable, schema_text
+from lendlake.sources.warehouse import MONTH_PARTITION, Warehouse
 from lendlake.tables import Table
 
-_MONTH = "month"
+_REJECTED = "rejected"
 
 
 def _month() -> Column:
     return F.expr("date_sk div 100")
 
 
+def _by_partition(rows: DataFrame, partition: Column) -> DataFrame:
+    """Rebalancing gives each month files of an even size, and sorting lets a filter on the day skip most rows."""
+    rebalanced = rows.withColumn(MONTH_PARTITION, partition).hint("rebalance", MONTH_PARTITION)
+    return rebalanced.sortWithinPartitions(MONTH_PARTITION, "date_sk")
+
+
+def months_of(rows: DataFrame) -> list[int]:
+    """The yyyyMM months in which rows with a ``date_sk`` are stored."""
+    return [month for (month,) in rows.select(_month()).distinct().collect()]
+
+
 def first_member(rows: DataFrame, table: Table) -> Row:
     """The row with the lowest key, which stands in for unknown members of a dimension."""
     member = rows.orderBy(table.key).first()
@@ -40,7 +51,7 @@ class Load(Warehouse):
     """
 
     def __init__(self, draft: Draft):
-        super().__init__(lambda table: draft.read(table.path))
+        super().__init__(lambda table: draft.read(table.path), draft)
         self.spark = draft.spark
         self.draft = draft
 
@@ -51,11 +62,9 @@ class Load(Warehouse):
 
     @staticmethod
     def _laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, str | None]:
-        """Rebalancing gives each month files of an even size, and sorting lets a filter on the day skip most rows."""
         if not table.is_fact:
             return rows, None
-        by_month = with_computed_columns(rows, table).withColumn(_MONTH, _month()).hint("rebalance", _MONTH)
-        return by_month.sortWithinPartitions(_MONTH, "date_sk"), _MONTH
+        return _by_partition(with_computed_columns(rows, table), _month()), MONTH_PARTITION
 
     def require_no_facts(self, dimension: Table) -> None:
         """Refuse to renumber a dimension while stored facts point at its keys."""
@@ -70,6 +79,18 @@ class Load(Warehouse):
         self._opened.pop(table.name, None)
         return stored
 
+    def replace_or_quarantine(self, fact: Table, rows: DataFrame) -> None:
+        """Make the rows without a ``reason`` the whole fact, and quarantine the others, in a single write."""
+        partition = F.nvl2("reason", F.lit(_REJECTED), _month().cast("string"))
+        rows = with_computed_columns(rows, fact)
+        schema, folders = self.draft.write(fact.path, _by_partition(rows, partition), MONTH_PARTITION)
+        rejected = [folder for folder in folders if folder.endswith(f"={_REJECTED}")]
+        kept = StoredTable(schema_text(rows.drop("reason").schema), [part for part in folders if part not in rejected])
+        self.draft.tables |= {fact.path: kept, f"quarantine/{fact.name}": StoredTable(schema, rejected)}
+        self._opened.pop(fact.name, None)
+        if not kept.folders:
+            self.replace(fact, self.table(fact))
+
     def append(self, table: Table, rows: DataFrame, instead_of: list[str] | None = None) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as stored."""
         added = self.draft.append(table.path, *self._laid_out(table, rows), instead_of=instead_of or ())
@@ -91,17 +112,21 @@ class Load(Warehouse):
         )
 
     def _rewrite_months(self, fact: Table, affected: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        months = {f"{_MONTH}={month}" for (month,) in affected.select(_month()).distinct().collect()}
-        if not months:
-            return
-
-        def may_be_affected(folder: str) -> bool:
-            name = folder.rpartition("/")[2]
-            return name in months or not name.removeprefix(f"{_MONTH}=").isdigit()
+        if months := months_of(affected):
+            self._rewrite(fact, self.draft.stored(fact.path).pruned(MONTH_PARTITION, months), edit)
 
+    def rewrite_folders_with(self, fact: Table, condition: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
+        """Edit the folders that hold a row which meets ``condition``. A month's other folders stay as they are."""
         schema, folders = self.draft.stored(fact.path)
-        touched = list(filter(may_be_affected, folders))
-        self.append(fact, edit(self.draft.scan(StoredTable(schema, touched))), instead_of=touched)
+        last_two_names = F.regexp_extract("_metadata.file_path", f"(/[^/]+/{MONTH_PARTITION}=[^/]+)/[^/]+$", 1)
+        found = self.draft.read(fact.path).where(condition).select(last_two_names).distinct().collect()
+        endings = tuple(ending for (ending,) in found if ending)
+        touched = [folder for folder in folders if folder.endswith(endings) or f"/{MONTH_PARTITION}=" not in folder]
+        if found:
+            self._rewrite(fact, StoredTable(schema, touched), edit)
+
+    def _rewrite(self, fact: Table, part: StoredTable, edit: Callable[[DataFrame], DataFrame]) -> None:
+        self.append(fact, edit(self.draft.scan(part)), instead_of=part.folders)
 
     def triage(self, subject: str, rows: DataFrame, accepted: Column) -> DataFrame:
         """Split a delivery into ``staging/<subject>`` and ``quarantine/<subject>``, and return all of it as stored.
@@ -132,6 +157,8 @@ class Load(Warehouse):
 
     def accumulate(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows not seen before to a side table, and return all rows that it ever received."""
+        if newest := self.draft.to_fold(name):
+            self.draft.append(name, self.draft.scan(newest).hint("rebalance"), instead_of=newest.folders)
         self.draft.append(name, self.unseen(rows.distinct(), key, name))
         return self.draft.read(name)
 

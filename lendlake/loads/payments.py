@@ -7,10 +7,10 @@ from lendlake.errors import LoadRefused
 from lendlake.functions import all_matches, first_match
 from lendlake.functions.dates import clock_time
 from lendlake.functions.payments import STATUSES, commission, failure_reason
-from lendlake.loads.load import Load, first_member, loading
+from lendlake.loads.load import Load, first_member, loading, months_of
 from lendlake.loads.merchants import source_code
 from lendlake.operators.constraints import conform, too_long
-from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup, narrowed_to, not_yet_in
+from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup, narrowed_to, only_in
 from lendlake.operators.ordering import assign_keys
 from lendlake.operators.picking import last_per_key, latest_messages
 from lendlake.operators.timeline import Timeline
@@ -22,9 +22,11 @@ from lendlake.tables import CHANNELS, MERCHANTS, PAYMENT_FEED, TRANSACTIONS
 # Downstream databases keep response times in 16 bits.
 RESPONSE_MS_RANGE = (-32_768, 32_767)
 
-# The commission on the largest allowed amount does not fit the delivered column, so loads store a wider one.
+# A stored payment cannot be turned away when a correction gives it a huge commission, so restating widens the column.
 _COMMISSION_TYPE = "decimal(18,4)"
 _UNLOADED = "quarantine/payments"
+# Every valid status that any job has seen. All jobs consult it, so that their order cannot matter.
+_STATUS_RECORD = "feed/payment_statuses"
 
 
 def _merchants_by_code(warehouse: Warehouse) -> DataFrame:
@@ -68,7 +70,22 @@ def payment_feed_validation(spark: SparkSession, source: str, location: str | No
     return quarantined.select("message_id", F.explode("broken_rules").alias("rule_name"), "txn_id")
 
 
-def _with_dimension_keys(warehouse: Warehouse, messages: DataFrame, feed: DataFrame) -> DataFrame:
+def _priced(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """Unknown channels and merchants, and all transfers, take their dimension's first member and its price."""
+    channel, merchant = first_member(warehouse.channels, CHANNELS), first_member(warehouse.merchants, MERCHANTS)
+    has_merchant = F.isnotnull("merchant_sk") & (F.col("product_type") != "transfer")
+    mdr = F.when(has_merchant, F.col("mdr")).otherwise(merchant.mdr)
+    return messages.withColumns(
+        {
+            "merchant_sk": F.when(has_merchant, F.col("merchant_sk")).otherwise(merchant.merchant_sk),
+            "channel_sk": F.coalesce("channel_sk", F.lit(channel.channel_sk)),
+            "commission": commission("status", "amount", mdr),
+            "operating_cost": F.zeroifnull(F.nvl2("channel_sk", "unit_cost", F.lit(channel.unit_cost))),
+        }
+    )
+
+
+def _screened(warehouse: Warehouse, messages: DataFrame, feed: DataFrame) -> DataFrame:
     """Messages with the keys and prices that their codes stand for, and a ``reason`` if they cannot be loaded."""
     timeline = Timeline(narrowed_to(warehouse.customers, feed, "customer_id"), warehouse.calendar_span())
     messages = messages.withColumn("cal_date", F.col("occurred_at").cast("date"))
@@ -82,42 +99,60 @@ def _with_dimension_keys(warehouse: Warehouse, messages: DataFrame, feed: DataFr
         "missing_status": F.isnull("status"),
         "outside_calendar": F.isnull("date_sk"),
         "unknown_product": F.isnull("product_sk"),
+        "commission_overflow": F.col("commission").try_cast(TRANSACTIONS.field("commission").type).isNull(),
         "no_customer_version": F.isnull("customer_sk"),
     }
-    return messages.withColumn("reason", first_match(problems))
+    return _priced(warehouse, messages).withColumn("reason", first_match(problems))
 
 
-def _as_fact_rows(warehouse: Warehouse, accepted: DataFrame) -> DataFrame:
-    """Price the payments. Unknown channels and merchants, and all transfers, take their dimension's first member."""
-    channel, merchant = first_member(warehouse.channels, CHANNELS), first_member(warehouse.merchants, MERCHANTS)
-    has_merchant = F.isnotnull("merchant_sk") & (F.col("product_type") != "transfer")
-    mdr = F.when(has_merchant, F.col("mdr")).otherwise(merchant.mdr)
-    priced = accepted.withColumns(
-        {
-            "merchant_sk": F.when(has_merchant, F.col("merchant_sk")).otherwise(merchant.merchant_sk),
-            "channel_sk": F.coalesce("channel_sk", F.lit(channel.channel_sk)),
-            "commission": commission("status", "amount", mdr),
-            "operating_cost": F.zeroifnull(F.nvl2("channel_sk", "unit_cost", F.lit(channel.unit_cost))),
-            "failure_reason": failure_reason("status", "failure_reason"),
-            "txn_time": clock_time("occurred_at"),
-        }
-    )
-    return conform(priced, TRANSACTIONS.widened(commission=_COMMISSION_TYPE))
+def _as_fact_rows(accepted: DataFrame) -> DataFrame:
+    texts = {"failure_reason": failure_reason("status", "failure_reason"), "txn_time": clock_time("occurred_at")}
+    return conform(accepted.withColumns(texts), TRANSACTIONS)
 
 
-def append_payments(load: Load, feed: DataFrame) -> DataFrame:
-    """Append the payments that the fact does not hold yet, each as its last message has it, and return them.
+def _valid_statuses(feed: DataFrame) -> DataFrame:
+    return feed.where(F.col("status").isin(*STATUSES)).select("message_id", "txn_id", "status", "failure_reason")
 
-    Payments that earlier loads quarantined are tried again, since their customer or day may have arrived.
-    """
-    if _UNLOADED in load.draft.tables:
-        feed = feed.unionByName(load.draft.read(_UNLOADED).drop("reason"))
-    messages = _with_dimension_keys(load, not_yet_in(latest_messages(feed), load.transactions, "txn_id"), feed)
+
+def _record_statuses(load: Load, feed: DataFrame) -> None:
+    load.accumulate(_STATUS_RECORD, _valid_statuses(feed), "message_id")
+
+
+def _standing_statuses(load: Load, payments: DataFrame) -> DataFrame:
+    """The recorded message that stands for each ``txn_id`` of ``payments``, whichever delivery brought it."""
+    return latest_messages(only_in(_valid_statuses(load.draft.read(_STATUS_RECORD)), payments, "txn_id"))
+
+
+def _with_known_statuses(load: Load, messages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Give the payments that earlier jobs heard of the status of their highest valid message, old or new."""
+    if _STATUS_RECORD not in load.draft.tables:
+        return messages
+    earlier = _standing_statuses(load, feed)
+    known = latest_messages(earlier.unionByName(_valid_statuses(feed).join(earlier, "txn_id", "left_semi")))
+    restated = {name: F.nvl2("known", F.col("known")[name], name) for name in ("status", "failure_reason")}
+    joined = messages.join(known.select("txn_id", F.struct(*restated).alias("known")), "txn_id", "left")
+    return joined.withColumns(restated).drop("known")
+
+
+def _with_retries(load: Load, feed: DataFrame) -> DataFrame:
+    """The delivery and the payments that earlier loads quarantined, whose customer or day may have arrived since."""
+    return feed.unionByName(load.draft.read(_UNLOADED).drop("reason")) if _UNLOADED in load.draft.tables else feed
+
+
+def _append_payments(load: Load, feed: DataFrame) -> DataFrame:
+    """Append the payments that the fact does not hold yet, each as its last message has it, and return them."""
+    messages = _with_known_statuses(load, latest_messages(feed), feed)
+    stored = narrowed_to(load.transactions.select("txn_id"), feed, "txn_id").distinct()
+    screened = _screened(load, messages.join(stored, "txn_id", "left_anti"), feed)
     is_accepted = F.isnull("reason")
-    keyed = assign_keys(messages, "txn_sk", start=load.next_key(TRANSACTIONS), where=is_accepted)
+    keyed, _ = run_together(
+        load.spark,
+        lambda: assign_keys(screened, "txn_sk", start=load.next_key(TRANSACTIONS), where=is_accepted),
+        lambda: _record_statuses(load, feed),
+    )
     added, _ = run_together(
         load.spark,
-        lambda: load.append(TRANSACTIONS, _as_fact_rows(load, keyed.where(is_accepted))),
+        lambda: load.append(TRANSACTIONS, _as_fact_rows(keyed.where(is_accepted))),
         lambda: load.draft.replace(_UNLOADED, keyed.where(~is_accepted).select(*feed.columns, "reason")),
     )
     return added
@@ -126,7 +161,7 @@ def append_payments(load: Load, feed: DataFrame) -> DataFrame:
 def transaction_fact_load(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
     """Append the new payments of the feed to the transaction fact, with their keys, commission, cost and margin."""
     with loading(spark, location, dry_run_from=source) as load:
-        added = append_payments(load, read_extract(spark, source, PAYMENT_FEED))
+        added = _append_payments(load, _with_retries(load, read_extract(spark, source, PAYMENT_FEED)))
     return added.select(
         "txn_id",
         *(field.name for field in TRANSACTIONS.foreign_keys),
@@ -136,24 +171,26 @@ def transaction_fact_load(spark: SparkSession, source: str, location: str | None
         "failure_reason",
         "commission",
         "operating_cost",
-        F.col("margin").cast(_COMMISSION_TYPE),
+        "margin",
     )
 
 
-def _restatements(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """New values for the stored transactions whose status differs from that of their last valid message."""
-    verdicts = latest_messages(feed.where(F.col("status").isin(*STATUSES)))
-    transactions = warehouse.transactions.withColumnRenamed("status", "old_status")
-    outdated = lookup(
-        transactions.select("txn_sk", "date_sk", "txn_id", "merchant_sk", "amount", "old_status"),
-        verdicts.select("txn_id", "message_id", "status", "failure_reason"),
+def _outdated(transactions: DataFrame, statuses: DataFrame, feed: DataFrame) -> DataFrame:
+    """The transactions whose status differs from the one that stands. Only those that the feed names are shuffled."""
+    stored = transactions.select("txn_sk", "date_sk", "txn_id", "merchant_sk", "amount", "status")
+    return lookup(
+        narrowed_to(stored, feed, "txn_id").withColumnRenamed("status", "old_status"),
+        statuses,
         "txn_id",
         where=F.col("status") != F.col("old_status"),
         how="inner",
         spread_by="txn_sk",
     )
+
+
+def _restatements(warehouse: Warehouse, outdated: DataFrame) -> DataFrame:
     rates = warehouse.merchants.select("merchant_sk", "mdr")
-    return lookup(outdated, rates, "merchant_sk", spread_by="txn_sk", skew_of=transactions).select(
+    return lookup(outdated, rates, "merchant_sk", spread_by="txn_sk", skew_of=warehouse.transactions).select(
         "txn_sk",
         "date_sk",
         "message_id",
@@ -164,25 +201,36 @@ def _restatements(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     )
 
 
-def merge_statuses(load: Load, feed: DataFrame) -> DataFrame:
-    """Apply late reversals and corrections to the stored fact, and return the restatements."""
-    restated = load.audit("restated_transactions", _restatements(load, feed))
+def _merge_statuses(load: Load, feed: DataFrame, recheck: bool = False) -> DataFrame:
+    """Give the stored payments that the feed names their standing status, and return the restatements."""
+    statuses = _standing_statuses(load, feed)
+    restated = load.audit("restated_transactions", _restatements(load, _outdated(load.transactions, statuses, feed)))
     load.update(TRANSACTIONS, restated.drop("message_id", "old_status"))
+    if recheck and not _outdated(load.in_months(TRANSACTIONS, months_of(restated)), statuses, feed).isEmpty():
+        raise LoadRefused("Merging the payment messages again would restate further transactions.")
     return restated
 
 
+def load_payments(load: Load, feed: DataFrame) -> None:
+    """Append the new payments, and bring the status of all delivered and retried ones up to date."""
+    feed = _with_retries(load, feed)
+    _append_payments(load, feed)
+    _merge_statuses(load, feed)
+
+
 def transaction_status_merge(
     spark: SparkSession, source: str, location: str | None = None, recheck: bool = True
 ) -> DataFrame:
     """Restate status, commission and margin of stored transactions from the feed, and return the whole fact.
 
-    :param recheck: hold the same messages against the merged fact, and publish only if they change nothing.
+    The highest valid message of a payment wins, in whichever delivery and through whichever job it came.
+
+    :param recheck: hold the same messages against the rewritten months, and publish only if they change nothing.
     """
     feed = read_extract(spark, source, PAYMENT_FEED)
     with loading(spark, location, dry_run_from=source) as load:
-        updated = merge_statuses(load, feed).select("txn_sk", F.lit(True).alias("was_updated"))
-        if recheck and _restatements(load, feed).count():
-            raise LoadRefused("Merging the payment messages again would restate further transactions.")
+        _record_statuses(load, feed)
+        updated = _merge_statuses(load, feed, recheck).select("txn_sk", F.lit(True).alias("was_updated"))
     return load.transactions.join(broadcast_if_small(updated), "txn_sk", "left").select(
         "txn_sk",
         "txn_id",

@@ -13,12 +13,15 @@ WITH messages AS (
                     (SELECT min(channel_sk) FROM dim_channel)) AS channel_sk
     FROM messages m JOIN dim_calendar ON cal_date = occurred_at::DATE JOIN dim_product USING (product_id)
     WHERE amount IS NOT NULL AND status IS NOT NULL
+), priced AS (
+    SELECT keyed.*, if(status = 'success', round(amount::DECIMAL(24, 2) * coalesce(mdr, 0), 4), 0) AS earned
+    FROM keyed JOIN dim_merchant USING (merchant_sk)
 )
 SELECT txn_id, date_sk, customer_sk, product_sk, merchant_sk, channel_sk, amount, status,
        strftime(occurred_at, '%H:%M:%S') AS txn_time,
        if(status = 'success', NULL, reason) AS failure_reason,
-       if(status = 'success', round(amount::DECIMAL(24, 2) * coalesce(mdr, 0), 4), 0)::DECIMAL(18, 4) AS commission,
+       earned::DECIMAL(10, 4) AS commission,
        coalesce(unit_cost, 0)::DECIMAL(10, 4) AS operating_cost,
-       (commission - operating_cost)::DECIMAL(18, 4) AS margin
-FROM keyed JOIN dim_merchant USING (merchant_sk) JOIN dim_channel USING (channel_sk)
-WHERE customer_sk IS NOT NULL
+       (commission - operating_cost)::DECIMAL(11, 4) AS margin
+FROM priced JOIN dim_channel USING (channel_sk)
+WHERE customer_sk IS NOT NULL AND abs(earned) < 1000000

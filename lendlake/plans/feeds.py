@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.functions.dates import REPORTING_DAY
-from lendlake.loads import calendar, customers, loans, payments
+from lendlake.loads import calendar, customers, first_events, loans, payments
 from lendlake.loads.load import Load, loading
 from lendlake.loads.validation import require_integrity
 from lendlake.operators.constraints import declared_rules
 from lendlake.operators.counting import count_rows
-from lendlake.operators.joins import narrowed_to
 from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release
@@ -31,17 +30,6 @@ def _load_customers(load: Load, feed: DataFrame) -> None:
     )
 
 
-def _load_payments(load: Load, feed: DataFrame) -> None:
-    """Statuses of earlier deliveries are kept, so that a message that arrives after its correction undoes nothing."""
-    statuses = feed.select("message_id", "txn_id", "status", "failure_reason")
-    all_statuses, _ = run_together(
-        load.spark,
-        lambda: load.accumulate("feed/payment_statuses", statuses, "message_id"),
-        lambda: payments.append_payments(load, feed),
-    )
-    payments.merge_statuses(load, narrowed_to(all_statuses, feed, "txn_id"))
-
-
 def _validate(load: Load, before: Warehouse) -> None:
     """Check all dimensions and the added facts. Faults of older facts are not this load's, and do not block it."""
     added = {fact: load.table(fact).where(F.col(fact.key) >= before.next_key(fact)) for fact in tables.FACTS}
@@ -66,7 +54,8 @@ def warehouse_build_from_feeds(
     """Extend the calendar, merge customers, load payments and loans against them, validate, and publish it all.
 
     The feeds in ``source`` may overlap with earlier deliveries. Restarting with the same ``run_id`` skips the steps
-    that the stopped attempt finished. Returns the rows of each warehouse and quarantine table before and after.
+    that the stopped attempt finished. Afterwards every fact row has its first-event flag. Returns the rows of each
+    warehouse and quarantine table before and after.
 
     :param as_of: loan snapshots run up to this day, and the calendar to the end of the following year.
     """
@@ -81,8 +70,9 @@ def warehouse_build_from_feeds(
         )
         run_together(
             spark,
-            lambda: load.step("payments", _load_payments, messages),
+            lambda: load.step("payments", payments.load_payments, messages),
             lambda: load.step("loans", loans.load_loans, contracts, movements, as_of),
         )
+        load.step("first_events", first_events.flag_new_rows)
         _validate(load, Warehouse.of_release(before))
     return _row_changes(before, load.draft)
