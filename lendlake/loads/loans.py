@@ -13,7 +13,7 @@ from lendlake.functions.text import business_id
 from lendlake.loads.load import Load, first_member, loading
 from lendlake.loads.validation import require_integrity
 from lendlake.operators.constraints import conform, declared_rules
-from lendlake.operators.joins import join_catalog, lookup, narrowed_to, not_yet_in
+from lendlake.operators.joins import join_catalog, lookup, narrowed_to, not_yet_in, only_in
 from lendlake.operators.loans import build_snapshots, term_problems, with_terms
 from lendlake.operators.ordering import assign_keys
 from lendlake.operators.timeline import Timeline
@@ -30,6 +30,12 @@ _LOADED_LOANS = LOANS.widened(
     balance="decimal(18,2)", overdue="decimal(18,2)", accrued_interest="decimal(18,4)", installment="decimal(18,2)"
 )
 
+# What the loan load remembers: every accepted contract, those whose loans may still change, and those it turned away.
+_ACCEPTED = "feed/accepted_contracts"
+_UNSETTLED = "feed/unsettled_contracts"
+_WAITING = "feed/waiting_contracts"
+_STRAYS = "quarantine/arrears_movements"
+
 
 def _loan_id() -> Column:
     return business_id(ID_PREFIX, "contract_no", ID_DIGITS)
@@ -39,7 +45,7 @@ def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Each distinct contract with its loan id, keys and terms, and a ``reason`` if it cannot be accepted."""
     timeline = Timeline(narrowed_to(warehouse.customers, delivered, "customer_id"), warehouse.calendar_span())
     days = warehouse.calendar.withColumnsRenamed({"cal_date": "disbursed_on", "date_sk": "disbursed_date_sk"})
-    contracts = delivered.distinct()
+    contracts = delivered.fillna({"is_refinanced": False}).distinct()
     contracts = timeline.resolve(contracts, "disbursed_on", "customer_sk", spread_by="contract_no", skew_of=delivered)
     contracts = join_catalog(contracts, warehouse.products, "product_id", "product_sk", how="left")
     contracts = join_catalog(contracts, warehouse.channels, "channel_id", "channel_sk", how="left")
@@ -53,7 +59,6 @@ def screen_contracts(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
         {
             "loan_id": _loan_id(),
             "channel_sk": F.coalesce("channel_sk", F.lit(first_member(warehouse.channels, CHANNELS).channel_sk)),
-            "is_refinanced": F.coalesce("is_refinanced", F.lit(False)),
             "reason": first_match(problems),
         }
     )
@@ -83,10 +88,10 @@ def loan_contract_intake(spark: SparkSession, source: str, location: str | None
 
 def _quarantine_stray_movements(load: Load, movements: DataFrame, contracts: DataFrame) -> None:
     """Set aside the movements of contracts that were never delivered."""
-    known = contracts.select("contract_no").distinct()
+    known = narrowed_to(contracts.select("contract_no"), movements, "contract_no").distinct()
     distinct = movements.distinct()
     strays = lookup(distinct, known, "contract_no", spread_by="movement_id", skew_of=movements, how="left_anti")
-    load.quarantine("arrears_movements", strays.withColumn("reason", F.lit("unknown_contract")))
+    load.draft.replace(_STRAYS, strays.withColumn("reason", F.lit("unknown_contract")))
 
 
 def loan_snapshot_build(
@@ -126,25 +131,39 @@ def _as_fact_rows(warehouse: Warehouse, snapshots: DataFrame) -> DataFrame:
     return conform(rows.withColumn("is_written_off", F.col("state_id") == WRITTEN_OFF), _LOADED_LOANS).drop(LOANS.key)
 
 
-def _unsettled_contracts(warehouse: Warehouse, contracts: DataFrame, new_movements: DataFrame) -> DataFrame:
-    """The contracts whose snapshots can still change: all but the stored loans that ended and got no correction."""
-    ended = join_catalog(warehouse.loans, warehouse.loan_states.where("is_final"), "state_sk").select("loan_id")
-    corrected = new_movements.select(_loan_id().alias("loan_id"))
-    return contracts.join(not_yet_in(ended.distinct(), corrected, "loan_id"), "loan_id", "left_anti")
+def _screen_pending(load: Load, delivered: DataFrame) -> DataFrame:
+    """Screen the contracts that are new or were turned away before, and return those that are accepted now."""
+    if _WAITING in load.draft.tables:
+        delivered = delivered.unionByName(load.draft.read(_WAITING).select(delivered.columns))
+    _take_in_contracts(load, load.unseen(delivered, LOAN_CONTRACTS.key, _ACCEPTED))
+    load.draft.tables[_WAITING] = load.draft.stored("quarantine/loan_contracts")
+    return load.draft.read("staging/loan_contracts")
+
+
+def _reopened(load: Load, new_movements: DataFrame) -> DataFrame:
+    """The contracts of earlier loads whose snapshots can still change: those that have not ended, or get a movement."""
+    unsettled = load.draft.read(_UNSETTLED)
+    ended = join_catalog(load.loans, load.loan_states.where("is_final"), "state_sk")
+    moved = only_in(load.draft.read(_ACCEPTED), new_movements, LOAN_CONTRACTS.key)
+    return not_yet_in(unsettled, ended, "loan_id").unionByName(moved).distinct()
 
 
 def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> DataFrame:
     """Make the fact's snapshots of the accepted ``contracts`` equal to what their movements call for.
 
     Snapshots that are already right keep their rows and keys, so a repeated load changes nothing, and a late
-    correction replaces only the snapshots that it alters. Returns the added snapshots.
+    correction replaces only the snapshots that it alters. The customer version is not compared, because a repair
+    may have moved it since. Returns the added snapshots.
     """
     wanted = _as_fact_rows(load, build_snapshots(contracts, movements, horizon))
-    stored = lookup(load.loans, contracts.select("loan_id"), "loan_id", spread_by=LOANS.key, how="left_semi")
+    loan_ids = contracts.select("loan_id")
+    nearby = narrowed_to(load.loans, loan_ids, "loan_id")
+    stored = lookup(nearby, loan_ids, "loan_id", spread_by=LOANS.key, skew_of=load.loans, how="left_semi")
+    compared = [name for name in wanted.columns if name != "customer_sk"]
     is_missing, is_outdated = F.isnull("_stored_key"), F.isnull("_is_wanted")
     differences = (
         wanted.withColumn("_is_wanted", F.lit(True))
-        .join(stored.select(F.col(LOANS.key).alias("_stored_key"), *wanted.columns), wanted.columns, "full")
+        .join(stored.select(F.col(LOANS.key).alias("_stored_key"), *compared), compared, "full")
         .where(is_missing | is_outdated)
     )
     keyed = assign_keys(differences, LOANS.key, start=load.next_key(LOANS), where=is_missing)
@@ -158,20 +177,28 @@ def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horiz
 def load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> DataFrame:
     """Work a delivery of contracts and movements into the loan fact, and return the snapshots that it adds.
 
-    A snapshot depends on the whole past of its loan, so deliveries are kept and open loans derived from all of them.
+    A snapshot depends on the whole past of its loan, so deliveries are kept. Only the loans that can still change are
+    derived from them again; settled contracts and their movements are neither screened nor shuffled.
     """
-    all_contracts, all_movements = run_together(
+    accepted, all_movements = run_together(
         load.spark,
-        lambda: load.accumulate(LOAN_CONTRACTS.path, contracts, LOAN_CONTRACTS.key),
+        lambda: _screen_pending(load, contracts),
         lambda: load.accumulate(ARREARS_FEED.path, movements, ARREARS_FEED.key),
     )
-    screened, _ = run_together(
-        load.spark,
-        lambda: _take_in_contracts(load, all_contracts),
-        lambda: _quarantine_stray_movements(load, all_movements, all_contracts),
-    )
-    unsettled = _unsettled_contracts(load, screened.where(F.isnull("reason")), movements)
-    return sync_loan_fact(load, unsettled, all_movements, horizon)
+    if _UNSETTLED in load.draft.tables:
+        load.draft.replace(_UNSETTLED, accepted.unionByName(_reopened(load, movements)))
+        movements = movements.unionByName(load.draft.read(_STRAYS).drop("reason"))
+    else:
+        load.draft.tables[_UNSETTLED] = load.draft.stored("staging/loan_contracts")
+    unsettled = load.draft.read(_UNSETTLED)
+
+    def keep_records() -> None:
+        known = load.accumulate(_ACCEPTED, accepted, LOAN_CONTRACTS.key).unionByName(load.draft.read(_WAITING))
+        _quarantine_stray_movements(load, movements, known)
+
+    relevant = narrowed_to(all_movements, unsettled, LOAN_CONTRACTS.key)
+    added, _ = run_together(load.spark, lambda: sync_loan_fact(load, unsettled, relevant, horizon), keep_records)
+    return added
 
 
 def loan_fact_load(
