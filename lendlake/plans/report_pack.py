@@ -13,10 +13,11 @@ from lendlake.operators.counting import count_rows
 from lendlake.reports import REPORTS, STANDARD_REPORTS
 from lendlake.runtime import run_each, small_frame
 from lendlake.sources.files import Folder
-from lendlake.sources.releases import Draft, Release
+from lendlake.sources.releases import Release
 from lendlake.sources.warehouse import Warehouse, open_warehouse
 
 _ORIGIN = "_origin.json"
+_FINISHED = "_finished"
 
 
 def _pinned_warehouse(spark: SparkSession, source: str, output: str, as_of: date) -> Warehouse:
@@ -41,32 +42,42 @@ def run_report_pack(
     as_of: date = REPORTING_DAY,
     at_once: int = 4,
 ) -> list[str]:
-    """Write each named report to its own folder under ``output``, and return the names of those written now.
+    """Write each named report as plain Parquet to ``<output>/<name>``, and return the names of those written now.
 
-    A report is recorded as finished as soon as it is written. Running again skips the finished ones, and writes
-    a half-written one anew. Read a result with ``Release(spark, output).read(name)``.
+    A report is written under a hidden name, and takes its own once it is whole. Its file ``_finished`` records
+    that. Running again skips the finished reports, and writes a half-written one anew.
     """
     names = list(dict.fromkeys(names))
     if unknown := [name for name in names if name not in REPORTS]:
         raise ConfigurationError(f"There is no report named {', '.join(unknown)}.")
-    warehouse, pack = _pinned_warehouse(spark, source, output, as_of), Draft(spark, output)
+    pack, finished = Folder(spark, output), finished_reports(spark, output)
+    pending = [name for name in names if name not in finished]
+    if foreign := list(filter(pack.has, pending)):
+        raise ConfigurationError(f"{output} holds other files under {', '.join(foreign)}; choose another folder.")
+    warehouse = _pinned_warehouse(spark, source, output, as_of)
 
     def run(name: str) -> None:
         report = REPORTS[name]
         options = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
-        pack.publish({name: pack.write(name, report(spark, warehouse, **options))})
+        with pack.creating(name) as path:
+            report(spark, warehouse, **options).write.parquet(path)
+            Folder(spark, path).create_text(_FINISHED, f"as of {as_of}")
 
-    pending = [name for name in names if name not in pack.tables]
     run_each(spark, run, pending, at_once)
     return pending
 
 
+def finished_reports(spark: SparkSession, output: str) -> list[str]:
+    pack = Folder(spark, output)
+    return [name for name in pack.subfolders() if name in REPORTS and pack.has(f"{name}/{_FINISHED}")]
+
+
 def describe_report_pack(spark: SparkSession, output: str) -> DataFrame:
     """The number of rows and columns of each finished report, as read back from its folder."""
-    pack = Release(spark, output)
-    if not pack.tables:
+    names = finished_reports(spark, output)
+    if not names:
         raise ConfigurationError(f"{output} holds no finished report.")
-    results = {name: pack.read(name) for name in pack.tables}
+    results = dict(zip(names, run_each(spark, lambda name: spark.read.parquet(f"{output}/{name}"), names)))
     widths = [(name, len(result.columns)) for name, result in results.items()]
     described = small_frame(spark, widths, "report_name string, column_count int")
     return count_rows(results, "report_name").join(described, "report_name")

@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +52,17 @@ class Folder:
         finally:
             stream.close()
         return not self.has(name) and self._fs.rename(pending, self._new_path(self._path, name))
+
+    @contextmanager
+    def creating(self, name: str) -> Iterator[str]:
+        """A new hidden path to write to, which becomes the subfolder ``name`` if the block ends without an error.
+
+        Otherwise what the block wrote is removed, so the subfolder appears whole or not at all.
+        """
+        pending = self._new_path(self._path, f"_{name}.{uuid.uuid4().hex}")
+        try:
+            yield pending.toString()
+            if self.has(name) or not self._fs.rename(pending, self._new_path(self._path, name)):
+                raise FileExistsError(f"{self.url}/{name}")
+        finally:
+            self._fs.delete(pending, True)

@@ -36,10 +36,10 @@ def test_parameters_replace_defaults(spark, extract, capsys):
     assert "only ['low_band']" in capsys.readouterr().err
 
 
-def test_pack_measures_recency_to_the_given_day(spark, extract, location, read):
+def test_pack_measures_recency_to_the_given_day(spark, extract, location):
     source = extract(fact_transactions=[{"date_sk": 20240110}])
     assert main(["pack", "--warehouse", source, "--output", location, "--as-of", "2024-01-15", "rfm_segments"]) == 0
-    assert read("rfm_segments").first().recency == 5
+    assert spark.read.parquet(f"{location}/rfm_segments").first().recency == 5
 
 
 def test_publish_copies_whole_tables(spark, extract):

@@ -8,20 +8,24 @@ from pyspark.sql import functions as F
 from lendlake import tables
 from lendlake.definitions import sql_definition
 from lendlake.errors import ConfigurationError, InputError, LoadRefused
-from lendlake.loads import customers, loans
+from lendlake.loads import customers, loans, payments
+from lendlake.loads.load import loading
+from lendlake.operators import ordering
+from lendlake.operators.joins import BROADCAST_BYTES
 from lendlake.plans.creation import create_warehouse
 from lendlake.plans.exports import database_publish, localized_report_export
 from lendlake.plans.feeds import warehouse_build_from_feeds
 from lendlake.plans.reload import copy_warehouse, warehouse_full_reload
-from lendlake.plans.report_pack import describe_report_pack, run_report_pack
+from lendlake.plans.report_pack import describe_report_pack, finished_reports, run_report_pack
 from lendlake.plans.retention import unused_folders
 from lendlake.reports import REPORTS
 from lendlake.reports.audits import warehouse_constraint_check
 from lendlake.sources.catalog import register_tables
 from lendlake.sources.database import Database
+from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Draft, Release
 from lendlake.tables import CUSTOMERS, LOANS, TRANSACTIONS
-from tests.builders import each, values
+from tests.builders import each, frame, values
 from tests.comparison import assert_matches_sql
 from tests.hostile import hostile_rows
 
@@ -140,6 +144,50 @@ def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract
     assert warehouse_constraint_check(spark, location).where("violations > 0").isEmpty()
 
 
+def test_full_reload_checkpoints_only_the_keys_of_a_fact(spark, extract, monkeypatch):
+    pinned, checkpoint = set(), ordering.checkpoint
+    monkeypatch.setattr(ordering, "checkpoint", lambda rows: pinned.update(rows.columns) or checkpoint(rows))
+    warehouse_full_reload(spark, extract(fact_transactions=[{}], fact_loans=[{}]))
+    assert {"txn_sk", "snapshot_sk"} <= pinned and not {"txn_id", "amount", "loan_id", "balance"} & pinned
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 30_000, -1])
+def test_a_retried_payment_ends_alike_at_any_size(spark, stored, extract, location, set_conf, broadcast_bytes):
+    def load_payments(source: str) -> None:
+        with loading(spark, location) as load:
+            payments.load_payments(load, read_extract(spark, source, tables.PAYMENT_FEED))
+
+    late = each(txn_id=["X", "X"], customer_id=["C2", "C2"], status=["success", "pending"])
+    load_payments(stored(payment_feed=[*late, *[{}] * 4000]))
+    with loading(spark, location) as load:
+        load.append(CUSTOMERS, frame(spark, CUSTOMERS, [{"customer_sk": 2, "customer_id": "C2"}]))
+    set_conf("spark.lendlake.broadcastBytes", broadcast_bytes)
+    load_payments(extract(payment_feed=[{"message_id": 5000, "txn_id": "Y"}]))
+    loaded = Release(spark, location).read(TRANSACTIONS.path)
+    assert values(loaded.where("txn_id = 'X'"), "status", "commission") == [("success", 2.5)]
+    assert loaded.count() == 4002
+
+
+def test_feed_loads_keep_reversals_and_move_first_flags(spark, as_if_huge, stored, extract, location, read):
+    history = each(date_sk=[20240305, 20240405], customer_sk=[1, 1], txn_id=["march", "april"])
+    warehouse_build_from_feeds(spark, stored(fact_transactions=history, loan_contracts=[{"contract_no": 7}]), location)
+    assert values(read(TRANSACTIONS.path), "txn_id", "is_first_txn") == [("april", False), ("march", True)]
+    reversal = extract(payment_feed=[{"message_id": 9, "txn_id": "march", "status": "reversed"}])
+    payments.transaction_status_merge(spark, reversal, location)
+    april = Release(spark, location).stored(TRANSACTIONS.path).pruned("month", [202404])
+
+    late = extract(payment_feed=each(txn_id=["march", "january"]), loan_contracts=each(contract_no=[5, 8]))
+    warehouse_build_from_feeds(spark, late, location)
+    assert values(read(TRANSACTIONS.path), "txn_id", "status", "is_first_txn") == [
+        ("april", "success", False),
+        ("january", "success", True),
+        ("march", "reversed", False),
+    ]
+    loans_flagged = values(read(LOANS.path).select("loan_id", "is_first_loan").distinct())
+    assert loans_flagged == [("PREST000005", True), ("PREST000007", False), ("PREST000008", False)]
+    assert Release(spark, location).stored(TRANSACTIONS.path).pruned("month", [202404]) == april
+
+
 def test_feed_load_accounts_for_every_hostile_row(spark, stored, location, read):
     rows = hostile_rows()
     source = stored(**rows)
@@ -186,17 +234,28 @@ def test_report_pack_resumes_on_the_release_it_began_with(spark, stored, extract
     with monkeypatch.context() as patch, pytest.raises(PySparkException):
         patch.setitem(REPORTS, names[1], lambda *_: breaks_midway)
         run_report_pack(spark, location, output, names)
-    finished = Release(spark, output).tables
-    assert list(finished) == names[:1]
+    finished = sorted(Path(output, names[0]).iterdir())
+    assert finished_reports(spark, output) == names[:1]
 
     copy_warehouse(spark, extract(), location)
     assert run_report_pack(spark, location, output, names) == names[1:]
-    assert Release(spark, output).stored(names[0]) == finished[names[0]]
+    assert sorted(Path(output, names[0]).iterdir()) == finished
+    assert sorted(path.name for path in Path(output).rglob("*") if path.is_dir()) == names
+    assert values(spark.read.parquet(f"{output}/portfolio_by_dpd"), "dpd") == [1, 2]
     assert values(describe_report_pack(spark, output)) == [("channel_profitability", 0, 4), ("portfolio_by_dpd", 2, 4)]
     with pytest.raises(ConfigurationError, match="another folder"):
         run_report_pack(spark, extract(), output, names)
 
 
+def test_report_pack_leaves_a_folder_that_it_did_not_write(spark, extract, tmp_path):
+    notes = tmp_path / "portfolio_by_dpd" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep me")
+    with pytest.raises(ConfigurationError, match="other files"):
+        run_report_pack(spark, extract(), str(tmp_path), ["portfolio_by_dpd"])
+    assert notes.read_text() == "keep me"
+
+
 def test_localized_export_is_one_ordered_file(spark, extract, tmp_path):
     source = extract(fact_transactions=each(date_sk=[20240210, 20240110], amount=["1234.5", 800]))
     localized_report_export(spark, source, str(tmp_path / "out"))
