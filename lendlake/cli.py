@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.errors import ConfigurationError, LendlakeError
 from lendlake.functions.dates import REPORTING_DAY
-from lendlake.loads import calendar, customers, loans, merchants, payments, upkeep
+from lendlake.loads import calendar, customers, first_events, loans, merchants, payments, upkeep
 from lendlake.models import MODELS
-from lendlake.plans import creation, exports, feeds, reload, report_pack, retention
+from lendlake.plans import creation, database_extract, database_load, exports, feeds, reload, report_pack, retention
 from lendlake.reports import REPORTS, STANDARD_REPORTS
 from lendlake.reports.audits import warehouse_row_counts
 from lendlake.reports.presentation import present
@@ -43,7 +43,8 @@ LOADS = {
         loans.loan_contract_intake,
         loans.loan_snapshot_build,
         loans.loan_fact_load,
-        upkeep.first_event_flags,
+        first_events.first_event_flags,
+        upkeep.refresh_customer_attributes,
         upkeep.fact_version_repair,
         upkeep.transaction_repeat_cleanup,
     )
@@ -80,6 +81,10 @@ def _parameters(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     return chosen
 
 
+def _database(url: str) -> Database:
+    return Database(url, {option: os.environ[name] for option, name in _CREDENTIALS.items() if name in os.environ})
+
+
 def _option(flag: str, text: str, **settings: object) -> Option:
     return flag, {"help": text, **settings}
 
@@ -108,6 +113,7 @@ _PREFIX = _option("--prefix", "put before the namespace names dim and fact", def
 _SET = _option("--set", "change a default", action="append", default=[], metavar="PARAMETER=VALUE")
 _OUTPUT = _option("--output", "folder to write to", required=True)
 _OPTIONAL_OUTPUT = _option("--output", "write the whole result to this new folder instead of showing it")
+_URL = _option("--url", f"JDBC connection string; also see {', '.join(_CREDENTIALS.values())}", required=True)
 _ROWS = _option("--rows", "how many rows of the result to show", type=int, default=30)
 
 
@@ -148,12 +154,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     _name(LIVE_VIEWS),
     _option("--inbox", "folder that receives Parquet files", required=True),
     _option("--every", "keep running at this interval, such as '1 minute'"),
+    _option("--buckets", "how many tasks share the keys; fixed by the first run", type=int),
     _OUTPUT,
     _ROWS,
 )
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live view current from a feed's inbox."""
-    view = LIVE_VIEWS[args.name](spark, args.output)
+    view = LIVE_VIEWS[args.name](spark, args.output, args.buckets)
     view.follow_inbox(args.inbox, args.every).awaitTermination()
     return view.read()
 
@@ -203,18 +210,30 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 @_command(
     _READABLE,
-    _option("--url", "JDBC connection string", required=True),
+    _URL,
     _option("--tables", "also replace these", nargs="+", default=[], choices=[table.name for table in WAREHOUSE]),
     _ROWS,
 )
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Load the monthly channel totals into a database, as LENDLAKE_JDBC_USER with LENDLAKE_JDBC_PASSWORD."""
-    options = {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
-    database = Database(args.url, options)
+    """Load the monthly channel totals into a database."""
+    database = _database(args.url)
     exports.publish_tables(spark, args.warehouse, database, [table for table in WAREHOUSE if table.name in args.tables])
     return exports.database_publish(spark, args.warehouse, database)
 
 
+@_command(_SOURCE, _URL, _option("--warehouse", "location that keeps the validated and the rejected rows"), _ROWS)
+def _push(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace the facts and four dimensions in a database, all or nothing."""
+    database_load.load_database(spark, args.source, _database(args.url), args.warehouse)
+    return database_load.describe_database(spark, _database(args.url))
+
+
+@_command(_URL, _STORED, _ROWS)
+def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the warehouse out of a database, fetching only the fact rows that are not stored yet."""
+    return database_extract.extract_database(spark, _database(args.url), args.warehouse)
+
+
 @_command(_STORED, _PREFIX)
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point the Spark catalog's dim and fact tables at the latest release."""

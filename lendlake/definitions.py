@@ -16,7 +16,10 @@ def sql_definition(query: Callable, name: str | None = None) -> str | None:
 
     :param name: another statement of that package, for the exact part of an estimate or a model.
     """
-    file = resources.files(sys.modules[query.__module__].__package__) / "sql" / f"{name or query.__name__}.sql"
+    package = sys.modules[query.__module__].__package__
+    if not package:
+        return None
+    file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
     if name is None and not file.is_file():
         return None
     return re.sub(r"\$(\w+)", lambda other: sql_definition(query, other[1]), file.read_text(encoding="utf-8"))

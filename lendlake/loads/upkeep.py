@@ -1,16 +1,21 @@
-"""Upkeep of stored facts: removing repeats, repairing customer keys and flagging first events."""
+"""Upkeep of stored tables: removing repeats, repairing customer keys and refreshing customer attributes."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import MONEY
-from lendlake.functions.dates import month_label
+from lendlake.functions.dates import REPORTING_DAY, age_in_years, month_label
 from lendlake.loads.load import Load, loading
-from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup
+from lendlake.operators.joins import join_catalog, lookup
 from lendlake.operators.timeline import Timeline
-from lendlake.runtime import checkpoint, run_each, run_together
+from lendlake.runtime import checkpoint, run_each
 from lendlake.sources.warehouse import Warehouse
-from lendlake.tables import FACTS, LOANS, TRANSACTIONS, Table
+from lendlake.tables import CUSTOMERS, FACTS, TRANSACTIONS, Table
+
+# Downstream databases keep ages in one unsigned byte.
+AGE_RANGE = (0, 255)
 
 
 def remove_repeated_transactions(load: Load) -> DataFrame:
@@ -81,56 +86,42 @@ def fact_version_repair(spark: SparkSession, source: str, location: str | None =
     return transactions.union(loans)
 
 
-def first_events(warehouse: Warehouse) -> DataFrame:
-    """Each customer's first transaction and first loan. They are found per version first, which tames hot keys."""
-    transactions = (
+def _first_transaction_days(warehouse: Warehouse, as_of: date) -> DataFrame:
+    return (
         warehouse.dated(warehouse.transactions, "cal_date")
+        .where(F.col("cal_date") <= as_of)
         .groupBy("customer_sk")
-        .agg(F.min(F.struct("cal_date", "txn_time", "txn_sk")).alias("txn"))
-    )
-    loans = (
-        warehouse.dated(warehouse.loans, "cal_date", on="disbursed_date_sk")
-        .groupBy("customer_sk")
-        .agg(F.min(F.struct("cal_date", "loan_id")).alias("loan"))
-    )
-    return (
-        transactions.unionByName(loans, allowMissingColumns=True)
+        .agg(F.min("cal_date").alias("first_txn_on"))
         .join(warehouse.customers.select("customer_sk", "customer_id"), "customer_sk")
         .groupBy("customer_id")
-        .agg(
-            F.min("txn")["txn_sk"].alias("first_txn_sk"),
-            F.min("txn")["cal_date"].alias("first_txn_on"),
-            F.min("loan")["loan_id"].alias("first_loan_id"),
-            F.min("loan")["cal_date"].alias("first_loan_on"),
-        )
-    )
-
-
-def _flag_transactions(load: Load, firsts: DataFrame) -> None:
-    keys = firsts.select(F.col("first_txn_sk").alias("txn_sk"), F.lit(True).alias("is_first_txn")).dropna()
-    flagged = load.transactions.drop("is_first_txn").join(broadcast_if_small(keys), "txn_sk", "left")
-    load.replace(TRANSACTIONS, flagged.fillna({"is_first_txn": False}))
-
-
-def _flag_loans(load: Load, firsts: DataFrame) -> None:
-    by_version = lookup(
-        load.customers.select("customer_sk", "customer_id"),
-        firsts.select("customer_id", "first_loan_id").dropna(),
-        "customer_id",
-        spread_by="customer_sk",
-        how="inner",
+        .agg(F.min("first_txn_on").alias("first_txn_on"))
     )
-    loans = lookup(load.loans, by_version.drop("customer_id"), "customer_sk", spread_by="snapshot_sk")
-    is_first = F.col("loan_id").eqNullSafe(F.col("first_loan_id"))
-    load.replace(LOANS, loans.withColumn("is_first_loan", is_first).drop("first_loan_id"))
 
 
-def first_event_flags(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
-    """Write both facts with ``is_first_txn`` and ``is_first_loan``, and return each customer's first events.
+def refresh_customer_attributes(
+    spark: SparkSession, source: str, location: str | None = None, as_of: date = REPORTING_DAY
+) -> DataFrame:
+    """Store ``age`` and ``first_txn_on`` as of a day on every customer version, and return the dimension.
 
-    Rows that are loaded afterwards have a null flag until this job runs again.
+    Neither is history, so no version is opened. An age outside 0 to 255 is null, and all versions of a customer share
+    the day of the first transaction of any status.
     """
+    age = age_in_years("birth_date", as_of)
     with loading(spark, location, dry_run_from=source) as load:
-        firsts = load.draft.replace("audit/first_events", first_events(load))
-        run_together(spark, lambda: _flag_transactions(load, firsts), lambda: _flag_loans(load, firsts))
-    return firsts
+        versions = load.customers.drop("age", "first_txn_on").withColumn("age", F.when(age.between(*AGE_RANGE), age))
+        first_days = _first_transaction_days(load, as_of)
+        load.replace(CUSTOMERS, lookup(versions, first_days, "customer_id", spread_by="customer_sk"))
+    return load.customers
+
+
+def customer_attribute_refresh(
+    spark: SparkSession, source: str, days: tuple[date, date] = (date(2023, 12, 31), REPORTING_DAY)
+) -> DataFrame:
+    """Refresh a scratch copy of the customers as of two days in turn, and show what each refresh stored."""
+    with loading(spark, None, dry_run_from=source) as copy:
+        location = copy.draft.location
+    earlier, later = (refresh_customer_attributes(spark, source, location, day) for day in days)
+    attributes = ("age", "first_txn_on")
+    previous = earlier.select("customer_sk", *(F.col(name).alias(f"previous_{name}") for name in attributes))
+    current = later.select("customer_sk", "customer_id", "valid_from", "valid_to", "is_current", *attributes)
+    return current.join(previous, "customer_sk")

@@ -4,12 +4,13 @@ import pytest
 
 from lendlake.errors import LoadRefused
 from lendlake.loads.customers import customer_dimension_merge
+from lendlake.loads.first_events import first_event_flags
 from lendlake.loads.loans import loan_contract_intake, loan_fact_load, loan_snapshot_build
 from lendlake.loads.merchants import merchant_dimension_build
 from lendlake.loads.payments import payment_feed_validation, transaction_fact_load, transaction_status_merge
-from lendlake.loads.upkeep import fact_version_repair, first_event_flags, transaction_repeat_cleanup
+from lendlake.loads.upkeep import fact_version_repair, refresh_customer_attributes, transaction_repeat_cleanup
 from lendlake.sources.releases import Release
-from lendlake.tables import LOANS, TRANSACTIONS
+from lendlake.tables import CUSTOMERS, LOANS, TRANSACTIONS
 from tests.builders import each, values
 
 
@@ -95,6 +96,40 @@ def test_status_merge_rewrites_only_the_months_concerned(spark, stored, location
     assert folders_of(spark, location, 202401) == january
 
 
+def test_the_highest_message_wins_across_deliveries_and_jobs(spark, stored, extract, location, read):
+    reversals = each(message_id=[8, 9], txn_id=["stored", "not yet"], status=["reversed", "reversed"])
+    source = stored(fact_transactions=[{"txn_id": "stored", "merchant_sk": 2}], payment_feed=reversals)
+    transaction_status_merge(spark, source, location)
+    earlier = extract(payment_feed=each(txn_id=["stored", "not yet"]))
+    for job in (transaction_fact_load, transaction_status_merge):
+        job(spark, earlier, location)
+        assert values(read(TRANSACTIONS.path), "status", "commission") == [("reversed", 0)] * 2
+
+
+def test_a_commission_that_does_not_fit_is_quarantined(spark, stored, location, read):
+    source = stored(payment_feed=each(amount=["39999999.99", 40_000_000]))
+    types = read(TRANSACTIONS.path).dtypes
+    assert values(transaction_fact_load(spark, source, location), "commission") == [999999.9998]
+    assert values(read("quarantine/payments"), "reason") == ["commission_overflow"]
+    assert read(TRANSACTIONS.path).dtypes == types
+
+
+def test_refresh_stores_age_and_first_day_on_every_version(spark, stored, location, read, stopped):
+    source = stored(
+        dim_customer=each(customer_id=["C1", "C1", "C2"], birth_date=["2000-01-01", "2024-02-01", None]),
+        fact_transactions=each(customer_sk=[2, 3, 1], date_sk=[20240131, 20240201, 19990101], status=["failed"] * 3),
+    )
+    before = values(read(CUSTOMERS.path))
+    with stopped():
+        refresh_customer_attributes(spark, source, location)
+    assert values(read(CUSTOMERS.path)) == before
+    for _ in range(2):
+        refresh_customer_attributes(spark, source, location, as_of=date(2024, 1, 31))
+        refreshed = values(read(CUSTOMERS.path), "customer_sk", "age", "first_txn_on")
+        assert refreshed == [(1, 24, "2024-01-31"), (2, None, "2024-01-31"), (3, None, None)]
+        assert values(read(CUSTOMERS.path).drop("age", "first_txn_on")) == before
+
+
 def test_cleanup_keeps_the_removed_rows_and_then_finds_no_more(spark, stored, location, read):
     days = [20240110, 19990101, 20240210, 20240210]
     source = stored(fact_transactions=each(txn_id=["a", "a", "A", "a"], date_sk=days))
@@ -161,6 +196,27 @@ def test_loan_load_goes_neither_back_in_time_nor_past_the_calendar(spark, stored
     assert values(read(LOANS.path), "date_sk") == [20241115, 20241215]
 
 
+def test_a_loan_load_does_not_undo_a_version_repair(spark, stored, location, read):
+    versions = each(valid_from=["2024-01-01", "2024-02-01"], valid_to=["2024-01-31", None])
+    source = stored(dim_customer=versions, loan_contracts=[{}], arrears_feed=[{}])
+    loan_fact_load(spark, source, location)
+    fact_version_repair(spark, source, location)
+    repaired = values(read(LOANS.path))
+    assert values(read(LOANS.path), "customer_sk") == [1, 1, 2, 2]
+    assert loan_fact_load(spark, source, location).isEmpty() and values(read(LOANS.path)) == repaired
+
+
+def test_a_later_loan_load_screens_only_new_and_quarantined_contracts(spark, stored, extract, location, read):
+    first_day = stored(loan_contracts=[{}, {"customer_id": "C2"}], arrears_feed=[{"contract_no": 3, "dpd_delta": 121}])
+    loan_fact_load(spark, first_day, location)
+    next_day = extract(customer_feed=[{"customer_id": "C2"}], loan_contracts=[{}, {"customer_id": "C2"}, {}])
+    customer_dimension_merge(spark, next_day, location)
+    added = loan_fact_load(spark, next_day, location)
+    assert values(read("staging/loan_contracts"), "contract_no") == [2, 3]
+    assert values(added.groupBy("loan_id").count()) == [("PREST000002", 4), ("PREST000003", 1)]
+    assert read("quarantine/loan_contracts").isEmpty() and read("quarantine/arrears_movements").isEmpty()
+
+
 def test_a_dry_run_leaves_a_stored_source_alone(spark, stored, location, read):
     stored(fact_transactions=each(txn_id=["a", "a"]))
     assert values(transaction_repeat_cleanup(spark, location), "removed_rows") == [1]
