@@ -29,3 +29,17 @@ def id_and_text(rows: DataFrame, *more: Column, id_column: str = "doc_id") -> Da
 def row_key() -> Column:
     """A hash of doc_id and text, by which a decision finds its row even where ids are null or repeated."""
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())
+
+
+def wrapped(rows: DataFrame, *more: Column) -> DataFrame:
+    """All columns inside one called ``row``, where none can clash with ``more``, and a hash of them as ``content``."""
+    # The row is hashed as one value. Over its fields, Spark would derive constraints for every subset of them.
+    is_hashable = not any("map<" in kind or "variant" in kind for _, kind in rows.dtypes)
+    content = F.xxhash64(F.col("row") if is_hashable else F.col("row").cast("string"))
+    return rows.select(F.struct("*").alias("row"), *more).withColumn("content", content)
+
+
+def unwrapped(rows: DataFrame, **added: Column) -> DataFrame:
+    """The columns of :func:`wrapped` rows again, followed by ``added``, which replace any of the same names."""
+    kept = {name: F.col("row")[name] for name in rows.schema["row"].dataType.names if name.lower() not in added}
+    return rows.select(*(column.alias(name) for name, column in (kept | added).items()))

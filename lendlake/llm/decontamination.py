@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.alignment import MATCH, best_alignment
 from lendlake.llm.batches import plain_words, slices, word_ngrams
-from lendlake.llm.corpus import id_and_text, row_key
+from lendlake.llm.corpus import id_and_text, row_key, unwrapped, wrapped
 from lendlake.operators.joins import lookup, only_in
 from lendlake.scratch import Scratch
 
@@ -89,8 +89,8 @@ class Decontaminator:
 
     def keep_clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, for which :meth:`matches` finds no item."""
-        rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-        return rows.join(self.matches(docs, items).select("row_key"), "row_key", "left_anti").select("row.*")
+        contaminated = self.matches(docs, items).select("row_key")
+        return unwrapped(wrapped(docs, row_key().alias("row_key")).join(contaminated, "row_key", "left_anti"))
 
     def _worded(self, items: DataFrame) -> DataFrame:
         n = self.seed_words

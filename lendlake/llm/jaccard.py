@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import from_arrow, ragged, slices
 from lendlake.llm.components import connected_components
-from lendlake.llm.corpus import id_and_text, row_key
+from lendlake.llm.corpus import id_and_text, row_key, unwrapped, wrapped
 from lendlake.llm.shingles import first_connected, set_ids, shingle_sets, similar_pairs
 from lendlake.operators.joins import broadcast_if_small, lookup, only_in
 from lendlake.scratch import Scratch
@@ -94,10 +94,9 @@ class JaccardJoin:
         Of rows with the same doc_id and text, one stays. Blank texts are in no group, so they stay.
         """
         leaders = self.groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-        rows = docs.select(F.struct("*").alias("row"), row_key().alias("row_key"))
-        place = F.row_number().over(Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-        once = rows.withColumn("place", place).where(F.col("place") == 1)
-        return once.join(leaders.select("row_key").distinct(), "row_key", "left_semi").select("row.*")
+        place = F.row_number().over(Window.partitionBy("row_key").orderBy("content"))
+        once = wrapped(docs, row_key().alias("row_key")).withColumn("place", place).where(F.col("place") == 1)
+        return unwrapped(once.join(leaders.select("row_key").distinct(), "row_key", "left_semi"))
 
     def _members(self, texts: DataFrame) -> DataFrame:
         width = self.width

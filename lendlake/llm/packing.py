@@ -1,7 +1,7 @@
 """Best-fit packing of tokenized documents into training sequences.
 
 The packing is global. Only the histogram of piece lengths leaves the executors; :mod:`lendlake.llm.bin_plan` turns it
-into a plan, in which each piece finds its place by its rank.
+into a plan, in which each piece finds its place by its rank. Ranking leaves the token ids where they are.
 """
 
 from collections.abc import Iterator
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import offsets_of, slices, spans
 from lendlake.llm.bin_plan import plan_bins
-from lendlake.llm.corpus import id_and_text
+from lendlake.llm.corpus import id_and_text, unwrapped, wrapped
 from lendlake.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from lendlake.operators.ordering import number_rows
-from lendlake.scratch import Scratch
+from lendlake.runtime import checkpoint
 
 
 def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str | None = None) -> DataFrame:
@@ -56,12 +56,10 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     order of a hash of the row, so the result does not depend on partitioning and neighbouring documents are mixed.
     Columns that are already called ``sequence_id`` or ``offset`` are replaced, and an empty table stays empty.
     """
-    rows = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long").alias("size"))
-    with Scratch(pieces.sparkSession, "packing") as scratch:
-        rows = scratch.table(rows.withColumn("draw", F.xxhash64("row")))
-        histogram = dict(rows.groupBy(F.least(F.zeroifnull("size"), F.lit(capacity + 1))).count().collect())
-        plan = sorted(plan_bins(histogram, capacity))
-        ranked = number_rows(rows, ["size", "draw"], "rank", start=0)
+    rows = checkpoint(wrapped(pieces, F.col("length").alias("size"), F.monotonically_increasing_id().alias("serial")))
+    histogram = dict(rows.groupBy(F.least(F.zeroifnull("size"), F.lit(capacity + 1))).count().collect())
+    plan = sorted(plan_bins(histogram, capacity))
+    ranked = number_rows(rows.drop("row"), ["size", "content"], "rank", start=0)
     size, count, first_bin, per_bin, offset = np.array(plan, dtype=np.int64).reshape(-1, 5).T
     first_rank = offsets_of(count)
 
@@ -72,8 +70,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         columns = [first_bin[entry] + bins, offset[entry] + before * size[entry]]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    kept = (F.col("row")[name].alias(name) for name in pieces.columns if name.lower() not in ("sequence_id", "offset"))
-    return ranked.withColumn("place", place("rank")).select(*kept, "place.*")
+    placed = rows.join(ranked.select("serial", place("rank").alias("place")), "serial")
+    return unwrapped(placed, sequence_id=F.col("place.sequence_id"), offset=F.col("place.offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -8,8 +8,10 @@ equal cuts of it. Both rankings run range by range, so a source may hold any sha
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.corpus import unwrapped, wrapped
 from lendlake.operators.joins import lookup
 from lendlake.operators.ordering import number_rows
+from lendlake.runtime import checkpoint
 from lendlake.scratch import Scratch
 
 _GOLDEN_RATIO = (1 + 5**0.5) / 2
@@ -29,14 +31,11 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.xxhash64(F.lit(seed), stratum).alias("stratum"),
-        F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
-    ).withColumn("content", F.xxhash64(F.col("row").cast("string")))
+    hashes = {"stratum": stratum, "draw": "doc_id"}
+    rows = wrapped(docs, *(F.xxhash64(F.lit(seed), column).alias(name) for name, column in hashes.items()))
+    ranked = number_rows(checkpoint(rows), ["stratum", "draw", "content"], "rank", start=0)
 
     with Scratch(docs.sparkSession, "shards") as scratch:
-        ranked = number_rows(scratch.table(rows), ["stratum", "draw", "content"], "rank", start=0)
         strata = ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
         strata = scratch.table(number_rows(strata, ["size", "stratum"], "number"))
         total = strata.agg(F.sum("size")).first()[0] or 1
@@ -49,8 +48,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
 
     shard = _div(F.col("place") * shards, total)
     slot = F.col("place") - _div(shard * total + shards - 1, shards)
-    kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot"))
-    return interleaved.select(*kept, shard.cast("int").alias("shard"), slot.alias("slot"))
+    return unwrapped(interleaved, shard=shard.cast("int"), slot=slot)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
