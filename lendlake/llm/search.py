@@ -5,7 +5,6 @@ shard is searched with the term weights and the mean length of the whole corpus,
 that of one index over all documents.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -18,6 +17,7 @@ from lendlake.llm.batches import Ragged, counted, offsets_of, plain_words, slice
 from lendlake.llm.corpus import id_and_text
 from lendlake.llm.wand import SCORE_UNITS, SHARD_SCHEMA, Best, Bm25, Shard, build_shards
 from lendlake.operators.joins import lookup, narrowed_to
+from lendlake.operators.ordering import number_rows
 from lendlake.scratch import Scratch
 
 
@@ -50,6 +50,17 @@ def _term_weights(index: DataFrame, terms: DataFrame, documents: int) -> DataFra
     return narrowed_to(lists, terms, "term").groupBy("term").agg((idf * SCORE_UNITS).alias("weight"))
 
 
+def _blocks(terms: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Ranges of whole queries, each with at most ``size`` terms beside those of its first query."""
+    numbered = number_rows(terms.select("query_id", "term"), ["query_id", "term"], "place", start=0)
+    cuts = numbered.where((F.col("place") > 0) & (F.col("place") % size == 0)).select("query_id").collect()
+    from_start = F.lit(True)
+    for cut in sorted({row.query_id for row in cuts}):
+        yield terms.where(from_start & (F.col("query_id") < cut))
+        from_start = F.col("query_id") >= cut
+    yield terms.where(from_start)
+
+
 def _search_block(index: DataFrame, block: DataFrame, bm25: Bm25, k: int, scratch: Scratch) -> DataFrame:
     """Search all shards for one block of queries. A task carries its thresholds from shard to shard."""
     rows = block.toArrow().sort_by([("query_id", "ascending"), ("term", "ascending")])
@@ -90,7 +101,7 @@ def search(
     same query_id are one query, and those without one are left out.
 
     :param index: a stored result of :func:`build_index`.
-    :param block_terms: queries go to the shards in blocks of about this many terms, which bounds the broadcast.
+    :param block_terms: queries go to the shards in blocks of this many terms and one query, which bounds the broadcast.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -101,9 +112,7 @@ def search(
         weights = scratch.table(_term_weights(index, terms, documents))
         weighted = lookup(terms, weights, "term", spread_by="query_id", how="inner")
         weighted = scratch.table(weighted.select("query_id", "term", "weight"))
-        blocks = max(math.ceil(weighted.count() / block_terms), 1)
-        block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-        found = [_search_block(index, weighted.where(block == number), bm25, k, scratch) for number in range(blocks)]
+        found = [_search_block(index, block, bm25, k, scratch) for block in _blocks(weighted, block_terms)]
         return scratch.result(reduce(DataFrame.union, found))
 
 
