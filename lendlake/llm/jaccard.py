@@ -118,10 +118,6 @@ class JaccardJoin:
             .agg(F.min("doc_id").alias("first_doc"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"))
         )
 
-    def _suffices(self, overlap: Column) -> Column:
-        """Whether sharing this many tokens could make a set of ``n_shingles`` similar to another."""
-        return overlap.cast("long") * self._ratio.denominator >= F.col("n_shingles") * self._ratio.numerator
-
     def _sieved(self, texts: DataFrame, classes: DataFrame) -> DataFrame:
         """The row keys of the sets that may have a partner.
 
@@ -149,7 +145,8 @@ class JaccardJoin:
             .agg(F.count("*").alias("alone"))
         )
         shareable = F.col("n_shingles") - F.zeroifnull("alone")
-        return classes.join(owned_alone, "set_id", "left").where(self._suffices(shareable)).select("row_key")
+        hopeful = classes.join(owned_alone, "set_id", "left").where(_is_share_of_set(shareable, self._ratio))
+        return hopeful.select("row_key")
 
     def _sets(self, texts: DataFrame, wanted: DataFrame) -> DataFrame:
         width = self.width
@@ -166,19 +163,22 @@ class JaccardJoin:
     def _rare_prefixes(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """Each set's prefix under the rarity order, less the tokens that it holds alone, and its ``home``.
 
-        The home is the first of the commonest tokens in the prefix, which sets that must meet tend to have in common.
+        The smaller of two similar sets must share even more of its tokens, so they meet in the ``core`` of its prefix.
+        Texts that only fill in a common template have an empty core, and are never brought together. The home is the
+        first of the commonest tokens in the prefix, which sets that must meet tend to have in common.
         """
         tokens = sets.select("set_id", "n_shingles", F.explode("shingles").alias("token"))
         counts = tokens.groupBy("token").count().where(F.col("count") > 1)
         shared = scratch.table(counts.select("token", F.floor(F.log2("count")).cast("int").alias("commonness")))
         from_the_end = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("commonness"), F.desc("token")))
-        entries = F.sort_array(F.collect_list(F.struct(-F.col("commonness"), "token")))
+        in_core = _is_share_of_set(F.col("from_the_end"), 2 * self._ratio / (1 + self._ratio)).alias("in_core")
+        entries = F.sort_array(F.collect_list(F.struct(-F.col("commonness"), "token", in_core)))
         return (
             lookup(tokens, shared, "token", spread_by="set_id", how="inner")
             .withColumn("from_the_end", from_the_end)
-            .where(self._suffices(F.col("from_the_end")))
+            .where(_is_share_of_set(F.col("from_the_end"), self._ratio))
             .groupBy("set_id", "n_shingles")
-            .agg(entries["token"].alias("prefix"))
+            .agg(entries["token"].alias("prefix"), entries["in_core"].alias("core"))
             .withColumn("home", F.col("prefix")[0])
         )
 
@@ -234,6 +234,11 @@ class JaccardJoin:
         return tiles.groupBy("tile").applyInArrow(join_tile, "set_id long, hub long, links long")
 
 
+def _is_share_of_set(tokens: Column, share: Fraction) -> Column:
+    """Whether this many tokens are at least the given share of ``n_shingles``."""
+    return tokens.cast("long") * share.denominator >= F.col("n_shingles") * share.numerator
+
+
 def _with_component_ids(classes: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
     """(set_id, copies, component_id), given the component of every set that has a link."""
     placed = classes.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
@@ -256,14 +261,19 @@ def _tiles_with_first_block(crowded: DataFrame) -> DataFrame:
 
 
 def _tiles_by_prefix(blocked: DataFrame, scratch: Scratch) -> DataFrame:
-    """Seats in tiles of two blocks, such that any two sets whose prefixes meet face each other in exactly one.
+    """Seats in tiles of two blocks, such that any two similar sets face each other in exactly one.
 
-    A set visits every home in which one of its prefix tokens occurs, but not its own if that is settled.
+    A set visits every home with which it shares a prefix token that is in a core on either side, but not its own home
+    if that is settled.
     """
-    postings = blocked.select("set_id", "home", "blocks", "settled", F.explode("prefix").alias("token"))
-    hosts = postings.select("token", F.col("home").alias("host"), F.col("blocks").alias("host_blocks")).distinct()
+    posting = F.inline(F.arrays_zip("prefix", "core")).alias("token", "in_core")
+    postings = blocked.select("set_id", "home", "blocks", "settled", posting)
+    hosts = postings.groupBy("token", F.col("home").alias("host"), F.col("blocks").alias("host_blocks")).agg(
+        F.bool_or("in_core").alias("in_host_core")
+    )
     visits = (
         lookup(postings, scratch.table(hosts), "token", spread_by="set_id", how="inner")
+        .where(F.col("in_core") | F.col("in_host_core"))
         .where(~F.col("settled") | (F.col("host") != F.col("home")))
         .select("set_id", "host", "host_blocks")
         .distinct()

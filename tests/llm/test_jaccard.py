@@ -56,6 +56,21 @@ def test_link_counts_equal_brute_force(spark, width, threshold):
     assert sorted(map(tuple, rows)) == brute_force(texts, width, threshold)
 
 
+@pytest.mark.parametrize("own_words, groups", [(1, 1), (16, 600)], ids=["near_copies", "filled_template"])
+def test_work_on_a_large_family_is_linear(spark, monkeypatch, own_words, groups):
+    rng, seats, compare = random.Random(13), [], JaccardJoin._compare
+
+    def counting(join, sets, seated):
+        seats.append(seated.count())
+        return compare(join, sets, seated)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    common = invented_words(rng, 100)
+    docs = documents(spark, ((n, " ".join(common + invented_words(rng, own_words, 10**9))) for n in range(600)))
+    found = JaccardJoin(least_block_sets=10, most_block_sets=10).groups(docs)
+    assert found.select("component_id").distinct().count() == groups and sum(seats) < 3 * 600
+
+
 def test_each_further_order_removes_candidates():
     rng = np.random.default_rng(6)
     sets = [rng.choice(1000, 50, replace=False) for _ in range(60)]
