@@ -71,3 +71,14 @@ def test_timeline_finds_the_highest_covering_version(spark, stored):
     expected = {probe: covering(*probe) for probe in probes} | {(None, START): None, ("A", None): None}
     assert len(found) == len(expected)
     assert {(row.customer_id, row.day): row.version for row in found} == expected
+
+
+def test_an_event_is_not_compared_with_every_version_of_its_customer(spark, capsys):
+    daily = [{"valid_from": START + timedelta(day), "valid_to": START + timedelta(day)} for day in range(1024)]
+    events = spark.range(-1, 1025).selectExpr("id", "'C1' as customer_id", f"date'{START}' + int(id) as day")
+    timeline = Timeline(frame(spark, CUSTOMERS, daily), (START, START + timedelta(1024)))
+    found = timeline.resolve(events, "day", "version", spread_by="id")
+    assert values(found, "id", "version") == [(-1, None), *((day, day + 1) for day in range(1024)), (1024, None)]
+    found.explain()
+    (join,) = (line for line in capsys.readouterr().out.splitlines() if "Join" in line)
+    assert "_start" not in join
