@@ -3,7 +3,7 @@
 Three session settings tune them. They choose how rows meet, never which rows are in a result.
 
 ``spark.lendlake.broadcastBytes``
-    A side is broadcast only if its estimated size, and eight bytes for each of its rows, are within this.
+    A side is broadcast only if its estimated size, and 64 bytes for each of its rows, are within this.
 ``spark.lendlake.hotKeyRows``
     A key with more rows than this is split over several tasks.
 ``spark.lendlake.bloomWords``
@@ -21,8 +21,8 @@ BROADCAST_BYTES = 10 * 2**20
 HOT_KEY_ROWS = 100_000
 BLOOM_WORDS = 2**21
 
-# However well a row compresses, it counts as at least this much against the broadcast limit.
-_LEAST_ROW_BYTES = 8
+# However well a row compresses, it takes about this much in the hash table of a broadcast.
+_LEAST_ROW_BYTES = 64
 # A key that is not among this many largest holds under a thousandth of the rows, and is left to adaptive execution.
 _LARGEST_KEYS = 1_000
 # Keys are counted in a sample that catches this many rows of the smallest hot key.
