@@ -196,16 +196,19 @@ class JaccardJoin:
     def _forests(self, sets: DataFrame, prefixes: DataFrame, scratch: Scratch, count_links: bool) -> DataFrame:
         """(set_id, hub, links): edges that connect all that the links connect, and a share of each set's links.
 
-        Unless links are counted, the sets of a crowded home first meet only its first block. Those that reach the same
-        hub there are known to be connected. They move to a settled home, within which nothing more is compared.
+        Unless links are counted, the sets of a crowded home first meet only its first block, and these blocks each
+        other. What that connects moves to one settled home, within which nothing more is compared. A large family of
+        near copies thus costs work in proportion to its size.
         """
         blocked = self._blocked(prefixes.withColumn("settled", F.lit(False)), scratch)
         crowded = blocked.where(F.col("blocks") > 1)
         if count_links or crowded.isEmpty():
             return scratch.table(self._compare(sets, scratch.table(_tiles_by_prefix(blocked, scratch))))
 
-        reached = self._compare(sets, scratch.table(_tiles_with_first_block(crowded)))
-        hubs = scratch.table(reached.groupBy("set_id").agg(F.min("hub").alias("hub")))
+        first_blocks = crowded.where(F.col("block") == 0).withColumn("blocks", F.lit(1).cast("long"))
+        seats = _tiles_with_first_block(crowded).union(_tiles_by_prefix(first_blocks, scratch))
+        reached = scratch.table(self._compare(sets, scratch.table(seats)).select("set_id", "hub"))
+        hubs = connected_components(reached, scratch).toDF("set_id", "hub")
         settled = F.col("hub").isNotNull()
         moved = prefixes.join(broadcast_if_small(hubs), "set_id", "left").withColumns(
             {"settled": settled, "home": F.coalesce("hub", "home")}

@@ -56,19 +56,24 @@ def test_link_counts_equal_brute_force(spark, width, threshold):
     assert sorted(map(tuple, rows)) == brute_force(texts, width, threshold)
 
 
-@pytest.mark.parametrize("own_words, groups", [(1, 1), (16, 600)], ids=["near_copies", "filled_template"])
-def test_work_on_a_large_family_is_linear(spark, monkeypatch, own_words, groups):
+@pytest.mark.parametrize("is_template", [False, True])
+def test_work_on_a_large_family_is_linear(spark, monkeypatch, is_template):
     rng, seats, compare = random.Random(13), [], JaccardJoin._compare
+    common, size = invented_words(rng, 100), 2000
 
     def counting(join, sets, seated):
         seats.append(seated.count())
         return compare(join, sets, seated)
 
+    def member():
+        return common + invented_words(rng, 16, 10**9) if is_template else edited(rng, common, 1)
+
     monkeypatch.setattr(JaccardJoin, "_compare", counting)
-    common = invented_words(rng, 100)
-    docs = documents(spark, ((n, " ".join(common + invented_words(rng, own_words, 10**9))) for n in range(600)))
+    docs = documents(spark, ((n, " ".join(member())) for n in range(size)))
     found = JaccardJoin(least_block_sets=10, most_block_sets=10).groups(docs)
-    assert found.select("component_id").distinct().count() == groups and sum(seats) < 3 * 600
+    assert found.select("component_id").distinct().count() == (size if is_template else 1)
+    # Comparing all blocks with each other would seat every set 200 times.
+    assert sum(seats) < (3 if is_template else 6) * size
 
 
 def test_each_further_order_removes_candidates():
