@@ -90,7 +90,7 @@ def test_merge_survives_a_stop_accounts_for_every_change_and_is_repeatable(spark
             (40, "2024-02-29", False, "Ana", "North", "low"),
             (41, None, True, "Ana", "North", "very_high"),
             (42, "2024-04-30", False, "Ana", None, "medium"),
-            (43, None, True, "Ana", None, None),
+            (43, None, True, "Ana", None, "medium"),
         ]
         assert values(read("audit/applied_customer_changes")) == [(4, 41), (6, 42), (7, 43)]
         ignored = values(read("quarantine/ignored_customer_changes"), "change_id", "reason")
