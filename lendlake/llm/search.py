@@ -63,17 +63,20 @@ def _blocks(terms: DataFrame, size: int) -> Iterator[DataFrame]:
 
 def _search_block(index: DataFrame, block: DataFrame, bm25: Bm25, k: int, scratch: Scratch) -> DataFrame:
     """Search all shards for one block of queries. A task carries its thresholds from shard to shard."""
-    rows = block.toArrow().sort_by([("query_id", "ascending"), ("term", "ascending")])
-    shared = index.sparkSession.sparkContext.broadcast([column.to_numpy() for column in rows.columns])
+    rows = block.toArrow().sort_by("query_id")
+    query_ids, sizes = counted(rows["query_id"].to_numpy())
+    terms, first_rows, places = np.unique(rows["term"].to_numpy(), return_index=True, return_inverse=True)
+    shared = index.sparkSession.sparkContext.broadcast(
+        (query_ids, places, offsets_of(sizes), terms, rows["weight"].to_numpy()[first_rows])
+    )
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, sizes = counted(shared.value[0])
-        terms, weights = (Ragged(values, offsets_of(sizes)).rows() for values in shared.value[1:])
-        bests = [Best(k) for _ in query_ids]
+        query_ids, places, offsets, terms, weights = shared.value
+        queries, bests = Ragged(places, offsets).rows(), [Best(k) for _ in query_ids]
         for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
-            shard = Shard(row, bm25)
-            for query in zip(terms, weights, bests):
-                shard.search(*query)
+            shard = Shard(row, terms, weights, bm25)
+            for query, best in zip(queries, bests):
+                shard.search(query, best)
             del shard
         if bests:
             found = [np.concatenate([best.doc_ids for best in bests]), np.concatenate([best.scores for best in bests])]

@@ -17,7 +17,11 @@ SCORE_UNITS = 2**30
 _DOC_TYPE, _COUNT_TYPE = np.dtype("<u2"), np.dtype("<u4")
 # With one more slice of texts, a shard's documents still fit their type.
 _FULL_SHARD_DOCS = 60_000
-_BLOCK_DOCS = 16
+_BLOCK_DOCS = 8
+# A list is long if it holds this share of a shard's documents.
+_LONG_LIST_SHARE = 1 / 16
+# Lists worth this share of the threshold lag. Any share below 1 is exact, but near 1 every document is a pivot.
+_LAGGING_SHARE = 0.75
 
 
 def _shard(doc_ids: list[np.ndarray], words: list[Ragged]) -> pa.RecordBatch:
@@ -85,74 +89,59 @@ class Best:
 
 
 class Shard:
-    """Posting lists with the largest impact of each list, and of each list within each block of documents.
+    """The posting lists of some terms, with the largest gain of each list, and of each long list in each block.
 
-    The postings of one list in one block are a run. The maxima depend on the mean length of the whole corpus, so they
-    are derived when the shard is opened.
+    Gains depend on the statistics of the whole corpus, so they are derived when the shard is opened. Long lists are
+    also laid out by document, so that they can skip to any pivot in one step.
+
+    :param terms: the terms that queries will ask for. A query names them by their places here.
+    :param weights: their inverse document frequencies, in score units.
     """
 
-    def __init__(self, row: pa.RecordBatch, bm25: Bm25):
-        self._doc_ids, lengths, self._terms, self._sizes = (
+    def __init__(self, row: pa.RecordBatch, terms: np.ndarray, weights: np.ndarray, bm25: Bm25):
+        self._doc_ids, lengths, own_terms, own_sizes = (
             row[name].flatten().to_numpy() for name in ("doc_ids", "lengths", "terms", "list_sizes")
         )
-        self._docs = np.frombuffer(row["docs"][0].as_buffer(), _DOC_TYPE)
-        self._impacts = bm25.impacts(np.frombuffer(row["counts"][0].as_buffer(), _COUNT_TYPE), lengths[self._docs])
+        lists = np.searchsorted(own_terms, terms)
+        self._sizes = np.append(own_sizes, 0)[lists] * (np.append(own_terms, 0)[lists] == terms)
         self._starts = offsets_of(self._sizes)[:-1]
-
-        blocks = self._docs // _BLOCK_DOCS
-        opens_run = np.diff(blocks, prepend=0) != 0
-        opens_run[self._starts] = True
-        self._run_starts = np.flatnonzero(opens_run)
-        self._run_sizes = np.diff(self._run_starts, append=len(blocks))
-        self._run_blocks = blocks[self._run_starts].astype(np.intp)
-        self._run_maxima = np.maximum.reduceat(self._impacts, self._run_starts)
-        self._first_runs = np.searchsorted(self._run_starts, self._starts)
-        self._run_counts = np.diff(self._first_runs, append=len(self._run_starts))
-        self._maxima = np.maximum.reduceat(self._run_maxima, self._first_runs)
-        self._block_of = np.arange(len(self._doc_ids)) // _BLOCK_DOCS
-
-    def _scores(self, starts: np.ndarray, sizes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What stretches of postings, each with the weight of its term, add to every document of the shard."""
-        postings = spans(starts, sizes)
-        gains = np.ceil(self._impacts[postings] * np.repeat(weights, sizes))
-        return np.bincount(self._docs[postings], gains, len(self._doc_ids))
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, best: Best) -> None:
+        postings = spans(offsets_of(own_sizes)[lists], self._sizes)
+        term_of = np.repeat(np.arange(len(terms)), self._sizes)
+        self._docs = np.frombuffer(row["docs"][0].as_buffer(), _DOC_TYPE)[postings].astype(np.intp)
+        counts = np.frombuffer(row["counts"][0].as_buffer(), _COUNT_TYPE)[postings]
+        self._gains = np.ceil(bm25.impacts(counts, lengths[self._docs]) * weights[term_of])
+        self._maxima = np.zeros(len(terms))
+        np.maximum.at(self._maxima, term_of, self._gains)
+
+        blocks = -(-len(lengths) // _BLOCK_DOCS)
+        self._is_long = self._sizes >= _LONG_LIST_SHARE * blocks * _BLOCK_DOCS
+        self._long_numbers, in_long = np.cumsum(self._is_long) - 1, self._is_long[term_of]
+        self._by_document = np.zeros((self._is_long.sum(), blocks * _BLOCK_DOCS))
+        self._by_document[self._long_numbers[term_of[in_long]], self._docs[in_long]] = self._gains[in_long]
+        self._block_maxima = self._by_document.reshape(-1, blocks, _BLOCK_DOCS).max(axis=2)
+
+    def search(self, query: np.ndarray, best: Best) -> None:
         """Offer to ``best`` every document that could enter it.
 
         WAND adds up the upper bounds of the lists that lag behind, and takes as pivot the next document of the list
-        that lifts their sum to the threshold. The densest lists are those that lag, so here they are set apart once,
-        and all pivots are read off the other lists together. A pivot is scored in full only if the block maxima of the
-        lagging lists can lift it to the threshold, and of those lists only the blocks of such pivots are decoded. The
-        most promising pivots go first, to raise the threshold for the rest.
+        that lifts their sum to the threshold. The longest lists are those that lag, so here they are set apart once,
+        and all pivots are read off the other lists together. A pivot is scored in full only if the lagging lists'
+        maxima in its block can lift it to the threshold. The most promising go first, to raise it for the rest.
         """
-        if not len(self._terms):
-            return
-        lists = np.searchsorted(self._terms, terms).clip(max=len(self._terms) - 1)
-        present = np.flatnonzero(self._terms[lists] == terms)
-        present = present[np.argsort(-self._sizes[lists[present]])]
-        lists, weights = lists[present], weights[present]
-        reachable = np.cumsum(np.ceil(self._maxima[lists] * weights))
+        lists = query[np.argsort(-self._sizes[query])]
+        reachable = np.cumsum(self._maxima[lists])
         if not len(lists) or reachable[-1] < best.threshold:
             return
-
-        # Lists worth half the threshold lag. Any share below 1 is exact; near 1, nearly every pivot would pass.
-        lagging = np.searchsorted(reachable, best.threshold / 2)
-        leading = lists[lagging:]
-        known = self._scores(self._starts[leading], self._sizes[leading], weights[lagging:])
-
-        run_counts = self._run_counts[lists[:lagging]]
-        runs = spans(self._first_runs[lists[:lagging]], run_counts)
-        run_weights, run_blocks = np.repeat(weights[:lagging], run_counts), self._run_blocks[runs]
-        block_bounds = np.bincount(run_blocks, np.ceil(self._run_maxima[runs] * run_weights), self._block_of[-1] + 1)
-        bounds = known + block_bounds[self._block_of]
-
-        pivots = np.flatnonzero(bounds >= best.threshold)
-        if len(pivots) > best.k:
-            pivots = pivots[np.argpartition(-bounds[pivots], best.k)]
-        for wave in (pivots[: best.k], pivots[best.k :]):
-            wave = wave[bounds[wave] >= best.threshold]
-            if len(wave):
-                needed = np.bincount(self._block_of[wave], minlength=len(block_bounds))[run_blocks] > 0
-                rest = self._scores(self._run_starts[runs[needed]], self._run_sizes[runs[needed]], run_weights[needed])
-                best.offer(self._doc_ids[wave], known[wave] + rest[wave])
+        behind = np.count_nonzero(self._is_long[lists] & (reachable < _LAGGING_SHARE * best.threshold))
+        lagging, leading = self._long_numbers[lists[:behind]], lists[behind:]
+
+        postings = spans(self._starts[leading], self._sizes[leading])
+        known = np.bincount(self._docs[postings], self._gains[postings], len(self._doc_ids))
+        pivots = np.flatnonzero(known >= best.threshold - (reachable[behind - 1] if behind else 0))
+        bounds = known[pivots] + self._block_maxima[lagging].sum(axis=0)[pivots // _BLOCK_DOCS]
+
+        by_promise = np.argpartition(-bounds, best.k) if len(pivots) > best.k else np.arange(len(pivots))
+        for wave in (by_promise[: best.k], by_promise[best.k :]):
+            docs = pivots[wave[bounds[wave] >= best.threshold]]
+            if len(docs):
+                best.offer(self._doc_ids[docs], known[docs] + self._by_document[lagging[:, None], docs].sum(axis=0))

@@ -61,7 +61,7 @@ def test_pruning_scores_few_of_the_matching_documents():
     texts = [zipf_text(rng, 40) for _ in range(8000)]
     best, terms = Best(5), plain_words(pa.array(["t1 t2 t90"])).values
     for row in build_shards(iter([pa.record_batch({"doc_id": range(8000), "text": texts})]), shard_words=40_000):
-        Shard(row, Bm25(1.2, 0.75, 40)).search(terms, np.array([0.1, 0.2, 4.0]) * SCORE_UNITS, best)
+        Shard(row, terms, np.array([0.1, 0.2, 4.0]) * SCORE_UNITS, Bm25(1.2, 0.75, 40)).search(np.arange(3), best)
     assert all("t90" in texts[doc_id].split() for doc_id in best.doc_ids) and best.scored < 400
 
 
