@@ -7,6 +7,7 @@ from lendlake.sources.files import Folder
 
 # Spark gives a scan task at least this much of a file.
 _LEAST_SPLIT_BYTES = 4 * 2**20
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,6 +27,21 @@ def id_and_text(rows: DataFrame, *more: Column, id_column: str = "doc_id") -> Da
     return rows.select(F.col(id_column).cast("long").alias(id_column), whole_text().alias("text"), *more)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts reach Python a few megabytes at a time, unless the session has chosen a size of its own.
+
+    Spark's default lets each task hold 64 MB of them several times over, outside the heap that it accounts for.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
+def texts_for_python(rows: DataFrame, *more: Column, id_column: str = "doc_id") -> DataFrame:
+    """:func:`id_and_text`, for operators that go on in Python."""
+    use_small_batches(rows.sparkSession)
+    return id_and_text(rows, *more, id_column=id_column)
+
+
 def row_key() -> Column:
     """A hash of doc_id and text, by which a decision finds its row even where ids are null or repeated."""
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.alignment import MATCH, best_alignment
 from lendlake.llm.batches import plain_words, slices, word_ngrams
-from lendlake.llm.corpus import id_and_text, row_key, unwrapped, wrapped
+from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
 from lendlake.operators.joins import lookup, only_in
 from lendlake.scratch import Scratch
 
@@ -72,8 +72,8 @@ class Decontaminator:
         Case and punctuation are ignored, and texts of any length are searched whole. Null texts, and items of fewer
         than ``seed_words`` words, match nothing. Repeated rows count once, and null ids are reported as they are.
         """
-        texts = id_and_text(docs, row_key().alias("row_key"))
-        named = id_and_text(items, id_column="item_id").withColumn("item", F.xxhash64("text"))
+        texts = texts_for_python(docs, row_key().alias("row_key"))
+        named = texts_for_python(items, id_column="item_id").withColumn("item", F.xxhash64("text"))
         with Scratch(docs.sparkSession, "decontamination") as scratch:
             worded = scratch.table(self._worded(named.select("item", "text").distinct()))
             seeds = scratch.table(self._seeds(worded, scratch))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import from_arrow, ragged, slices
 from lendlake.llm.components import connected_components
-from lendlake.llm.corpus import id_and_text, row_key, unwrapped, wrapped
+from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
 from lendlake.llm.shingles import first_connected, set_ids, shingle_sets, similar_pairs
 from lendlake.operators.joins import broadcast_if_small, lookup, only_in
 from lendlake.scratch import Scratch
@@ -66,7 +66,7 @@ class JaccardJoin:
         :param count_links: also return ``n_links``, the number of other rows that a row is directly linked with.
             That takes comparing all near copies of a large group with each other, which is otherwise avoided.
         """
-        texts = id_and_text(docs, row_key().alias("row_key"))
+        texts = texts_for_python(docs, row_key().alias("row_key"))
         with Scratch(docs.sparkSession, "jaccard") as scratch:
             members = scratch.table(self._members(texts))
             classes = scratch.table(self._classes(members))

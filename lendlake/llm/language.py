@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lendlake.errors import InputError
 from lendlake.llm.batches import Ragged, coded, counted, mix, offsets_of, slices, within_rows
-from lendlake.llm.corpus import id_and_text, whole_text
+from lendlake.llm.corpus import texts_for_python, use_small_batches, whole_text
 
 UNDETERMINED = "und"
 
@@ -141,6 +141,7 @@ def train_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
             sums = _bundle(tally, len(languages.dictionary), dimensions)
             yield pa.record_batch({"lang": languages.dictionary, "sums": pa.array(list(sums))})
 
+    use_small_batches(labelled.sparkSession)
     rows = (
         labelled.select(whole_text().alias("text"), F.col("lang").cast("string"))
         .where(F.col("lang").isNotNull())
@@ -177,7 +178,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Texts of
     any length count whole; repeated rows and null ids are treated like others.
     """
-    verdicts = id_and_text(docs).select("doc_id", language_of(F.col("text"), prototypes).alias("nearest"))
+    verdicts = texts_for_python(docs).select("doc_id", language_of(F.col("text"), prototypes).alias("nearest"))
     return verdicts.select("doc_id", "nearest.*")
 
 
@@ -191,4 +192,5 @@ def keep_known_languages(docs: DataFrame, prototypes: Prototypes, least_score: f
         raise ValueError("least_score must be above 0 and at most 1.")
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
+    use_small_batches(docs.sparkSession)
     return docs.where(language_of(whole_text(), prototypes)["score"] >= least_score)

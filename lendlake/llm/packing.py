@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import offsets_of, slices, spans
 from lendlake.llm.bin_plan import plan_bins
-from lendlake.llm.corpus import id_and_text, unwrapped, wrapped
+from lendlake.llm.corpus import texts_for_python, unwrapped, wrapped
 from lendlake.llm.tokens import ID_TYPE, Encoder, read_tokenizer
 from lendlake.operators.ordering import number_rows
 from lendlake.runtime import checkpoint
@@ -46,7 +46,7 @@ def cut_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_file: str
             columns = {"piece": piece.astype(np.int32), "start": start, "length": end - start, "ids": packed}
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **columns})
 
-    return id_and_text(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return texts_for_python(docs).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.batches import Ragged, coded, slices, spaced_words, utf8, within_rows
 from lendlake.llm.context_tree import code_lengths
-from lendlake.llm.corpus import id_and_text
+from lendlake.llm.corpus import texts_for_python
 from lendlake.scratch import Scratch
 
 # No UTF-8 text holds this byte. It ends every text, and fills the context before its start.
@@ -105,7 +105,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
     if not 0 <= depth <= _MOST_DEPTH:
         raise ValueError(f"depth must be from 0 to {_MOST_DEPTH}.")
     spark = docs.sparkSession
-    texts = id_and_text(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
+    texts = texts_for_python(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
     size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
     block_count = max(math.ceil(size / block_bytes), 2 * spark.sparkContext.defaultParallelism)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.batches import Ragged, counted, offsets_of, plain_words, slices
-from lendlake.llm.corpus import id_and_text
+from lendlake.llm.corpus import texts_for_python
 from lendlake.llm.wand import SCORE_UNITS, SHARD_SCHEMA, Best, Bm25, Shard, build_shards
 from lendlake.operators.joins import lookup, narrowed_to
 from lendlake.operators.ordering import number_rows
@@ -28,7 +28,7 @@ def build_index(docs: DataFrame, shard_words: int = 1_500_000) -> DataFrame:
     words, a repeated row is another document, and a row without an id is left out because no result could name it.
     The union of two indexes is the index of both corpora.
     """
-    named = id_and_text(docs).where(F.col("doc_id").isNotNull())
+    named = texts_for_python(docs).where(F.col("doc_id").isNotNull())
     return named.mapInArrow(partial(build_shards, shard_words=shard_words), SHARD_SCHEMA)
 
 
@@ -38,7 +38,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
             words = plain_words(batch["text"])
             yield pa.record_batch({"query_id": batch["query_id"].take(words.owners()), "term": words.values})
 
-    named = id_and_text(queries, id_column="query_id").where(F.col("query_id").isNotNull())
+    named = texts_for_python(queries, id_column="query_id").where(F.col("query_id").isNotNull())
     return named.mapInArrow(split, "query_id long, term long").distinct()
 
 
