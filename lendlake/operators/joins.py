@@ -23,7 +23,7 @@ BLOOM_WORDS = 2**21
 
 # However well a row compresses, it takes about this much in the hash table of a broadcast.
 _LEAST_ROW_BYTES = 64
-# A key that is not among this many largest holds under a thousandth of the rows, and is left to adaptive execution.
+# A key that is not among this many largest holds under a thousandth of the rows, and is not split.
 _LARGEST_KEYS = 1_000
 # Keys are counted in a sample that catches this many rows of the smallest hot key.
 _SAMPLED_ROWS = 500
