@@ -112,7 +112,8 @@ def merge_customers(load: Load, feed: DataFrame) -> None:
         openings = history.as_versions(assessed.where(F.isnull("reason")))
         new = number_rows(openings, _KEY_ORDER, "customer_sk", start=load.next_key(CUSTOMERS))
         if not new.isEmpty():
-            load.replace(CUSTOMERS, history.close_heads(stored, new).unionByName(_as_dimension_rows(new)))
+            closed = history.close_heads(stored, new)
+            load.replace(CUSTOMERS, closed.unionByName(_as_dimension_rows(new), allowMissingColumns=True))
             load.draft.append(_APPLIED, new.select("change_id", "customer_sk"))
 
     run_together(load.spark, write_dimension, lambda: load.draft.append(_IGNORED, ignored))

@@ -127,8 +127,8 @@ def _with_known_statuses(load: Load, messages: DataFrame, feed: DataFrame) -> Da
     """Give the payments that earlier jobs heard of the status of their highest valid message, old or new."""
     if _STATUS_RECORD not in load.draft.tables:
         return messages
-    earlier = _standing_statuses(load, feed)
-    known = latest_messages(earlier.unionByName(_valid_statuses(feed).join(earlier, "txn_id", "left_semi")))
+    earlier, delivered = _standing_statuses(load, feed), latest_messages(_valid_statuses(feed))
+    known = latest_messages(earlier.unionByName(delivered.join(earlier, "txn_id", "left_semi")))
     restated = {name: F.nvl2("known", F.col("known")[name], name) for name in ("status", "failure_reason")}
     joined = messages.join(known.select("txn_id", F.struct(*restated).alias("known")), "txn_id", "left")
     return joined.withColumns(restated).drop("known")

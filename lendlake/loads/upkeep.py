@@ -104,7 +104,7 @@ def refresh_customer_attributes(
     """Store ``age`` and ``first_txn_on`` as of a day on every customer version, and return the dimension.
 
     Neither is history, so no version is opened. An age outside 0 to 255 is null, and all versions of a customer share
-    the day of the first transaction of any status.
+    the day of the first transaction of any status. Versions that are opened later get both at the next refresh.
     """
     age = age_in_years("birth_date", as_of)
     with loading(spark, location, dry_run_from=source) as load:

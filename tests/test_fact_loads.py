@@ -114,7 +114,7 @@ def test_a_commission_that_does_not_fit_is_quarantined(spark, stored, location,
     assert read(TRANSACTIONS.path).dtypes == types
 
 
-def test_refresh_stores_age_and_first_day_on_every_version(spark, stored, location, read, stopped):
+def test_refresh_stores_age_and_first_day_on_every_version(spark, stored, extract, location, read, stopped):
     source = stored(
         dim_customer=each(customer_id=["C1", "C1", "C2"], birth_date=["2000-01-01", "2024-02-01", None]),
         fact_transactions=each(customer_sk=[2, 3, 1], date_sk=[20240131, 20240201, 19990101], status=["failed"] * 3),
@@ -128,6 +128,8 @@ def test_refresh_stores_age_and_first_day_on_every_version(spark, stored, locati
         refreshed = values(read(CUSTOMERS.path), "customer_sk", "age", "first_txn_on")
         assert refreshed == [(1, 24, "2024-01-31"), (2, None, "2024-01-31"), (3, None, None)]
         assert values(read(CUSTOMERS.path).drop("age", "first_txn_on")) == before
+    customer_dimension_merge(spark, extract(customer_feed=[{"customer_id": "C3"}]), location)
+    assert values(read(CUSTOMERS.path), "customer_sk", "age", "first_txn_on") == [*refreshed, (4, None, None)]
 
 
 def test_cleanup_keeps_the_removed_rows_and_then_finds_no_more(spark, stored, location, read):
