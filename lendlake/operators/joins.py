@@ -134,6 +134,22 @@ def _bloom_probe(key: Column, words: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(hashed, 24) % words, reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)
 
 
+def _sifted(stored: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The stored rows whose key passes a Bloom filter of the column ``_wanted``, and those whose key does not."""
+    words = _setting(stored, "bloomWords", BLOOM_WORDS)
+    word, bits = _bloom_probe(F.col("_wanted"), words)
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = _bloom_probe(F.col(key), words)
+    may_match = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
+    passed, failed = (stored.join(F.broadcast(bloom), may_match, how) for how in ("left_semi", "left_anti"))
+    return passed, failed
+
+
+def _keys_for(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+    """The delivered keys as ``_wanted``, in the stored type so that equal keys hash alike."""
+    return delivery.select(F.col(key).cast(stored.schema[key].dataType).alias("_wanted"))
+
+
 def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """Drop, during the scan, most of the stored rows whose key is not delivered, so that a later join shuffles few.
 
@@ -142,15 +158,10 @@ def narrowed_to(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     """
     if is_small(stored):
         return stored
-    wanted = delivery.select(F.col(key).cast(stored.schema[key].dataType).alias("_wanted"))
+    wanted = _keys_for(stored, delivery, key)
     if is_small(wanted):
         return stored.join(F.broadcast(wanted), F.col(key) == wanted["_wanted"], "left_semi")
-    words = _setting(stored, "bloomWords", BLOOM_WORDS)
-    word, bits = _bloom_probe(F.col("_wanted"), words)
-    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    word, bits = _bloom_probe(F.col(key), words)
-    may_match = (word == bloom["_word"]) & (bloom["_bits"].bitwiseAND(bits) == bits)
-    return stored.join(F.broadcast(bloom), may_match, "left_semi")
+    return _sifted(stored, wanted, key)[0]
 
 
 def only_in(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
@@ -161,6 +172,19 @@ def only_in(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
     return narrowed_to(stored, wanted, key).join(wanted.distinct(), key, "left_semi")
 
 
+def all_but(stored: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """Exactly the stored rows whose key is not in ``unwanted``, for when most of them stay.
+
+    Few keys are broadcast. For more, the rows are scanned twice, and only those that a Bloom filter cannot clear are
+    shuffled.
+    """
+    keys, matches = _keys_for(stored, unwanted, key), F.col(key) == F.col("_wanted")
+    if is_small(keys):
+        return stored.join(F.broadcast(keys), matches, "left_anti")
+    doubted, cleared = _sifted(stored, keys, key)
+    return cleared.union(doubted.join(keys.distinct(), matches, "left_anti"))
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows whose key is not stored."""
     return rows.join(narrowed_to(stored.select(key), rows, key).distinct(), key, "left_anti")

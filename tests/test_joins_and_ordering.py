@@ -6,7 +6,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendlake.operators.counting import count_keys
-from lendlake.operators.joins import BROADCAST_BYTES, HotKeys, is_small, lookup, narrowed_to, not_yet_in, only_in
+from lendlake.operators.joins import (
+    BROADCAST_BYTES,
+    HotKeys,
+    all_but,
+    is_small,
+    lookup,
+    narrowed_to,
+    not_yet_in,
+    only_in,
+)
 from lendlake.operators.ordering import assign_keys, number_rows, rank_within, with_neighbours, with_tiles
 from lendlake.operators.picking import first_per_key, last_per_key
 from tests.builders import values
@@ -63,6 +72,14 @@ def test_a_large_delivery_narrows_by_bloom_filter_before_any_shuffle(spark, as_i
     assert values(only_in(stored, delivery, "id"), "id") == list(range(0, 200_000, 100))
 
 
+@pytest.mark.parametrize("bloom_words", [1, 1000])
+def test_all_but_equals_a_plain_anti_join_even_if_the_filter_is_full(at_any_size, skewed, set_conf, bloom_words):
+    set_conf("spark.lendlake.bloomWords", bloom_words)
+    unwanted = skewed.where("key is null or key < 'k4'")
+    plain = skewed.join(unwanted, "key", "left_anti")
+    assert values(all_but(skewed, unwanted, "key")) == values(plain, *skewed.columns)
+
+
 def test_picking_keeps_one_whole_row_per_key(skewed):
     doubled = skewed.union(skewed)
     for pick, choose in ((last_per_key, F.max), (first_per_key, F.min)):
