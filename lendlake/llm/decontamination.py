@@ -54,6 +54,8 @@ class Decontaminator:
     :param seed_share: the part of each item's n-grams, from the rarest, that serve as seeds.
     :param template_items: an n-gram of more distinct items than this is part of a template. It is a seed only for items
         that have nothing rarer.
+    :param block_words: a document meets its suspected items in blocks of this many words and hits, and one more item.
+        That bounds the size of a row, and never changes the result.
     """
 
     seed_words: int = 3
@@ -62,6 +64,7 @@ class Decontaminator:
     least_share: float = 0.5
     least_words: int = 8
     sure_words: int = 13
+    block_words: int = 100_000
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """One row per document of ``docs`` (doc_id, text) and item of ``items`` (item_id, text) that it holds.
@@ -154,6 +157,18 @@ class Decontaminator:
         words = F.greatest(item_words * self.least_share, F.least(item_words, F.lit(self.least_words)))
         return MATCH * F.least(words, F.lit(self.sure_words))
 
+    def _suspects(self, candidates: DataFrame, worded: DataFrame) -> DataFrame:
+        """(row_key, suspects): one row for each block of the items that a document is to be aligned with."""
+        suspect = F.struct("item", "words", "diagonals", self._least_score(F.size("words")).alias("least_score"))
+        so_far = F.sum(F.size("words") + F.size("diagonals")).over(Window.partitionBy("row_key").orderBy("item"))
+        return (
+            lookup(candidates, worded.select("item", "words"), "item", spread_by="row_key", how="inner")
+            .withColumn("block", F.floor(so_far / self.block_words))
+            .groupBy("row_key", "block")
+            .agg(F.collect_list(suspect).alias("suspects"))
+            .drop("block")
+        )
+
     def _aligned(self, texts: DataFrame, candidates: DataFrame, worded: DataFrame) -> DataFrame:
         def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
@@ -164,11 +179,6 @@ class Decontaminator:
                             rows.append(dict(zip(_ALIGNMENTS.names, (row["row_key"], row["doc_id"], item, *found))))
                 yield pa.RecordBatch.from_pylist(rows, _ALIGNMENTS)
 
-        suspect = F.struct("item", "words", "diagonals", self._least_score(F.size("words")).alias("least_score"))
-        suspects = (
-            lookup(candidates, worded.select("item", "words"), "item", spread_by="row_key", how="inner")
-            .groupBy("row_key")
-            .agg(F.collect_list(suspect).alias("suspects"))
-        )
+        suspects = self._suspects(candidates, worded)
         suspected = only_in(texts, candidates, "row_key").dropDuplicates(["row_key"]).join(suspects, "row_key")
         return suspected.mapInArrow(align_all, ", ".join(f"{name} long" for name in _ALIGNMENTS.names))

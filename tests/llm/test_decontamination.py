@@ -58,6 +58,22 @@ def test_a_template_alone_is_no_leak_but_a_much_copied_item_is(spark):
     assert sorted(row[:2] + row[3:6] for row in found) == [(n, 4, 1.0, 1, 26) for n in range(1, 200)]
 
 
+def test_a_dump_of_the_whole_benchmark_is_aligned_in_bounded_blocks(spark, monkeypatch):
+    rng, blocks, suspects_of = random.Random(14), [], Decontaminator._suspects
+
+    def recording(*arguments):
+        suspects = suspects_of(*arguments)
+        blocks.extend(len(row.suspects) for row in suspects.collect())
+        return suspects
+
+    monkeypatch.setattr(Decontaminator, "_suspects", recording)
+    items = [" ".join(invented_words(rng, 19)) for _ in range(200)]
+    dump = documents(spark, [(1, " ".join(items))])
+    found = Decontaminator(block_words=100).matches(dump, benchmark(spark, enumerate(items))).collect()
+    assert sorted((row.item_id, row.start_word, row.score) for row in found) == [(n, 19 * n, 38) for n in range(200)]
+    assert max(blocks) == 5
+
+
 def test_odd_rows(spark):
     question = "Which planet has the most moons?"
     items = benchmark(spark, [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "x")])
