@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     rows = checkpoint(wrapped(pieces, F.col("length").alias("size"), F.monotonically_increasing_id().alias("serial")))
     histogram = dict(rows.groupBy(F.least(F.zeroifnull("size"), F.lit(capacity + 1))).count().collect())
     plan = sorted(plan_bins(histogram, capacity))
-    ranked = number_rows(rows.drop("row"), ["size", "content"], "rank", start=0)
+    # Equal rows are interchangeable. Their serials only let many of them spread over several ranges.
+    ranked = number_rows(rows.drop("row"), ["size", "content", "serial"], "rank", start=0)
     size, count, first_bin, per_bin, offset = np.array(plan, dtype=np.int64).reshape(-1, 5).T
     first_rank = offsets_of(count)
 

@@ -33,7 +33,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, stratum: str = "s
         raise ValueError("There must be at least one shard.")
     hashes = {"stratum": stratum, "draw": "doc_id"}
     rows = wrapped(docs, *(F.xxhash64(F.lit(seed), column).alias(name) for name, column in hashes.items()))
-    ranked = number_rows(checkpoint(rows), ["stratum", "draw", "content"], "rank", start=0)
+    # Equal rows are interchangeable. Their serials only let many of them spread over several ranges.
+    rows = checkpoint(rows.withColumn("serial", F.monotonically_increasing_id()))
+    ranked = number_rows(rows, ["stratum", "draw", "content", "serial"], "rank", start=0)
 
     with Scratch(docs.sparkSession, "shards") as scratch:
         strata = ranked.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size"))

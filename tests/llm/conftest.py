@@ -1,6 +1,8 @@
 import pyarrow.parquet as pq
 import pytest
 
+from lendlake.operators import ordering
+
 
 @pytest.fixture(scope="session")
 def sample(data_dir):
@@ -11,3 +13,17 @@ def sample(data_dir):
 @pytest.fixture(scope="session")
 def sample_documents(sample):
     return {row["doc_id"]: row for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()}
+
+
+@pytest.fixture
+def range_sizes(as_if_huge, monkeypatch):
+    """Fills with the number of rows that each task of a ranking sorts."""
+    sizes, sorted_ranges = [], ordering._sorted_ranges
+
+    def recording(frame, order):
+        ranges = sorted_ranges(frame, order)
+        sizes.extend(row["count"] for row in ranges.groupBy("_range").count().collect())
+        return ranges
+
+    monkeypatch.setattr(ordering, "_sorted_ranges", recording)
+    return sizes
