@@ -19,3 +19,7 @@ class LoadRefused(LendlakeError):
 
 class ConcurrentPublish(LendlakeError):
     """Another job published first. Running the job again builds on that release."""
+
+
+class UnsettledWrite(LendlakeError):
+    """A refilled database table keeps holding more or fewer rows than were sent. Something else may write to it."""
