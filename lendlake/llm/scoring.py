@@ -2,7 +2,8 @@
 
 Both models grow with the corpus, so neither is broadcast. Documents are hashed into blocks of bounded size. Each block
 lists its distinct words and byte grams with their training counts; the sums of these lists are the models, and each
-block gets back the entries that it asked for. A symbol is listed once per block however frequent it is.
+block gets back the entries that it asked for. A symbol is listed once per block however frequent it is, and a row is
+in its block once however often it is repeated.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.batches import Ragged, coded, slices, spaced_words, utf8, within_rows
 from lendlake.llm.context_tree import code_lengths
 from lendlake.llm.corpus import texts_for_python
+from lendlake.operators.joins import all_but, lookup, only_in
 from lendlake.scratch import Scratch
 
 # No UTF-8 text holds this byte. It ends every text, and fills the context before its start.
@@ -27,7 +29,7 @@ _END_TOKEN = 0
 _MOST_DEPTH = 6
 # What a row weighs in a block beside its text.
 _ROW_BYTES = 64
-_SCORES = "doc_id long, trains boolean, n_tokens long, n_known long, unigram_log10 double, n_bytes long, bits double"
+_SCORES = "key string, n_tokens long, n_known long, unigram_log10 double, n_bytes long, bits double"
 
 
 def _tokens(texts: pa.Array) -> Ragged:
@@ -41,16 +43,33 @@ def _grams(texts: pa.Array, depth: int) -> Ragged:
     return within_rows((eight_bytes_at >> 8 * (7 - depth)).view(np.int64), offsets, depth + 1)
 
 
+def _distinct_blocks(texts: DataFrame, rows: DataFrame, block_bytes: int, scratch: Scratch) -> DataFrame:
+    """(key, text, weight, block) for each distinct row, where the weight is how often it counts in training.
+
+    Repeats are found from the keys in ``rows``, so only their own texts are shuffled to fold them.
+    """
+    repeats = scratch.table(rows.groupBy("key").count().where(F.col("count") > 1))
+    distinct = texts.withColumn("count", F.lit(1).cast("long"))
+    if not repeats.isEmpty():
+        folded = scratch.table(only_in(texts, repeats, "key").dropDuplicates(["key"]).join(repeats, "key"))
+        distinct = all_but(distinct, repeats, "key").unionByName(folded)
+
+    size = rows.agg(F.sum("size")).first()[0] or 0
+    block_count = max(math.ceil(size / block_bytes), 2 * texts.sparkSession.sparkContext.defaultParallelism)
+    weight, block = F.when(F.col("trains"), F.col("count")).otherwise(0), F.pmod(F.xxhash64("key"), F.lit(block_count))
+    return distinct.select("key", "text", weight.alias("weight"), block.alias("block"))
+
+
 def _block_vocabularies(blocks: DataFrame, depth: int) -> DataFrame:
     """(block, is_word, symbol, count) for every distinct symbol of a block, counted over its training texts."""
 
     def listed(block: pa.Table) -> pa.Table:
         parts = []
         for batch in slices(block.to_batches()):
-            trains = batch["trains"].to_numpy(zero_copy_only=False)
+            weights = batch["weight"].to_numpy().astype(float)
             for is_word, symbols in ((True, _tokens(batch["text"])), (False, _grams(batch["text"], depth))):
                 distinct, codes = coded(symbols.values)
-                counts = np.bincount(codes[np.repeat(trains, symbols.sizes)], minlength=len(distinct))
+                counts = np.bincount(codes, np.repeat(weights, symbols.sizes)).astype(np.int64)
                 parts.append(pa.table({"is_word": np.full(len(counts), is_word), "symbol": distinct, "n": counts}))
         sums = pa.concat_tables(parts).group_by(["is_word", "symbol"], use_threads=False).aggregate([("n", "sum")])
         return sums.rename_columns({"n_sum": "count"}).append_column("block", pa.repeat(block["block"][0], len(sums)))
@@ -68,7 +87,7 @@ def _score_blocks(blocks: DataFrame, entries: DataFrame, depth: int) -> DataFram
             (bits,) = grams.sums(coded_bytes, "value")
             columns = {"n_tokens": tokens.sizes, "n_known": known.astype(np.int64), "unigram_log10": unigram_log10}
             columns |= {"n_bytes": coded_bytes.sizes, "bits": bits}
-            parts.append(pa.table({"doc_id": batch["doc_id"], "trains": batch["trains"], **columns}))
+            parts.append(pa.table({"key": batch["key"], **columns}))
         return pa.concat_tables(parts)
 
     return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, _SCORES)
@@ -104,13 +123,14 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
     """
     if not 0 <= depth <= _MOST_DEPTH:
         raise ValueError(f"depth must be from 0 to {_MOST_DEPTH}.")
-    spark = docs.sparkSession
     texts = texts_for_python(docs, F.coalesce(trains, F.lit(False)).alias("trains"))
-    size = texts.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
-    block_count = max(math.ceil(size / block_bytes), 2 * spark.sparkContext.defaultParallelism)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(block_count)))
+    # The id is spelled out, so that rows with different ids never share a key, however many there are.
+    texts = texts.withColumn("key", F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", "trains"))))
+    size, serial = (F.octet_length("text") + _ROW_BYTES).alias("size"), F.monotonically_increasing_id().alias("serial")
 
-    with Scratch(spark, "scoring") as scratch:
+    with Scratch(docs.sparkSession, "scoring") as scratch:
+        rows = scratch.table(texts.select("doc_id", "trains", "key", size, serial))
+        blocks = _distinct_blocks(texts, rows, block_bytes, scratch)
         asked = scratch.table(_block_vocabularies(blocks, depth))
         counts = scratch.table(asked.groupBy("is_word", "symbol").agg(F.sum("count").alias("count")))
         words, grams = counts.where("is_word"), counts.where(~F.col("is_word"))
@@ -124,11 +144,12 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
         model = model.toDF("is_word", "symbol", "value", "known")
 
         entries = scratch.table(asked.drop("count").join(model, ["is_word", "symbol"]))
-        scores = _score_blocks(blocks, entries, depth).withColumns(
+        scored = scratch.table(_score_blocks(blocks, entries, depth))
+        scores = lookup(rows, scored, "key", spread_by="serial", how="inner").withColumns(
             {
                 "train_tokens": F.lit(tokens).cast("long"),
                 "bits_per_byte": F.col("bits") / F.col("n_bytes"),
                 "log10_probability": -F.col("bits") * math.log10(2),
             }
         )
-        return scratch.result(scores)
+        return scratch.result(scores.drop("key", "size", "serial"))

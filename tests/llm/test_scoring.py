@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.definitions import sql_definition
+from lendlake.llm import scoring
 from lendlake.llm.context_tree import code_lengths
 from lendlake.llm.queries import language_model_scores
 from lendlake.llm.scoring import score_texts
@@ -78,6 +79,23 @@ def test_odd_rows_without_any_training(spark):
     assert {(round(row.bits_per_byte, 6), row.n_known, row.unigram_log10) for row in rows} == {(8, 0, 0)}
 
 
+def test_a_much_repeated_row_counts_each_time_but_is_in_its_block_once(spark, as_if_huge, monkeypatch):
+    seated, score_blocks = [], scoring._score_blocks
+
+    def recording(blocks, *arguments):
+        seated.append(blocks.count())
+        return score_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(scoring, "_score_blocks", recording)
+    rows = [(1, "ab a", "en")] * 60 + [(1, "ab a", "de")] * 2 + [(None, "b", "en")] * 3 + [(2, "ba", "en")]
+    training = [text for _, text, lang in rows if lang == "en"]
+    scores = score_texts(documents(spark, rows), F.col("lang") == "en", depth=1).collect()
+    assert Counter((row.doc_id, row.trains) for row in scores) == Counter((n, lang == "en") for n, _, lang in rows)
+    bits = {doc_id: brute_force_bits(training, text, 1) for doc_id, text, _ in set(rows)}
+    assert all(row.bits == pytest.approx(bits[row.doc_id]) and row.train_tokens == 188 for row in scores)
+    assert seated == [4]
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert score_texts(documents(spark, []), F.lit(True)).collect() == []
 
