@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.alignment import MATCH, best_alignment
 from lendlake.llm.batches import plain_words, slices, word_ngrams
 from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
-from lendlake.operators.joins import lookup, only_in
+from lendlake.operators.joins import all_but, lookup, only_in
 from lendlake.scratch import Scratch
 
 _MOST_FILTER_WORDS = 2**22
@@ -91,9 +91,11 @@ class Decontaminator:
             return scratch.result(rows.select(*columns))
 
     def keep_clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
-        """The rows of ``docs``, with all their columns, for which :meth:`matches` finds no item."""
-        contaminated = self.matches(docs, items).select("row_key")
-        return unwrapped(wrapped(docs, row_key().alias("row_key")).join(contaminated, "row_key", "left_anti"))
+        """The rows of ``docs``, with all their columns, for which :meth:`matches` finds no item.
+
+        Few documents are contaminated, so the others are filtered where they are read instead of being shuffled.
+        """
+        return unwrapped(all_but(wrapped(docs, row_key().alias("row_key")), self.matches(docs, items), "row_key"))
 
     def _worded(self, items: DataFrame) -> DataFrame:
         n = self.seed_words
