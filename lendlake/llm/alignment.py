@@ -1,5 +1,6 @@
 """Smith-Waterman local alignment of word sequences, for use inside tasks."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -49,14 +50,25 @@ def passages(diagonals: np.ndarray, item_words: int) -> list[tuple[int, int]]:
     return [(max(int(run[0]) - margin, 0), int(run[-1]) + item_words + margin) for run in runs]
 
 
-def best_alignment(item: np.ndarray, text: np.ndarray, diagonals: np.ndarray, least_score: float) -> Alignment | None:
-    """The best alignment near any seed, if it reaches ``least_score``. Of equal ones, that of the earliest passage."""
+def best_alignment(
+    item: np.ndarray,
+    text: np.ndarray,
+    diagonals: np.ndarray,
+    least_score: float,
+    accepts: Callable[[np.ndarray], bool] = lambda aligned: True,
+) -> Alignment | None:
+    """The best alignment near any seed, if it reaches ``least_score``. Of equal ones, that of the earliest passage.
+
+    :param accepts: whether an alignment counts, given the words of the text that it spans.
+    """
+    if not len(diagonals):
+        return None
     best, item_words = None, item.tolist()
     for start, end in passages(diagonals, len(item)):
         present = set(text[start:end].tolist())
         if MATCH * sum(word in present for word in item_words) < least_score:
             continue
         found = align(item, text[start:end])
-        if found.score >= least_score:
+        if found.score >= least_score and accepts(text[start + found.start : start + found.end]):
             best, least_score = Alignment(found.score, start + found.start, start + found.end), found.score + 1
     return best

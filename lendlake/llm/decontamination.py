@@ -1,8 +1,9 @@
 """Benchmark decontamination by rare n-gram seeds and Smith-Waterman alignment.
 
-1. Each test item contributes its rarer n-grams as seeds.
+1. Each test item contributes its rarer n-grams as seeds, and those of the text that it shares with many others.
 2. Every n-gram of every document is tried against a Bloom filter of the seeds, and those that pass join them.
 3. The passages around the hits are aligned with their items, which tolerates replaced, added and dropped words.
+4. A passage that holds only much-shared text is a template or a leak, according to how much of the item it covers.
 
 Only the filter, whose size is bounded, goes to every task, so the benchmark may be of any size.
 """
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.alignment import MATCH, best_alignment
-from lendlake.llm.batches import plain_words, slices, word_ngrams
+from lendlake.llm.alignment import MATCH, Alignment, best_alignment
+from lendlake.llm.batches import ngram_hashes, plain_words, slices, word_ngrams
 from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
 from lendlake.operators.joins import all_but, lookup, only_in
 from lendlake.scratch import Scratch
@@ -44,6 +45,23 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     return bloom
 
 
+def _best_copy(text: np.ndarray, suspect: dict, n: int) -> Alignment | None:
+    """The best alignment that is near one of the item's own seeds, or holds enough of its shared text."""
+    item, least_score = np.array(suspect["words"]), suspect["least_score"]
+
+    def exceeds_template(aligned: np.ndarray) -> bool:
+        places, held = np.array(suspect["shared_places"]), ngram_hashes(aligned, n)
+        shared = ngram_hashes(item, n)[places]
+        sides = places[np.isin(shared, held)], np.flatnonzero(np.isin(held, shared))
+        return all(len(np.unique(starts[:, None] + np.arange(n))) >= suspect["least_cover"] for starts in sides)
+
+    copies = (
+        best_alignment(item, text, np.array(suspect["diagonals"]), least_score),
+        best_alignment(item, text, np.array(suspect["shared_diagonals"]), least_score, exceeds_template),
+    )
+    return max(filter(None, copies), key=lambda copy: (copy.score, -copy.start), default=None)
+
+
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds copies of test items in documents.
@@ -51,9 +69,12 @@ class Decontaminator:
     A passage is a copy if it aligns as well as ``least_share`` of the item would verbatim. Yet it needs the worth of
     ``least_words`` words, or of the whole item if that is shorter, and the worth of ``sure_words`` always suffices.
 
+    The one exception is a template: a passage that has only shared n-grams in common with the item, and in which these
+    cover less than ``shared_share`` of the item's words and fewer than ``sure_shared_words``.
+
     :param seed_share: the part of each item's n-grams, from the rarest, that serve as seeds.
-    :param template_items: an n-gram of more distinct items than this is part of a template. It is a seed only for items
-        that have nothing rarer.
+    :param template_items: an n-gram of more distinct items than this is shared, except in items that have nothing
+        rarer. All other n-grams of an item are its own.
     :param block_words: a document meets its suspected items in blocks of this many words and hits, and one more item.
         That bounds the size of a row, and never changes the result.
     """
@@ -65,6 +86,8 @@ class Decontaminator:
     least_words: int = 8
     sure_words: int = 13
     block_words: int = 100_000
+    shared_share: float = 2 / 3
+    sure_shared_words: int = 40
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """One row per document of ``docs`` (doc_id, text) and item of ``items`` (item_id, text) that it holds.
@@ -109,8 +132,10 @@ class Decontaminator:
         return items.mapInArrow(split, "item long, words array<long>, ngrams array<long>")
 
     def _seeds(self, worded: DataFrame, scratch: Scratch) -> DataFrame:
-        """(seed, item, item_place). An n-gram is the rarer the fewer items hold it, and then the rarer its words are.
+        """(seed, item, item_place, shared, least_cover).
 
+        An n-gram is the rarer the fewer items hold it, and then the rarer its words are.
+        Where all the shared text of an item is only a template, every copy holds an own n-gram, so those suffice.
         Rarity is measured in the benchmark. In the corpus, the items that leaked most would look the least rare.
         """
         cells = F.posexplode(F.arrays_zip("words", "ngrams")).alias("item_place", "cell")
@@ -126,16 +151,24 @@ class Decontaminator:
         weight = F.sum("word_weight").over(of_item.orderBy("item_place").rowsBetween(0, self.seed_words - 1))
         is_rare = F.percent_rank().over(of_item.orderBy("holders", "weight")) <= self.seed_share
         is_own = F.col("holders") <= F.greatest(F.lit(self.template_items), F.min("holders").over(of_item))
+        in_shared = F.bool_or("shared").over(of_item.orderBy("item_place").rowsBetween(1 - self.seed_words, 0))
+        least_cover = F.least(F.count("*").over(of_item) * self.shared_share, F.lit(self.sure_shared_words))
         return (
-            rated.withColumn("weight", F.round(weight, 9))
+            rated.withColumns({"weight": F.round(weight, 9), "shared": ~is_own, "least_cover": least_cover})
+            .withColumn("in_shared", in_shared)
+            .withColumn("exceeds_template", F.count_if("in_shared").over(of_item) >= F.col("least_cover"))
             .where(F.col("seed").isNotNull())
-            .withColumn("chosen", is_rare & is_own)
+            .withColumn("chosen", F.when(F.col("shared"), F.col("exceeds_template")).otherwise(is_rare))
             .where("chosen")
-            .select("seed", "item", "item_place")
+            .select("seed", "item", "item_place", "shared", "least_cover")
         )
 
     def _candidates(self, texts: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-        """(row_key, item, diagonals): the places in a document at which its seeds suggest that an item starts."""
+        """(row_key, item, least_cover, diagonals, shared_diagonals, shared_places).
+
+        Diagonals are the places in a document at which own or shared seeds suggest that an item starts, and
+        ``shared_places`` are those of the shared seeds in the item. Hits too few for more than a template give no row.
+        """
         n, bloom = self.seed_words, texts.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
 
         def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,10 +182,16 @@ class Decontaminator:
 
         hits = scratch.table(texts.select("row_key", "text").mapInArrow(sift, "row_key long, seed long, place long"))
         bloom.unpersist()
+        shared, diagonal = F.col("shared"), F.col("place") - F.col("item_place")
         return (
             lookup(hits, seeds, "seed", spread_by="row_key", how="inner")
-            .groupBy("row_key", "item")
-            .agg(F.collect_set(F.col("place") - F.col("item_place")).alias("diagonals"))
+            .groupBy("row_key", "item", "least_cover")
+            .agg(
+                F.collect_set(F.when(~shared, diagonal)).alias("diagonals"),
+                F.collect_set(F.when(shared, diagonal)).alias("shared_diagonals"),
+                F.collect_set(F.when(shared, F.col("item_place"))).alias("shared_places"),
+            )
+            .where((F.size("diagonals") > 0) | (F.size("shared_places") * n >= F.col("least_cover")))
         )
 
     def _least_score(self, item_words: Column) -> Column:
@@ -161,8 +200,9 @@ class Decontaminator:
 
     def _suspects(self, candidates: DataFrame, worded: DataFrame) -> DataFrame:
         """(row_key, suspects): one row for each block of the items that a document is to be aligned with."""
-        suspect = F.struct("item", "words", "diagonals", self._least_score(F.size("words")).alias("least_score"))
-        so_far = F.sum(F.size("words") + F.size("diagonals")).over(Window.partitionBy("row_key").orderBy("item"))
+        arrays = ("words", "diagonals", "shared_diagonals", "shared_places")
+        suspect = F.struct("item", *arrays, "least_cover", self._least_score(F.size("words")).alias("least_score"))
+        so_far = F.sum(sum(map(F.size, arrays))).over(Window.partitionBy("row_key").orderBy("item"))
         return (
             lookup(candidates, worded.select("item", "words"), "item", spread_by="row_key", how="inner")
             .withColumn("block", F.floor(so_far / self.block_words))
@@ -172,13 +212,16 @@ class Decontaminator:
         )
 
     def _aligned(self, texts: DataFrame, candidates: DataFrame, worded: DataFrame) -> DataFrame:
+        n = self.seed_words
+
         def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 rows = []
                 for text, row in zip(plain_words(batch["text"]).rows(), batch.drop_columns("text").to_pylist()):
-                    for item, words, diagonals, least_score in (suspect.values() for suspect in row["suspects"]):
-                        if found := best_alignment(np.array(words), text, np.array(diagonals), least_score):
-                            rows.append(dict(zip(_ALIGNMENTS.names, (row["row_key"], row["doc_id"], item, *found))))
+                    for suspect in row["suspects"]:
+                        if found := _best_copy(text, suspect, n):
+                            values = (row["row_key"], row["doc_id"], suspect["item"], *found)
+                            rows.append(dict(zip(_ALIGNMENTS.names, values)))
                 yield pa.RecordBatch.from_pylist(rows, _ALIGNMENTS)
 
         suspects = self._suspects(candidates, worded)

@@ -58,6 +58,21 @@ def test_a_template_alone_is_no_leak_but_a_much_copied_item_is(spark):
     assert sorted(row[:2] + row[3:6] for row in found) == [(n, 4, 1.0, 1, 26) for n in range(1, 200)]
 
 
+def test_a_passage_is_a_leak_however_many_items_share_it(spark, at_any_size):
+    rng = random.Random(15)
+    few, many, problem, template = (invented_words(rng, size) for size in (120, 120, 24, 15))
+    families = ((few, 16, 10), (many, 17, 10), (problem, 40, 2), (template, 20, 10))
+    items = [shared + invented_words(rng, own) for shared, count, own in families for _ in range(count)]
+    reworded = [word if place % 5 else "other" for place, word in enumerate(many)]
+    leaks, harmless = [few, many, reworded, many[30:80], problem, items[20]], [template, many[:5]]
+    texts = [invented_words(rng, 10) + insert + invented_words(rng, 10) for insert in leaks + harmless]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = Decontaminator().matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    scores = {(d, i): smith_waterman(item, texts[d]) for d in range(len(leaks)) for i, item in enumerate(items)}
+    assert len(found) == 16 + 4 * 17 + 40
+    assert {(row.doc_id, row.item_id): row.score for row in found} == {at: s for at, s in scores.items() if s >= 26}
+
+
 def test_a_dump_of_the_whole_benchmark_is_aligned_in_bounded_blocks(spark, monkeypatch):
     rng, blocks, suspects_of = random.Random(14), [], Decontaminator._suspects
 
