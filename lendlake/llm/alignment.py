@@ -50,6 +50,13 @@ def passages(diagonals: np.ndarray, item_words: int) -> list[tuple[int, int]]:
     return [(max(int(run[0]) - margin, 0), int(run[-1]) + item_words + margin) for run in runs]
 
 
+def score_bound(item_words: set[int], passage: list[int]) -> int:
+    """A score that no alignment exceeds: that of the best stretch if every word which the item has were a match."""
+    miss = max(MISMATCH, GAP)
+    totals = np.cumsum([0, *(MATCH if word in item_words else miss for word in passage)])
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def best_alignment(
     item: np.ndarray,
     text: np.ndarray,
@@ -65,9 +72,12 @@ def best_alignment(
         return None
     best, item_words = None, item.tolist()
     for start, end in passages(diagonals, len(item)):
-        present = set(text[start:end].tolist())
+        passage = text[start:end].tolist()
+        present = set(passage)
         if MATCH * sum(word in present for word in item_words) < least_score:
             continue
+        if score_bound(set(item_words), passage) < least_score:
+            continue
         found = align(item, text[start:end])
         if found.score >= least_score and accepts(text[start + found.start : start + found.end]):
             best, least_score = Alignment(found.score, start + found.start, start + found.end), found.score + 1

@@ -1,6 +1,6 @@
-"""Benchmark decontamination by rare n-gram seeds and Smith-Waterman alignment.
+"""Benchmark decontamination by n-gram seeds and Smith-Waterman alignment.
 
-1. Each test item contributes its rarer n-grams as seeds, and those of the text that it shares with many others.
+1. Each test item contributes its n-grams as seeds: all its rare ones, and those that it shares with many others.
 2. Every n-gram of every document is tried against a Bloom filter of the seeds, and those that pass join them.
 3. The passages around the hits are aligned with their items, which tolerates replaced, added and dropped words.
 4. A passage that holds only much-shared text is a template or a leak, according to how much of the item it covers.
@@ -72,7 +72,6 @@ class Decontaminator:
     The one exception is a template: a passage that has only shared n-grams in common with the item, and in which these
     cover less than ``shared_share`` of the item's words and fewer than ``sure_shared_words``.
 
-    :param seed_share: the part of each item's n-grams, from the rarest, that serve as seeds.
     :param template_items: an n-gram of more distinct items than this is shared, except in items that have nothing
         rarer. All other n-grams of an item are its own.
     :param block_words: a document meets its suspected items in blocks of this many words and hits, and one more item.
@@ -80,7 +79,6 @@ class Decontaminator:
     """
 
     seed_words: int = 3
-    seed_share: float = 0.75
     template_items: int = 16
     least_share: float = 0.5
     least_words: int = 8
@@ -132,34 +130,25 @@ class Decontaminator:
         return items.mapInArrow(split, "item long, words array<long>, ngrams array<long>")
 
     def _seeds(self, worded: DataFrame, scratch: Scratch) -> DataFrame:
-        """(seed, item, item_place, shared, least_cover).
+        """(seed, item, item_place, shared, least_cover) for the n-grams of every item.
 
-        An n-gram is the rarer the fewer items hold it, and then the rarer its words are.
         Where all the shared text of an item is only a template, every copy holds an own n-gram, so those suffice.
-        Rarity is measured in the benchmark. In the corpus, the items that leaked most would look the least rare.
+        Sharing is measured in the benchmark. In the corpus, the items that leaked most would look like templates.
         """
-        cells = F.posexplode(F.arrays_zip("words", "ngrams")).alias("item_place", "cell")
-        places = worded.select("item", cells).select(
-            "item", "item_place", F.col("cell.words").alias("word"), F.col("cell.ngrams").alias("seed")
-        )
-        words = scratch.table(places.groupBy("word").agg(F.log(F.count("*")).alias("word_weight")))
+        least_cover = F.least(F.size("words") * self.shared_share, F.lit(self.sure_shared_words)).alias("least_cover")
+        places = worded.select("item", least_cover, F.posexplode("ngrams").alias("item_place", "seed"))
         ngrams = scratch.table(places.groupBy("seed").agg(F.count_distinct("item").alias("holders")))
-        rated = lookup(places, words, "word", spread_by="item")
-        rated = lookup(rated, ngrams, "seed", spread_by="item", skew_of=places)
 
         of_item = Window.partitionBy("item")
-        weight = F.sum("word_weight").over(of_item.orderBy("item_place").rowsBetween(0, self.seed_words - 1))
-        is_rare = F.percent_rank().over(of_item.orderBy("holders", "weight")) <= self.seed_share
-        is_own = F.col("holders") <= F.greatest(F.lit(self.template_items), F.min("holders").over(of_item))
-        in_shared = F.bool_or("shared").over(of_item.orderBy("item_place").rowsBetween(1 - self.seed_words, 0))
-        least_cover = F.least(F.count("*").over(of_item) * self.shared_share, F.lit(self.sure_shared_words))
+        shared = F.col("holders") > F.greatest(F.lit(self.template_items), F.min("holders").over(of_item))
+        of_kind = Window.partitionBy("item", "shared")
+        step = F.col("item_place") - F.lag("item_place").over(of_kind.orderBy("item_place"))
         return (
-            rated.withColumns({"weight": F.round(weight, 9), "shared": ~is_own, "least_cover": least_cover})
-            .withColumn("in_shared", in_shared)
-            .withColumn("exceeds_template", F.count_if("in_shared").over(of_item) >= F.col("least_cover"))
-            .where(F.col("seed").isNotNull())
-            .withColumn("chosen", F.when(F.col("shared"), F.col("exceeds_template")).otherwise(is_rare))
-            .where("chosen")
+            lookup(places, ngrams, "seed", spread_by="item")
+            .withColumn("shared", shared)
+            .withColumn("new_words", F.least(step, F.lit(self.seed_words)))
+            .withColumn("cover", F.sum("new_words").over(of_kind))
+            .where(~F.col("shared") | (F.col("cover") >= F.col("least_cover")))
             .select("seed", "item", "item_place", "shared", "least_cover")
         )
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lendlake.llm.alignment import align
+from lendlake.llm.alignment import align, score_bound
 from lendlake.llm.decontamination import Decontaminator
 from lendlake.llm.queries import benchmark_contamination
 from lendlake.runtime import small_frame
@@ -34,6 +34,7 @@ def benchmark(spark, rows):
 def test_alignment_equals_the_plain_recurrence(item, passage):
     found = align(np.array(item), np.array(passage))
     assert found.score == smith_waterman(item, passage) == smith_waterman(item, passage[found.start : found.end])
+    assert found.score <= score_bound(set(item), passage)
 
 
 def test_edited_copies_are_found_as_by_aligning_everything(spark, at_any_size):
@@ -73,6 +74,18 @@ def test_a_passage_is_a_leak_however_many_items_share_it(spark, at_any_size):
     assert {(row.doc_id, row.item_id): row.score for row in found} == {at: s for at, s in scores.items() if s >= 26}
 
 
+def test_every_stretch_of_a_long_item_is_found(spark):
+    rng = random.Random(16)
+    passage = invented_words(rng, 40)
+    items = [passage + invented_words(rng, 130) for _ in range(2)]
+    texts = [passage, *(items[0][start : start + 13] for start in range(158))]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = Decontaminator().matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    scores = {(d, i): smith_waterman(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert len({row.doc_id for row in found}) == len(texts)
+    assert {(row.doc_id, row.item_id): row.score for row in found} == {at: s for at, s in scores.items() if s >= 26}
+
+
 def test_a_dump_of_the_whole_benchmark_is_aligned_in_bounded_blocks(spark, monkeypatch):
     rng, blocks, suspects_of = random.Random(14), [], Decontaminator._suspects
 
