@@ -1,7 +1,8 @@
 """Secret scans by character Markov models, on built-in functions alone.
 
 Signatures find the secrets that have a known form. Any other long token is scored by two first-order Markov chains,
-one of random strings and one of ordinary identifiers, and is a secret if the first explains it much better.
+one of random strings and one of ordinary identifiers, and is a secret if the first explains it much better. A token that
+is ordinary as a whole, such as a path, is searched for random stretches between its separators.
 Training shuffles only transition counts, and scanning shuffles nothing.
 """
 
@@ -40,6 +41,7 @@ RANDOM_KIND = "random"
 _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+", "/", "_-")
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 _TOKEN_CHARACTERS = "A-Za-z0-9+/_-"
+_SEPARATOR = "[/_-]"
 _CODES = 128
 # This much of each estimate comes from character classes, so that a word of an unknown language still looks like one.
 _CLASS_WEIGHT = 0.25
@@ -84,9 +86,51 @@ class SecretModel(NamedTuple):
         bits = constant(self.bits, "array<double>")
         return F.aggregate(_transitions(token), F.lit(0.0), lambda total, transition: total + bits[transition])
 
+    def _suffices(self, bits: Column, length: Column) -> Column:
+        return bits >= F.greatest(F.lit(self.least_bits), length * self.least_bits_per_character)
+
     def is_random(self, token: Column) -> Column:
-        needed = F.greatest(F.lit(self.least_bits), F.length(token) * self.least_bits_per_character)
-        return self.evidence(token) >= needed
+        return self._suffices(self.evidence(token), F.length(token))
+
+    def random_stretches(self, token: Column) -> Column:
+        """(start, end) of the token if it is random, and otherwise of each run of its parts that is.
+
+        Parts lie between ``/``, ``_`` and ``-``. As in the search for a largest sum, a run starts anew once it falls
+        short of the bits for its length. A found stretch grows over all later parts that together have those bits.
+        """
+
+        def stretch(start: Column, end: Column) -> Column:
+            return F.struct(start.alias("start"), end.alias("end"))
+
+        def state(*fields: Column) -> Column:
+            names = ("found", "next_start", "run_start", "run_bits", "bits_since_found")
+            return F.struct(*(field.alias(name) for field, name in zip(fields, names)))
+
+        def scored(part: Column) -> Column:
+            bits = F.when(F.length(part) > 1, self.evidence(part)).otherwise(no_bits)
+            return F.struct(F.length(part).alias("length"), bits.alias("bits"))
+
+        def step(before: Column, part: Column) -> Column:
+            found, place = before["found"], before["next_start"]
+            goes_on = before["run_bits"] > (place - before["run_start"]) * self.least_bits_per_character
+            start, end = F.when(goes_on, before["run_start"]).otherwise(place), place + part["length"]
+            bits = F.when(goes_on, before["run_bits"]).otherwise(no_bits) + part["bits"]
+            last, since_last = F.try_element_at(found, F.lit(-1)), before["bits_since_found"] + part["bits"]
+
+            def closed(earlier: Column, stretch_start: Column) -> Column:
+                return state(F.array_append(earlier, stretch(stretch_start, end)), end + 1, end + 1, no_bits, no_bits)
+
+            grows = since_last >= (end - last["end"]) * self.least_bits_per_character
+            return (
+                F.when(grows, closed(F.slice(found, 1, F.size(found) - 1), last["start"]))
+                .when((end - start >= self.least_length) & self._suffices(bits, end - start), closed(found, start))
+                .otherwise(state(found, end + 1, start, bits, since_last))
+            )
+
+        no_bits, whole = F.lit(0.0), F.array(stretch(F.lit(0), F.length(token)))
+        first = state(F.array().cast("array<struct<start: int, end: int>>"), F.lit(0), F.lit(0), no_bits, no_bits)
+        by_parts = F.aggregate(F.transform(F.split(token, _SEPARATOR), scored), first, step)["found"]
+        return F.when(self.is_random(token), whole).otherwise(by_parts)
 
 
 def train_secret_model(samples: DataFrame) -> SecretModel:
@@ -125,16 +169,21 @@ def _signature_spans(text: Column, signature: Signature, order: int) -> Column:
 
 
 def _random_spans(text: Column, model: SecretModel, order: int) -> Column:
+    def within(token: Column) -> Column:
+        def placed(stretch: Column) -> Column:
+            return _span(token["start"] + stretch["start"], token["start"] + stretch["end"], order, RANDOM_KIND)
+
+        return F.transform(model.random_stretches(token["text"]), placed)
+
     tokens = matches(text, F.lit(f"[{_TOKEN_CHARACTERS}]{{{model.least_length},}}"))
-    random = F.filter(tokens, lambda token: model.is_random(token["text"]))
-    return F.transform(random, lambda token: _span(token["start"], token["end"], order, RANDOM_KIND))
+    return F.flatten(F.transform(tokens, within))
 
 
 def secret_spans(text: Column, model: SecretModel, signatures: Sequence[Signature] = SIGNATURES) -> Column:
     """The secrets of a text as (kind, start, end), in code points from 0 with the end exclusive.
 
     They are sorted by start, then in the order of the signatures. Each signature is matched on its own, so their spans
-    can overlap. A random token is listed unless it lies within a signature's span.
+    can overlap. A random stretch is listed unless it lies within a signature's span.
     """
 
     def listed(spans: Column) -> Column:
@@ -190,11 +239,14 @@ def redact_secrets(
 
     A column ``n_chars``, if there is one, follows the new text. Rows without a secret are left exactly as they are.
     """
-    masked = let(whole_text(), lambda text: _masked(text, secret_spans(text, model, signatures), mask))
+    # Spark resolves nested lambdas in a bounded number of passes for each select, so the steps are kept apart.
+    texts = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    scanned = texts.withColumn("secrets", secret_spans(F.col("text"), model, signatures))
+    masked = _masked(F.col("text"), F.col("secrets"), mask)
     changes = {"text": F.col("masked"), "n_chars": F.length("masked")}
 
     def column(field: StructField) -> Column:
         old, new = F.col("row")[field.name], changes.get(field.name)
         return (old if new is None else F.coalesce(new.cast(field.dataType), old)).alias(field.name)
 
-    return docs.select(F.struct("*").alias("row"), masked.alias("masked")).select(*map(column, docs.schema))
+    return scanned.select("row", masked.alias("masked")).select(*map(column, docs.schema))
