@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.corpus import read_table
 from lendlake.llm.decontamination import Decontaminator
 from lendlake.llm.jaccard import JaccardJoin
-from lendlake.llm.language import keep_known_languages, train_prototypes
+from lendlake.llm.language import keep_known_languages, learn_thresholds, train_prototypes
 from lendlake.llm.packing import cut_pieces, pack_pieces
 from lendlake.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS
 from lendlake.llm.secret_samples import labelled_samples
@@ -29,7 +29,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document whose own ``lang`` is null is judged like any other, but not learned from.
     """
-    return keep_known_languages(docs, train_prototypes(docs))
+    prototypes = train_prototypes(docs)
+    return keep_known_languages(docs, prototypes, thresholds=learn_thresholds(docs, prototypes))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ are whole numbers, so sums are exact and no result depends on how the rows are p
 
 import unicodedata
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from lendlake.errors import InputError
 from lendlake.llm.batches import Ragged, coded, counted, mix, offsets_of, slices, within_rows
 from lendlake.llm.corpus import texts_for_python, use_small_batches, whole_text
+from lendlake.llm.expressions import constant, let
 
 UNDETERMINED = "und"
 
@@ -30,6 +32,9 @@ _CODE_POINT_BITS = 21
 _GAP = ord(" ")
 _TRIGRAMS_AT_ONCE = 512
 _TEXTS_AT_ONCE = 512
+_BANDS = 3 * _CODE_POINT_BITS + 1
+# With fewer texts, each is so much of its language's prototype that its cosine says little about unseen ones.
+_LEAST_LANGUAGE_TEXTS = 30
 
 
 class Tally(NamedTuple):
@@ -182,15 +187,68 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return verdicts.select("doc_id", "nearest.*")
 
 
-def keep_known_languages(docs: DataFrame, prototypes: Prototypes, least_score: float = 0.1) -> DataFrame:
+def _length_band(text: Column) -> Column:
+    """The number of binary digits in the count of a text's distinct trigrams, which repeating a line does not raise."""
+
+    def bands(texts: pa.Array) -> pa.Array:
+        return pa.array([len(counted(row)[0]).bit_length() for row in _trigrams(texts).rows()], pa.int32())
+
+    @F.arrow_udf("int")
+    def band(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([bands(piece["text"]) for piece in slices([pa.record_batch({"text": texts})])])
+
+    return band(text)
+
+
+def learn_thresholds(labelled: DataFrame, prototypes: Prototypes, share: float = 0.4) -> dict[str, list[float]]:
+    """For each language and length band, ``share`` of the median cosine of its labelled texts.
+
+    Cosines rise with length, so no band asks less than a shorter one, even if it holds only junk. Bands without a text
+    are interpolated. Repeated texts count once, those nearer to another language than their label not at all, and a
+    language with few texts gets no thresholds.
+    """
+    use_small_batches(labelled.sparkSession)
+    nearest, band = language_of(whole_text(), prototypes).alias("nearest"), _length_band(whole_text()).alias("band")
+    confirmed = F.when(F.col("lang") == F.col("nearest.lang_pred"), F.col("lang")).alias("lang")
+    rows = (
+        labelled.where(F.col("lang").isNotNull())
+        .select(F.col("lang").cast("string"), nearest, band)
+        .select(confirmed, "band", "nearest.score")
+        .distinct()
+        .groupBy("lang", "band")
+        .agg(F.median(F.round("score", 3)), F.count("*"))
+        .collect()
+    )
+    thresholds = {}
+    for language, of_language in groupby(sorted(row for row in rows if row.lang is not None), lambda row: row.lang):
+        _, bands, medians, texts = zip(*of_language)
+        if sum(texts) >= _LEAST_LANGUAGE_TEXTS:
+            typical = np.interp(np.arange(_BANDS), (-1, *bands), np.maximum.accumulate((0, *medians)))
+            thresholds[language] = (share * typical).tolist()
+    return thresholds
+
+
+def keep_known_languages(
+    docs: DataFrame, prototypes: Prototypes, least_score: float = 0.1, thresholds: dict[str, list[float]] | None = None
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text is at least this close to some language.
 
     Texts that are null or have no letter always go. If no language was learned, no other text can be judged, so all
     others stay.
+
+    :param thresholds: from :func:`learn_thresholds`. A text must also reach that of its nearest language and its
+        length, which drops unlearned languages and random letters in a learned script.
     """
     if not 0 < least_score <= 1:
         raise ValueError("least_score must be above 0 and at most 1.")
     if not prototypes.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
     use_small_batches(docs.sparkSession)
-    return docs.where(language_of(whole_text(), prototypes)["score"] >= least_score)
+    by_language = constant(thresholds or {}, "map<string, array<double>>")
+
+    def is_close(text: Column) -> Column:
+        learned = F.try_element_at(by_language, text["nearest"]["lang_pred"])[text["band"]]
+        return text["nearest"]["score"] >= F.greatest(F.lit(least_score), learned)
+
+    nearest, band = language_of(whole_text(), prototypes), _length_band(whole_text()) if thresholds else F.lit(0)
+    return docs.where(let(F.struct(nearest.alias("nearest"), band.alias("band")), is_close))

@@ -1,5 +1,7 @@
 """The key and the test question here are made up."""
 
+import random
+import string
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +66,23 @@ def test_every_stage_takes_effect_and_a_restart_repeats_none(spark, tables, tmp_
     assert corpus_pipeline.run_into(spark, folder, output).count() == len(pieces)
 
 
+def test_an_unlearned_language_in_a_learned_script_is_dropped(spark, sample, sample_documents):
+    # The Finnish sentences and the random letters are made up for the test.
+    finnish = (
+        "Tänään on kaunis ilma ja lapset leikkivät puutarhassa ystäviensä kanssa."
+        " Huomenna menemme yhdessä järvelle uimaan ja kalastamaan."
+    )
+    noise = "".join(random.Random(6).choices(string.ascii_lowercase + " " * 5, k=5_000))
+    known = [(doc_id, row["text"], row["lang"]) for doc_id, row in sample_documents.items()]
+    prose = {doc_id: text for doc_id, text, _ in known if len(set(text.split())) >= 20}
+    strangers = [(-1, finnish, None), (-2, noise, None), (-3, finnish, "en"), (-4, noise, "en")]
+    repetitive = (-5, f"{prose[min(prose)][:100]} " * 500, None)
+    docs = documents(spark, [*known, *strangers, repetitive])
+    kept = {row.doc_id for row in corpus_pipeline.language_id(spark, docs, sample).select("doc_id").collect()}
+    assert sorted(doc_id for doc_id in kept if doc_id < 0) == [-5]
+    assert kept >= prose.keys() and len(kept) >= 0.995 * len(known)
+
+
 def test_an_empty_table_passes_and_leaves_no_scratch_tables(spark, tables):
     scratch = Path(shared_folder(spark).removeprefix("file:"))
     before = set(scratch.glob("lendlake/*"))
