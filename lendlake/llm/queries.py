@@ -106,8 +106,11 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The group of each document, where documents link if their 5-word shingles have a Jaccard similarity of 0.8."""
-    return JaccardJoin().groups(read_table(spark, sf_dir, "documents")).drop("row_key")
+    """The group of each document, where documents link if their 5-word shingles have a Jaccard similarity of 0.8.
+
+    ``n_links`` is the number of other documents that it is directly linked with.
+    """
+    return JaccardJoin().groups(read_table(spark, sf_dir, "documents"), count_links=True).drop("row_key")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

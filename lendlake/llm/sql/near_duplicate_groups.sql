@@ -18,5 +18,6 @@ reach(doc_id, reached) AS (
 )
 SELECT doc_id,
        (SELECT count(*) FROM shingled WHERE shingled.doc_id = reach.doc_id) AS n_shingles,
-       min(reached) AS component_id
+       min(reached) AS component_id,
+       (SELECT count(*) FROM links WHERE one = reach.doc_id AND other <> one) AS n_links
 FROM reach GROUP BY doc_id

@@ -103,5 +103,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert len(names) == 343 and len(set(names.values())) == 3 and all(names[a] == names[b] for a, b in edges)
 
 
+def test_query_counts_the_links_of_each_document(spark, tmp_path):
+    words = invented_words(random.Random(17), 64)
+    texts = [" ".join(words[start : start + 54]) for start in (0, 0, 5, 10)] + ["alone", ""]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert sorted(map(tuple, near_duplicate_groups(spark, str(tmp_path)).collect())) == brute_force(texts)
+
+
 def test_query_matches_its_definition(spark, sample):
     assert_columns_match_sql(near_duplicate_groups(spark, sample), sql_definition(near_duplicate_groups), sample)
