@@ -5,8 +5,9 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -41,6 +42,27 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions and stream starts of a block, and then put back what the caller had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads keyed work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether tasks run inside the session's own process rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

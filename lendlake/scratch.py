@@ -1,26 +1,14 @@
 """Intermediate tables of one job, kept where they outlive any executor."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.runtime import checkpoint, scratch_folder
+from lendlake.runtime import checkpoint, scratch_folder, session_settings
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of an action as soon as it ends, rather than at some garbage collection."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+# Spark then frees the shuffle files of an action as soon as it ends, rather than at some garbage collection.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class Scratch:
@@ -46,14 +34,14 @@ class Scratch:
         """An unused path in the folder."""
         return f"{self._folder}/{next(self._numbers)}"
 
-    def table(self, frame: DataFrame) -> DataFrame:
+    def table(self, frame: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``frame`` once. The table can be read until the block ends."""
         path = self.path()
-        with _dropping_shuffle_files(self._spark):
-            frame.write.parquet(path)
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+            frame.write.parquet(path, partitionBy=partition_by or None)
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def result(self, frame: DataFrame) -> DataFrame:
         """Compute ``frame`` into a checkpoint, which can still be read after the block."""
-        with _dropping_shuffle_files(self._spark):
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
             return checkpoint(frame)

@@ -30,13 +30,13 @@ def declared_constraints(table: Table) -> dict[str, str]:
     return {f"lendlake.{kind}": ", ".join(items) for kind, items in declared.items() if items}
 
 
-def _quoted(text: str) -> str:
+def sql_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _location(release: Release, stored: StoredTable) -> str:
-    """A path, or a glob over the table's folders."""
-    folders = [folder.removeprefix(f"{release.location}/") for folder in stored.folders]
+def table_location(release: Release, folders: list[str]) -> str:
+    """A path, or a glob over several folders."""
+    folders = [folder.removeprefix(f"{release.location}/") for folder in folders]
     return f"{release.location}/{folders[0] if len(folders) == 1 else '{' + ','.join(folders) + '}'}"
 
 
@@ -54,15 +54,15 @@ def register_tables(release: Release, prefix: str = "") -> None:
     """
     spark = release.spark
     for namespace in sorted({table.namespace for table in tables.WAREHOUSE}):
-        location = _quoted(f"{release.location}/_namespaces/{namespace}")
+        location = sql_literal(f"{release.location}/_namespaces/{namespace}")
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{namespace}` LOCATION {location}")
     for table in tables.WAREHOUSE:
         name, stored = catalog_name(table, prefix), release.stored(table.path)
-        properties = ", ".join(f"{_quoted(key)} = {_quoted(text)}" for key, text in declared_constraints(table).items())
+        properties = ", ".join(" = ".join(map(sql_literal, item)) for item in declared_constraints(table).items())
         _forget(spark, name)
         spark.sql(
             f"CREATE TABLE {name} ({stored.schema}) USING parquet "
-            f"LOCATION {_quoted(_location(release, stored))} TBLPROPERTIES ({properties})"
+            f"LOCATION {sql_literal(table_location(release, stored.folders))} TBLPROPERTIES ({properties})"
         )
 
 
@@ -82,7 +82,7 @@ class Bucketing:
         release.spark.sql(
             f"CREATE TABLE {name} ({stored.schema}) USING parquet "
             f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS "
-            f"LOCATION {_quoted(_location(release, stored))}"
+            f"LOCATION {sql_literal(table_location(release, stored.folders))}"
         )
         try:
             yield name
