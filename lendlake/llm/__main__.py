@@ -19,6 +19,9 @@ JOBS = (
     queries.language_model_scores,
     queries.sequence_packing,
     queries.stratified_shards,
+    queries.embedding_clusters,
+    queries.conversation_edits,
+    queries.shared_line_removal,
 )
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from lendlake.sources.files import Folder
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 # Spark gives a scan task at least this much of a file.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 _ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20

@@ -1,17 +1,21 @@
 """The corpus operators with their production settings, over whole tables of a folder.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text) and ``pages`` (page_id, url),
-each as ``<name>.parquet``. The operators' own docstrings say how odd rows are treated.
+The folder holds ``documents`` (doc_id, text, lang, source), ``benchmark`` (item_id, text), ``pages`` (page_id, url),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text), each as ``<name>.parquet``. The
+operators' own docstrings say how odd rows are treated.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.llm.clustering import KMeans
+from lendlake.llm.conversations import ConversationRepair
 from lendlake.llm.corpus import read_table, whole_text
 from lendlake.llm.decontamination import Decontaminator
 from lendlake.llm.jaccard import JaccardJoin
 from lendlake.llm.language import identify_languages, train_prototypes
 from lendlake.llm.licenses import scan_licenses
+from lendlake.llm.line_dedup import LineDeduplicator
 from lendlake.llm.packing import cut_pieces, pack_pieces
 from lendlake.llm.scoring import score_texts
 from lendlake.llm.search import search_documents
@@ -146,3 +150,33 @@ def stratified_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = assign_shards(records, SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each vector among eight, after ten iterations of k-means, with a digest of its centroid.
+
+    The inertias sum the squared distances of the vector's cluster and of all. Each is null if it exceeds 64 bits.
+    """
+    centroids, members = KMeans().cluster(read_table(spark, sf_dir, "embeddings"))
+    written = F.lit([",".join(map(str, centroid)) for centroid in centroids.tolist()]).cast("array<string>")
+    own = F.sum(F.coalesce(F.col("distance").cast("decimal(20,0)"), F.lit(str(2**63)).cast("decimal(20,0)")))
+    clusters = members.groupBy("cluster").agg(
+        own.try_cast("long").alias("cluster_inertia"),
+        F.sum(own).over(Window.partitionBy()).try_cast("long").alias("inertia"),
+        F.sha2(F.get(written, "cluster"), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(clusters), "cluster").select(*members.columns, *clusters.columns[1:])
+
+
+def conversation_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every message with the edit that repairs its conversation most cheaply, and with its repaired role and text."""
+    return ConversationRepair().edits(read_table(spark, sf_dir, "conversations"))
+
+
+def shared_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many lines each document has and loses, and a digest of the rest, when shared lines stay in only one.
+
+    A line is shared if it has 40 characters or more, and is in five documents or more.
+    """
+    kept = LineDeduplicator().deduplicate(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(whole_text(), 256).alias("kept_sha256"))

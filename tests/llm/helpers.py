@@ -18,6 +18,7 @@ ODD_TEXTS = [None, "", " \t\n", "x", "!!! ???", "\x00", "İK ß ﬁ 😀 e\u0301
 CLASHING = """
 words keywords detections score secrets row row_key masked set_id token hub n_shingles component_id item seed place
 block trains symbol count rank size draw stratum fraction first ids length start piece nearest lang_pred host x
+planes cluster distance conversation chunk symbols serial position edit lines dropped n_lines line_hash document batch
 """.split()
 
 
