@@ -1,5 +1,7 @@
 """Business rules and formulas as column expressions. All are built-in Spark functions, so none leaves the JVM."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def all_matches(cases: dict[str, Column]) -> Column:
     """An array with the label of every condition that holds."""
     nothing = F.array().cast("array<string>")
     return F.concat(*(F.when(holds, F.array(F.lit(label))).otherwise(nothing) for label, holds in cases.items()))
+
+
+def among(column: str, numbers: Iterable[int]) -> Column:
+    """Whether a column holds one of the whole numbers. They are parsed as one text, which is quick for thousands."""
+    return F.expr(f"{column} in ({', '.join(f'{number:d}' for number in numbers) or 'null'})")

@@ -102,18 +102,19 @@ def _ignored_changes(feed: DataFrame, assessed: DataFrame) -> DataFrame:
 def merge_customers(load: Load, feed: DataFrame) -> None:
     """Close the versions that the feed supersedes and append the new ones.
 
-    Every change is recorded once: with the key of the version it opened, or with the reason for ignoring it.
+    Every change is recorded once: with the key of the version it opened, or with the reason for ignoring it. Only
+    the partitions of the delivered customers are compared, and only those that gain a version are rewritten.
     """
-    stored = load.customers
+    stored = load.rows_in(CUSTOMERS, load.partitions_of(CUSTOMERS, feed))
     assessed = checkpoint(_assessed_changes(feed, stored))
     ignored = load.unseen(_ignored_changes(feed, assessed), "change_id", _APPLIED, _IGNORED)
 
     def write_dimension() -> None:
         openings = history.as_versions(assessed.where(F.isnull("reason")))
         new = number_rows(openings, _KEY_ORDER, "customer_sk", start=load.next_key(CUSTOMERS))
-        if not new.isEmpty():
-            closed = history.close_heads(stored, new)
-            load.replace(CUSTOMERS, closed.unionByName(_as_dimension_rows(new), allowMissingColumns=True))
+        if partitions := load.partitions_of(CUSTOMERS, new):
+            closed = history.close_heads(load.rows_in(CUSTOMERS, partitions), new)
+            load.overwrite(CUSTOMERS, partitions, closed.unionByName(_as_dimension_rows(new), allowMissingColumns=True))
             load.draft.append(_APPLIED, new.select("change_id", "customer_sk"))
 
     run_together(load.spark, write_dimension, lambda: load.draft.append(_IGNORED, ignored))

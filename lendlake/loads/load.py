@@ -1,37 +1,40 @@
 """A change to the stored warehouse, from its first write to its release."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.errors import InputError, LoadRefused
+from lendlake.loads.validation import requiring_values
 from lendlake.operators.constraints import with_computed_columns
 from lendlake.operators.joins import broadcast_if_small, not_yet_in
 from lendlake.runtime import scratch_folder
 from lendlake.sources.extracts import extract_path
+from lendlake.sources.layout import Layout, layout_of
 from lendlake.sources.releases import Draft, Release, StoredTable, schema_text
-from lendlake.sources.warehouse import MONTH_PARTITION, Warehouse
+from lendlake.sources.warehouse import Warehouse
 from lendlake.tables import Table
 
-_REJECTED = "rejected"
 
+def summary_name(fact: Table, subject: str) -> str:
+    """The name of a side table that sums up a fact. It is dropped when rows come or go without its being kept up."""
+    return f"summary/{fact.name}/{subject}"
 
-def _month() -> Column:
-    return F.expr("date_sk div 100")
 
+def without(rows: DataFrame, fact: Table, removed: DataFrame) -> DataFrame:
+    """The fact rows whose key is not in ``removed``."""
+    return rows.join(broadcast_if_small(removed.select(fact.key)), fact.key, "left_anti")
 
-def _by_partition(rows: DataFrame, partition: Column) -> DataFrame:
-    """Rebalancing gives each month files of an even size, and sorting lets a filter on the day skip most rows."""
-    rebalanced = rows.withColumn(MONTH_PARTITION, partition).hint("rebalance", MONTH_PARTITION)
-    return rebalanced.sortWithinPartitions(MONTH_PARTITION, "date_sk")
 
-
-def months_of(rows: DataFrame) -> list[int]:
-    """The yyyyMM months in which rows with a ``date_sk`` are stored."""
-    return [month for (month,) in rows.select(_month()).distinct().collect()]
+def updated(rows: DataFrame, fact: Table, changes: DataFrame) -> DataFrame:
+    """The fact rows with ``changes``, which hold a key, its ``date_sk`` and the new values of some other columns."""
+    names = [name for name in changes.columns if name not in (fact.key, "date_sk")]
+    keyed = broadcast_if_small(changes.select(fact.key, F.struct(*names).alias("_new")))
+    values = {name: F.nvl2("_new", F.col("_new")[name], name) for name in names}
+    return rows.join(keyed, fact.key, "left").withColumns(values).drop("_new")
 
 
 def first_member(rows: DataFrame, table: Table) -> Row:
@@ -45,26 +48,25 @@ def first_member(rows: DataFrame, table: Table) -> Row:
 class Load(Warehouse):
     """The warehouse as a running job sees it, with the ways to change it.
 
-    Facts are stored by month, so appending writes only the new rows, and updating or deleting rewrites only the
-    months concerned. Side tables live in the same release: ``staging/`` and ``quarantine/`` hold accepted and
-    rejected input, and ``audit/`` records what jobs changed.
+    Appending writes only the new rows, and updating or deleting rewrites only the partitions concerned. Side tables
+    live in the same release: ``staging/`` and ``quarantine/`` hold accepted and rejected input, and ``audit/`` records
+    what jobs changed.
     """
 
-    def __init__(self, draft: Draft):
-        super().__init__(lambda table: draft.read(table.path), draft)
+    def __init__(self, draft: Draft, checked: Mapping[Table, Column] | None = None):
+        super().__init__(lambda table: draft.read(table.path))
         self.spark = draft.spark
         self.draft = draft
+        self._checked = dict(checked or {})
 
     def step(self, name: str, action: Callable[..., object], *arguments: object) -> None:
         """Call ``action(load, *arguments)``, unless an earlier attempt at the same run finished this step."""
-        self.draft.step(name, lambda branch: action(Load(branch), *arguments))
+        self.draft.step(name, lambda branch: action(Load(branch, self._checked), *arguments))
         self._opened = {}
 
-    @staticmethod
-    def _laid_out(table: Table, rows: DataFrame) -> tuple[DataFrame, str | None]:
-        if not table.is_fact:
-            return rows, None
-        return _by_partition(with_computed_columns(rows, table), _month()), MONTH_PARTITION
+    def require_values(self, table: Table, where: Column | None = None) -> None:
+        """Refuse any later write to the table in which a row, or one that meets ``where``, lacks a required value."""
+        self._checked[table] = F.lit(True) if where is None else where
 
     def require_no_facts(self, dimension: Table) -> None:
         """Refuse to renumber a dimension while stored facts point at its keys."""
@@ -73,60 +75,59 @@ class Load(Warehouse):
             if points_at_it and fact.path in self.draft.tables and not self.table(fact).isEmpty():
                 raise LoadRefused(f"Rebuilding {dimension.name} would change keys that {fact.name} points at.")
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        stored = self.draft.replace(table.path, *self._laid_out(table, rows))
+    def _write(self, table: Table, rows: DataFrame, layout: Layout) -> StoredTable:
+        rows, checked = layout.distributed(with_computed_columns(rows, table)), self._checked.get(table)
+        with nullcontext(rows) if checked is None else requiring_values(table, rows, checked) as watched:
+            return self.draft.write(table.path, layout.sorted(watched), layout.partition_by, **layout.write_options)
+
+    def _like_stored(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows in a schema that also holds those already stored: with all their columns, and the wider decimals."""
+        if name not in self.draft.tables:
+            return rows
+        return self.draft.scan(self.draft.stored(name)._replace(folders=[])).unionByName(rows, allowMissingColumns=True)
+
+    def drop_summaries(self, table: Table) -> None:
+        for name in list(self.draft.tables):
+            if name.startswith(summary_name(table, "")):
+                del self.draft.tables[name]
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.draft.tables[table.path] = self._write(table, rows, layout_of(self.spark, table))
         self._opened.pop(table.name, None)
-        return stored
-
-    def replace_or_quarantine(self, fact: Table, rows: DataFrame) -> None:
-        """Make the rows without a ``reason`` the whole fact, and quarantine the others, in a single write."""
-        partition = F.nvl2("reason", F.lit(_REJECTED), _month().cast("string"))
-        rows = with_computed_columns(rows, fact)
-        schema, folders = self.draft.write(fact.path, _by_partition(rows, partition), MONTH_PARTITION)
-        rejected = [folder for folder in folders if folder.endswith(f"={_REJECTED}")]
-        kept = StoredTable(schema_text(rows.drop("reason").schema), [part for part in folders if part not in rejected])
-        self.draft.tables |= {fact.path: kept, f"quarantine/{fact.name}": StoredTable(schema, rejected)}
-        self._opened.pop(fact.name, None)
-        if not kept.folders:
-            self.replace(fact, self.table(fact))
-
-    def append(self, table: Table, rows: DataFrame, instead_of: list[str] | None = None) -> DataFrame:
-        """Add ``rows`` without touching the stored ones, and return them as stored."""
-        added = self.draft.append(table.path, *self._laid_out(table, rows), instead_of=instead_of or ())
+        self.drop_summaries(table)
+
+    def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
+        """The partitions of the table in which these rows belong. They need only the column that decides it."""
+        partition = self.draft.stored(table.path).partition_by or "0"
+        return [value for (value,) in rows.selectExpr(partition).distinct().collect() if value is not None]
+
+    def rows_in(self, table: Table, partitions: Sequence[int]) -> DataFrame:
+        return self.draft.read(table.path, partitions)
+
+    def overwrite(self, table: Table, partitions: Sequence[int], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in place of some partitions, and return them as stored. Rows of other partitions are added."""
+        layout = layout_of(self.spark, table)._replace(partition_by=self.draft.stored(table.path).partition_by)
+        written = self._write(table, self._like_stored(table.path, rows), layout)
+        self.draft.attach(table.path, written, instead_of=partitions)
         self._opened.pop(table.name, None)
-        return added
+        return self.draft.scan(written)
+
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` without touching the stored ones, and return them as stored."""
+        self.drop_summaries(table)
+        return self.overwrite(table, [], rows)
 
     def delete(self, fact: Table, rows: DataFrame) -> None:
         """Remove fact rows, given their key and ``date_sk``."""
-        keys = broadcast_if_small(rows.select(fact.key))
-        self._rewrite_months(fact, rows, lambda stored: stored.join(keys, fact.key, "left_anti"))
+        if days := self.partitions_of(fact, rows):
+            self.drop_summaries(fact)
+            self.overwrite(fact, days, without(self.rows_in(fact, days), fact, rows))
 
     def update(self, fact: Table, changes: DataFrame) -> None:
         """Change fact rows, given their key, their ``date_sk`` and the new values of some other columns."""
-        names = [name for name in changes.columns if name not in (fact.key, "date_sk")]
-        keyed = broadcast_if_small(changes.select(fact.key, F.struct(*names).alias("_new")))
-        values = {name: F.nvl2("_new", F.col("_new")[name], name) for name in names}
-        self._rewrite_months(
-            fact, changes, lambda stored: stored.join(keyed, fact.key, "left").withColumns(values).drop("_new")
-        )
-
-    def _rewrite_months(self, fact: Table, affected: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        if months := months_of(affected):
-            self._rewrite(fact, self.draft.stored(fact.path).pruned(MONTH_PARTITION, months), edit)
-
-    def rewrite_folders_with(self, fact: Table, condition: Column, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Edit the folders that hold a row which meets ``condition``. A month's other folders stay as they are."""
-        schema, folders = self.draft.stored(fact.path)
-        last_two_names = F.regexp_extract("_metadata.file_path", f"(/[^/]+/{MONTH_PARTITION}=[^/]+)/[^/]+$", 1)
-        found = self.draft.read(fact.path).where(condition).select(last_two_names).distinct().collect()
-        endings = tuple(ending for (ending,) in found if ending)
-        touched = [folder for folder in folders if folder.endswith(endings) or f"/{MONTH_PARTITION}=" not in folder]
-        if found:
-            self._rewrite(fact, StoredTable(schema, touched), edit)
-
-    def _rewrite(self, fact: Table, part: StoredTable, edit: Callable[[DataFrame], DataFrame]) -> None:
-        self.append(fact, edit(self.draft.scan(part)), instead_of=part.folders)
+        if days := self.partitions_of(fact, changes):
+            self.overwrite(fact, days, updated(self.rows_in(fact, days), fact, changes))
 
     def triage(self, subject: str, rows: DataFrame, accepted: Column) -> DataFrame:
         """Split a delivery into ``staging/<subject>`` and ``quarantine/<subject>``, and return all of it as stored.
@@ -134,11 +135,11 @@ class Load(Warehouse):
         One pass writes both, so no row can be lost or land in both.
         """
         outcomes = rows.withColumn("outcome", F.when(accepted, "staging").otherwise("quarantine"))
-        written = self.draft.write(f"intake/{subject}", outcomes, "outcome")
+        schema, folders = schema_text(rows.schema), self.draft.write(f"intake/{subject}", outcomes, "outcome").folders
         for outcome in ("staging", "quarantine"):
-            folders = [folder for folder in written.folders if folder.endswith(f"/outcome={outcome}")]
-            self.draft.tables[f"{outcome}/{subject}"] = StoredTable(written.schema, folders)
-        return self.draft.scan(written)
+            own = [folder for folder in folders if folder.endswith(f"/outcome={outcome}")]
+            self.draft.tables[f"{outcome}/{subject}"] = StoredTable(schema, own)
+        return self.draft.scan(StoredTable(schema, folders))
 
     def quarantine(self, subject: str, rows: DataFrame) -> DataFrame:
         """Set aside what this run rejected. What earlier runs rejected stays readable in their releases."""
@@ -146,7 +147,7 @@ class Load(Warehouse):
 
     def audit(self, subject: str, rows: DataFrame) -> DataFrame:
         """Add to a permanent record of changes, and return the rows as stored."""
-        return self.draft.append(f"audit/{subject}", rows)
+        return self.draft.append(f"audit/{subject}", self._like_stored(f"audit/{subject}", rows))
 
     def unseen(self, rows: DataFrame, key: str, *side_tables: str) -> DataFrame:
         """The rows whose key is in none of the named side tables."""
@@ -157,8 +158,6 @@ class Load(Warehouse):
 
     def accumulate(self, name: str, rows: DataFrame, key: str) -> DataFrame:
         """Add the rows not seen before to a side table, and return all rows that it ever received."""
-        if newest := self.draft.to_fold(name):
-            self.draft.append(name, self.draft.scan(newest).hint("rebalance"), instead_of=newest.folders)
         self.draft.append(name, self.unseen(rows.distinct(), key, name))
         return self.draft.read(name)
 

@@ -10,9 +10,9 @@ from lendlake.functions import first_match
 from lendlake.functions.credit import WRITTEN_OFF
 from lendlake.functions.dates import REPORTING_DAY, date_key
 from lendlake.functions.text import business_id
+from lendlake.loads.first_events import FLAGS, merge_flagged
 from lendlake.loads.load import Load, first_member, loading
-from lendlake.loads.validation import require_integrity
-from lendlake.operators.constraints import conform, declared_rules
+from lendlake.operators.constraints import conform
 from lendlake.operators.joins import join_catalog, lookup, narrowed_to, not_yet_in, only_in
 from lendlake.operators.loans import build_snapshots, term_problems, with_terms
 from lendlake.operators.ordering import assign_keys
@@ -160,18 +160,21 @@ def sync_loan_fact(load: Load, contracts: DataFrame, movements: DataFrame, horiz
     nearby = narrowed_to(load.loans, loan_ids, "loan_id")
     stored = lookup(nearby, loan_ids, "loan_id", spread_by=LOANS.key, skew_of=load.loans, how="left_semi")
     compared = [name for name in wanted.columns if name != "customer_sk"]
-    is_missing, is_outdated = F.isnull("_stored_key"), F.isnull("_is_wanted")
+    is_missing, is_outdated = F.isnull("_stored"), F.isnull("_is_wanted")
     differences = (
         wanted.withColumn("_is_wanted", F.lit(True))
-        .join(stored.select(F.col(LOANS.key).alias("_stored_key"), *compared), compared, "full")
+        .join(stored.select(F.struct(LOANS.key, "customer_sk").alias("_stored"), *compared), compared, "full")
         .where(is_missing | is_outdated)
     )
-    keyed = assign_keys(differences, LOANS.key, start=load.next_key(LOANS), where=is_missing)
-    outdated = keyed.where(is_outdated).select(F.col("_stored_key").alias(LOANS.key), "date_sk")
-    if not outdated.where(F.col("date_sk") > date_key(F.lit(horizon))).isEmpty():
+    first_key = load.next_key(LOANS)
+    keyed = assign_keys(differences, LOANS.key, start=first_key, where=is_missing)
+    outdated = keyed.where(is_outdated).select("_stored.*", "date_sk")
+    count, too_late = outdated.agg(F.count("*"), F.count_if(F.col("date_sk") > date_key(F.lit(horizon)))).first()
+    if too_late:
         raise LoadRefused(f"Snapshots after {horizon} are already stored; loading up to that day would remove them.")
-    load.delete(LOANS, outdated)
-    return load.append(LOANS, conform(keyed.where(is_missing), _LOADED_LOANS))
+    added, is_new = conform(keyed.where(is_missing), _LOADED_LOANS), F.col(LOANS.key) >= first_key
+    load.require_values(LOANS, is_new)
+    return merge_flagged(load, LOANS, added, removed=outdated if count else None).where(is_new)
 
 
 def load_loans(load: Load, contracts: DataFrame, movements: DataFrame, horizon: date) -> DataFrame:
@@ -208,5 +211,4 @@ def loan_fact_load(
     contracts, movements = read_extract(spark, source, LOAN_CONTRACTS), read_extract(spark, source, ARREARS_FEED)
     with loading(spark, location, dry_run_from=source) as load:
         added = load_loans(load, contracts, movements, horizon)
-        require_integrity([rule for rule in declared_rules(LOANS) if rule.condition], lambda _: added)
-    return added.drop(LOANS.key)
+    return added.drop(LOANS.key, FLAGS[LOANS])

@@ -7,14 +7,15 @@ from lendlake.errors import LoadRefused
 from lendlake.functions import all_matches, first_match
 from lendlake.functions.dates import clock_time
 from lendlake.functions.payments import STATUSES, commission, failure_reason
-from lendlake.loads.load import Load, first_member, loading, months_of
+from lendlake.loads.first_events import FLAGS, merge_flagged
+from lendlake.loads.load import Load, first_member, loading, updated
 from lendlake.loads.merchants import source_code
 from lendlake.operators.constraints import conform, too_long
 from lendlake.operators.joins import broadcast_if_small, join_catalog, lookup, narrowed_to, only_in
-from lendlake.operators.ordering import assign_keys
+from lendlake.operators.ordering import assign_keys, number_rows
 from lendlake.operators.picking import last_per_key, latest_messages
 from lendlake.operators.timeline import Timeline
-from lendlake.runtime import run_together
+from lendlake.runtime import run_together, small_frame
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.warehouse import Warehouse
 from lendlake.tables import CHANNELS, MERCHANTS, PAYMENT_FEED, TRANSACTIONS
@@ -27,6 +28,13 @@ _COMMISSION_TYPE = "decimal(18,4)"
 _UNLOADED = "quarantine/payments"
 # Every valid status that any job has seen. All jobs consult it, so that their order cannot matter.
 _STATUS_RECORD = "feed/payment_statuses"
+# A replay reports these reasons by what the payment is waiting for.
+_OUTCOMES = {
+    "missing_amount": "missing_value",
+    "missing_status": "missing_value",
+    "outside_calendar": "unknown_day",
+    "no_customer_version": "unknown_customer",
+}
 
 
 def _merchants_by_code(warehouse: Warehouse) -> DataFrame:
@@ -99,15 +107,16 @@ def _screened(warehouse: Warehouse, messages: DataFrame, feed: DataFrame) -> Dat
         "missing_status": F.isnull("status"),
         "outside_calendar": F.isnull("date_sk"),
         "unknown_product": F.isnull("product_sk"),
-        "commission_overflow": F.col("commission").try_cast(TRANSACTIONS.field("commission").type).isNull(),
         "no_customer_version": F.isnull("customer_sk"),
+        "commission_overflow": F.col("commission").try_cast(TRANSACTIONS.field("commission").type).isNull(),
     }
     return _priced(warehouse, messages).withColumn("reason", first_match(problems))
 
 
-def _as_fact_rows(accepted: DataFrame) -> DataFrame:
+def _as_fact_rows(screened: DataFrame) -> DataFrame:
+    """The accepted payments in the shape of the fact."""
     texts = {"failure_reason": failure_reason("status", "failure_reason"), "txn_time": clock_time("occurred_at")}
-    return conform(accepted.withColumns(texts), TRANSACTIONS)
+    return conform(screened.where(F.isnull("reason")).withColumns(texts), TRANSACTIONS)
 
 
 def _valid_statuses(feed: DataFrame) -> DataFrame:
@@ -124,14 +133,14 @@ def _standing_statuses(load: Load, payments: DataFrame) -> DataFrame:
 
 
 def _with_known_statuses(load: Load, messages: DataFrame, feed: DataFrame) -> DataFrame:
-    """Give the payments that earlier jobs heard of the status of their highest valid message, old or new."""
+    """Where an earlier job saw a valid message that is higher than a payment's delivered one, take its status."""
     if _STATUS_RECORD not in load.draft.tables:
         return messages
-    earlier, delivered = _standing_statuses(load, feed), latest_messages(_valid_statuses(feed))
-    known = latest_messages(earlier.unionByName(delivered.join(earlier, "txn_id", "left_semi")))
-    restated = {name: F.nvl2("known", F.col("known")[name], name) for name in ("status", "failure_reason")}
-    joined = messages.join(known.select("txn_id", F.struct(*restated).alias("known")), "txn_id", "left")
-    return joined.withColumns(restated).drop("known")
+    known = _standing_statuses(load, feed).select("txn_id", F.struct("*").alias("known"))
+    is_overtaken = F.col("known.message_id") > F.col("message_id")
+    names = ("status", "failure_reason")
+    restated = {name: F.when(is_overtaken, F.col("known")[name]).otherwise(F.col(name)) for name in names}
+    return messages.join(known, "txn_id", "left").withColumns(restated).drop("known")
 
 
 def _with_retries(load: Load, feed: DataFrame) -> DataFrame:
@@ -139,29 +148,67 @@ def _with_retries(load: Load, feed: DataFrame) -> DataFrame:
     return feed.unionByName(load.draft.read(_UNLOADED).drop("reason")) if _UNLOADED in load.draft.tables else feed
 
 
-def _append_payments(load: Load, feed: DataFrame) -> DataFrame:
-    """Append the payments that the fact does not hold yet, each as its last message has it, and return them."""
+def _screen_new(load: Load, feed: DataFrame) -> DataFrame:
+    """Screen the payments that the fact does not hold yet, each as its last message has it."""
     messages = _with_known_statuses(load, latest_messages(feed), feed)
     stored = narrowed_to(load.transactions.select("txn_id"), feed, "txn_id").distinct()
-    screened = _screened(load, messages.join(stored, "txn_id", "left_anti"), feed)
-    is_accepted = F.isnull("reason")
+    return _screened(load, messages.join(stored, "txn_id", "left_anti"), feed)
+
+
+def _keyed_delivery(load: Load, feed: DataFrame, first_key: int) -> DataFrame:
+    screened = _screen_new(load, feed)
     keyed, _ = run_together(
         load.spark,
-        lambda: assign_keys(screened, "txn_sk", start=load.next_key(TRANSACTIONS), where=is_accepted),
+        lambda: assign_keys(screened, "txn_sk", start=first_key, where=F.isnull("reason")),
         lambda: _record_statuses(load, feed),
     )
-    added, _ = run_together(
+    return keyed
+
+
+def _store(load: Load, keyed: DataFrame, first_key: int, changes: DataFrame | None = None) -> DataFrame:
+    """Quarantine the rejected payments, and write the others together with any ``changes``. Returns them as stored."""
+    added, is_new = _as_fact_rows(keyed), F.col("txn_sk") >= first_key
+    load.require_values(TRANSACTIONS, is_new)
+    if changes is not None:
+        added, changes = updated(added, TRANSACTIONS, changes), changes.where(~is_new)
+    rejected = keyed.where(F.isnotnull("reason")).select(*(field.name for field in PAYMENT_FEED.fields), "reason")
+    written, _ = run_together(
         load.spark,
-        lambda: load.append(TRANSACTIONS, _as_fact_rows(keyed.where(is_accepted))),
-        lambda: load.draft.replace(_UNLOADED, keyed.where(~is_accepted).select(*feed.columns, "reason")),
+        lambda: merge_flagged(load, TRANSACTIONS, added, changes),
+        lambda: load.draft.replace(_UNLOADED, rejected),
+    )
+    return written.where(is_new)
+
+
+def replay_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """Try every quarantined payment again, and move those that the dimensions now cover into the fact.
+
+    Released payments get their keys in the order of their messages, and the others stay with their present reason.
+    Returns each payment with its ``outcome``: ``loaded``, with its values as stored, or what it still waits for.
+    """
+    with loading(spark, location) as load:
+        waiting = _with_retries(load, small_frame(spark, [], PAYMENT_FEED.schema))
+        first_key, accepted_first = load.next_key(TRANSACTIONS), [F.isnotnull("reason"), "message_id"]
+        released = _store(load, number_rows(_screen_new(load, waiting), accepted_first, "txn_sk", first_key), first_key)
+    outcomes = load.draft.read(_UNLOADED).select("txn_id", F.col("reason").alias("outcome"))
+    stored = released.select("txn_id", "date_sk", "customer_sk", "amount", "commission", FLAGS[TRANSACTIONS])
+    return (
+        waiting.select("txn_id", "message_id")
+        .join(outcomes.replace(_OUTCOMES, subset="outcome"), "txn_id", "left")
+        .fillna({"outcome": "loaded"})
+        .join(stored, "txn_id", "left")
+        .withColumn("commission", F.col("commission").cast(TRANSACTIONS.field("commission").type))
     )
-    return added
 
 
 def transaction_fact_load(spark: SparkSession, source: str, location: str | None = None) -> DataFrame:
-    """Append the new payments of the feed to the transaction fact, with their keys, commission, cost and margin."""
+    """Append the new payments of the feed to the transaction fact, with their keys, commission, cost and margin.
+
+    Stored rows keep their values, except that ``is_first_txn`` is set where it was missing and moved where it must.
+    """
     with loading(spark, location, dry_run_from=source) as load:
-        added = _append_payments(load, _with_retries(load, read_extract(spark, source, PAYMENT_FEED)))
+        feed, first_key = _with_retries(load, read_extract(spark, source, PAYMENT_FEED)), load.next_key(TRANSACTIONS)
+        added = _store(load, _keyed_delivery(load, feed, first_key), first_key)
     return added.select(
         "txn_id",
         *(field.name for field in TRANSACTIONS.foreign_keys),
@@ -201,21 +248,21 @@ def _restatements(warehouse: Warehouse, outdated: DataFrame) -> DataFrame:
     )
 
 
-def _merge_statuses(load: Load, feed: DataFrame, recheck: bool = False) -> DataFrame:
-    """Give the stored payments that the feed names their standing status, and return the restatements."""
-    statuses = _standing_statuses(load, feed)
-    restated = load.audit("restated_transactions", _restatements(load, _outdated(load.transactions, statuses, feed)))
-    load.update(TRANSACTIONS, restated.drop("message_id", "old_status"))
-    if recheck and not _outdated(load.in_months(TRANSACTIONS, months_of(restated)), statuses, feed).isEmpty():
-        raise LoadRefused("Merging the payment messages again would restate further transactions.")
-    return restated
+def _restate(load: Load, transactions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Record and return the changes that give the payments which the feed names their standing status."""
+    outdated = _outdated(transactions, _standing_statuses(load, feed), feed)
+    return load.audit("restated_transactions", _restatements(load, outdated)).drop("message_id", "old_status")
 
 
 def load_payments(load: Load, feed: DataFrame) -> None:
-    """Append the new payments, and bring the status of all delivered and retried ones up to date."""
-    feed = _with_retries(load, feed)
-    _append_payments(load, feed)
-    _merge_statuses(load, feed)
+    """Append the new payments, and bring the status of all delivered and retried ones up to date.
+
+    Statuses and flags are settled first, so each day that is touched is written once.
+    """
+    feed, first_key = _with_retries(load, feed), load.next_key(TRANSACTIONS)
+    keyed = _keyed_delivery(load, feed, first_key)
+    changes = _restate(load, load.transactions.unionByName(_as_fact_rows(keyed), allowMissingColumns=True), feed)
+    _store(load, keyed, first_key, None if changes.isEmpty() else changes)
 
 
 def transaction_status_merge(
@@ -225,13 +272,19 @@ def transaction_status_merge(
 
     The highest valid message of a payment wins, in whichever delivery and through whichever job it came.
 
-    :param recheck: hold the same messages against the rewritten months, and publish only if they change nothing.
+    :param recheck: hold the same messages against the rewritten days, and publish only if they change nothing.
     """
     feed = read_extract(spark, source, PAYMENT_FEED)
     with loading(spark, location, dry_run_from=source) as load:
         _record_statuses(load, feed)
-        updated = _merge_statuses(load, feed, recheck).select("txn_sk", F.lit(True).alias("was_updated"))
-    return load.transactions.join(broadcast_if_small(updated), "txn_sk", "left").select(
+        changes = _restate(load, load.transactions, feed)
+        load.update(TRANSACTIONS, changes)
+        if recheck:
+            rewritten = load.rows_in(TRANSACTIONS, load.partitions_of(TRANSACTIONS, changes))
+            if not _outdated(rewritten, _standing_statuses(load, feed), feed).isEmpty():
+                raise LoadRefused("Merging the payment messages again would restate further transactions.")
+    restated = changes.select("txn_sk", F.lit(True).alias("was_updated"))
+    return load.transactions.join(broadcast_if_small(restated), "txn_sk", "left").select(
         "txn_sk",
         "txn_id",
         "status",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.arithmetic import MONEY
 from lendlake.functions.dates import REPORTING_DAY, age_in_years, month_label
+from lendlake.loads.first_events import FLAGS, merge_flagged
 from lendlake.loads.load import Load, loading
 from lendlake.operators.joins import join_catalog, lookup
 from lendlake.operators.timeline import Timeline
@@ -30,7 +31,10 @@ def remove_repeated_transactions(load: Load) -> DataFrame:
     is_older = F.col("txn_sk") < F.col("kept_txn_sk")
     repeats = lookup(transactions, survivors, "txn_id", where=is_older, how="inner", spread_by="txn_sk")
     removed = load.audit("removed_transactions", repeats)
-    load.delete(TRANSACTIONS, removed)
+    if FLAGS[TRANSACTIONS] in transactions.columns:
+        merge_flagged(load, TRANSACTIONS, removed=removed)
+    else:
+        load.delete(TRANSACTIONS, removed)
     return removed
 
 

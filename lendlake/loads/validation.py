@@ -1,17 +1,34 @@
-"""The check that stands between a load and its release."""
+"""The checks that stand between a load and its release."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendlake.errors import LoadRefused
-from lendlake.operators.constraints import Reader, Rule, count_violations
+from lendlake.operators.constraints import Reader, Rule, count_violations, declared_rules
+from lendlake.tables import Table
+
+
+def _refuse_any(counts: Iterable[tuple[str, str, str, int]]) -> None:
+    findings = [f"{table}.{column} breaks {rule} in {rows} rows" for table, column, rule, rows in counts if rows]
+    if findings:
+        raise LoadRefused("Nothing was published: " + "; ".join(sorted(findings)))
 
 
 def require_integrity(rules: Sequence[Rule], read: Reader) -> None:
-    """Refuse to go on if the tables have repeated keys, orphans or missing required values. Long text is harmless."""
-    binding = [rule for rule in rules if rule.name != "max_length"]
-    broken = count_violations(binding, read).where(F.col("violations") > 0).collect()
-    if broken:
-        findings = (f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count in sorted(broken))
-        raise LoadRefused("Nothing was published: " + "; ".join(findings))
+    """Refuse to go on if the tables break any of the rules."""
+    _refuse_any(count_violations(rules, read).collect())
+
+
+@contextmanager
+def requiring_values(table: Table, rows: DataFrame, where: Column) -> Iterator[DataFrame]:
+    """The rows, for a block that writes them. It ends in a refusal if any that meet ``where`` lack a required value.
+
+    The missing values are counted as the rows pass, so the check costs no scan of its own.
+    """
+    rules, observation = [rule for rule in declared_rules(table) if rule.name == "not_null"], Observation()
+    yield rows.observe(observation, *(F.count_if(where & F.expr(rule.condition)).alias(rule.column) for rule in rules))
+    missing = observation.get
+    _refuse_any((table.name, rule.column, rule.name, missing[rule.column]) for rule in rules)

@@ -33,7 +33,7 @@ def activity_blocks(spans: DataFrame, key: str, min_gap_days: int, *aggregates:
     """Reduce a key's activity to its ``first_day`` and ``last_day`` in each block of ``min_gap_days`` days.
 
     A gap of that length cannot fit inside a block, so none is lost, and the busiest customer is left with a
-    handful of rows a year. The result can be fed back in together with new activity.
+    handful of rows a year.
     """
     block = F.floor(F.unix_date("first_day") / min_gap_days).alias("_block")
     return (

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import tables
+from lendlake.loads.load import loading
 from lendlake.operators.constraints import conform
 from lendlake.operators.counting import count_rows
 from lendlake.runtime import run_each, scratch_folder, small_frame
 from lendlake.sources.catalog import catalog_name, register_tables
-from lendlake.sources.releases import Draft
 from lendlake.sources.seeds import sector_rates, starter_catalogs
 from lendlake.sources.warehouse import Source, open_warehouse
 from lendlake.tables import Table
@@ -25,17 +25,16 @@ def create_warehouse(spark: SparkSession, location: str, seeds: Source | None =
     """
     catalogs = starter_catalogs(spark) if seeds is None else open_warehouse(spark, seeds, verify=True)
     seeded = (*tables.CATALOGS, tables.PRODUCTS) if seeds is None else tables.CATALOGS
-    draft = Draft(spark, location)
 
     def create(table: Table) -> None:
         rows = catalogs.table(table) if table in seeded else spark.range(0)
-        draft.replace(table.path, conform(rows, table))
+        load.replace(table, conform(rows, table))
 
-    run_each(spark, create, tables.WAREHOUSE)
-    if seeds is None:
-        draft.replace("dim/sector_rates", sector_rates(spark))
-    draft.publish()
-    register_tables(draft, prefix)
+    with loading(spark, location) as load:
+        run_each(spark, create, tables.WAREHOUSE)
+        if seeds is None:
+            load.draft.replace("dim/sector_rates", sector_rates(spark))
+    register_tables(load.draft, prefix)
 
 
 def describe_warehouse(spark: SparkSession, prefix: str = "") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.functions.dates import REPORTING_DAY
-from lendlake.loads import calendar, customers, first_events, loans, payments
+from lendlake.loads import calendar, customers, loans, payments
 from lendlake.loads.load import Load, loading
 from lendlake.loads.validation import require_integrity
 from lendlake.operators.constraints import declared_rules
@@ -31,9 +31,14 @@ def _load_customers(load: Load, feed: DataFrame) -> None:
 
 
 def _validate(load: Load, before: Warehouse) -> None:
-    """Check all dimensions and the added facts. Faults of older facts are not this load's, and do not block it."""
+    """Check all dimensions, and the keys of the added facts, whose values were checked as they were written.
+
+    Faults of older facts are not this load's, and do not block it. Nor does overlong text.
+    """
     added = {fact: load.table(fact).where(F.col(fact.key) >= before.next_key(fact)) for fact in tables.FACTS}
-    require_integrity(declared_rules(*tables.WAREHOUSE), lambda table: added.get(table, load.table(table)))
+    rules = [rule for rule in declared_rules(*tables.DIMENSIONS) if rule.name != "max_length"]
+    rules += [rule for rule in declared_rules(*tables.FACTS) if not rule.condition]
+    require_integrity(rules, lambda table: added.get(table, load.table(table)))
 
 
 def _row_changes(before: Release, after: Release) -> DataFrame:
@@ -73,6 +78,5 @@ def warehouse_build_from_feeds(
             lambda: load.step("payments", payments.load_payments, messages),
             lambda: load.step("loans", loans.load_loans, contracts, movements, as_of),
         )
-        load.step("first_events", first_events.flag_new_rows)
         _validate(load, Warehouse.of_release(before))
     return _row_changes(before, load.draft)

@@ -1,16 +1,19 @@
-"""Finding the storage that a warehouse no longer needs. Deleting it is left to the operator."""
+"""Upkeep of a warehouse's storage: merging small folders, and finding those that its operator may delete."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
 from lendlake.errors import ConfigurationError
+from lendlake.loads.load import loading
 from lendlake.sources.files import Folder
 from lendlake.sources.releases import Release
+from lendlake.tables import WAREHOUSE
 
 # Each write gets a folder named after the release that it was meant for.
-_WRITE = re.compile(r"(\d+)-[0-9a-f]{32}")
+_WRITE = re.compile(r"(?:write=)?(\d+)-[0-9a-f]{32}")
 
 
 def _writes(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
@@ -38,3 +41,16 @@ def unused_folders(spark: SparkSession, location: str, keep_releases: int = 7) -
             partitions = {f"{folder}/{name}" for name in Folder(spark, folder).subfolders()}
             unused += sorted(partitions - in_use) if partitions & in_use else [folder]
     return unused
+
+
+def compact_tables(spark: SparkSession, location: str, most_folders: int = 8) -> None:
+    """Rewrite as one folder each partition, or table without partitions, to which many loads have added one each."""
+    declared = {table.path: table for table in WAREHOUSE}
+    with loading(spark, location) as load:
+        for name, stored in list(load.draft.tables.items()):
+            counts = Counter(folder.rpartition("=")[2] if stored.partition_by else "0" for folder in stored.folders)
+            crowded = [int(partition) for partition, folders in counts.items() if folders > most_folders]
+            if crowded and name in declared:
+                load.overwrite(declared[name], crowded, load.rows_in(declared[name], crowded))
+            elif crowded and not stored.partition_by:
+                load.draft.replace(name, load.draft.read(name).hint("rebalance"))

@@ -26,8 +26,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A few years of monthly folders are listed faster directly than by a Spark job.
+    # A few folders are listed faster directly than by a Spark job, and years of daily ones without a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "48",
     # Loads and streams repeat many plans. These two let them share the generated code instead of recompiling it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

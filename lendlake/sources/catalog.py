@@ -1,17 +1,23 @@
-"""Stored folders as tables of the Spark catalog: for people who work in SQL, and for Spark's bucketing."""
+"""The stored warehouse in the Spark catalog, for people who work in SQL.
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+A partitioned table is registered with all its partitions as ``<name>_partitions``. Spark puts partition columns last,
+so a view under the table's own name restores the declared columns. Filters and joins prune through it.
+"""
 
+import hashlib
+
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lendlake import tables
-from lendlake.errors import ConfigurationError
+from lendlake.errors import ConfigurationError, InputError
+from lendlake.sources.layout import partition_column
 from lendlake.sources.releases import Release, StoredTable
 from lendlake.tables import Table
 
+_CONTENTS = "lendlake.contents"
+
 
 def catalog_name(table: Table, prefix: str = "") -> str:
     return f"`{prefix}{table.namespace}`.`{table.name}`"
@@ -40,60 +46,84 @@ def table_location(release: Release, folders: list[str]) -> str:
     return f"{release.location}/{folders[0] if len(folders) == 1 else '{' + ','.join(folders) + '}'}"
 
 
+def _registered_contents(spark: SparkSession, name: str) -> str | None:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_CONTENTS)
+
+
 def _forget(spark: SparkSession, name: str) -> None:
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ConfigurationError(f"{name} exists and owns its data; choose another namespace prefix.")
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
+    elif kind == "VIEW" and _registered_contents(spark, name):
+        spark.sql(f"DROP VIEW {name}")
+    else:
+        raise ConfigurationError(f"{name} exists and owns its data or definition; choose another namespace prefix.")
+
+
+def _register_partitions(release: Release, table: Table, name: str) -> None:
+    spark, stored = release.spark, release.stored(table.path)
+    column = partition_column(stored.partition_by)
+    hidden = "`write` string" if column == stored.partition_by else f"`write` string, {column} bigint"
+    _forget(spark, name)
+    spark.sql(
+        f"CREATE TABLE {name} ({stored.schema}, {hidden}) USING parquet PARTITIONED BY (`write`, {column}) "
+        f"LOCATION {sql_literal(f'{release.location}/{table.path}')}"
+    )
+
+    def partition(folder: str) -> str:
+        write, value = (part.partition("=")[2] for part in folder.split("/")[-2:])
+        return f"PARTITION (`write` = '{write}', {column} = '{value}') LOCATION {sql_literal(folder)}"
+
+    if stored.folders:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(partition, stored.folders))}")
+
+
+def _digest(stored: StoredTable) -> str:
+    return hashlib.sha256(repr(stored).encode()).hexdigest()
+
+
+def _register(release: Release, table: Table, prefix: str) -> None:
+    spark, name, stored = release.spark, catalog_name(table, prefix), release.stored(table.path)
+    if spark.catalog.tableExists(name) and _registered_contents(spark, name) == _digest(stored):
+        return
+    declared = declared_constraints(table) | {_CONTENTS: _digest(stored)}
+    properties = f"TBLPROPERTIES ({', '.join(' = '.join(map(sql_literal, item)) for item in declared.items())})"
+    _forget(spark, name)
+    if stored.partition_by:
+        partitions = f"`{prefix}{table.namespace}`.`{table.name}_partitions`"
+        _register_partitions(release, table, partitions)
+        columns = ", ".join(f"`{column}`" for column in StructType.fromDDL(stored.schema).names)
+        spark.sql(f"CREATE VIEW {name} {properties} AS SELECT {columns} FROM {partitions}")
+    else:
+        location = sql_literal(table_location(release, stored.folders))
+        spark.sql(f"CREATE TABLE {name} ({stored.schema}) USING parquet LOCATION {location} {properties}")
 
 
 def register_tables(release: Release, prefix: str = "") -> None:
     """Point ``<prefix>dim.*`` and ``<prefix>fact.*`` at a release. They are for reading, and stay on that release.
 
-    The tables are external, so recreating them touches no file.
+    Only tables whose contents changed are registered anew. They are external, so that touches no file.
     """
-    spark = release.spark
+    if not release.number:
+        raise InputError(f"{release.location} holds no stored warehouse.")
     for namespace in sorted({table.namespace for table in tables.WAREHOUSE}):
         location = sql_literal(f"{release.location}/_namespaces/{namespace}")
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{namespace}` LOCATION {location}")
+        release.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{prefix}{namespace}` LOCATION {location}")
     for table in tables.WAREHOUSE:
-        name, stored = catalog_name(table, prefix), release.stored(table.path)
-        properties = ", ".join(" = ".join(map(sql_literal, item)) for item in declared_constraints(table).items())
-        _forget(spark, name)
-        spark.sql(
-            f"CREATE TABLE {name} ({stored.schema}) USING parquet "
-            f"LOCATION {sql_literal(table_location(release, stored.folders))} TBLPROPERTIES ({properties})"
-        )
+        _register(release, table, prefix)
 
 
-@dataclass(frozen=True)
-class Bucketing:
-    """Folders whose files are bucketed by a key, so that joins, groups and windows on it need no shuffle.
+def run_sql(spark: SparkSession, location: str, query: str, prefix: str = "") -> DataFrame:
+    """Answer a SQL query over ``dim.*`` and ``fact.*`` as the last finished load left them.
 
-    Spark knows of buckets only through its catalog, so each read or write declares an external table for a moment.
+    A query that limits ``date_sk``, directly or by joining a filtered calendar, reads only the facts of those days.
+    Statements that are not queries are refused, since writing into a table's folders would damage its releases.
     """
-
-    key: str
-    buckets: int
-
-    @contextmanager
-    def _declared(self, release: Release, stored: StoredTable) -> Iterator[str]:
-        name = f"lendlake_buckets_{uuid.uuid4().hex}"
-        release.spark.sql(
-            f"CREATE TABLE {name} ({stored.schema}) USING parquet "
-            f"CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.buckets} BUCKETS "
-            f"LOCATION {sql_literal(table_location(release, stored.folders))}"
-        )
-        try:
-            yield name
-        finally:
-            release.spark.sql(f"DROP TABLE {name}")
-
-    def write(self, release: Release, target: StoredTable, rows: DataFrame) -> None:
-        """Write one file per bucket into the one new folder of ``target``."""
-        with self._declared(release, target) as name:
-            rows.repartition(self.buckets, self.key).write.insertInto(name)
-
-    def scan(self, release: Release, stored: StoredTable) -> DataFrame:
-        with self._declared(release, stored) as name:
-            return release.spark.table(name)
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(query.strip().rstrip(";"))
+    except ParseException as error:
+        raise ConfigurationError(f"This is no query: {error}") from error
+    register_tables(Release(spark, location), prefix)
+    return spark.sql(query)

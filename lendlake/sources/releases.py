@@ -2,52 +2,46 @@
 
 Spark cannot overwrite two folders in one step, so a job here never overwrites any. It writes new folders and ends
 by creating one small numbered file, the *release*, that lists the folders of every table. Readers follow the
-highest release: they see all of a job or none of it, and a job that stops midway needs no cleanup.
+highest release: they see all of a job or none of it, and a job that stops midway needs no cleanup. The folders are
+plain Parquet in Spark's partition layout, and a table is the union of its folders.
 
 ::
 
     <location>/_releases/7.json
-    <location>/dim/dim_customer/3-1f0c…/part-….parquet
-    <location>/fact/fact_loans/7-9ab2…/month=202412/part-….parquet
+    <location>/dim/dim_product/write=3-1f0c…/part-….parquet
+    <location>/fact/fact_loans/write=7-9ab2…/date_sk=20241231/part-….parquet
 """
 
 import copy
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.errors import ConcurrentPublish, InputError
+from lendlake.functions import among
 from lendlake.sources.files import Folder
-
-# A table that only grows is folded once it has this many folders.
-MAX_FOLDERS = 16
+from lendlake.sources.layout import PART, partition_column
 
 
 class StoredTable(NamedTuple):
-    """Parquet folders, and the schema to read them with."""
+    """Parquet folders, the schema to read them with, and the column or expression that they are partitioned by."""
 
     schema: str
     folders: list[str]
+    partition_by: str | None = None
 
     def moved(self, old: str, new: str) -> "StoredTable":
         """The same table with the prefix ``old`` of its folders changed to ``new``."""
         folders = [new + folder.removeprefix(old) if folder.startswith(old) else folder for folder in self.folders]
-        return StoredTable(self.schema, folders)
-
-    def pruned(self, partition_by: str, values: Iterable[int]) -> "StoredTable":
-        """The folders that can hold these values: their partitions, and any folder that is no such partition."""
-        wanted = {f"{partition_by}={value}" for value in values}
-
-        def may_hold(folder: str) -> bool:
-            name = folder.rpartition("/")[2]
-            return name in wanted or not name.removeprefix(f"{partition_by}=").isdigit()
-
-        return StoredTable(self.schema, list(filter(may_hold, self.folders)))
+        return self._replace(folders=folders)
 
 
 def schema_text(schema: StructType) -> str:
@@ -83,28 +77,23 @@ class Release:
         }
         return record
 
-    def scan(self, table: StoredTable) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*table.folders)
+    def scan(self, table: StoredTable, partitions: Sequence[int] | None = None) -> DataFrame:
+        """The rows of a table, or of some of its partitions. A table that is not partitioned is a single one."""
+        rows = self.spark.read.schema(table.schema).parquet(*([] if table.partition_by else table.folders))
+        if not (table.partition_by and table.folders):
+            return rows if partitions is None or partitions else rows.limit(0)
+        by_root = groupby(sorted(table.folders), lambda folder: folder.rpartition("/write=")[0])
+        scans = (self.spark.read.schema(table.schema).option("basePath", root).parquet(*own) for root, own in by_root)
+        is_wanted = F.lit(True) if partitions is None else among(partition_column(table.partition_by), partitions)
+        return reduce(DataFrame.unionByName, scans).where(is_wanted).select(rows.columns)
 
     def stored(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise InputError(f"{self.location} has no table {name}.")
         return self.tables[name]
 
-    def read(self, name: str) -> DataFrame:
-        return self.scan(self.stored(name))
-
-    def to_fold(self, name: str) -> StoredTable | None:
-        """The newest folders of a table that has too many, to be rewritten as one.
-
-        An older folder joins in only once the newer ones outweigh it, so large ones are rarely rewritten.
-        """
-        schema, folders = self.tables.get(name, ("", []))
-        if len(folders) < MAX_FOLDERS:
-            return None
-        sizes = [Folder(self.spark, folder).size() for folder in folders]
-        start = next((index for index, size in enumerate(sizes[:-2]) if size <= sum(sizes[index + 1 :])), -2)
-        return StoredTable(schema, folders[start:])
+    def read(self, name: str, partitions: Sequence[int] | None = None) -> DataFrame:
+        return self.scan(self.stored(name), partitions)
 
 
 class Draft(Release):
@@ -125,40 +114,42 @@ class Draft(Release):
             self._steps = self._restore(self._progress, saved[-1])["steps"]
 
     def new_folder(self, name: str) -> str:
-        return f"{self.location}/{name}/{self.number}-{uuid.uuid4().hex}"
+        return f"{self.location}/{name}/write={self.number}-{uuid.uuid4().hex}"
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
-        """Write rows to a new folder, or to one per value of ``partition_by``, without adding them to a table."""
-        folder = self.new_folder(name)
+    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> StoredTable:
+        """Write rows to a new folder, or to one per partition, without adding them to a table.
+
+        :param partition_by: a column, or an expression whose value the rows hold as ``part``, which readers do not see.
+        """
+        folder, writer = self.new_folder(name), rows.write.options(**options)
         if partition_by is None:
-            rows.write.parquet(folder)
+            writer.parquet(folder)
             return StoredTable(schema_text(rows.schema), [folder])
-        rows.write.partitionBy(partition_by).parquet(folder)
-        parts = [part for part in Folder(self.spark, folder).subfolders() if part.startswith(f"{partition_by}=")]
-        return StoredTable(schema_text(rows.drop(partition_by).schema), [f"{folder}/{part}" for part in parts])
+        column = partition_column(partition_by)
+        writer.partitionBy(column).parquet(folder)
+        parts = [f"{folder}/{part}" for part in Folder(self.spark, folder).names() if part.startswith(f"{column}=")]
+        visible = rows if column == partition_by else rows.drop(PART)
+        return StoredTable(schema_text(visible.schema), parts, partition_by)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        written = self.write(name, rows, partition_by)
-        # Without rows there are no partitions, but other tools need a folder to point at.
-        self.tables[name] = written if written.folders else self.write(name, self.scan(written))
+        self.tables[name] = self.write(name, rows)
         return self.read(name)
 
-    def append(
-        self, name: str, rows: DataFrame, partition_by: str | None = None, instead_of: Sequence[str] = ()
-    ) -> DataFrame:
-        """Add ``rows`` to a table, in place of the folders ``instead_of``, and return them as stored."""
-        added = self.write(name, rows, partition_by)
-        self.attach(name, added, instead_of)
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table that is not partitioned, and return them as stored."""
+        added = self.write(name, rows)
+        self.attach(name, added)
         return self.scan(added)
 
-    def attach(self, name: str, added: StoredTable, instead_of: Sequence[str] = ()) -> None:
-        """Add written folders to a table, whose schema grows to hold new columns and wider decimals."""
-        schema, folders = self.tables.get(name, StoredTable(added.schema, []))
-        if added.folders and schema != added.schema:
-            schema = schema_text(self.scan(StoredTable(schema, [])).unionByName(self.scan(added), True).schema)
-        dropped = set(instead_of)
-        self.tables[name] = StoredTable(schema, [*(kept for kept in folders if kept not in dropped), *added.folders])
+    def attach(self, name: str, added: StoredTable, instead_of: Sequence[int] = ()) -> None:
+        """Add written folders to a table, in place of some of its partitions. Their schema becomes the table's."""
+        table, replaced = self.tables.get(name, added._replace(folders=[])), set(map(str, instead_of))
+        if table.partition_by:
+            kept = [folder for folder in table.folders if folder.rpartition("=")[2] not in replaced]
+        else:
+            kept = [] if replaced else table.folders
+        self.tables[name] = (added if added.folders else table)._replace(folders=[*kept, *added.folders])
 
     def step(self, name: str, action: Callable[["Draft"], object]) -> None:
         """Run one step of a job, unless an earlier attempt at the same run finished it.
@@ -173,6 +164,8 @@ class Draft(Release):
         action(branch)
         with self._lock:
             self.tables.update({key: table for key, table in branch.tables.items() if table != start.get(key)})
+            for dropped in start.keys() - branch.tables.keys():
+                del self.tables[dropped]
             self._steps.append(name)
             if self._progress:
                 self._record(self._progress, len(self._steps))

@@ -1,6 +1,6 @@
 """Read access to the eight warehouse tables, wherever they are."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake import tables
 from lendlake.errors import InputError
+from lendlake.functions import among
 from lendlake.functions.payments import is_success
 from lendlake.operators.constraints import with_computed_columns
 from lendlake.operators.joins import join_catalog
@@ -15,9 +16,6 @@ from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release
 from lendlake.tables import Table
 
-# Stored facts are partitioned by the yyyyMM of their ``date_sk``, under this name.
-MONTH_PARTITION = "month"
-
 
 def _table_property(table: Table) -> property:
     return property(lambda warehouse: warehouse.table(table), doc=f"The rows of {table.name}.")
@@ -35,9 +33,8 @@ class Warehouse:
     transactions = _table_property(tables.TRANSACTIONS)
     loans = _table_property(tables.LOANS)
 
-    def __init__(self, read: Callable[[Table], DataFrame], release: Release | None = None):
+    def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = read
-        self._release = release
         self._opened: dict[str, DataFrame] = {}
 
     @staticmethod
@@ -54,23 +51,16 @@ class Warehouse:
     @staticmethod
     def of_release(release: Release) -> "Warehouse":
         """A stored warehouse as of one release, whatever is published later."""
-        return Warehouse(lambda table: release.read(table.path), release)
+        return Warehouse(lambda table: release.read(table.path))
 
     def table(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
             self._opened[table.name] = with_computed_columns(self._read(table), table)
         return self._opened[table.name]
 
-    def in_months(self, fact: Table, months: Iterable[int]) -> DataFrame:
-        """At least the rows of these yyyyMM months. Of a stored warehouse, no other month's folder is even listed."""
-        if self._release is None:
-            return self.table(fact)
-        folders = self._release.stored(fact.path).pruned(MONTH_PARTITION, months)
-        return with_computed_columns(self._release.scan(folders), fact)
-
     def on_days(self, fact: Table, date_keys: Sequence[int]) -> DataFrame:
-        """The rows of a few days. The keys reach the Parquet scan as literals, where a join would read all days."""
-        return self.in_months(fact, {int(key / 100) for key in date_keys}).where(F.col("date_sk").isin(date_keys))
+        """The rows of a few days. The keys reach the scan as literals, which prune partitions or Parquet row groups."""
+        return self.table(fact).where(among("date_sk", date_keys))
 
     @property
     def current_customers(self) -> DataFrame:

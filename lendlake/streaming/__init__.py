@@ -1,7 +1,8 @@
 """Tables that Structured Streaming keeps current from the feeds.
 
-No row is ever too late for them, so nothing can be forgotten after a watermark. What a stream has to remember
-therefore lives in Parquet tables beside its result, not in executor state, and both change in one release per batch.
+What a stream has to remember lives in Spark's state store, on RocksDB, where a batch touches only its own keys. No row
+is ever too late, so there is no watermark. A view is a plain partitioned Parquet table. Its partitions follow time, so
+a batch overwrites those with recent activity and leaves settled history alone.
 """
 
 from lendlake.streaming.views import ChannelHours, CustomerHistory, LoanArrears, PaymentStates, Reactivations

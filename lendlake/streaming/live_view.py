@@ -1,62 +1,73 @@
 """What all streams share: reading a feed's inbox, publishing each batch, and resuming after a stop."""
 
 from abc import ABC, abstractmethod
-from functools import cached_property
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lendlake.sources.catalog import Bucketing
-from lendlake.sources.files import Folder
+from lendlake.runtime import session_settings, shuffle_partitions, small_frame
+from lendlake.sources.layout import PART, Layout
 from lendlake.sources.releases import Draft, Release
+from lendlake.sources.upserts import upsert
 from lendlake.tables import Table
 
-_BUCKETS = "_buckets"
+# A change names the partition that its row belongs in, and all in which the row may lie now.
+PARTS = "parts"
+
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def store_changes(draft: Draft, name: str, key: Sequence[str], changes: DataFrame) -> None:
+    """Give each key the rows that it has in ``changes``. One whose ``part`` is null only withdraws the stored ones."""
+    partitions = [partition for (partition,) in changes.select(F.explode(PARTS)).distinct().collect()]
+    upsert(draft, name, Layout(PART), partitions, changes.select(*key), changes.where(F.isnotnull(PART)).drop(PARTS))
 
 
 class LiveView(ABC):
     """A stored table that follows a feed. Each view needs a ``location`` of its own on shared storage.
 
-    :param buckets: how many tasks share the keys, by default the session's cores. The first use of a location fixes it.
+    :param state_partitions: how many tasks share the state, by default the session's shuffle partitions. Spark keeps
+        the number of the first run.
     """
 
     name: ClassVar[str]
     feed: ClassVar[Table]
-    key: ClassVar[str]
+    schema: ClassVar[str]
+    key: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, location: str, state_partitions: int | None = None):
         self.spark = spark
         self.location = location
-        self._wanted_buckets = buckets or spark.sparkContext.defaultParallelism
-
-    @cached_property
-    def _bucketing(self) -> Bucketing:
-        folder = Folder(self.spark, self.location)
-        if not folder.has(_BUCKETS):
-            folder.create_text(_BUCKETS, str(self._wanted_buckets))
-        return Bucketing(self.key, int(folder.read_text(_BUCKETS)))
+        self._state_partitions = state_partitions or shuffle_partitions(spark)
 
     @abstractmethod
-    def _update(self, draft: Draft, batch: DataFrame) -> None:
-        """Work feed rows into the tables. Rows that were worked in before must have no effect."""
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        """The stateful query, in update mode."""
 
-    @abstractmethod
-    def _result(self, release: Release) -> DataFrame:
-        """The view's rows."""
+    def _store(self, draft: Draft, changes: DataFrame) -> None:
+        store_changes(draft, self.name, self.key, changes)
 
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
-        return self._result(Release(self.spark, self.location))
-
-    def apply(self, batch: DataFrame) -> None:
-        """Publish feed rows without a stream, as for a backfill."""
-        self._publish(Draft(self.spark, self.location), batch)
-
-    def _publish(self, draft: Draft, batch: DataFrame) -> None:
-        """A batch shows wholly or not at all, and is safe to repeat, as Spark does after a stop."""
-        self._update(draft, batch)
-        draft.publish()
+        release, nothing = Release(self.spark, self.location), small_frame(self.spark, [], self.schema)
+        return release.read(self.name).select(nothing.columns) if self.name in release.tables else nothing
+
+    def _publish(self, draft: Draft, changes: DataFrame) -> None:
+        """A batch shows wholly or not at all. After a stop Spark repeats it from the earlier state, to the same end."""
+        try:
+            if changes.persist().count():
+                self._store(draft, changes)
+                draft.publish()
+        finally:
+            changes.unpersist()
 
     def follow(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start on any stream with the feed's columns, from where the last run stopped.
@@ -65,12 +76,15 @@ class LiveView(ABC):
         """
         draft = Draft(self.spark, self.location)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(lambda batch, _: self._publish(draft, batch))
-            .option("checkpointLocation", f"{self.location}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        with session_settings(self.spark, _STATE_STORE | {"spark.sql.shuffle.partitions": str(self._state_partitions)}):
+            return (
+                self._changes(stream)
+                .writeStream.outputMode("update")
+                .foreachBatch(lambda changes, _: self._publish(draft, changes))
+                .option("checkpointLocation", f"{self.location}/_checkpoint")
+                .trigger(**trigger)
+                .start()
+            )
 
     def follow_inbox(self, inbox: str, every: str | None = None, max_files: int = 10_000) -> StreamingQuery:
         """Start on a folder into which the feed is delivered as Parquet files, ``max_files`` to a batch."""

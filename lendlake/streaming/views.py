@@ -1,58 +1,61 @@
 """The live views. Their results do not depend on arrival order, batch boundaries or restarts."""
 
-import operator
-from abc import abstractmethod
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake import tables
-from lendlake.functions.arithmetic import total
-from lendlake.functions.credit import WRITE_OFF_DPD
+from lendlake.functions.arithmetic import MONEY
+from lendlake.functions.credit import clamped_score
 from lendlake.functions.dates import hour_start
 from lendlake.functions.payments import FAILED, is_success
-from lendlake.operators import history
-from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks, returns_after_gap
-from lendlake.operators.joins import not_yet_in
-from lendlake.operators.loans import roll_dpd, standing_movements
-from lendlake.operators.picking import latest_messages
-from lendlake.runtime import run_together
-from lendlake.sources.releases import Draft, Release
-from lendlake.streaming.live_view import LiveView
-from lendlake.streaming.upserts import GroupedTable, MergedTable
+from lendlake.operators import arrears, history
+from lendlake.operators.activity import REACTIVATION_GAP_DAYS
+from lendlake.operators.joins import narrowed_to
+from lendlake.sources.layout import PART
+from lendlake.sources.releases import Draft
+from lendlake.streaming.live_view import PARTS, LiveView, store_changes
+from lendlake.streaming.state import changed_rows, gaps_memory, last_per_task, versions_memory
 
+# Rows that have no place in time are spread over this many partitions.
+_HASH_PARTITIONS = 16
 
-class PaymentStates(LiveView):
-    """Each payment as its highest message has it. A lower message that arrives later overwrites nothing."""
 
-    name = "payment_states"
-    feed = tables.PAYMENT_FEED
-    key = "txn_id"
+def _month(moment: str) -> Column:
+    return F.zeroifnull(F.year(moment) * 100 + F.month(moment))
+
 
-    @property
-    def _payments(self) -> MergedTable:
-        return MergedTable(self.name, self._bucketing, latest_messages)
+def _hashed(*key: Column | str) -> Column:
+    return F.pmod(F.hash(*key), F.lit(_HASH_PARTITIONS))
 
-    def _update(self, draft: Draft, batch: DataFrame) -> None:
-        messages = batch.select("txn_id", "message_id", "occurred_at", "customer_id", "amount", "status")
-        self._payments.upsert(draft, latest_messages(messages))
 
-    def _result(self, release: Release) -> DataFrame:
-        return self._payments.read(release)
+def _placed(rows: DataFrame, partition: Column) -> DataFrame:
+    """Changes from rows whose own values decide their partition, and which may be marked ``is_withdrawn``."""
+    stays = ~F.col("is_withdrawn") if "is_withdrawn" in rows.columns else F.lit(True)
+    return rows.withColumns({PART: F.when(stays, partition), PARTS: F.array(partition)}).drop("is_withdrawn")
 
 
-def _near_ids_of(messages: DataFrame) -> Column:
-    """A filter that the ids of the messages meet, and by which a scan can skip most files of other ids.
+class PaymentStates(LiveView):
+    """Each payment as its highest message has it. A lower message that arrives later overwrites nothing.
 
-    Ids rise over time, so a batch has many recent ones and a few old redeliveries. One range per order of magnitude of
-    their age makes at most 64 ranges, and keeps an old one from stretching the filter over all the time between.
+    A payment lies in the month in which it occurred. A correction can move it, so its state has every month it named.
     """
-    message_id = F.col("message_id")
-    (newest,) = messages.agg(F.max(message_id)).first()
-    age = F.floor(F.log2(F.lit(newest).cast("double") - message_id + 1))
-    ranges = messages.groupBy(age).agg(F.min(message_id), F.max(message_id)).collect()
-    return reduce(operator.or_, (message_id.between(low, high) for _, low, high in ranges), F.lit(False))
+
+    name = "payment_states"
+    feed = tables.PAYMENT_FEED
+    schema = (
+        "txn_id string, message_id bigint, occurred_at timestamp_ntz, customer_id string, amount decimal(14,2), "
+        "status string"
+    )
+    key = ("txn_id",)
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        month = _month("occurred_at")
+        message = F.struct("message_id", "occurred_at", "customer_id", "amount", "status", month.alias(PART))
+        return (
+            feed.groupBy("txn_id")
+            .agg(F.max_by(message, "message_id").alias("latest"), F.collect_set(month).alias(PARTS))
+            .select("txn_id", "latest.*", PARTS)
+        )
 
 
 class ChannelHours(LiveView):
@@ -60,126 +63,120 @@ class ChannelHours(LiveView):
 
     name = "channel_hours"
     feed = tables.PAYMENT_FEED
-    key = "message_id"
-
-    def _update(self, draft: Draft, batch: DataFrame) -> None:
-        messages = batch.where(F.isnotnull("occurred_at")).select(
-            "message_id",
-            hour_start("occurred_at").alias("hour_start"),
-            "channel_id",
-            F.lit(1).alias("messages"),
-            F.when(F.col("status") == FAILED, 1).otherwise(0).alias("failed_messages"),
-            F.zeroifnull(F.when(is_success(), F.col("amount"))).alias("success_amount"),
-            F.col("response_ms").alias("max_response_ms"),
-        )
-        counted, uncounted = MergedTable("counted_messages", self._bucketing, lambda ids: ids), messages.distinct()
-        if counted.name in draft.tables:
-            uncounted = not_yet_in(uncounted, counted.read(draft).where(_near_ids_of(messages)), self.key)
-        parts = uncounted.drop(self.key)
-        if self.name in draft.tables:
-            parts = parts.unionByName(draft.read(self.name))
-        hours = parts.groupBy("hour_start", "channel_id").agg(
-            total("messages", "bigint"),
-            total("failed_messages", "bigint"),
-            total("success_amount"),
-            F.max("max_response_ms").alias("max_response_ms"),
+    schema = (
+        "hour_start timestamp_ntz, channel_id string, messages bigint, failed_messages bigint, "
+        f"success_amount {MONEY}, max_response_ms int"
+    )
+    key = ("hour_start", "channel_id")
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        messages = feed.where(F.isnotnull("occurred_at")).select(
+            "message_id", hour_start("occurred_at").alias("hour_start"), "channel_id", "status", "amount", "response_ms"
         )
-        # The hours grow with time, not with traffic, so rewriting them is cheap.
-        run_together(
-            self.spark,
-            lambda: draft.replace(self.name, hours),
-            lambda: counted.upsert(draft, uncounted.select(self.key)),
+        distinct = last_per_task(messages, ["message_id"], "message_id").dropDuplicates(["message_id"])
+        hours = distinct.groupBy(*self.key).agg(
+            F.count("*").alias("messages"),
+            F.count_if(F.col("status") == FAILED).alias("failed_messages"),
+            F.zeroifnull(F.sum(F.when(is_success(), F.col("amount")))).cast(MONEY).alias("success_amount"),
+            F.max("response_ms").alias("max_response_ms"),
         )
-
-    def _result(self, release: Release) -> DataFrame:
-        return release.read(self.name)
+        return _placed(hours, _month("hour_start"))
 
 
-class _RecomputedPerKey(LiveView):
-    """A view in which a late row can change anything about its key.
+class CustomerHistory(LiveView):
+    """Type 2 customer history, in which a late change splits or joins versions.
 
-    It remembers a digest of each key's past, and recomputes the keys that a batch touches from that.
+    A closed version lies in the month in which it ended, and the current ones are spread by a hash of the customer.
     """
 
-    @abstractmethod
-    def _relevant(self, batch: DataFrame) -> DataFrame:
-        """The feed rows that matter, in the shape of the digest."""
-
-    @abstractmethod
-    def _digest(self, rows: DataFrame) -> DataFrame:
-        """Reduce rows to what has to be remembered, in the same shape."""
-
-    @abstractmethod
-    def _derive(self, digest: DataFrame) -> DataFrame:
-        """The view's rows for the keys in the digest."""
-
-    def _update(self, draft: Draft, batch: DataFrame) -> None:
-        memory = MergedTable("digest", self._bucketing, self._digest)
-        touched = memory.upsert(draft, self._digest(self._relevant(batch))).select(self.key)
-        rows = self._derive(memory.read(draft, touched))
-        GroupedTable(self.name, self._bucketing).replace_groups(draft, touched, rows)
-
-    def _result(self, release: Release) -> DataFrame:
-        return GroupedTable(self.name, self._bucketing).read(release)
-
-
-class CustomerHistory(_RecomputedPerKey):
-    """Type 2 customer history, in which a late change splits or joins versions."""
-
     name = "customer_history"
     feed = tables.CUSTOMER_FEED
-    key = "customer_id"
+    schema = "customer_id string, valid_from date, valid_to date, is_current boolean, segment string, credit_score int"
+    key = ("customer_id", "valid_from")
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        usable = feed.where(history.change_problem().isNull()).withColumn("credit_score", clamped_score("credit_score"))
+        day, value = F.unix_date("effective_on").alias("day"), F.to_json(F.struct(*history.TRACKED)).alias("value")
+        events = usable.select("customer_id", day, "change_id", value)
+        events = last_per_task(events, ["customer_id", "day"], "change_id")
+        versions = changed_rows(events, versions_memory()).select(
+            "customer_id",
+            F.date_from_unix_date("first_day").alias("valid_from"),
+            F.when(~F.col("is_current"), F.date_from_unix_date("last_day")).alias("valid_to"),
+            "is_current",
+            F.inline(F.array(F.from_json("value", usable.select(*history.TRACKED).schema))),
+            "is_withdrawn",
+        )
+        return _placed(versions, F.nvl2("valid_to", _month("valid_to"), _hashed("customer_id")))
 
-    def _relevant(self, batch: DataFrame) -> DataFrame:
-        return batch.select("customer_id", "effective_on", "change_id", *history.TRACKED)
 
-    def _digest(self, rows: DataFrame) -> DataFrame:
-        return history.daily_changes(rows)
+class Reactivations(LiveView):
+    """Customers who paid again after a long silence. A late payment inside the gap corrects or withdraws the row."""
+
+    name = "reactivations"
+    feed = tables.PAYMENT_FEED
+    schema = "customer_id string, reactivated_on date, previous_txn_on date, days_inactive int"
+    key = ("customer_id", "reactivated_on")
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        days = feed.where(is_success()).select("customer_id", F.unix_date(F.to_date("occurred_at")).alias("day"))
+        events = last_per_task(days.dropna(), days.columns, "day")
+        returns = changed_rows(events, gaps_memory(REACTIVATION_GAP_DAYS)).select(
+            "customer_id",
+            F.date_from_unix_date("day_after").alias("reactivated_on"),
+            F.date_from_unix_date("day_before").alias("previous_txn_on"),
+            (F.col("day_after") - F.col("day_before")).alias("days_inactive"),
+            "is_withdrawn",
+        )
+        return _placed(returns, _month("reactivated_on"))
 
-    def _derive(self, digest: DataFrame) -> DataFrame:
-        versions = history.build_versions(digest)
-        return versions.select("customer_id", "valid_from", "valid_to", "is_current", *history.TRACKED)
 
+class LoanArrears(LiveView):
+    """Each loan's days past due and whether it is written off, which a late correction can undo.
 
-class LoanArrears(_RecomputedPerKey):
-    """Each loan's days past due and whether it is written off, which a late correction can undo."""
+    The state has one row per block of 32 steps, with the movement that stands for each. Ordinary loans end within block
+    0. Any other block is stored condensed whenever it changes, and these summaries are merged in ever larger blocks, so
+    a loan of any length is spread over tasks. A loan lies in the month in which it was last heard of.
+    """
 
     name = "loan_arrears"
     feed = tables.ARREARS_FEED
-    key = "contract_no"
-
-    def _relevant(self, batch: DataFrame) -> DataFrame:
-        return batch.drop("received_at")
-
-    def _digest(self, rows: DataFrame) -> DataFrame:
-        return standing_movements(rows)
-
-    def _derive(self, digest: DataFrame) -> DataFrame:
+    schema = "contract_no bigint, last_step int, dpd int, peak_dpd int, is_written_off boolean"
+    key = ("contract_no",)
+
+    _SUMMARIES = "further_blocks"
+    _BLOCK_BITS, _MERGED_BITS = 5, (16, 24)
+
+    def _changes(self, feed: DataFrame) -> DataFrame:
+        # Every movement also visits block 0, which thus comes along with each change of its loan and knows its months.
+        blocks = F.array_distinct(F.array(F.shiftright("step_no", self._BLOCK_BITS), F.lit(0)))
+        slot = F.col("step_no") - F.shiftleft("block", self._BLOCK_BITS)
+        in_slot = (F.when(slot == number, F.col("movement_id")) for number in range(2**self._BLOCK_BITS))
+        deltas = F.array(*(F.max_by(F.zeroifnull("dpd_delta"), movement) for movement in in_slot))
         return (
-            roll_dpd(digest, ends_loan=F.col("dpd") > WRITE_OFF_DPD)
-            .groupBy("contract_no")
-            .agg(
-                F.max("step_no").alias("last_step"),
-                F.max_by("dpd", "step_no").alias("dpd"),
-                F.max("dpd").alias("peak_dpd"),
-                (F.max("dpd") > WRITE_OFF_DPD).alias("is_written_off"),
-            )
+            feed.withColumn("block", F.explode(blocks))
+            .groupBy("contract_no", "block")
+            .agg(deltas.alias("deltas"), F.collect_set(_month("received_at")).alias(PARTS))
         )
 
-
-class Reactivations(_RecomputedPerKey):
-    """Customers who paid again after a long silence. A late payment inside the gap corrects or withdraws the row."""
-
-    name = "reactivations"
-    feed = tables.PAYMENT_FEED
-    key = "customer_id"
-
-    def _relevant(self, batch: DataFrame) -> DataFrame:
-        day = F.col("occurred_at").cast("date")
-        return batch.where(is_success()).select("customer_id", day.alias("first_day"), day.alias("last_day")).dropna()
-
-    def _digest(self, rows: DataFrame) -> DataFrame:
-        return activity_blocks(rows, self.key, REACTIVATION_GAP_DAYS)
-
-    def _derive(self, digest: DataFrame) -> DataFrame:
-        return returns_after_gap(digest, self.key, REACTIVATION_GAP_DAYS)
+    def _segments(self, blocks: DataFrame) -> DataFrame:
+        steps = blocks.select("contract_no", "block", F.posexplode("deltas").alias("slot", "drift")).dropna()
+        step_no = (F.shiftleft("block", self._BLOCK_BITS) + F.col("slot")).alias("step_no")
+        return steps.select("contract_no", step_no, F.col("drift").cast("long"), F.lit(0).cast("long").alias("floor"))
+
+    def _store(self, draft: Draft, changes: DataFrame) -> None:
+        loans, further = changes.where(F.col("block") == 0), changes.where(F.col("block") != 0)
+        if further.count():
+            summaries = arrears.condense(self._segments(further), self._BLOCK_BITS)
+            summaries = summaries.withColumn("block", F.shiftright("step_no", self._BLOCK_BITS))
+            partition = _hashed("contract_no", F.shiftright("step_no", self._MERGED_BITS[0]))
+            store_changes(draft, self._SUMMARIES, ("contract_no", "block"), _placed(summaries, partition))
+
+        segments = self._segments(loans)
+        if self._SUMMARIES in draft.tables:
+            summaries = narrowed_to(draft.read(self._SUMMARIES), loans, "contract_no")
+            for block_bits in self._MERGED_BITS:
+                summaries = arrears.condense(summaries, block_bits)
+            segments = segments.unionByName(summaries)
+        places = loans.select("contract_no", F.array_max(PARTS).alias(PART), PARTS)
+        super()._store(draft, arrears.standing(segments).join(places, "contract_no"))

@@ -18,7 +18,7 @@ def test_create_reload_and_report(spark, extract, location, capsys):
     assert main(["register", "--warehouse", location, "--prefix", "cli_"]) == 0
     assert spark.table("cli_fact.fact_transactions").count() == 1
     assert main(["unused", "--warehouse", location, "--keep", "1"]) == 0
-    assert "fact/fact_transactions/2-" in capsys.readouterr().out
+    assert "fact/fact_transactions/write=2-" in capsys.readouterr().out
 
 
 def test_copy_export_and_model(spark, extract, location, tmp_path):

@@ -8,6 +8,7 @@ from lendlake.loads.customers import customer_dimension_build, customer_dimensio
 from lendlake.loads.merchants import merchant_dimension_build
 from lendlake.operators.calendar import build_calendar
 from lendlake.sources.csv_files import write_csv
+from lendlake.sources.releases import Release
 from lendlake.tables import CUSTOMER_FEED, CUSTOMERS
 from tests.builders import each, frame, values
 
@@ -97,6 +98,18 @@ def test_merge_survives_a_stop_accounts_for_every_change_and_is_repeatable(spark
         assert ignored == [(1, "not_after_head"), (2, "no_change"), (3, "superseded"), (5, "missing_segment")]
 
 
+def test_a_change_of_one_customer_rewrites_one_partition_and_equals_a_rebuild(spark, extract, location, set_conf):
+    everyone = each(customer_id=[f"C{number}" for number in range(200)])
+    change = {"change_id": 999, "customer_id": "C7", "effective_on": "2024-06-01", "segment": "dormant"}
+    customer_dimension_build(spark, extract(customer_feed=everyone), location)
+    set_conf("spark.lendlake.customerPartitions", 5)
+    merged = customer_dimension_merge(spark, extract(customer_feed=[change]), location)
+    before, after = (set(Release(spark, location, number).stored(CUSTOMERS.path).folders) for number in (1, 2))
+    assert (len(before), len(after), len(before & after)) == (16, 16, 15)
+    rebuilt = customer_dimension_build(spark, extract(customer_feed=[*everyone, change]))
+    assert values(merged.drop("customer_sk")) == values(rebuilt.drop("customer_sk", "risk_level"))
+
+
 def test_rebuilding_merchants_from_their_own_result_changes_nothing(spark, extract, location):
     merchants = each(
         merchant_id=["B", "none", "A", "B"], sector=["food", "N/A", "toys", "food"], mdr=["0.01", 0, None, "0.02"]

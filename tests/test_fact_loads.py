@@ -3,12 +3,19 @@ from datetime import date
 import pytest
 
 from lendlake.errors import LoadRefused
+from lendlake.loads.calendar import calendar_extend
 from lendlake.loads.customers import customer_dimension_merge
 from lendlake.loads.first_events import first_event_flags
 from lendlake.loads.loans import loan_contract_intake, loan_fact_load, loan_snapshot_build
 from lendlake.loads.merchants import merchant_dimension_build
-from lendlake.loads.payments import payment_feed_validation, transaction_fact_load, transaction_status_merge
+from lendlake.loads.payments import (
+    payment_feed_validation,
+    replay_quarantine,
+    transaction_fact_load,
+    transaction_status_merge,
+)
 from lendlake.loads.upkeep import fact_version_repair, refresh_customer_attributes, transaction_repeat_cleanup
+from lendlake.plans.feeds import warehouse_build_from_feeds
 from lendlake.sources.releases import Release
 from lendlake.tables import CUSTOMERS, LOANS, TRANSACTIONS
 from tests.builders import each, values
@@ -16,7 +23,7 @@ from tests.builders import each, values
 
 def folders_of(spark, location: str, month: int) -> list[str]:
     folders = Release(spark, location).stored(TRANSACTIONS.path).folders
-    return [folder for folder in folders if folder.endswith(f"month={month}")]
+    return [folder for folder in folders if f"/date_sk={month}" in folder]
 
 
 def test_validation_writes_each_message_once(spark, stored, location, read):
@@ -37,7 +44,8 @@ def test_fact_load_appends_each_payment_once_despite_stops_and_reruns(spark, sto
         {"txn_id": "rejected"},
         {"txn_id": "rejected", "product_id": "pay"},
     ]
-    source = stored(fact_transactions=[{"txn_sk": 50, "txn_id": "old"}], payment_feed=feed)
+    source = stored(fact_transactions=[{"txn_sk": 50, "txn_id": "old", "txn_time": "08:00:00"}], payment_feed=feed)
+    first_event_flags(spark, source, location)
     (earlier_folder,) = folders_of(spark, location, 202401)
     with stopped():
         transaction_fact_load(spark, source, location)
@@ -64,13 +72,43 @@ def test_a_quarantined_payment_loads_once_its_customer_arrives(spark, stored, ex
     assert read("quarantine/payments").isEmpty()
 
 
+@pytest.mark.parametrize("job", [transaction_fact_load, warehouse_build_from_feeds])
+def test_a_rerun_does_not_book_a_payment_whose_last_message_has_no_status(spark, stored, location, read, job):
+    source = stored(payment_feed=each(txn_id=["A", "A", "B", "B"], status=["success", None, "success", "pending"]))
+    job(spark, source, location)
+    loaded = values(read(TRANSACTIONS.path))
+    job(spark, source, location)
+    assert len(loaded) == 1 and values(read(TRANSACTIONS.path)) == loaded
+    assert values(read("quarantine/payments"), "message_id", "reason") == [(2, "missing_status")]
+
+
+def test_a_replay_releases_what_the_dimensions_now_cover(spark, stored, location, read, stopped):
+    feed = [
+        {"message_id": 9, "txn_id": "later", "occurred_at": "2025-01-02"},
+        {"message_id": 7, "txn_id": "earliest", "occurred_at": "2022-06-01"},
+        {"txn_id": "stranger", "occurred_at": "2025-01-02", "customer_id": "C9"},
+        {"txn_id": "unpriced", "amount": None},
+    ]
+    source = stored(dim_customer=[{"valid_from": "2020-01-01"}], fact_transactions=[{}], payment_feed=feed)
+    assert replay_quarantine(spark, location).isEmpty()
+    transaction_fact_load(spark, source, location)
+    calendar_extend(spark, source, location)
+    with stopped():
+        replay_quarantine(spark, location)
+    waiting = [("stranger", "unknown_customer", None), ("unpriced", "missing_value", None)]
+    for released in ([("earliest", "loaded", True), ("later", "loaded", False)], []):
+        assert values(replay_quarantine(spark, location), "txn_id", "outcome", "is_first_txn") == released + waiting
+        fact = values(read(TRANSACTIONS.path), "txn_sk", "txn_id", "is_first_txn")
+        assert fact == [(1, "T1", False), (2, "earliest", True), (3, "later", False)]
+
+
 def test_payments_find_their_merchant_after_it_got_a_new_id(spark, stored, location):
     source = stored(payment_feed=[{}])
     merchant_dimension_build(spark, source, location)
     assert values(transaction_fact_load(spark, source, location), "merchant_sk", "commission") == [(2, 2.5)]
 
 
-def test_status_merge_rewrites_only_the_months_concerned(spark, stored, location, read, stopped):
+def test_status_merge_rewrites_only_the_days_concerned(spark, stored, location, read, stopped):
     source = stored(
         fact_transactions=[
             {"commission": 2, "operating_cost": "0.5"},
@@ -111,7 +149,7 @@ def test_a_commission_that_does_not_fit_is_quarantined(spark, stored, location,
     types = read(TRANSACTIONS.path).dtypes
     assert values(transaction_fact_load(spark, source, location), "commission") == [999999.9998]
     assert values(read("quarantine/payments"), "reason") == ["commission_overflow"]
-    assert read(TRANSACTIONS.path).dtypes == types
+    assert read(TRANSACTIONS.path).dtypes == [*types, ("is_first_txn", "boolean")]
 
 
 def test_refresh_stores_age_and_first_day_on_every_version(spark, stored, extract, location, read, stopped):

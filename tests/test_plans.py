@@ -10,14 +10,14 @@ from lendlake.definitions import sql_definition
 from lendlake.errors import ConfigurationError, InputError, LoadRefused
 from lendlake.loads import customers, loans, payments
 from lendlake.loads.load import loading
-from lendlake.operators import ordering
+from lendlake.operators import constraints, ordering
 from lendlake.operators.joins import BROADCAST_BYTES
 from lendlake.plans.creation import create_warehouse
 from lendlake.plans.exports import database_publish, localized_report_export
 from lendlake.plans.feeds import warehouse_build_from_feeds
 from lendlake.plans.reload import copy_warehouse, warehouse_full_reload
 from lendlake.plans.report_pack import describe_report_pack, finished_reports, run_report_pack
-from lendlake.plans.retention import unused_folders
+from lendlake.plans.retention import compact_tables, unused_folders
 from lendlake.reports import REPORTS
 from lendlake.reports.audits import warehouse_constraint_check
 from lendlake.sources.catalog import register_tables
@@ -81,7 +81,7 @@ def test_full_reload_renumbers_and_keeps_the_catalogs(spark, stored, extract, lo
         assert values(read("quarantine/fact_transactions"), "txn_sk", "reason") == [(6, "unknown_customer_sk")]
     release = Release(spark, location)
     assert release.stored(tables.CHANNELS.path) == channels
-    assert [Path(folder).name for folder in release.stored(TRANSACTIONS.path).folders] == ["month=202401"]
+    assert [Path(folder).name for folder in release.stored(TRANSACTIONS.path).folders] == ["date_sk=20240110"]
 
 
 @pytest.mark.parametrize(
@@ -97,6 +97,27 @@ def test_full_reload_fails_before_any_write(spark, stored, location, rows, error
     assert sorted(Path(location).rglob("*")) == files
 
 
+def test_full_reload_finds_a_missing_value_while_it_writes(spark, stored, extract, location, monkeypatch):
+    stored()
+    monkeypatch.setitem(constraints._FINDERS, "not_null", fail)
+    with pytest.raises(LoadRefused, match="fact_transactions.amount breaks not_null in 2 rows$"):
+        warehouse_full_reload(spark, extract(fact_transactions=each(amount=[None, 1, None])), location)
+    assert Release(spark, location).number == 1
+
+
+def test_compaction_merges_only_crowded_partitions(spark, stored, location, read):
+    stored(fact_transactions=each(date_sk=[20240110, 20240111]))
+    with loading(spark, location) as load:
+        for key in (3, 4, 5):
+            load.append(TRANSACTIONS, frame(spark, TRANSACTIONS, [{"txn_sk": key}]))
+            load.audit("notes", spark.range(key, key + 1))
+    before, quiet_day = values(read(TRANSACTIONS.path)), load.draft.stored(TRANSACTIONS.path).folders[1]
+    compact_tables(spark, location, most_folders=2)
+    facts, notes = (Release(spark, location).stored(name).folders for name in (TRANSACTIONS.path, "audit/notes"))
+    assert (len(facts), len(notes)) == (2, 1) and quiet_day in facts
+    assert values(read(TRANSACTIONS.path)) == before and values(read("audit/notes"), "id") == [3, 4, 5]
+
+
 def test_feed_load_restarts_repeats_and_takes_corrections(spark, stored, extract, location, read, monkeypatch):
     source = stored(
         fact_transactions=[{"txn_id": "old"}],
@@ -174,7 +195,7 @@ def test_feed_loads_keep_reversals_and_move_first_flags(spark, as_if_huge, store
     assert values(read(TRANSACTIONS.path), "txn_id", "is_first_txn") == [("april", False), ("march", True)]
     reversal = extract(payment_feed=[{"message_id": 9, "txn_id": "march", "status": "reversed"}])
     payments.transaction_status_merge(spark, reversal, location)
-    april = Release(spark, location).stored(TRANSACTIONS.path).pruned("month", [202404])
+    (april,) = (folder for folder in Release(spark, location).stored(TRANSACTIONS.path).folders if "=202404" in folder)
 
     late = extract(payment_feed=each(txn_id=["march", "january"]), loan_contracts=each(contract_no=[5, 8]))
     warehouse_build_from_feeds(spark, late, location)
@@ -185,7 +206,7 @@ def test_feed_loads_keep_reversals_and_move_first_flags(spark, as_if_huge, store
     ]
     loans_flagged = values(read(LOANS.path).select("loan_id", "is_first_loan").distinct())
     assert loans_flagged == [("PREST000005", True), ("PREST000007", False), ("PREST000008", False)]
-    assert Release(spark, location).stored(TRANSACTIONS.path).pruned("month", [202404]) == april
+    assert april in Release(spark, location).stored(TRANSACTIONS.path).folders
 
 
 def test_feed_load_accounts_for_every_hostile_row(spark, stored, location, read):
@@ -281,7 +302,7 @@ def test_unused_folders_spare_kept_releases_running_jobs_and_other_stores(spark,
     draft.publish({"dim/a": draft.write("dim/a", rows), "fact/b": draft.write("fact/b", rows, "part")})
     (replaced,), (rewritten, _) = draft.stored("dim/a").folders, draft.stored("fact/b").folders
     draft.replace("dim/a", rows)
-    draft.append("fact/b", rows.where("part = 0"), "part", instead_of=[rewritten])
+    draft.attach("fact/b", draft.write("fact/b", rows.where("part = 0"), "part"), instead_of=[0])
     draft.publish()
     draft.replace("dim/a", rows)
     nested = Draft(spark, f"{location}/live")

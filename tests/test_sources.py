@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from lendlake import open_warehouse, runtime, tables
 from lendlake.errors import ConcurrentPublish, ConfigurationError, InputError
+from lendlake.loads.load import Load
 from lendlake.operators.constraints import conform
 from lendlake.reports.audits import warehouse_constraint_check
 from lendlake.scratch import Scratch
@@ -39,10 +40,10 @@ def test_the_second_of_two_writers_is_refused(spark, location, read):
 
 
 def test_appending_widens_the_schema(spark, location):
-    draft = Draft(spark, location)
-    draft.append("a", spark.sql("select cast(1.5 as decimal(10,4)) as x"))
-    draft.append("a", spark.sql("select cast(1e10 as decimal(19,4)) as x, true as flag"))
-    assert values(draft.read("a")) == [(1.5, None), (1e10, True)]
+    load, narrow = Load(Draft(spark, location)), spark.sql("select cast(1.5 as decimal(10,4)) as x")
+    for rows in (narrow, spark.sql("select cast(1e10 as decimal(19,4)) as x, true as flag"), narrow):
+        load.audit("a", rows)
+    assert values(load.draft.read("audit/a")) == [(1.5, None), (1.5, None), (1e10, True)]
 
 
 def test_a_restart_keeps_finished_steps_and_forgets_half_done_ones(spark, location, read):

@@ -1,83 +1,141 @@
 import os
+import random
+from itertools import count
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from lendlake.sources import releases
+from lendlake.operators import arrears
+from lendlake.runtime import small_frame
 from lendlake.sources.releases import Draft, Release
 from lendlake.streaming import LIVE_VIEWS, views
-from tests.builders import arrow_table, each, frame, values
+from lendlake.streaming.state import last_per_task
+from tests.builders import arrow_table, each, values
 from tests.hostile import hostile_rows
 
 
-def after(view, rows: list[dict], *columns: str) -> list:
-    view.apply(frame(view.spark, view.feed, rows))
-    return values(view.read(), *columns)
+@pytest.fixture
+def after(tmp_path_factory):
+    """Delivers rows to a view as one batch of a restarted stream, and returns what it then holds."""
+    inboxes, numbers = {}, count()
+
+    def deliver(view, rows: list[dict] | pa.Table, *columns: str) -> list:
+        inbox = inboxes.setdefault(view.location, tmp_path_factory.mktemp("inbox"))
+        table = rows if isinstance(rows, pa.Table) else arrow_table(view.feed, rows)
+        pq.write_table(table, inbox / f"{next(numbers)}.parquet")
+        view.follow_inbox(str(inbox)).awaitTermination()
+        return values(view.read(), *columns)
+
+    return deliver
+
+
+def folders(view, name=None) -> set[str]:
+    return set(Release(view.spark, view.location).stored(name or view.name).folders)
 
 
-def test_an_older_message_overwrites_nothing(spark, location):
+def plain_fold(steps: dict[int, int]) -> tuple:
+    dpd = peak = 0
+    for step in sorted(steps):
+        dpd = max(0, dpd + steps[step])
+        peak = max(peak, dpd)
+        if dpd > 120:
+            break
+    return step, dpd, peak, dpd > 120
+
+
+def test_an_older_message_overwrites_nothing(spark, location, after):
     view = views.PaymentStates(spark, location)
+    assert view.read().isEmpty()
     assert after(view, [{"message_id": 5}], "message_id", "amount") == [(5, 100)]
     assert after(view, [{"message_id": 9, "amount": None}], "message_id", "amount") == [(9, None)]
     assert after(view, [{"message_id": 7}], "message_id", "amount") == [(9, None)]
 
 
-@pytest.mark.parametrize("name", ["payment_states", "customer_history"])
-def test_reading_a_view_needs_no_shuffle(spark, location, name, capsys):
-    for number, buckets in ((1, 3), (2, 5)):
-        view = LIVE_VIEWS[name](spark, location, buckets)
-        view.apply(frame(spark, view.feed, [{view.feed.key: number}]))
+def test_a_batch_rewrites_only_its_months_and_a_read_is_a_plain_scan(spark, location, after, capsys):
+    view = views.PaymentStates(spark, location, state_partitions=3)
+    after(view, each(occurred_at=["2024-01-01", "2024-02-01", "2024-03-01"]))
+    before = folders(view)
+    view = views.PaymentStates(spark, location, state_partitions=5)
+    assert after(view, [{"message_id": 4, "occurred_at": None}], "message_id") == [2, 3, 4]
+    assert sorted(folder.rpartition("=")[2] for folder in before ^ folders(view)) == ["0", "202401"]
     view.read().explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and "3 out of 3" in plan and view.read().count() == 1
-
+    assert not any(step in plan for step in ("Exchange", "Window", "Aggregate", "Join"))
 
-def test_an_old_redelivery_does_not_widen_the_search_for_counted_messages(spark):
-    batch = frame(spark, views.ChannelHours.feed, each(message_id=[7, *range(90_000, 90_100)]))
-    assert spark.range(100_000).toDF("message_id").where(views._near_ids_of(batch)).count() == 101
 
-
-def test_a_redelivery_in_a_later_batch_counts_once(spark, location):
+def test_a_redelivery_in_a_later_batch_counts_once(spark, location, after):
     view = views.ChannelHours(spark, location)
     rows = each(occurred_at=["2024-09-08 00:30:00"] * 2, channel_id=[None] * 2, status=["success", "failed"])
     assert after(view, rows[:1]) == [("2024-09-08 00:00:00", None, 1, 0, 100, None)]
     assert after(view, rows) == [("2024-09-08 00:00:00", None, 2, 1, 100, None)]
 
 
-def test_a_late_change_splits_and_joins_versions(spark, location):
+def test_a_late_change_splits_and_joins_versions(spark, location, after):
     view, late = views.CustomerHistory(spark, location), {"effective_on": "2024-02-01"}
-    assert after(view, each(effective_on=["2024-01-01", "2024-03-01"]), "valid_to") == [None]
-    assert after(view, [late | {"change_id": 3, "segment": "new"}], "valid_to") == [None, "2024-01-31", "2024-02-29"]
-    assert after(view, [late | {"change_id": 4}], "valid_to") == [None]
-
+    first = each(effective_on=["2023-01-01", "2024-01-01", "2024-03-01"], credit_score=[None, 700, 700])
+    assert after(view, first, "valid_to") == [None, "2023-12-31"]
+    (settled,) = (folder for folder in folders(view) if folder.endswith("=202312"))
+    split = after(view, [late | {"change_id": 4, "segment": "new"}], "valid_to")
+    assert split == [None, "2023-12-31", "2024-01-31", "2024-02-29"]
+    assert after(view, [late | {"change_id": 5}], "valid_to") == [None, "2023-12-31"]
+    assert settled in folders(view)
 
-def test_a_correction_undoes_a_write_off(spark, location):
-    view = views.LoanArrears(spark, location)
-    assert after(view, each(step_no=[0, 2, 5], dpd_delta=[100, 21, -90])) == [(1, 2, 121, 121, True)]
-    assert after(view, [{"movement_id": 4, "step_no": 2, "dpd_delta": None}]) == [(1, 5, 10, 100, False)]
 
-
-def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_FOLDERS", 2)
+def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, after):
     view = views.Reactivations(spark, location)
     assert after(view, each(occurred_at=["2024-01-01", "2024-05-01"]), "days_inactive") == [121]
     assert after(view, [{"occurred_at": "2024-02-01"}], "days_inactive") == [90]
     assert after(view, [{"occurred_at": "2024-02-02"}]) == []
     assert after(view, [{"customer_id": "C2"}]) == []
-    assert all(len(table.folders) == 2 for table in Release(spark, location).tables.values())
 
 
-def test_folding_leaves_a_large_old_folder_alone(spark, location, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_FOLDERS", 3)
-    view = views.PaymentStates(spark, location)
-    view.apply(frame(spark, view.feed, [{}] * 5000))
-    (large,) = Release(spark, location).stored(view.name).folders
-    for message in range(6000, 6004):
-        view.apply(frame(spark, view.feed, [{"message_id": message}]))
-    folders = Release(spark, location).stored(view.name).folders
-    assert folders[0] == large and len(folders) == 3
-    assert values(view.read(), "message_id") == [*range(2, 5001), 6003]
+def test_a_hot_key_leaves_each_task_as_one_row_a_day(spark):
+    events = spark.range(90_000, numPartitions=3).selectExpr("'hot' as key", "id % 10 as day", "id")
+    thinned = values(last_per_task(events, ["key", "day"], "id"), "id")
+    assert thinned == [end - back for end in (30_000, 60_000, 90_000) for back in range(10, 0, -1)]
+
+
+def test_a_correction_undoes_a_write_off(spark, location, after):
+    view = views.LoanArrears(spark, location)
+    assert after(view, each(step_no=[0, 2, 5], dpd_delta=[100, 21, -90])) == [(1, 2, 121, 121, True)]
+    assert after(view, [{"movement_id": 4, "step_no": 2, "dpd_delta": None}]) == [(1, 5, 10, 100, False)]
+    earliest = {"movement_id": 5, "step_no": -(2**31), "dpd_delta": 21, "received_at": "2024-05-01"}
+    assert after(view, [earliest]) == [(1, 0, 121, 121, True)]
+
+
+def test_condensing_in_any_blocks_equals_a_plain_fold(spark):
+    rng = random.Random(2)
+    shapes = [(rng.choice([3, 20, 70, 200]), rng.randint(1, 90)) for _ in range(600)]
+    loans = [{rng.randint(-60, 60): rng.randint(-spread, spread) for _ in range(size)} for spread, size in shapes]
+    rows = [(loan, step, delta, 0) for loan, steps in enumerate(loans) for step, delta in steps.items()]
+    segments = small_frame(spark, rows, "contract_no long, step_no int, drift long, floor long")
+    for block_bits in (2, 4, 30):
+        segments = arrears.condense(segments, block_bits)
+        assert values(arrears.standing(segments)) == [(loan, *plain_fold(steps)) for loan, steps in enumerate(loans)]
+    assert segments.count() < len(rows) / 2
+
+
+def test_a_loan_of_a_million_steps_is_spread_over_tasks(spark, location, after, monkeypatch):
+    merged_last, standing = [], arrears.standing
+    monkeypatch.setattr(arrears, "standing", lambda rows: merged_last.append(rows.count()) or standing(rows))
+    view, numbers = views.LoanArrears(spark, location), np.arange(1_000_000)
+    deltas = np.random.default_rng(0).integers(-12, 8, len(numbers), dtype=np.int32)
+    movements = arrow_table(view.feed, [{}]).take(numbers * 0)
+    for place, column in ((0, numbers), (2, numbers.astype(np.int32)), (3, deltas)):
+        movements = movements.set_column(place, movements.field(place), pa.array(column))
+    steps = dict(enumerate(deltas.tolist()))
+    assert after(view, movements) == [(1, *plain_fold(steps))] and plain_fold(steps)[0] == 999_999
+
+    before = folders(view, "further_blocks")
+    correction = {"movement_id": 2_000_000, "step_no": 700_000, "dpd_delta": 121}
+    assert after(view, [correction]) == [(1, *plain_fold(steps | {700_000: 121}))]
+    assert len(before) > 4 and len(before - folders(view, "further_blocks")) == 1 and max(merged_last) < 300
+    state = spark.read.format("statestore").load(f"{location}/_checkpoint")
+    assert state.groupBy("partition_id").count().agg(F.max("count")).first()[0] < 0.3 * len(numbers) / 32
 
 
 def test_a_file_with_an_old_timestamp_is_not_too_late(spark, tmp_path, location):
@@ -92,7 +150,7 @@ def test_a_file_with_an_old_timestamp_is_not_too_late(spark, tmp_path, location)
 
 
 @pytest.mark.parametrize("name", LIVE_VIEWS)
-def test_a_crashing_stream_ends_like_one_batch(spark, tmp_path, monkeypatch, name):
+def test_a_crashing_stream_ends_like_one_batch(spark, tmp_path, monkeypatch, after, name):
     kind, inbox = LIVE_VIEWS[name], tmp_path / "inbox"
     rows = hostile_rows()[kind.feed.name]
     inbox.mkdir()
@@ -111,9 +169,10 @@ def test_a_crashing_stream_ends_like_one_batch(spark, tmp_path, monkeypatch, nam
 
     monkeypatch.setattr(Draft, "publish", unreliable)
     view = kind(spark, str(tmp_path / "streamed"))
+    declared = view.read().dtypes
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="made-up crash"):
             view.follow_inbox(str(inbox), max_files=1).awaitTermination()
     view.follow_inbox(str(inbox), max_files=1).awaitTermination()
     at_once = after(kind(spark, str(tmp_path / "at_once")), rows)
-    assert at_once and values(view.read()) == at_once
+    assert at_once and values(view.read()) == at_once and view.read().dtypes == declared
