@@ -15,11 +15,13 @@ from lendlake.functions.dates import REPORTING_DAY
 from lendlake.loads import calendar, customers, first_events, loans, merchants, payments, upkeep
 from lendlake.models import MODELS
 from lendlake.plans import creation, database_extract, database_load, exports, feeds, reload, report_pack, retention
+from lendlake.plans.database_upgrade import describe_schema, upgrade_database
+from lendlake.plans.lookup import KINDS, look_up
 from lendlake.reports import REPORTS, STANDARD_REPORTS
 from lendlake.reports.audits import warehouse_row_counts
 from lendlake.reports.presentation import present
 from lendlake.runtime import build_session
-from lendlake.sources.catalog import register_tables
+from lendlake.sources.catalog import register_tables, run_sql
 from lendlake.sources.csv_files import write_csv
 from lendlake.sources.database import Database
 from lendlake.sources.releases import Release
@@ -150,17 +152,36 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.source, args.warehouse, **_parameters(job, args.set))
 
 
+@_command(_STORED, _ROWS)
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Release the quarantined payments whose customers or days have arrived."""
+    return payments.replay_quarantine(spark, args.warehouse)
+
+
+@_command(_name(KINDS), _option("ids", "the source's ids", nargs="+"), _READABLE, _ROWS)
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show all that the warehouse holds on a customer, a payment or a loan."""
+    return look_up(spark, args.warehouse, args.name, *args.ids).orderBy("lookup_id", "table_name", "row_on", "row_key")
+
+
+@_command(_option("query", "a query over dim.* and fact.*"), _STORED, _PREFIX, _OPTIONAL_OUTPUT, _ROWS)
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Show the result of a SQL query, or write it as Parquet."""
+    result = run_sql(spark, args.warehouse, args.query, args.prefix)
+    return result.write.parquet(args.output) if args.output else result
+
+
 @_command(
     _name(LIVE_VIEWS),
     _option("--inbox", "folder that receives Parquet files", required=True),
     _option("--every", "keep running at this interval, such as '1 minute'"),
-    _option("--buckets", "how many tasks share the keys; fixed by the first run", type=int),
+    _option("--state-partitions", "how many tasks share the state; fixed by the first run", type=int),
     _OUTPUT,
     _ROWS,
 )
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live view current from a feed's inbox."""
-    view = LIVE_VIEWS[args.name](spark, args.output, args.buckets)
+    view = LIVE_VIEWS[args.name](spark, args.output, args.state_partitions)
     view.follow_inbox(args.inbox, args.every).awaitTermination()
     return view.read()
 
@@ -234,6 +255,19 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return database_extract.extract_database(spark, _database(args.url), args.warehouse)
 
 
+@_command(_URL, _ROWS)
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Give a database the column defaults and secondary indexes that it lacks."""
+    upgrade_database(spark, _database(args.url))
+    return describe_schema(spark, _database(args.url))
+
+
+@_command(_STORED, _option("--most-folders", "merge the folders of a partition that has more", type=int, default=8))
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small folders that many loads have left."""
+    retention.compact_tables(spark, args.warehouse, args.most_folders)
+
+
 @_command(_STORED, _PREFIX)
 def _register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Point the Spark catalog's dim and fact tables at the latest release."""

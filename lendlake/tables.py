@@ -223,6 +223,13 @@ DIMENSIONS = (CALENDAR, CUSTOMERS, PRODUCTS, MERCHANTS, *CATALOGS)
 FACTS = (TRANSACTIONS, LOANS)
 WAREHOUSE = (*DIMENSIONS, *FACTS)
 
+# The secondary indexes that a relational database keeps, by table. None is unique.
+INDEXES = {
+    CUSTOMERS.name: (("customer_id",), ("customer_id", "is_current")),
+    TRANSACTIONS.name: (("date_sk",), ("customer_sk",), ("product_sk",), ("txn_id",)),
+    LOANS.name: (("date_sk",), ("customer_sk",), ("disbursed_date_sk",), ("loan_id",), ("dpd",)),
+}
+
 # In every feed the key rises in sending order, and a redelivery repeats the whole row.
 
 CUSTOMER_FEED = _table(
