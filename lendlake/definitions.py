@@ -2,13 +2,14 @@
 
 The statements are in DuckDB's dialect, over tables under their own names. They make no attempt to scale, which keeps
 them short enough to read as definitions, and the tests hold the Spark code to them. ``$name`` stands for another
-statement of the same folder.
+statement of the same folder, and ``$package.name`` for one of another package.
 """
 
 import re
 import sys
 from collections.abc import Callable
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 def sql_definition(query: Callable, name: str | None = None) -> str | None:
@@ -17,9 +18,15 @@ def sql_definition(query: Callable, name: str | None = None) -> str | None:
     :param name: another statement of that package, for the exact part of an estimate or a model.
     """
     package = sys.modules[query.__module__].__package__
-    if not package:
+    if not package or (name is None and not _file(package, query.__name__).is_file()):
         return None
-    file = resources.files(package) / "sql" / f"{name or query.__name__}.sql"
-    if name is None and not file.is_file():
-        return None
-    return re.sub(r"\$(\w+)", lambda other: sql_definition(query, other[1]), file.read_text(encoding="utf-8"))
+    return _statement(package, name or query.__name__)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return resources.files(package) / "sql" / f"{name}.sql"
+
+
+def _statement(package: str, name: str) -> str:
+    text = _file(package, name).read_text(encoding="utf-8")
+    return re.sub(r"\$(?:([\w.]+)\.)?(\w+)", lambda other: _statement(other[1] or package, other[2]), text)
