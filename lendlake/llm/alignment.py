@@ -1,6 +1,5 @@
 """Smith-Waterman local alignment of word sequences, for use inside tasks."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -57,28 +56,27 @@ def score_bound(item_words: set[int], passage: list[int]) -> int:
     return int((totals - np.minimum.accumulate(totals)).max())
 
 
-def best_alignment(
-    item: np.ndarray,
-    text: np.ndarray,
-    diagonals: np.ndarray,
-    least_score: float,
-    accepts: Callable[[np.ndarray], bool] = lambda aligned: True,
-) -> Alignment | None:
-    """The best alignment near any seed, if it reaches ``least_score``. Of equal ones, that of the earliest passage.
-
-    :param accepts: whether an alignment counts, given the words of the text that it spans.
-    """
-    if not len(diagonals):
-        return None
-    best, item_words = None, item.tolist()
-    for start, end in passages(diagonals, len(item)):
-        passage = text[start:end].tolist()
-        present = set(passage)
-        if MATCH * sum(word in present for word in item_words) < least_score:
-            continue
-        if score_bound(set(item_words), passage) < least_score:
-            continue
-        found = align(item, text[start:end])
-        if found.score >= least_score and accepts(text[start + found.start : start + found.end]):
-            best, least_score = Alignment(found.score, start + found.start, start + found.end), found.score + 1
-    return best
+class Aligner:
+    """Aligns items with one text. What several items have in common with a passage is aligned once."""
+
+    def __init__(self, text: np.ndarray):
+        self._text = text
+        self._known: dict[tuple[int, int, bytes], Alignment] = {}
+
+    def best(self, item: np.ndarray, diagonals: np.ndarray, least_score: float) -> Alignment | None:
+        """The best alignment near any seed, if it reaches ``least_score``. Of equal ones, that of the first passage."""
+        best, item_words = None, item.tolist()
+        for start, end in passages(diagonals, len(item)):
+            passage = self._text[start:end].tolist()
+            present = set(passage)
+            is_present = [word in present for word in item_words]
+            if MATCH * sum(is_present) < least_score or score_bound(set(item_words), passage) < least_score:
+                continue
+            # Words that the passage lacks are all alike to it, and no best alignment starts or ends with one.
+            stretch = np.trim_zeros(item * is_present)
+            key = start, len(passage), stretch.tobytes()
+            if key not in self._known:
+                self._known[key] = align(stretch, self._text[start:end])
+            if (found := self._known[key]).score >= least_score:
+                best, least_score = Alignment(found.score, start + found.start, start + found.end), found.score + 1
+        return best

@@ -11,6 +11,7 @@ import xxhash
 # Tables that map a byte to 1 if it belongs to a word.
 _NOT_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 _NOT_PUNCTUATION = bytes(byte > 127 or bytes([byte]).isalnum() for byte in range(256))
+_UNSPACED_SCRIPTS = r"\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}"
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([2 ** (8 * size) - 1 for size in range(9)], dtype=np.uint64)
@@ -123,6 +124,12 @@ def plain_words(texts: pa.Array) -> Ragged:
     return _hashed_words(cleaned, _NOT_PUNCTUATION)
 
 
+def words_or_characters(texts: pa.Array) -> Ragged:
+    """Like :func:`plain_words`, but in scripts that put no spaces between words, each character is one."""
+    pattern = rf"([{_UNSPACED_SCRIPTS}])|[^\x00-\x7F\pL\pN\pM]"
+    return _hashed_words(pc.replace_substring_regex(pc.utf8_lower(texts), pattern, r" \1 "), _NOT_PUNCTUATION)
+
+
 def ngram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` consecutive words."""
     places = max(len(words) - n + 1, 0)

@@ -1,9 +1,9 @@
 """Benchmark decontamination by n-gram seeds and Smith-Waterman alignment.
 
-1. Each test item contributes its n-grams as seeds: all its rare ones, and those that it shares with many others.
+1. Each test item contributes its rarest n-grams as seeds, and also the others if these could make a copy on their own.
 2. Every n-gram of every document is tried against a Bloom filter of the seeds, and those that pass join them.
 3. The passages around the hits are aligned with their items, which tolerates replaced, added and dropped words.
-4. A passage that holds only much-shared text is a template or a leak, according to how much of the item it covers.
+   Every alignment that reaches the score is a match, however many items it is one for.
 
 Only the filter, whose size is bounded, goes to every task, so the benchmark may be of any size.
 """
@@ -15,15 +15,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from lendlake.llm.alignment import MATCH, Alignment, best_alignment
-from lendlake.llm.batches import ngram_hashes, plain_words, slices, word_ngrams
+from lendlake.llm.alignment import MATCH, Aligner
+from lendlake.llm.batches import ngram_hashes, ragged, slices, word_ngrams, words_or_characters
 from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
 from lendlake.operators.joins import all_but, lookup, only_in
 from lendlake.scratch import Scratch
 
 _MOST_FILTER_WORDS = 2**22
-_ALIGNMENTS = pa.schema((name, pa.int64()) for name in ("row_key", "doc_id", "item", "score", "start_word", "end_word"))
+_NUMBERS = ("row_key", "doc_id", "item", "score", "start_word", "end_word")
+_ALIGNMENTS = pa.schema({**dict.fromkeys(_NUMBERS, pa.int64()), "is_shared_text": pa.bool_()})
 
 
 def _probe(ngrams: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,23 +47,6 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     return bloom
 
 
-def _best_copy(text: np.ndarray, suspect: dict, n: int) -> Alignment | None:
-    """The best alignment that is near one of the item's own seeds, or holds enough of its shared text."""
-    item, least_score = np.array(suspect["words"]), suspect["least_score"]
-
-    def exceeds_template(aligned: np.ndarray) -> bool:
-        places, held = np.array(suspect["shared_places"]), ngram_hashes(aligned, n)
-        shared = ngram_hashes(item, n)[places]
-        sides = places[np.isin(shared, held)], np.flatnonzero(np.isin(held, shared))
-        return all(len(np.unique(starts[:, None] + np.arange(n))) >= suspect["least_cover"] for starts in sides)
-
-    copies = (
-        best_alignment(item, text, np.array(suspect["diagonals"]), least_score),
-        best_alignment(item, text, np.array(suspect["shared_diagonals"]), least_score, exceeds_template),
-    )
-    return max(filter(None, copies), key=lambda copy: (copy.score, -copy.start), default=None)
-
-
 @dataclass(frozen=True)
 class Decontaminator:
     """Finds copies of test items in documents.
@@ -69,32 +54,27 @@ class Decontaminator:
     A passage is a copy if it aligns as well as ``least_share`` of the item would verbatim. Yet it needs the worth of
     ``least_words`` words, or of the whole item if that is shorter, and the worth of ``sure_words`` always suffices.
 
-    The one exception is a template: a passage that has only shared n-grams in common with the item, and in which these
-    cover less than ``shared_share`` of the item's words and fewer than ``sure_shared_words``.
-
-    :param template_items: an n-gram of more distinct items than this is shared, except in items that have nothing
-        rarer. All other n-grams of an item are its own.
     :param block_words: a document meets its suspected items in blocks of this many words and hits, and one more item.
         That bounds the size of a row, and never changes the result.
     """
 
     seed_words: int = 3
-    template_items: int = 16
     least_share: float = 0.5
     least_words: int = 8
     sure_words: int = 13
     block_words: int = 100_000
-    shared_share: float = 2 / 3
-    sure_shared_words: int = 40
 
     def matches(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """One row per document of ``docs`` (doc_id, text) and item of ``items`` (item_id, text) that it holds.
 
         The columns are doc_id, item_id, score (2 per equal word, -1 per other), similarity (1 for a verbatim copy),
-        start_word and end_word (from 0, end exclusive) of the best copy, and row_key. Clean documents have no row.
+        start_word and end_word (from 0, end exclusive) of the best copy, is_shared_text and row_key. ``is_shared_text``
+        tells that the document has none of the item's rarest n-grams, so what it holds is a template or a passage that
+        the item has in common with others. Clean documents have no row, so neither has an empty table.
 
-        Case and punctuation are ignored, and texts of any length are searched whole. Null texts, and items of fewer
-        than ``seed_words`` words, match nothing. Repeated rows count once, and null ids are reported as they are.
+        Case and punctuation are ignored, and in scripts without spaces each character is a word. Texts of any length
+        are searched whole. An item of fewer than ``seed_words`` words matches where they all stand in a row. Texts
+        without words match nothing. Repeated rows count once, and null ids are reported as they are.
         """
         texts = texts_for_python(docs, row_key().alias("row_key"))
         named = texts_for_python(items, id_column="item_id").withColumn("item", F.xxhash64("text"))
@@ -108,7 +88,7 @@ class Decontaminator:
             names = scratch.table(named.select("item", "item_id").distinct().join(sizes, "item"))
             similarity = (F.col("score") / (MATCH * F.col("item_words"))).alias("similarity")
             rows = lookup(aligned, names, "item", spread_by="row_key", how="inner")
-            columns = ("doc_id", "item_id", "score", similarity, "start_word", "end_word", "row_key")
+            columns = ("doc_id", "item_id", "score", similarity, "start_word", "end_word", "is_shared_text", "row_key")
             return scratch.result(rows.select(*columns))
 
     def keep_clean(self, docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -123,64 +103,56 @@ class Decontaminator:
 
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                words = plain_words(batch["text"])
-                columns = {"words": words.to_arrow(), "ngrams": word_ngrams(words, n).to_arrow()}
-                yield pa.record_batch({"item": batch["item"], **columns})
+                words = words_or_characters(batch["text"])
+                ngrams = ragged([ngram_hashes(item, min(n, len(item)) or n) for item in words.rows()])
+                yield pa.record_batch({"item": batch["item"], "words": words.to_arrow(), "ngrams": ngrams.to_arrow()})
 
         return items.mapInArrow(split, "item long, words array<long>, ngrams array<long>")
 
     def _seeds(self, worded: DataFrame, scratch: Scratch) -> DataFrame:
-        """(seed, item, item_place, shared, least_cover) for the n-grams of every item.
+        """(seed, width, item, item_place, shared), where an n-gram is shared if the item has a rarer one.
 
-        Where all the shared text of an item is only a template, every copy holds an own n-gram, so those suffice.
-        Sharing is measured in the benchmark. In the corpus, the items that leaked most would look like templates.
+        Shared text that is too short to be a copy gives no seeds, since any copy holds some of the item's own text.
+        Rarity is measured in the benchmark. In the corpus, the items that leaked most would look common.
         """
-        least_cover = F.least(F.size("words") * self.shared_share, F.lit(self.sure_shared_words)).alias("least_cover")
-        places = worded.select("item", least_cover, F.posexplode("ngrams").alias("item_place", "seed"))
+        width, least_score = F.least(F.size("words"), F.lit(self.seed_words)), self._least_score(F.size("words"))
+        ngram = F.posexplode("ngrams").alias("item_place", "seed")
+        places = worded.select("item", width.alias("width"), least_score.alias("least_score"), ngram)
         ngrams = scratch.table(places.groupBy("seed").agg(F.count_distinct("item").alias("holders")))
 
-        of_item = Window.partitionBy("item")
-        shared = F.col("holders") > F.greatest(F.lit(self.template_items), F.min("holders").over(of_item))
         of_kind = Window.partitionBy("item", "shared")
         step = F.col("item_place") - F.lag("item_place").over(of_kind.orderBy("item_place"))
         return (
             lookup(places, ngrams, "seed", spread_by="item")
-            .withColumn("shared", shared)
+            .withColumn("shared", F.col("holders") > F.min("holders").over(Window.partitionBy("item")))
             .withColumn("new_words", F.least(step, F.lit(self.seed_words)))
             .withColumn("cover", F.sum("new_words").over(of_kind))
-            .where(~F.col("shared") | (F.col("cover") >= F.col("least_cover")))
-            .select("seed", "item", "item_place", "shared", "least_cover")
+            .where(~F.col("shared") | (MATCH * F.col("cover") >= F.col("least_score")))
+            .select("seed", "width", "item", "item_place", "shared")
         )
 
     def _candidates(self, texts: DataFrame, seeds: DataFrame, scratch: Scratch) -> DataFrame:
-        """(row_key, item, least_cover, diagonals, shared_diagonals, shared_places).
-
-        Diagonals are the places in a document at which own or shared seeds suggest that an item starts, and
-        ``shared_places`` are those of the shared seeds in the item. Hits too few for more than a template give no row.
-        """
-        n, bloom = self.seed_words, texts.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+        """(row_key, item, diagonals, is_shared_text). Diagonals are where in a document seeds put the item's start."""
+        bloom = texts.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+        widths = [width for (width,) in seeds.select("width").distinct().collect()]
 
         def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                ngrams = word_ngrams(plain_words(batch["text"]), n)
-                word, bits = _probe(ngrams.values, len(bloom.value))
-                passed = np.flatnonzero(bloom.value[word] & bits == bits)
-                rows = np.searchsorted(ngrams.offsets, passed, side="right") - 1
-                columns = {"seed": ngrams.values[passed], "place": passed - ngrams.offsets[rows]}
-                yield pa.record_batch({"row_key": batch["row_key"].take(rows), **columns})
+                words = words_or_characters(batch["text"])
+                for ngrams in (word_ngrams(words, width) for width in widths):
+                    word, bits = _probe(ngrams.values, len(bloom.value))
+                    passed = np.flatnonzero(bloom.value[word] & bits == bits)
+                    rows = np.searchsorted(ngrams.offsets, passed, side="right") - 1
+                    columns = {"seed": ngrams.values[passed], "place": passed - ngrams.offsets[rows]}
+                    yield pa.record_batch({"row_key": batch["row_key"].take(rows), **columns})
 
         hits = scratch.table(texts.select("row_key", "text").mapInArrow(sift, "row_key long, seed long, place long"))
         bloom.unpersist()
-        shared, diagonal = F.col("shared"), F.col("place") - F.col("item_place")
+        diagonals = F.collect_set(F.col("place") - F.col("item_place")).alias("diagonals")
         return (
             lookup(hits, seeds, "seed", spread_by="row_key", how="inner")
-            .groupBy("row_key", "item", "least_cover")
-            .agg(
-                F.collect_set(F.when(~shared, diagonal)).alias("diagonals"),
-                F.collect_set(F.when(shared, diagonal)).alias("shared_diagonals"),
-                F.collect_set(F.when(shared, F.col("item_place"))).alias("shared_places"),
-            )
-            .where((F.size("diagonals") > 0) | (F.size("shared_places") * n >= F.col("least_cover")))
+            .groupBy("row_key", "item")
+            .agg(diagonals, F.bool_and("shared").alias("is_shared_text"))
         )
 
     def _least_score(self, item_words: Column) -> Column:
@@ -189,8 +161,8 @@ class Decontaminator:
 
     def _suspects(self, candidates: DataFrame, worded: DataFrame) -> DataFrame:
         """(row_key, suspects): one row for each block of the items that a document is to be aligned with."""
-        arrays = ("words", "diagonals", "shared_diagonals", "shared_places")
-        suspect = F.struct("item", *arrays, "least_cover", self._least_score(F.size("words")).alias("least_score"))
+        arrays = ("words", "diagonals")
+        suspect = F.struct("item", *arrays, "is_shared_text", self._least_score(F.size("words")).alias("least_score"))
         so_far = F.sum(sum(map(F.size, arrays))).over(Window.partitionBy("row_key").orderBy("item"))
         return (
             lookup(candidates, worded.select("item", "words"), "item", spread_by="row_key", how="inner")
@@ -201,18 +173,16 @@ class Decontaminator:
         )
 
     def _aligned(self, texts: DataFrame, candidates: DataFrame, worded: DataFrame) -> DataFrame:
-        n = self.seed_words
-
         def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                rows = []
-                for text, row in zip(plain_words(batch["text"]).rows(), batch.drop_columns("text").to_pylist()):
-                    for suspect in row["suspects"]:
-                        if found := _best_copy(text, suspect, n):
-                            values = (row["row_key"], row["doc_id"], suspect["item"], *found)
+                rows, aligners = [], map(Aligner, words_or_characters(batch["text"]).rows())
+                for aligner, row in zip(aligners, batch.drop_columns("text").to_pylist()):
+                    for item, words, diagonals, is_shared_text, least_score in map(dict.values, row["suspects"]):
+                        if found := aligner.best(np.array(words), np.array(diagonals), least_score):
+                            values = (row["row_key"], row["doc_id"], item, *found, is_shared_text)
                             rows.append(dict(zip(_ALIGNMENTS.names, values)))
                 yield pa.RecordBatch.from_pylist(rows, _ALIGNMENTS)
 
         suspects = self._suspects(candidates, worded)
         suspected = only_in(texts, candidates, "row_key").dropDuplicates(["row_key"]).join(suspects, "row_key")
-        return suspected.mapInArrow(align_all, ", ".join(f"{name} long" for name in _ALIGNMENTS.names))
+        return suspected.mapInArrow(align_all, from_arrow_schema(_ALIGNMENTS))

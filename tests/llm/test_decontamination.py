@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lendlake.llm import alignment
 from lendlake.llm.alignment import align, score_bound
 from lendlake.llm.decontamination import Decontaminator
 from lendlake.llm.queries import benchmark_contamination
@@ -50,13 +51,62 @@ def test_edited_copies_are_found_as_by_aligning_everything(spark, at_any_size):
     assert len(found) == 23
 
 
-def test_a_template_alone_is_no_leak_but_a_much_copied_item_is(spark):
+def test_shared_text_is_marked_and_a_much_copied_item_is_found(spark):
     rng = random.Random(9)
     template = " ".join(invented_words(rng, 15))
     items = [f"{template} {' '.join(invented_words(rng, 10))}" for _ in range(30)]
     docs = documents(spark, [(0, f"Some {template} here"), *((n, f"{n} {items[4]}") for n in range(1, 200))])
     found = Decontaminator().matches(docs, benchmark(spark, enumerate(items))).collect()
-    assert sorted(row[:2] + row[3:6] for row in found) == [(n, 4, 1.0, 1, 26) for n in range(1, 200)]
+    own = sorted(row[:2] + row[3:6] for row in found if not row.is_shared_text)
+    assert own == [(n, 4, 1.0, 1, 26) for n in range(1, 200)]
+    assert len(found) == 200 * 30 and {row.score for row in found if row.is_shared_text} == {30}
+
+
+def test_the_number_of_items_that_hold_a_passage_decides_nothing(spark):
+    rng = random.Random(18)
+    passages = {holders: invented_words(rng, 38) for holders in (16, 17, 1000)}
+    items = [passage + invented_words(rng, 22) for holders, passage in passages.items() for _ in range(holders)]
+    texts = [invented_words(rng, 5) + edited(rng, passage, edits) for passage in passages.values() for edits in (0, 12)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = Decontaminator().matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    scores = {(d, i): smith_waterman(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
+    assert len(found) == 2 * len(items)
+    assert {(row.doc_id, row.item_id): row.score for row in found} == {at: s for at, s in scores.items() if s >= 26}
+
+
+def test_a_stretch_of_many_items_is_aligned_once(monkeypatch):
+    calls = []
+    monkeypatch.setattr(alignment, "align", lambda *sequences: calls.append(1) or align(*sequences))
+    aligner = alignment.Aligner(np.arange(1, 60))
+    found = {aligner.best(np.r_[11:49, 100 * n : 100 * n + 22], np.array([10]), 26) for n in range(1, 500)}
+    assert found == {(76, 10, 48)} and len(calls) == 1
+
+
+def test_short_items_and_unspaced_scripts_are_found(spark):
+    items = ["哪颗行星的卫星最多，请说明理由。", "Quantum gravity", "ブラックホールとは何ですか"]
+    texts = [items[0], "老师问哪颗行星的卫星最多并请说明理由吧", "On QUANTUM gravity.", f"質問{items[2]}", "gravity quantum", "行星很大"]
+    found = Decontaminator().matches(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert sorted(row[:2] for row in found.collect()) == [(0, 0), (1, 0), (2, 1), (3, 2)]
+
+
+def test_recall_by_edit_rate(spark):
+    rng, rates = random.Random(19), (0.1, 0.2, 0.3, 0.4, 0.5)
+
+    def reworded(words, rate):
+        def edit(word):
+            return rng.choice([[], invented_words(rng, 1), [word, *invented_words(rng, 1)]])
+
+        return [new for word in words for new in (edit(word) if rng.random() < rate else [word])]
+
+    items = [invented_words(rng, rng.randint(10, 60), vocabulary=2000) for _ in range(2000)]
+    texts = [reworded(item, rates[n % 5]) for n, item in enumerate(items)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = Decontaminator().matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
+    caught = {row.doc_id for row in found if row.doc_id == row.item_id}
+    copies = [n for n, pair in enumerate(zip(items, texts)) if smith_waterman(*pair) >= min(max(len(pair[0]), 16), 26)]
+    recalls = {rate: np.mean([n in caught for n in copies if rates[n % 5] == rate]) for rate in rates}
+    print("Recall by edit rate:", recalls)
+    assert len(found) == len(caught & set(copies)) and min(recalls.values()) >= 0.9
 
 
 def test_a_passage_is_a_leak_however_many_items_share_it(spark, at_any_size):
@@ -65,12 +115,12 @@ def test_a_passage_is_a_leak_however_many_items_share_it(spark, at_any_size):
     families = ((few, 16, 10), (many, 17, 10), (problem, 40, 2), (template, 20, 10))
     items = [shared + invented_words(rng, own) for shared, count, own in families for _ in range(count)]
     reworded = [word if place % 5 else "other" for place, word in enumerate(many)]
-    leaks, harmless = [few, many, reworded, many[30:80], problem, items[20]], [template, many[:5]]
+    leaks, harmless = [few, many, reworded, many[30:80], problem, items[20], template], [template[:9], many[:5]]
     texts = [invented_words(rng, 10) + insert + invented_words(rng, 10) for insert in leaks + harmless]
     docs = documents(spark, enumerate(map(" ".join, texts)))
     found = Decontaminator().matches(docs, benchmark(spark, enumerate(map(" ".join, items)))).collect()
     scores = {(d, i): smith_waterman(item, texts[d]) for d in range(len(leaks)) for i, item in enumerate(items)}
-    assert len(found) == 16 + 4 * 17 + 40
+    assert len(found) == 16 + 4 * 17 + 40 + 20
     assert {(row.doc_id, row.item_id): row.score for row in found} == {at: s for at, s in scores.items() if s >= 26}
 
 
@@ -104,7 +154,7 @@ def test_a_dump_of_the_whole_benchmark_is_aligned_in_bounded_blocks(spark, monke
 
 def test_odd_rows(spark):
     question = "Which planet has the most moons?"
-    items = benchmark(spark, [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "x")])
+    items = benchmark(spark, [(1, question), (1, question), (None, question), (2, None), (3, ""), (4, "?")])
     clean = [*enumerate(ODD_TEXTS), (None, "Which planet has rings?")]
     docs = documents(spark, [*clean, (20, question), (20, question), (None, question), (21, "a " * 400_000 + question)])
     found = [(row.doc_id, row.item_id, row.start_word) for row in Decontaminator().matches(docs, items).collect()]
