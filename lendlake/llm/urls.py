@@ -1,29 +1,28 @@
-"""URL filters: site rules first, then a weighted vocabulary matched by Aho-Corasick. No shuffle is needed."""
+"""URL filters: site rules first, then a weighted vocabulary matched by Aho-Corasick. No shuffle is needed.
+
+Hosts, paths, rules and verdicts are column expressions. Only the automaton runs in Python.
+"""
 
-import re
 import string
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from functools import cache
+from importlib import resources
 from typing import NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from lendlake.llm.corpus import whole_text
+from lendlake.llm.expressions import constant
 
 ALLOW, BLOCK = "allow", "block"
 
-_HOST_AND_PATH = re.compile(r"://([^/?#]*)([^?#]*)")
-_ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
-_VERDICTS = (
-    "page_id long, host string, path string, rule string, verdict string,"
-    " strict_terms array<string>, soft_terms array<string>, term_hits long, soft_weight double"
-)
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 class SiteRule(NamedTuple):
@@ -35,7 +34,10 @@ class SiteRule(NamedTuple):
 
 
 class Vocabulary(NamedTuple):
-    """Lower-case terms. One strict term blocks a URL; soft terms do once enough distinct ones weigh enough together."""
+    """Terms in lower case and without accents.
+
+    One strict term blocks a URL; soft terms do once enough distinct ones weigh enough together.
+    """
 
     strict: frozenset[str]
     soft: Mapping[str, float]
@@ -43,103 +45,105 @@ class Vocabulary(NamedTuple):
     least_soft_weight: float = 1.0
 
 
-# Terms of adult, gambling, pharmacy, piracy and advertising spam: without innocent use, telling, suggestive, and bait.
-_STRICT = """
-bdsm camgirl camgirls cialis hentai keygen levitra livesex milf nsfw porn porno pornos sexcam sexcams viagra warez xxx
-"""
-_TELLING = """
-adserver adult bets betting blackjack bookmaker casino casinos erotic escort escorts fetish gambling jackpot nude nudes
-nulled pills popunder roulette sex sexy spam sportsbook steroids tramadol xanax
-"""
-_SUGGESTIVE = """
-ads affiliate backlinks bet cams crack cracked dating forex giveaway hookup lottery naked payday pharmacy poker replica
-serials slots torrent torrents track tracker webcam
-"""
-_BAIT = """
-bonus buy cash cheap click discount download farm fast free girls hot instant live money online prize promo win winner
-"""
-STANDARD_VOCABULARY = Vocabulary(
-    frozenset(_STRICT.split()),
-    {term: weight for terms, weight in ((_TELLING, 0.75), (_SUGGESTIVE, 0.5), (_BAIT, 0.25)) for term in terms.split()},
-)
-
-
-class _Judge:
-    def __init__(self, rules: Sequence[SiteRule], vocabulary: Vocabulary):
-        self._rules = defaultdict(list)
-        for rule in rules:
-            self._rules[rule.host].append(rule)
-        self._most_labels = max((host.count(".") + 1 for host in self._rules), default=0)
-        self._vocabulary = vocabulary
-        self._automaton = ahocorasick.Automaton()
-        for term in (*vocabulary.strict, *vocabulary.soft):
-            self._automaton.add_word(term, term)
-        self._automaton.make_automaton()
-
-    def _rule(self, host: str, path: str) -> SiteRule | None:
-        labels = host.rsplit(".", self._most_labels)
-        domains = (".".join(labels[first:]) for first in range(len(labels)))
-        fitting = (rule for domain in domains for rule in self._rules.get(domain, ()) if path.startswith(rule.path))
-        return max(fitting, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK), default=None)
-
-    def _terms(self, url: str) -> list[str]:
-        """Every occurrence of a term that reaches a word boundary on both sides, directly or over adjoining terms."""
-        if not len(self._automaton):
-            return []
-        text = f" {unquote(url).lower()} "
-        hits = [(last + 1 - len(term), last + 1, term) for last, term in self._automaton.iter(text)]
-        opened, ends = [], set()
-        for start, end, term in hits:
-            if start in ends or not text[start - 1].isalpha():
-                opened.append((start, end, term))
-                ends.add(end)
-        terms, starts = [], set()
-        for start, end, term in reversed(opened):
-            if end in starts or not text[end].isalpha():
-                terms.append(term)
-                starts.add(start)
-        return terms
-
-    def __call__(self, url: str) -> dict:
-        parts = _HOST_AND_PATH.search(url)
-        host, path = (parts[1].translate(_ASCII_LOWER), parts[2]) if parts else ("", "")
-        rule, terms, vocabulary = self._rule(host, path), self._terms(url), self._vocabulary
-        strict, soft = sorted(vocabulary.strict.intersection(terms)), sorted(set(terms) - vocabulary.strict)
-        weight = float(sum(vocabulary.soft[term] for term in soft))
-        rejected = strict or (len(soft) >= vocabulary.least_soft_terms and weight >= vocabulary.least_soft_weight)
-        return {
-            "host": host,
-            "path": path,
-            "rule": rule.host + rule.path if rule else None,
-            "verdict": rule.verdict if rule else BLOCK if rejected else ALLOW,
-            "strict_terms": strict,
-            "soft_terms": soft,
-            "term_hits": len(terms),
-            "soft_weight": weight,
-        }
-
-
-def filter_urls(
-    pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Vocabulary = STANDARD_VOCABULARY
-) -> DataFrame:
+@cache
+def standard_vocabulary() -> Vocabulary:
+    """The terms in ``url_terms.txt``: adult content, gambling, pharmacies, piracy and spam, in four languages."""
+    text = (resources.files(__package__) / "url_terms.txt").read_text(encoding="utf-8")
+    lines = [line.split() for line in text.splitlines() if line and not line.startswith("#")]
+    strict = frozenset(term for kind, *terms in lines if kind == "strict" for term in terms)
+    return Vocabulary(strict, {term: float(kind) for kind, *terms in lines if kind != "strict" for term in terms})
+
+
+def _folded(url: str) -> str:
+    text = unquote(url)
+    if not text.isascii():
+        text = "".join(letter for letter in unicodedata.normalize("NFKD", text) if not unicodedata.combining(letter))
+    return f" {text.lower()} "
+
+
+def _bounded_hits(automaton: ahocorasick.Automaton, text: str) -> list[str]:
+    """Every occurrence of a term that reaches a word boundary on both sides, directly or over adjoining terms."""
+    opened, ends = [], set()
+    for last, term in automaton.iter(text):
+        start, end = last + 1 - len(term), last + 1
+        if start in ends or not text[start - 1].isalpha():
+            opened.append((start, end, term))
+            ends.add(end)
+    terms, starts = [], set()
+    for start, end, term in reversed(opened):
+        if end in starts or not text[end].isalpha():
+            terms.append(term)
+            starts.add(start)
+    return terms
+
+
+def _term_hits(url: Column, terms: Sequence[str]) -> Column:
+    @F.arrow_udf("array<string>")
+    def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for term in terms:
+            automaton.add_word(term, term)
+        automaton.make_automaton()
+        for urls in batches:
+            found = (_bounded_hits(automaton, _folded(url)) for url in urls.to_pylist())
+            yield pa.array(found, pa.list_(pa.string()))
+
+    return hits(url) if terms else F.array().cast("array<string>")
+
+
+def _deciding_rule(rules: Sequence[SiteRule]) -> Column:
+    """The best rule that fits ``host`` and ``path``. Only the rules of the host's own suffixes are tried."""
+    by_host = defaultdict(list)
+    for rank, rule in enumerate(sorted(rules, key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK))):
+        by_host[rule.host].append({"rank": rank, **rule._asdict()})
+    table = constant(by_host, "map<string, array<struct<rank: int, verdict: string, host: string, path: string>>>")
+    most_labels = max((host.count(".") + 1 for host in by_host), default=1)
+    suffixes = (F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1))
+    own = F.flatten(F.array_compact(F.array(*(F.try_element_at(table, suffix) for suffix in suffixes))))
+    return F.array_max(F.filter(own, lambda rule: F.startswith("path", rule["path"])))
+
+
+def filter_urls(pages: DataFrame, rules: Sequence[SiteRule] = (), vocabulary: Vocabulary | None = None) -> DataFrame:
     """One verdict, ``allow`` or ``block``, per row of ``pages`` (page_id, url), with the rule and terms behind it.
 
     The longest rule that fits decides; of equally long ones that with the longer host, and then one that blocks. Where
-    none fits, the vocabulary decides. Terms are sought in the whole percent-decoded URL, in any case. They must fill a
-    run of letters, alone or together: ``freecasino`` holds two terms, and ``essex`` none.
+    none fits, the vocabulary decides, by default the standard one. Terms are sought in the whole percent-decoded URL,
+    whatever its length, case and accents. They must fill a run of letters, alone or together: ``freecasino`` holds two
+    terms, and ``essex`` none.
 
     The host follows the first ``://``, port included. A URL that is null or lacks ``://`` has an empty host and path
-    and no rule. Repeated rows and null ids are judged like others.
+    and no rule. Repeated rows and null ids are judged like others, and an empty table gives no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
         raise ValueError(f"A rule needs a host, and {ALLOW} or {BLOCK} as its verdict.")
-    schema = StructType.fromDDL(_VERDICTS)
-    arrow_schema = to_arrow_schema(schema)
-
-    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = _Judge(rules, vocabulary)
-        for batch in batches:
-            rows = [{"page_id": page["page_id"], **judge(page["url"])} for page in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return pages.select(F.col("page_id").cast("long"), whole_text("url").alias("url")).mapInArrow(judge_all, schema)
+    strict, soft, least_soft_terms, least_soft_weight = vocabulary or standard_vocabulary()
+    url = whole_text("url")
+    parsed = pages.select(
+        F.col("page_id").cast("long"),
+        F.translate(F.regexp_extract(url, _HOST_AND_PATH, 1), string.ascii_uppercase, string.ascii_lowercase),
+        F.regexp_extract(url, _HOST_AND_PATH, 2),
+        _term_hits(url, [*strict, *soft]),
+    ).toDF("page_id", "host", "path", "hits")
+
+    weights = constant({term: weight for term, weight in soft.items() if term not in strict}, "map<string, double>")
+    distinct = F.sort_array(F.array_distinct("hits"))
+    found = parsed.withColumns(
+        {
+            "site": _deciding_rule(rules),
+            "strict_terms": F.filter(distinct, lambda term: weights[term].isNull()),
+            "soft_terms": F.filter(distinct, lambda term: weights[term].isNotNull()),
+        }
+    ).withColumn("soft_weight", F.aggregate("soft_terms", F.lit(0.0), lambda total, term: total + weights[term]))
+    soft_terms_suffice = (F.size("soft_terms") >= least_soft_terms) & (F.col("soft_weight") >= least_soft_weight)
+    by_terms = F.when((F.size("strict_terms") > 0) | soft_terms_suffice, BLOCK).otherwise(ALLOW)
+    return found.select(
+        "page_id",
+        "host",
+        "path",
+        F.concat("site.host", "site.path").alias("rule"),
+        F.coalesce("site.verdict", by_terms).alias("verdict"),
+        "strict_terms",
+        "soft_terms",
+        F.size("hits").cast("long").alias("term_hits"),
+        "soft_weight",
+    )

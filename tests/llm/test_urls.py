@@ -1,8 +1,12 @@
+import random
+import re
+from functools import cache
+
 import pytest
 
 from lendlake.definitions import sql_definition
 from lendlake.llm.queries import SITE_RULES, url_filter
-from lendlake.llm.urls import SiteRule, Vocabulary, filter_urls
+from lendlake.llm.urls import SiteRule, Vocabulary, filter_urls, standard_vocabulary
 from lendlake.runtime import small_frame
 from tests.llm.helpers import assert_columns_match_sql, with_clashes
 
@@ -31,6 +35,56 @@ def test_terms_need_boundaries_and_soft_ones_company(spark):
     assert (rows[5].soft_terms, rows[5].term_hits) == (["casino"], 3)
 
 
+def test_counts_equal_a_naive_substring_search(spark):
+    rng, (strict, soft, *_) = random.Random(1), standard_vocabulary()
+    terms = {*strict, *soft}
+
+    @cache
+    def is_all_terms(letters):
+        return not letters or any(letters[:n] in terms and is_all_terms(letters[n:]) for n in range(len(letters) + 1))
+
+    def judged(url):
+        hits = [
+            run[start:end]
+            for run in re.findall("[a-z]+", url.lower())
+            for end in range(len(run) + 1)
+            for start in range(end)
+            if run[start:end] in terms and is_all_terms(run[:start]) and is_all_terms(run[end:])
+        ]
+        found = sorted(strict.intersection(hits)), sorted(set(hits) - strict)
+        weight = sum(soft[term] for term in found[1])
+        return "block" if found[0] or (len(found[1]) > 1 and weight >= 1) else "allow", *found, len(hits), weight
+
+    pieces = [*sorted(terms), *["/", "-", ".", "7", "s", "E", "the"] * 70]
+    urls = ["".join(rng.choices(pieces, k=rng.randint(0, 9))) for _ in range(2000)]
+    assert len(terms) > 300 and [tuple(row[4:]) for row in judge(spark, urls)] == list(map(judged, urls))
+
+
+def test_precision_and_recall_on_labelled_paths(spark):
+    # All of these paths are made up for the test.
+    unwanted = """
+    best-online-casino-bonus free-slots-no-deposit buy-tramadol-overnight live-sex-cams hot-milfs-near-you
+    editor-crack-keygen win-cash-betting-tips payday-loans-instant-approval cheap-replica-watches nulled-themes-download
+    apuestas-deportivas-bono comprar-pastillas-sin-receta chicas-desnudas tragaperras-gratis descargar-torrent-gratis
+    vidéos-érotiques-gratuites rencontre-coquine acheter-pilules-sans-ordonnance gagner-à-la-roulette film-vf-streaming
+    potenzmittel-rezeptfrei sportwetten-bonus gl%C3%BCcksspiel-online nackte-frauen freispiele-ohne-einzahlung
+    miracle-fat-burner followers-for-sale xxx/4711 adserver/popunder.js lucky-spin-palace
+    """.split()
+    ordinary = """
+    essex-county-council sussex/history adult-education-courses sex-differences-in-memory casino-royale-review
+    free-online-courses download/python-3 track-your-parcel poker-face-lyrics hot-chocolate-recipe analysis/specialist
+    alphabet-soup farmacia-de-guardia premio-nobel cursos-gratis-online citas-celebres paris-musees pharmacie-de-garde
+    telecharger-le-formulaire apotheke-notdienst fahrkarten-online-kaufen wetten-dass-geschichte amateur-radio
+    torrent-duck-facts naked-mole-rat odds-ratio-explained carbon-dating gambling-addiction-help-online
+    fast-track-visa super-bowl-xxx
+    """.split()
+    verdicts = [row.verdict for row in judge(spark, [f"https://a.test/{path}" for path in unwanted + ordinary])]
+    caught = verdicts[: len(unwanted)].count("block")
+    precision, recall = caught / verdicts.count("block"), caught / len(unwanted)
+    print("Precision and recall:", precision, recall)
+    assert precision >= 0.9 and recall >= 0.8
+
+
 def test_the_longest_rule_decides_before_the_vocabulary(spark):
     expected = {
         "https://WWW.Example.COM/en/porn?x#y": ("www.example.com", "/en/porn", "www.example.com/en/", "allow"),
