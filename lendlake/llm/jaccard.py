@@ -25,7 +25,7 @@ from lendlake.llm.batches import from_arrow, ragged, slices
 from lendlake.llm.components import connected_components
 from lendlake.llm.corpus import row_key, texts_for_python, unwrapped, wrapped
 from lendlake.llm.shingles import first_connected, set_ids, shingle_sets, similar_pairs
-from lendlake.operators.joins import broadcast_if_small, lookup, only_in
+from lendlake.operators.joins import all_but, broadcast_if_small, lookup, only_in
 from lendlake.scratch import Scratch
 
 _SIEVE_STEPS = 1024
@@ -56,12 +56,13 @@ class JaccardJoin:
         return Fraction(self.threshold).limit_denominator(10**6)
 
     def groups(self, docs: DataFrame, count_links: bool = False) -> DataFrame:
-        """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id and row_key.
+        """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, representative_id, row_key.
 
         Words are runs between ASCII white space, with A-Z in lower case. A text of fewer than ``width`` words is one
         shingle; a null or blank text has none, and is linked with nothing. Texts of any length count whole.
         ``component_id`` is the smallest doc_id that links reach, the row's own included, and null only if all of
-        them are. Repeated rows are documents like others, and a similarity equal to the threshold links.
+        them are. ``representative_id`` is the smallest doc_id with the very same shingles. Repeated rows are documents
+        like others, a similarity equal to the threshold links, and an empty table gives no rows.
 
         :param count_links: also return ``n_links``, the number of other rows that a row is directly linked with.
             That takes comparing all near copies of a large group with each other, which is otherwise avoided.
@@ -83,20 +84,28 @@ class JaccardJoin:
                 links = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
                 facts = scratch.table(facts.join(links, "set_id", "left"))
 
-            component = F.coalesce("component_id", "doc_id").alias("component_id")
+            names = [F.coalesce(name, "doc_id").alias(name) for name in ("component_id", "representative_id")]
             n_links = [(F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links")] * count_links
             rows = lookup(members, facts, "set_id", spread_by="row_key")
-            return scratch.result(rows.select("doc_id", "n_shingles", component, *n_links, "row_key"))
+            return scratch.result(rows.select("doc_id", "n_shingles", *names, *n_links, "row_key"))
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, with all their columns, that have the smallest doc_id of their group.
 
-        Of rows with the same doc_id and text, one stays. Blank texts are in no group, so they stay.
+        Of rows with the same doc_id and text, one stays. Blank texts are in no group, so they stay. Rows are
+        chosen by their keys, so most texts are filtered where they are read instead of being shuffled.
         """
-        leaders = self.groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+        leads = F.bool_and(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads")
+        fates = self.groups(docs).groupBy("row_key").agg(leads, F.count("*").alias("repeats"))
+        rows = wrapped(docs, row_key().alias("row_key"))
+        with Scratch(docs.sparkSession, "copies") as scratch:
+            surplus = scratch.table(fates.where(~F.col("leads") | (F.col("repeats") > 1)))
+            kept = unwrapped(all_but(rows, scratch.result(surplus), "row_key"))
+            if surplus.where("leads").isEmpty():
+                return kept
+            repeated = only_in(rows, scratch.result(surplus.where("leads")), "row_key")
         place = F.row_number().over(Window.partitionBy("row_key").orderBy("content"))
-        once = wrapped(docs, row_key().alias("row_key")).withColumn("place", place).where(F.col("place") == 1)
-        return unwrapped(once.join(leaders.select("row_key").distinct(), "row_key", "left_semi"))
+        return kept.union(unwrapped(repeated.withColumn("place", place).where(F.col("place") == 1)))
 
     def _members(self, texts: DataFrame) -> DataFrame:
         width = self.width
@@ -243,11 +252,11 @@ def _is_share_of_set(tokens: Column, share: Fraction) -> Column:
 
 
 def _with_component_ids(classes: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
-    """(set_id, copies, component_id), given the component of every set that has a link."""
+    """(set_id, copies, component_id, representative_id), given the component of every set that has a link."""
     placed = classes.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     names = scratch.table(placed.groupBy("component").agg(F.min("first_doc").alias("component_id")))
     named = lookup(placed, names, "component", spread_by="set_id", skew_of=linked)
-    return named.select("set_id", "copies", "component_id")
+    return named.select("set_id", "copies", "component_id", F.col("first_doc").alias("representative_id"))
 
 
 def _tiles_with_first_block(crowded: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ SITE_RULES = (
 
 
 def _fold(folds: int) -> Column:
-    """The fold of a document, which its id alone decides."""
+    """The fold of a document, which its id alone decides. A null id has none, so its ``held_out`` is null."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
@@ -112,9 +112,9 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of each document, where documents link if their 5-word shingles have a Jaccard similarity of 0.8.
 
-    ``n_links`` is the number of other documents that it is directly linked with.
+    A document belongs to ``representative_id``, the first with the same shingles, and that to ``component_id``.
     """
-    return JaccardJoin().groups(read_table(spark, sf_dir, "documents"), count_links=True).drop("row_key")
+    return JaccardJoin().groups(read_table(spark, sf_dir, "documents")).drop("row_key")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

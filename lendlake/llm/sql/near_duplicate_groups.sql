@@ -6,7 +6,7 @@ shingled AS (
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n_shingles FROM shingled),
 links AS (
-    SELECT a.doc_id AS one, b.doc_id AS other
+    SELECT a.doc_id AS one, b.doc_id AS other, 2 * count(*) = a.n_shingles + b.n_shingles AS is_same
     FROM sized a JOIN sized b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
     HAVING 100 * count(*) >= 80 * (a.n_shingles + b.n_shingles - count(*))
@@ -19,5 +19,5 @@ reach(doc_id, reached) AS (
 SELECT doc_id,
        (SELECT count(*) FROM shingled WHERE shingled.doc_id = reach.doc_id) AS n_shingles,
        min(reached) AS component_id,
-       (SELECT count(*) FROM links WHERE one = reach.doc_id AND other <> one) AS n_links
+       coalesce((SELECT min(other) FROM links WHERE one = reach.doc_id AND is_same), doc_id) AS representative_id
 FROM reach GROUP BY doc_id

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -16,7 +17,7 @@ from tests.llm.helpers import ODD_TEXTS, assert_columns_match_sql, documents, ed
 
 
 def brute_force(texts, width=5, threshold=Fraction(4, 5)):
-    """(doc_id, n_shingles, component_id, n_links) by comparing every two texts."""
+    """(doc_id, n_shingles, component_id, representative_id, n_links) by comparing every two texts."""
     sets = [
         {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))} if words else set()
         for words in map(spaced_words, texts)
@@ -26,7 +27,7 @@ def brute_force(texts, width=5, threshold=Fraction(4, 5)):
         if sets[a] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]):
             links[a], links[b], merged = links[a] + 1, links[b] + 1, (names[a], names[b])
             names = [min(merged) if name in merged else name for name in names]
-    return [(n, len(sets[n]), names[n], links[n]) for n in range(len(texts))]
+    return [(n, len(sets[n]), names[n], sets.index(sets[n]) if sets[n] else n, links[n]) for n in range(len(texts))]
 
 
 def tricky_texts():
@@ -46,7 +47,7 @@ def tricky_texts():
 def test_groups_equal_brute_force_when_crowds_are_split(spark, as_if_huge):
     texts = tricky_texts()
     rows = JaccardJoin(least_block_sets=8).groups(documents(spark, enumerate(texts))).drop("row_key").collect()
-    assert sorted(map(tuple, rows)) == [row[:3] for row in brute_force(texts)]
+    assert sorted(map(tuple, rows)) == [row[:4] for row in brute_force(texts)]
 
 
 @pytest.mark.parametrize("width, threshold", [(5, Fraction(4, 5)), (2, Fraction(3, 10))])
@@ -76,6 +77,22 @@ def test_work_on_a_large_family_is_linear(spark, monkeypatch, is_template):
     assert sum(seats) < (3 if is_template else 6) * size
 
 
+def test_the_query_does_at_most_twice_the_work_on_twice_the_family(spark, monkeypatch, tmp_path):
+    rng, seats, compare = random.Random(20), Counter(), JaccardJoin._compare
+    common = invented_words(rng, 100)
+
+    def counting(join, sets, seated):
+        seats[size] += seated.count()
+        return compare(join, sets, seated)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    for size in (1500, 3000):
+        family = ((n, " ".join([*common[: n % 100], f"own{n}", *common[n % 100 :]])) for n in range(size))
+        documents(spark, family).write.parquet(f"{tmp_path}/{size}/documents.parquet")
+        assert near_duplicate_groups(spark, f"{tmp_path}/{size}").select("component_id").distinct().count() == 1
+    assert seats[3000] < 2.3 * seats[1500] and seats[3000] < 4 * 3000
+
+
 def test_each_further_order_removes_candidates():
     rng = np.random.default_rng(6)
     sets = [rng.choice(1000, 50, replace=False) for _ in range(60)]
@@ -103,11 +120,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert len(names) == 343 and len(set(names.values())) == 3 and all(names[a] == names[b] for a, b in edges)
 
 
-def test_query_counts_the_links_of_each_document(spark, tmp_path):
+def test_query_follows_a_chain_of_links(spark, tmp_path):
     words = invented_words(random.Random(17), 64)
     texts = [" ".join(words[start : start + 54]) for start in (0, 0, 5, 10)] + ["alone", ""]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    assert sorted(map(tuple, near_duplicate_groups(spark, str(tmp_path)).collect())) == brute_force(texts)
+    expected = [row[:4] for row in brute_force(texts)]
+    assert sorted(map(tuple, near_duplicate_groups(spark, str(tmp_path)).collect())) == expected
 
 
 def test_query_matches_its_definition(spark, sample):
