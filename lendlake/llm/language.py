@@ -21,20 +21,18 @@ from pyspark.sql import functions as F
 
 from lendlake.errors import InputError
 from lendlake.llm.batches import Ragged, coded, counted, mix, offsets_of, slices, within_rows
-from lendlake.llm.corpus import texts_for_python, use_small_batches, whole_text
-from lendlake.llm.expressions import constant, let
+from lendlake.llm.corpus import texts_for_python, unwrapped, use_small_batches, whole_text, wrapped
+from lendlake.llm.expressions import constant
+from lendlake.operators.joins import all_but
+from lendlake.scratch import Scratch
 
 UNDETERMINED = "und"
 
-# Bounds the prototypes, which every task receives.
-_MOST_LANGUAGES = 2_000
 _CODE_POINT_BITS = 21
 _GAP = ord(" ")
 _TRIGRAMS_AT_ONCE = 512
 _TEXTS_AT_ONCE = 512
 _BANDS = 3 * _CODE_POINT_BITS + 1
-# With fewer texts, each is so much of its language's prototype that its cosine says little about unseen ones.
-_LEAST_LANGUAGE_TEXTS = 30
 
 
 class Tally(NamedTuple):
@@ -108,24 +106,34 @@ class Prototypes(NamedTuple):
     vectors: np.ndarray
 
     def nearest(self, texts: pa.Array) -> pa.StructArray:
-        """The best language of each text with its cosine. A tie goes to the first name."""
-        names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+        """The best language of each text with its cosine as ``score``. A tie goes to the first name.
+
+        ``left_out_score`` is the cosine with that prototype less the text's own profile. ``band`` is the number of
+        binary digits in the count of the text's distinct trigrams, which repeating a line does not raise.
+        """
+        names, bands = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts), dtype=np.int32)
+        scores, left_out_scores = np.zeros((2, len(texts)))
         lettered = np.flatnonzero([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         if self.languages and len(lettered):
             trigrams = _trigrams(texts.take(lettered))
             tally = _tally(trigrams.values, trigrams.owners(), len(lettered))
             profiles = _bundle(tally, len(lettered), self.vectors.shape[1])
-            lengths = np.outer(np.linalg.norm(profiles, axis=1), np.linalg.norm(self.vectors, axis=1))
-            cosines = profiles @ self.vectors.T / lengths
-            names[lettered] = np.array(self.languages, dtype=object)[cosines.argmax(axis=1)]
-            scores[lettered] = cosines.max(axis=1).clip(0, 1)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
-
-
-def train_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
+            own, theirs = np.linalg.norm(profiles, axis=1), np.linalg.norm(self.vectors, axis=1)
+            cosines = profiles @ self.vectors.T / np.outer(own, theirs)
+            best, cosine = cosines.argmax(axis=1), cosines.max(axis=1)
+            rest = np.sqrt(np.maximum(theirs[best] ** 2 - 2 * cosine * own * theirs[best] + own**2, 1))
+            names[lettered], scores[lettered] = np.array(self.languages, dtype=object)[best], cosine.clip(0, 1)
+            left_out_scores[lettered] = (cosine * theirs[best] - own) / rest
+            bands[lettered] = np.frexp(np.bincount(tally.row))[1]
+        fields = [pa.array(names, pa.string()), scores, left_out_scores, bands]
+        return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "left_out_score", "band"])
+
+
+def train_prototypes(labelled: DataFrame, dimensions: int = 2048, most_languages: int = 2_000) -> Prototypes:
     """Learn from all rows of ``labelled`` (text, lang) that have a language and a letter. Repeated rows count again.
 
     :param dimensions: a multiple of 64. Unrelated texts have cosines of about ``dimensions ** -0.5``.
+    :param most_languages: bounds the prototypes, which every task receives. More values of ``lang`` are an error.
     """
     if dimensions <= 0 or dimensions % 64:
         raise ValueError("dimensions must be a positive multiple of 64.")
@@ -157,19 +165,19 @@ def train_prototypes(labelled: DataFrame, dimensions: int = 2048) -> Prototypes:
         .select("lang", F.posexplode("sums").alias("dimension", "value"))
         .groupBy("lang", "dimension")
         .agg(F.sum("value").alias("value"))
-        .limit(_MOST_LANGUAGES * dimensions + 1)
+        .limit(most_languages * dimensions + 1)
         .toArrow()
         .sort_by([("lang", "ascending"), ("dimension", "ascending")])
     )
-    if rows.num_rows > _MOST_LANGUAGES * dimensions:
-        raise InputError(f"The column lang has more than {_MOST_LANGUAGES} values.")
+    if rows.num_rows > most_languages * dimensions:
+        raise InputError(f"The column lang has more than {most_languages} values.")
     return Prototypes(rows["lang"].unique().to_pylist(), rows["value"].to_numpy().reshape(-1, dimensions))
 
 
 def language_of(text: Column, prototypes: Prototypes) -> Column:
-    """(lang_pred, score) of a text that is not null; see :func:`identify_languages`."""
+    """What :meth:`Prototypes.nearest` finds for a text that is not null."""
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, left_out_score double, band int")
     def nearest(texts: pa.Array) -> pa.Array:
         pieces = slices([pa.record_batch({"text": texts})], rows=_TEXTS_AT_ONCE)
         return pa.concat_arrays([prototypes.nearest(piece["text"]) for piece in pieces])
@@ -181,74 +189,51 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, lang_pred, and its cosine as score, from 0 to 1.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if no language was learned. Texts of
-    any length count whole; repeated rows and null ids are treated like others.
+    any length count whole; repeated rows and null ids are treated like others. An empty table gives no rows.
     """
     verdicts = texts_for_python(docs).select("doc_id", language_of(F.col("text"), prototypes).alias("nearest"))
-    return verdicts.select("doc_id", "nearest.*")
-
-
-def _length_band(text: Column) -> Column:
-    """The number of binary digits in the count of a text's distinct trigrams, which repeating a line does not raise."""
-
-    def bands(texts: pa.Array) -> pa.Array:
-        return pa.array([len(counted(row)[0]).bit_length() for row in _trigrams(texts).rows()], pa.int32())
-
-    @F.arrow_udf("int")
-    def band(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([bands(piece["text"]) for piece in slices([pa.record_batch({"text": texts})])])
-
-    return band(text)
+    return verdicts.select("doc_id", "nearest.lang_pred", "nearest.score")
 
 
-def learn_thresholds(labelled: DataFrame, prototypes: Prototypes, share: float = 0.4) -> dict[str, list[float]]:
-    """For each language and length band, ``share`` of the median cosine of its labelled texts.
+def _thresholds(scored: DataFrame, share: float) -> dict[str, list[float]]:
+    """For each language and length band, ``share`` of the cosine that an unseen text of the language can expect.
 
-    Cosines rise with length, so no band asks less than a shorter one, even if it holds only junk. Bands without a text
-    are interpolated. Repeated texts count once, those nearer to another language than their label not at all, and a
-    language with few texts gets no thresholds.
+    That is the median of its labelled texts, each left out of the prototype, which holds however few they are. Cosines
+    rise with length, so no band asks less than a shorter one, and bands without a text are interpolated. Repeated texts
+    count once, and those nearer to another language than their label not at all.
     """
-    use_small_batches(labelled.sparkSession)
-    nearest, band = language_of(whole_text(), prototypes).alias("nearest"), _length_band(whole_text()).alias("band")
-    confirmed = F.when(F.col("lang") == F.col("nearest.lang_pred"), F.col("lang")).alias("lang")
-    rows = (
-        labelled.where(F.col("lang").isNotNull())
-        .select(F.col("lang").cast("string"), nearest, band)
-        .select(confirmed, "band", "nearest.score")
-        .distinct()
-        .groupBy("lang", "band")
-        .agg(F.median(F.round("score", 3)), F.count("*"))
-        .collect()
-    )
+    confirmed = scored.where(F.col("lang") == F.col("lang_pred")).distinct()
+    rows = confirmed.groupBy("lang", "band").agg(F.median(F.round("left_out_score", 3))).collect()
     thresholds = {}
-    for language, of_language in groupby(sorted(row for row in rows if row.lang is not None), lambda row: row.lang):
-        _, bands, medians, texts = zip(*of_language)
-        if sum(texts) >= _LEAST_LANGUAGE_TEXTS:
-            typical = np.interp(np.arange(_BANDS), (-1, *bands), np.maximum.accumulate((0, *medians)))
-            thresholds[language] = (share * typical).tolist()
+    for language, of_language in groupby(sorted(rows), lambda row: row.lang):
+        _, bands, medians = zip(*of_language)
+        typical = np.interp(np.arange(_BANDS), (-1, *bands), np.maximum.accumulate((0, *medians)))
+        thresholds[language] = (share * typical).tolist()
     return thresholds
 
 
 def keep_known_languages(
-    docs: DataFrame, prototypes: Prototypes, least_score: float = 0.1, thresholds: dict[str, list[float]] | None = None
+    docs: DataFrame, prototypes: Prototypes, least_score: float = 0.1, typical_share: float = 0.4
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is at least this close to some language.
+    """The rows of ``docs`` (text, lang), with all their columns, whose text is close enough to some language.
 
-    Texts that are null or have no letter always go. If no language was learned, no other text can be judged, so all
-    others stay.
+    A text must reach ``least_score``, and ``typical_share`` of what the labelled rows show to be usual for its nearest
+    language and its length. That drops unlearned languages and random letters in a learned script. Each text is scored
+    once, and those that stay are filtered where they are read.
 
-    :param thresholds: from :func:`learn_thresholds`. A text must also reach that of its nearest language and its
-        length, which drops unlearned languages and random letters in a learned script.
+    Texts that are null or have no letter always go. If no language was learned, no other text can be judged, so all
+    others stay. An empty table stays empty.
     """
     if not 0 < least_score <= 1:
         raise ValueError("least_score must be above 0 and at most 1.")
+    lettered, key = docs.where(whole_text().rlike(r"\p{L}")), F.unhex(F.md5(whole_text())).alias("text_key")
     if not prototypes.languages:
-        return docs.where(whole_text().rlike(r"\p{L}"))
+        return lettered
     use_small_batches(docs.sparkSession)
-    by_language = constant(thresholds or {}, "map<string, array<double>>")
-
-    def is_close(text: Column) -> Column:
-        learned = F.try_element_at(by_language, text["nearest"]["lang_pred"])[text["band"]]
-        return text["nearest"]["score"] >= F.greatest(F.lit(least_score), learned)
-
-    nearest, band = language_of(whole_text(), prototypes), _length_band(whole_text()) if thresholds else F.lit(0)
-    return docs.where(let(F.struct(nearest.alias("nearest"), band.alias("band")), is_close))
+    judged = lettered.select(key, F.col("lang").cast("string"), language_of(whole_text(), prototypes).alias("nearest"))
+    with Scratch(docs.sparkSession, "languages") as scratch:
+        scored = scratch.table(judged.select("text_key", "lang", "nearest.*"))
+        by_language = constant(_thresholds(scored, typical_share), "map<string, array<double>>")
+        needed = F.greatest(F.lit(least_score), F.try_element_at(by_language, "lang_pred")[F.col("band")])
+        rejected = scratch.table(scored.where(F.col("score") < needed).select("text_key").distinct())
+        return unwrapped(all_but(wrapped(lettered, key), scratch.result(rejected), "text_key"))

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lendlake.errors import InputError
 from lendlake.llm.language import identify_languages, keep_known_languages, train_prototypes, trigram_vectors
 from lendlake.llm.queries import language_id
 from tests.llm.helpers import by_id, documents
@@ -80,3 +81,18 @@ def test_held_out_accuracy(spark, sample, sample_documents):
     right = [row.lang_pred == sample_documents[doc_id]["lang"] for doc_id, row in rows.items() if row.held_out]
     assert rows.keys() == sample_documents.keys() and 0.15 < len(right) / len(rows) < 0.25
     assert sum(right) >= 0.98 * len(right)
+
+
+@pytest.mark.parametrize("english_texts", [29, 30])
+def test_the_filter_has_one_rule_however_few_texts_it_learns_from(spark, sample_documents, english_texts):
+    english = {row["text"] for row in sample_documents.values() if row["lang"] == "en" and len(set(row["text"])) > 25}
+    known = [(n, text, "en") for n, text in enumerate(sorted(english, key=lambda text: text[::-1])[-english_texts:])]
+    # The random letters are made up for the test.
+    noise = "".join(random.Random(6).choices("abcdefghijklmnopqrstuvwxyz     ", k=5_000))
+    docs = documents(spark, [*known, (-1, noise)])
+    assert sorted(by_id(keep_known_languages(docs, train_prototypes(docs)))) == list(range(english_texts))
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(InputError, match="more than 2 values"):
+        train_prototypes(documents(spark, TRAINING), most_languages=2)

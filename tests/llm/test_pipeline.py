@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -66,6 +67,16 @@ def test_every_stage_takes_effect_and_a_restart_repeats_none(spark, tables, tmp_
     assert corpus_pipeline.run_into(spark, folder, output).count() == len(pieces)
 
 
+def test_a_stop_in_the_middle_of_a_write_needs_no_cleanup(spark, tables, tmp_path, monkeypatch):
+    folder, output = tables(ROWS), str(tmp_path / "output")
+    breaks_midway = spark.range(9).selectExpr("if(id < 8, id, raise_error('made-up failure')) as id")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda *_: breaks_midway)])
+    with pytest.raises(PySparkException):
+        corpus_pipeline.run_into(spark, folder, output)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: docs)])
+    assert corpus_pipeline.run_into(spark, folder, output).count() == len(ROWS)
+
+
 def test_an_unlearned_language_in_a_learned_script_is_dropped(spark, sample, sample_documents):
     # The Finnish sentences and the random letters are made up for the test.
     finnish = (
