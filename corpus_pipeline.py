@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.corpus import read_table
 from lendlake.llm.decontamination import Decontaminator
 from lendlake.llm.jaccard import JaccardJoin
-from lendlake.llm.language import keep_known_languages, learn_thresholds, train_prototypes
+from lendlake.llm.language import keep_known_languages, train_prototypes
 from lendlake.llm.packing import cut_pieces, pack_pieces
 from lendlake.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS
 from lendlake.llm.secret_samples import labelled_samples
@@ -29,8 +29,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document whose own ``lang`` is null is judged like any other, but not learned from.
     """
-    prototypes = train_prototypes(docs)
-    return keep_known_languages(docs, prototypes, thresholds=learn_thresholds(docs, prototypes))
+    return keep_known_languages(docs, train_prototypes(docs))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,15 +74,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Apply the stages, and keep the result of each as ``<output>/<stage>``.
 
-    A restart skips the finished stages. Nothing is overwritten: a folder that a stop left half written is an error
-    until its owner removes it.
+    A restart skips the finished stages. A result takes its name only once it is whole, so a stop needs no cleanup.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs, folder = read_table(spark, sf_dir, "documents"), Folder(spark, output)
     for name, stage in STAGES:
-        folder = f"{output.rstrip('/')}/{name}"
-        if not Folder(spark, folder).has("_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        if not folder.has(name):
+            with folder.creating(name) as pending:
+                stage(spark, docs, sf_dir).write.parquet(pending)
+        docs = spark.read.parquet(f"{folder.url}/{name}")
     return docs
 
 
