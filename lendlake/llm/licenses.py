@@ -103,6 +103,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
 
     Words are runs of anything but ASCII punctuation, controls and spaces. A null or empty text has no words, no
     detections and score 0. Texts of any length are scanned whole; repeated rows and null ids are scanned like others.
+    An empty table gives no rows.
     """
     by_keyword = _by_keyword(standard_rules() if rules is None else rules)
     # Full lower-casing is much faster than that of A-Z alone. It keeps the word count, and can only add keywords.

@@ -119,7 +119,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
         training texts, and the log probability under add-one smoothing with one extra type for unknown words.
 
     A null text is empty, so it is only its end. A null ``trains`` is false. Without training rows a byte costs 8 bits.
-    Repeated rows count and are scored again, and null ids are kept.
+    Repeated rows count and are scored again, and null ids are kept. An empty table gives no rows.
     """
     if not 0 <= depth <= _MOST_DEPTH:
         raise ValueError(f"depth must be from 0 to {_MOST_DEPTH}.")

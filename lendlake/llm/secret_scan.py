@@ -1,8 +1,8 @@
 """Secret scans by character Markov models, on built-in functions alone.
 
 Signatures find the secrets that have a known form. Any other long token is scored by two first-order Markov chains,
-one of random strings and one of ordinary identifiers, and is a secret if the first explains it much better. A token that
-is ordinary as a whole, such as a path, is searched for random stretches between its separators.
+one of random strings and one of ordinary identifiers, and is a secret if the first explains it much better. A token
+that is ordinary as a whole, such as a path, is searched for random stretches between its separators.
 Training shuffles only transition counts, and scanning shuffles nothing.
 """
 
@@ -227,7 +227,8 @@ def scan_secrets(docs: DataFrame, model: SecretModel, signatures: Sequence[Signa
     """One row per row of ``docs`` (doc_id, text): doc_id, and ``secrets`` as :func:`secret_spans` gives them.
 
     A null or empty text has none. Texts of any length are scanned whole; repeated rows and null ids are scanned like
-    others.
+    others, and an empty table gives no rows. A random UUID counts as a secret on purpose: many services hand out keys
+    and session tokens in that form, and nothing in the string tells one from an order number.
     """
     return id_and_text(docs).select("doc_id", secret_spans(F.col("text"), model, signatures).alias("secrets"))
 

@@ -44,7 +44,7 @@ def test_any_batching_gives_the_plain_result(spark, at_any_size, batches):
 
     def line():
         core = f"{'Éé'[rng.randrange(2)]}{int(rng.paretovariate(0.5)):0{rng.choice([38, 39, 40])}}x"
-        return rng.choice(["", " ", "\t\r", "\u00a0"]) + rng.choice([core, core[:-1] + "X", ""]) + rng.choice(["", "\v\f "])
+        return "".join(map(rng.choice, (["", " ", "\t\r", "\u00a0"], [core, core[:-1] + "X", ""], ["", "\v\f "])))
 
     rows = [(doc_id, "\n".join(line() for _ in range(rng.randint(1, 9)))) for doc_id in range(-100, 200)]
     found = outcome(LineDeduplicator(least_length=41, batches=batches).deduplicate(documents(spark, rows)))
