@@ -1,6 +1,14 @@
-"""One shard of an inverted index, and block-max WAND over it (Ding and Suel, 2011), for use inside tasks."""
+"""One shard of an inverted index, and block-max WAND over it (Ding and Suel, 2011), for use inside tasks.
 
+WAND reorders its cursors for every pivot, and the more terms a query has, the fewer postings it can skip. Queries as
+long as whole documents are therefore evaluated by its relative, block-max MaxScore, on whole arrays. Both are exact.
+"""
+
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +25,7 @@ SCORE_UNITS = 2**30
 _DOC_TYPE, _COUNT_TYPE = np.dtype("<u2"), np.dtype("<u4")
 # With one more slice of texts, a shard's documents still fit their type.
 _FULL_SHARD_DOCS = 60_000
+_BLOCK_POSTINGS = 32
 _BLOCK_DOCS = 8
 # A list is long if it holds this share of a shard's documents.
 _LONG_LIST_SHARE = 1 / 16
@@ -88,6 +97,57 @@ class Best:
         self.doc_ids, self.scores = doc_ids[order], scores[order]
 
 
+class Cursor:
+    """A place in a posting list, which is cut into blocks that each know their last document and largest gain."""
+
+    def __init__(self, docs: np.ndarray, gains: np.ndarray):
+        starts = np.arange(0, len(docs), _BLOCK_POSTINGS)
+        self._docs, self._gains, self._place = memoryview(docs), memoryview(gains), 0
+        self._block_ends = [*np.maximum.reduceat(docs, starts).tolist(), math.inf]
+        self._block_maxima = [*np.maximum.reduceat(gains, starts).tolist(), 0.0]
+        self.doc, self.maximum, self.postings_read = self._docs[0], max(self._block_maxima), 1
+
+    @property
+    def gain(self) -> float:
+        return self._gains[self._place]
+
+    def block_of(self, doc: int) -> tuple[float, float]:
+        """The largest gain and the last document of the block that would hold ``doc``. No posting is read."""
+        block = bisect_left(self._block_ends, doc)
+        return self._block_maxima[block], self._block_ends[block]
+
+    def skip_to(self, doc: float) -> None:
+        if self.doc < doc:
+            self._place = bisect_left(self._docs, doc, self._place)
+            self.doc = self._docs[self._place] if self._place < len(self._docs) else math.inf
+            self.postings_read += 1
+
+
+def block_max_wand(cursors: list[Cursor], doc_ids: np.ndarray, best: Best) -> None:
+    """Offer to ``best`` every document that could enter it.
+
+    With the cursors in document order, the pivot is the document of the first at which their maxima add up to the
+    threshold. If the maxima of their blocks there do not, all skip to where the first of these blocks ends.
+    """
+    at, threshold = attrgetter("doc"), best.threshold
+    while cursors := sorted((cursor for cursor in cursors if cursor.doc < math.inf), key=at):
+        enough = bisect_left(list(accumulate(cursor.maximum for cursor in cursors)), threshold)
+        if enough == len(cursors):
+            return
+        pivot = target = cursors[enough].doc
+        front = cursors[: bisect_right(cursors, pivot, key=at)]
+        maxima, ends = zip(*(cursor.block_of(pivot) for cursor in front))
+        if sum(maxima) < threshold:
+            target = min([min(ends) + 1, *map(at, cursors[len(front) :][:1])])
+        elif front[0].doc == pivot:
+            target, score = pivot + 1, sum(cursor.gain for cursor in front)
+            if score >= threshold:
+                best.offer(doc_ids[pivot:target], np.array([score]))
+                threshold = best.threshold
+        for cursor in front:
+            cursor.skip_to(target)
+
+
 class Shard:
     """The posting lists of some terms, with the largest gain of each list, and of each long list in each block.
 
@@ -120,13 +180,22 @@ class Shard:
         self._by_document[self._long_numbers[term_of[in_long]], self._docs[in_long]] = self._gains[in_long]
         self._block_maxima = self._by_document.reshape(-1, blocks, _BLOCK_DOCS).max(axis=2)
 
-    def search(self, query: np.ndarray, best: Best) -> None:
-        """Offer to ``best`` every document that could enter it.
+    def cursors(self, query: np.ndarray) -> list[Cursor]:
+        lists = (slice(start, start + size) for start, size in zip(self._starts[query], self._sizes[query]) if size)
+        return [Cursor(self._docs[postings], self._gains[postings]) for postings in lists]
+
+    def search(self, query: np.ndarray, best: Best, wand_terms: int) -> None:
+        """Offer to ``best`` every document that could enter it."""
+        if len(query) <= wand_terms:
+            block_max_wand(self.cursors(query), self._doc_ids, best)
+        else:
+            self._block_max_score(query, best)
+
+    def _block_max_score(self, query: np.ndarray, best: Best) -> None:
+        """The longest lists, whose maxima stay below the threshold, lag, and all pivots are read off the others.
 
-        WAND adds up the upper bounds of the lists that lag behind, and takes as pivot the next document of the list
-        that lifts their sum to the threshold. The longest lists are those that lag, so here they are set apart once,
-        and all pivots are read off the other lists together. A pivot is scored in full only if the lagging lists'
-        maxima in its block can lift it to the threshold. The most promising go first, to raise it for the rest.
+        A pivot is scored in full only if the lagging lists' maxima in its block can lift it to the threshold. The most
+        promising go first, to raise it for the rest.
         """
         lists = query[np.argsort(-self._sizes[query])]
         reachable = np.cumsum(self._maxima[lists])

@@ -10,7 +10,7 @@ import pytest
 from lendlake.llm.batches import plain_words
 from lendlake.llm.queries import similar_documents
 from lendlake.llm.search import build_index, search, search_documents
-from lendlake.llm.wand import SCORE_UNITS, Best, Bm25, Shard, build_shards
+from lendlake.llm.wand import SCORE_UNITS, Best, Bm25, Shard, block_max_wand, build_shards
 from lendlake.runtime import small_frame
 from tests.llm.helpers import ODD_TEXTS, documents, with_clashes
 
@@ -45,14 +45,15 @@ def queries_of(spark, rows):
     return with_clashes(small_frame(spark, rows, "query_id long, text string"))
 
 
-def test_sharded_search_equals_brute_force(spark, at_any_size, tmp_path):
+@pytest.mark.parametrize("wand_terms", [0, 1000])
+def test_sharded_search_equals_brute_force(spark, at_any_size, tmp_path, wand_terms):
     rng = random.Random(10)
     ties = [zipf_text(rng, 9)] * 25
     docs = list(enumerate([None, "", *ties, *(zipf_text(rng, rng.randint(1, 80)) for _ in range(900))]))
     queries = list(enumerate([None, "", "unheard", docs[2][1], *(zipf_text(rng, n) for n in (1, 2, 3, 5, 9, 60) * 4)]))
     build_index(documents(spark, docs), shard_words=4000).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
-    found = search(index, queries_of(spark, queries), k=7, block_terms=100).collect()
+    found = search(index, queries_of(spark, queries), k=7, block_terms=100, wand_terms=wand_terms).collect()
     assert index.count() > 6 and sorted(map(tuple, found)) == brute_force(docs, queries, 7)
 
 
@@ -61,10 +62,24 @@ def test_pruning_scores_few_of_the_matching_documents():
     texts = [zipf_text(rng, 40) for _ in range(8000)]
     best, terms = Best(5), plain_words(pa.array(["t1 t2 t90"])).values
     for row in build_shards(iter([pa.record_batch({"doc_id": range(8000), "text": texts})]), shard_words=40_000):
-        Shard(row, terms, np.array([0.1, 0.2, 4.0]) * SCORE_UNITS, Bm25(1.2, 0.75, 40)).search(np.arange(3), best)
+        Shard(row, terms, np.array([0.1, 0.2, 4.0]) * SCORE_UNITS, Bm25(1.2, 0.75, 40)).search(np.arange(3), best, 0)
     assert all("t90" in texts[doc_id].split() for doc_id in best.doc_ids) and best.scored < 400
 
 
+@pytest.mark.parametrize(("query", "weights", "share"), [("t1 t2 t90", [0.1, 0.2, 4.0], 0.1), ("t1", [1.0], 0.5)])
+def test_wand_skips_most_postings_even_where_only_block_maxima_can_tell(query, weights, share):
+    rng = random.Random(12)
+    texts = [zipf_text(rng, 40) for _ in range(8000)]
+    (row,) = build_shards(iter([pa.record_batch({"doc_id": range(8000), "text": texts})]), shard_words=10**6)
+    shard = Shard(row, plain_words(pa.array([query])).values, np.array(weights) * SCORE_UNITS, Bm25(1.2, 0.75, 40))
+    places, best, expected = np.arange(len(weights)), Best(5), Best(5)
+    block_max_wand(cursors := shard.cursors(places), row["doc_ids"].flatten().to_numpy(), best)
+    shard.search(places, expected, wand_terms=0)
+    postings = sum(term in text.split() for term in query.split() for text in texts)
+    assert best.doc_ids.tolist() == expected.doc_ids.tolist()
+    assert sum(cursor.postings_read for cursor in cursors) < share * postings
+
+
 def test_odd_rows(spark):
     docs = [*enumerate(ODD_TEXTS), (20, "needle"), (20, "needle"), (None, "needle"), (21, "hay " * 300_000 + "Needle")]
     queries = queries_of(spark, [(1, "NEEDLE!"), (1, "needle"), (None, "needle"), (2, None)])
