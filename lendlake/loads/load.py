@@ -75,8 +75,9 @@ class Load(Warehouse):
             if points_at_it and fact.path in self.draft.tables and not self.table(fact).isEmpty():
                 raise LoadRefused(f"Rebuilding {dimension.name} would change keys that {fact.name} points at.")
 
-    def _write(self, table: Table, rows: DataFrame, layout: Layout) -> StoredTable:
-        rows, checked = layout.distributed(with_computed_columns(rows, table)), self._checked.get(table)
+    def _write(self, table: Table, rows: DataFrame, layout: Layout, is_distributed: bool = False) -> StoredTable:
+        rows, checked = with_computed_columns(rows, table), self._checked.get(table)
+        rows = rows if is_distributed else layout.distributed(rows)
         with nullcontext(rows) if checked is None else requiring_values(table, rows, checked) as watched:
             return self.draft.write(table.path, layout.sorted(watched), layout.partition_by, **layout.write_options)
 
@@ -91,9 +92,12 @@ class Load(Warehouse):
             if name.startswith(summary_name(table, "")):
                 del self.draft.tables[name]
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self.draft.tables[table.path] = self._write(table, rows, layout_of(self.spark, table))
+    def replace(self, table: Table, rows: DataFrame, is_distributed: bool = False) -> None:
+        """Make ``rows`` the whole table.
+
+        :param is_distributed: the rows of each partition are together already, and need no shuffle.
+        """
+        self.draft.tables[table.path] = self._write(table, rows, layout_of(self.spark, table), is_distributed)
         self._opened.pop(table.name, None)
         self.drop_summaries(table)
 

@@ -4,7 +4,9 @@ import atexit
 import re
 import shutil
 import tempfile
+import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
@@ -26,9 +28,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A few folders are listed faster directly than by a Spark job, and years of daily ones without a task for each.
+    # A few dozen folders are listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "48",
     # Loads and streams repeat many plans. These two let them share the generated code instead of recompiling it.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -36,6 +37,10 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting, the values that the open blocks of `session_settings` have displaced.
+_displaced: dict[tuple[int, str], list[str | None]] = defaultdict(list)
+_displacing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to these jobs. Any other session works too; no result depends on the settings."""
@@ -45,18 +50,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the actions and stream starts of a block, and then put back what the caller had."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Change session settings for the actions and stream starts of a block.
+
+    Blocks of several threads may overlap. Whichever ends last puts back what the caller had.
+    """
+    with _displacing:
+        for name, value in settings.items():
+            _displaced[id(spark), name].append(spark.conf.get(name, None))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _displacing:
+            for name in settings:
+                if (value := _displaced[id(spark), name].pop()) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake import tables
+from lendlake.runtime import small_frame
 from lendlake.tables import Table
 
 CUSTOMER_PARTITIONS = 16
 # The column that holds the value of a partitioning expression.
 PART = "part"
+# Lets a join use sides that are already partitioned alike by some of its keys.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+_ROWS_PER_FILE = 4_000_000
 
 # A row group of this size has about a million rows, for which such a filter errs well under once in a hundred. Parquet
 # takes the smallest of the halved sizes that serves the rows at hand.
@@ -64,3 +69,19 @@ def layout_of(spark: SparkSession, table: Table) -> Layout:
         tables.CUSTOMERS: Layout(f"pmod(xxhash64(customer_id), {partitions})", ("customer_id",), ("customer_sk",)),
     }
     return layouts.get(table, Layout())
+
+
+def joined_by_day(rows: DataFrame, additions: DataFrame, key: str) -> DataFrame:
+    """Join fact rows to one row each of ``additions``, in the very shuffle that brings them to their day's files.
+
+    Both sides have ``date_sk``, and ``additions`` only days of the calendar, which bounds the broadcast. A day is cut
+    into as many pieces as it needs files. Write the result under ``JOIN_IN_PLACE``, without distributing it again.
+    """
+    files = additions.groupBy("date_sk").agg(F.ceil(F.count("*") / _ROWS_PER_FILE)).collect()
+    days = small_frame(rows.sparkSession, files, "date_sk bigint, _piece bigint")
+
+    def placed(side: DataFrame) -> DataFrame:
+        pieces = side.join(F.broadcast(days), "date_sk").withColumn("_piece", F.pmod(F.hash(key), "_piece"))
+        return pieces.repartition("date_sk", "_piece")
+
+    return placed(rows).join(placed(additions).hint("merge"), ["date_sk", "_piece", key]).drop("_piece")

@@ -27,9 +27,12 @@ from pyspark.sql.types import StructType
 
 from lendlake.errors import ConcurrentPublish, InputError
 from lendlake.functions import among
+from lendlake.runtime import session_settings
 from lendlake.sources.files import Folder
 from lendlake.sources.layout import PART, partition_column
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class StoredTable(NamedTuple):
     """Parquet folders, the schema to read them with, and the column or expression that they are partitioned by."""
@@ -85,7 +88,9 @@ class Release:
         by_root = groupby(sorted(table.folders), lambda folder: folder.rpartition("/write=")[0])
         scans = (self.spark.read.schema(table.schema).option("basePath", root).parquet(*own) for root, own in by_root)
         is_wanted = F.lit(True) if partitions is None else among(partition_column(table.partition_by), partitions)
-        return reduce(DataFrame.unionByName, scans).where(is_wanted).select(rows.columns)
+        # Spark would start a task for each folder that it lists, and a fact has one or more for every day.
+        with session_settings(self.spark, {_LISTING_TASKS: str(4 * self.spark.sparkContext.defaultParallelism)}):
+            return reduce(DataFrame.unionByName, scans).where(is_wanted).select(rows.columns)
 
     def stored(self, name: str) -> StoredTable:
         if name not in self.tables:

@@ -1,3 +1,5 @@
+import re
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -20,6 +22,7 @@ from lendlake.plans.report_pack import describe_report_pack, finished_reports, r
 from lendlake.plans.retention import compact_tables, unused_folders
 from lendlake.reports import REPORTS
 from lendlake.reports.audits import warehouse_constraint_check
+from lendlake.sources import layout
 from lendlake.sources.catalog import register_tables
 from lendlake.sources.database import Database
 from lendlake.sources.extracts import read_extract
@@ -172,6 +175,23 @@ def test_full_reload_checkpoints_only_the_keys_of_a_fact(spark, extract, monkeyp
     assert {"txn_sk", "snapshot_sk"} <= pinned and not {"txn_id", "amount", "loan_id", "balance"} & pinned
 
 
+def test_full_reload_shuffles_whole_rows_once(spark, as_if_huge, stored, location, read, monkeypatch):
+    plans, write = {}, Draft.write
+
+    def recording(draft, name, rows, *arguments, **options):
+        plans[name] = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        return write(draft, name, rows, *arguments, **options)
+
+    source = stored(fact_transactions=each(txn_sk=range(0, 900, 3), date_sk=[20240110] * 290 + [20240111] * 10))
+    monkeypatch.setattr(Draft, "write", recording)
+    monkeypatch.setattr(layout, "_ROWS_PER_FILE", 20)
+    warehouse_full_reload(spark, source, location)
+    assert len(re.findall(r"\) Exchange\nInput .*amount#", plans[TRANSACTIONS.path])) == 1
+    assert values(read(TRANSACTIONS.path), "txn_sk", "txn_id") == [(key, f"T{key}") for key in range(1, 301)]
+    files = Counter(Path(file).parent.name for file in read(TRANSACTIONS.path).inputFiles())
+    assert files["date_sk=20240110"] > files["date_sk=20240111"] == 1
+
+
 @pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES, 30_000, -1])
 def test_a_retried_payment_ends_alike_at_any_size(spark, stored, extract, location, set_conf, broadcast_bytes):
     def load_payments(source: str) -> None:

@@ -1,4 +1,5 @@
 import shutil
+from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -116,6 +117,15 @@ def test_database_round_trip_in_several_batches(spark):
     assert sorted(database.read(spark, "amounts").collect()) == rows.collect()
 
 
+def test_overlapping_blocks_of_settings_leave_the_session_as_it_was(spark):
+    first, second = (runtime.session_settings(spark, {"spark.lendlake.madeUp": "on"}) for _ in range(2))
+    with ExitStack() as ends_last:
+        with first:
+            ends_last.enter_context(second)
+        assert spark.conf.get("spark.lendlake.madeUp") == "on"
+    assert spark.conf.get("spark.lendlake.madeUp", None) is None
+
+
 def test_scratch_space_is_the_shared_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
