@@ -92,12 +92,14 @@ class Load(Warehouse):
             if name.startswith(summary_name(table, "")):
                 del self.draft.tables[name]
 
-    def replace(self, table: Table, rows: DataFrame, is_distributed: bool = False) -> None:
-        """Make ``rows`` the whole table.
+    def replace(
+        self, table: Table, rows: DataFrame, layout: Layout | None = None, is_distributed: bool = False
+    ) -> None:
+        """Make ``rows`` the whole table, by default in its usual layout.
 
         :param is_distributed: the rows of each partition are together already, and need no shuffle.
         """
-        self.draft.tables[table.path] = self._write(table, rows, layout_of(self.spark, table), is_distributed)
+        self.draft.tables[table.path] = self._write(table, rows, layout or layout_of(self.spark, table), is_distributed)
         self._opened.pop(table.name, None)
         self.drop_summaries(table)
 
