@@ -6,7 +6,7 @@ that of one index over all documents.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from lendlake.llm.batches import Ragged, counted, offsets_of, plain_words, slice
 from lendlake.llm.corpus import texts_for_python
 from lendlake.llm.wand import SCORE_UNITS, SHARD_SCHEMA, Best, Bm25, Shard, build_shards
 from lendlake.operators.joins import lookup, narrowed_to
+from lendlake.operators.ordering import number_rows
 from lendlake.scratch import Scratch
 
 
@@ -49,43 +50,44 @@ def _term_weights(index: DataFrame, terms: DataFrame, documents: int) -> DataFra
     return narrowed_to(lists, terms, "term").groupBy("term").agg((idf * SCORE_UNITS).alias("weight"))
 
 
-def _blocks(weighted: DataFrame, blocks: int) -> DataFrame:
-    """One row per block of whole queries, with their ``entries`` (query_id, term, weight)."""
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-    entries = F.sort_array(F.collect_list(F.struct("query_id", "term", "weight"))).alias("entries")
-    return weighted.groupBy(block).agg(entries)
+def _blocks(terms: DataFrame, size: int) -> Iterator[DataFrame]:
+    """Ranges of whole queries, each with at most ``size`` terms beside those of its first query."""
+    numbered = number_rows(terms.select("query_id", "term"), ["query_id", "term"], "place", start=0)
+    cuts = numbered.where((F.col("place") > 0) & (F.col("place") % size == 0)).select("query_id").collect()
+    from_start = F.lit(True)
+    for cut in sorted({row.query_id for row in cuts}):
+        yield terms.where(from_start & (F.col("query_id") < cut))
+        from_start = F.col("query_id") >= cut
+    yield terms.where(from_start)
 
 
-class _QueryBlock:
-    """The queries of a block in one task, which carries their thresholds from shard to shard."""
-
-    def __init__(self, entries: pa.StructArray, k: int):
-        askers, terms, weights = (field.to_numpy() for field in entries.flatten())
-        self._query_ids, sizes = counted(askers)
-        self._terms, first_entries, places = np.unique(terms, return_index=True, return_inverse=True)
-        self._weights, self._queries = weights[first_entries], Ragged(places, offsets_of(sizes)).rows()
-        self._bests = [Best(k) for _ in self._query_ids]
-
-    def search(self, row: pa.RecordBatch, bm25: Bm25, wand_terms: int) -> None:
-        shard = Shard(row, self._terms, self._weights, bm25)
-        for query, best in zip(self._queries, self._bests):
-            shard.search(query, best, wand_terms)
-
-    def found(self) -> pa.RecordBatch:
-        doc_ids, scores = zip(*((best.doc_ids, best.scores) for best in self._bests))
-        askers = np.repeat(self._query_ids, list(map(len, scores)))
-        return pa.record_batch({"query_id": askers, "doc_id": np.concatenate(doc_ids), "score": np.concatenate(scores)})
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], bm25: Bm25, k: int, wand_terms: int) -> Iterator[pa.RecordBatch]:
-    """Each row is a shard together with a block of queries."""
-    blocks: dict[int, _QueryBlock] = {}
-    for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
-        block = row["block"][0].as_py()
-        if block not in blocks:
-            blocks[block] = _QueryBlock(row["entries"].flatten(), k)
-        blocks[block].search(row, bm25, wand_terms)
-    yield from (block.found() for block in blocks.values())
+def _search_block(
+    index: DataFrame, block: DataFrame, bm25: Bm25, k: int, wand_terms: int, scratch: Scratch
+) -> DataFrame:
+    """Search all shards for one block of queries. A task carries its thresholds from shard to shard."""
+    rows = block.toArrow().sort_by("query_id")
+    query_ids, sizes = counted(rows["query_id"].to_numpy())
+    terms, first_rows, places = np.unique(rows["term"].to_numpy(), return_index=True, return_inverse=True)
+    shared = index.sparkSession.sparkContext.broadcast(
+        (query_ids, places, offsets_of(sizes), terms, rows["weight"].to_numpy()[first_rows])
+    )
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, places, offsets, terms, weights = shared.value
+        queries, bests = Ragged(places, offsets).rows(), [Best(k) for _ in query_ids]
+        for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
+            shard = Shard(row, terms, weights, bm25)
+            for query, best in zip(queries, bests):
+                shard.search(query, best, wand_terms)
+            del shard
+        if bests:
+            found = [np.concatenate([best.doc_ids for best in bests]), np.concatenate([best.scores for best in bests])]
+            askers = np.repeat(query_ids, [len(best.scores) for best in bests])
+            yield pa.record_batch([askers, *found], ["query_id", "doc_id", "score"])
+
+    found = scratch.table(_ranked(index.mapInArrow(search_shards, "query_id long, doc_id long, score double"), k))
+    shared.destroy()
+    return found
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -100,7 +102,7 @@ def search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    block_terms: int = 300_000,
+    block_terms: int = 1_000_000,
     wand_terms: int = 16,
 ) -> DataFrame:
     """The ``k`` best documents for each of ``queries`` (query_id, text): query_id, rank (from 1), doc_id and score.
@@ -110,8 +112,7 @@ def search(
     same query_id are one query, and those without one are left out. An empty index finds nothing.
 
     :param index: a stored result of :func:`build_index`.
-    :param block_terms: queries are stored in blocks of about this many terms. One job brings every block to every
-        shard, each task reading a few of both, so nothing is broadcast.
+    :param block_terms: queries go to the shards in blocks of this many terms and one query, which bounds the broadcast.
     :param wand_terms: longer queries are evaluated by MaxScore; see :mod:`lendlake.llm.wand`. It changes no result.
     """
     if k < 1:
@@ -122,10 +123,9 @@ def search(
         terms = scratch.table(_query_terms(queries))
         weights = scratch.table(_term_weights(index, terms, documents))
         weighted = lookup(terms, weights, "term", spread_by="query_id", how="inner")
-        blocks = scratch.table(_blocks(weighted, terms.count() // block_terms + 1))
-        tiles = index.crossJoin(blocks.hint("shuffle_replicate_nl"))
-        search_tiles = partial(_search_tiles, bm25=bm25, k=k, wand_terms=wand_terms)
-        return scratch.result(_ranked(tiles.mapInArrow(search_tiles, "query_id long, doc_id long, score double"), k))
+        weighted = scratch.table(weighted.select("query_id", "term", "weight"))
+        found = [_search_block(index, block, bm25, k, wand_terms, scratch) for block in _blocks(weighted, block_terms)]
+        return scratch.result(reduce(DataFrame.union, found))
 
 
 def search_documents(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
