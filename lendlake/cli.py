@@ -26,6 +26,7 @@ from lendlake.sources.csv_files import write_csv
 from lendlake.sources.database import Database
 from lendlake.sources.releases import Release
 from lendlake.streaming import LIVE_VIEWS
+from lendlake.streaming.partitioning import PERIODS, Partitioning
 from lendlake.tables import WAREHOUSE
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -176,12 +177,15 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     _option("--inbox", "folder that receives Parquet files", required=True),
     _option("--every", "keep running at this interval, such as '1 minute'"),
     _option("--state-partitions", "how many tasks share the state; fixed by the first run", type=int),
+    _option("--period", "the time that a partition of the view spans; fixed by the first run", choices=PERIODS),
+    _option("--hashes", "how many partitions share the rows without a time; fixed by the first run", type=int),
     _OUTPUT,
     _ROWS,
 )
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a live view current from a feed's inbox."""
-    view = LIVE_VIEWS[args.name](spark, args.output, args.state_partitions)
+    chosen = {name: value for name in ("period", "hashes") if (value := getattr(args, name)) is not None}
+    view = LIVE_VIEWS[args.name](spark, args.output, args.state_partitions, Partitioning(**chosen) if chosen else None)
     view.follow_inbox(args.inbox, args.every).awaitTermination()
     return view.read()
 

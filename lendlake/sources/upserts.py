@@ -7,10 +7,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from lendlake.operators.joins import broadcast_if_small
-from lendlake.sources.layout import Layout
+from lendlake.sources.layout import Layout, partition_column
 from lendlake.sources.releases import Draft, StoredTable, schema_text
 
 
+def _joined(stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    keys = keys.toDF(*(f"_{column}" for column in keys.columns))
+    is_same = reduce(operator.and_, (stored[column[1:]].eqNullSafe(keys[column]) for column in keys.columns))
+    return stored.join(broadcast_if_small(keys), is_same, how)
+
+
+def partitions_holding(draft: Draft, name: str, partitions: Sequence[int], keys: DataFrame) -> list[int]:
+    """Those of ``partitions`` in which one of ``keys`` lies. Only their key columns are read."""
+    if not partitions or name not in draft.tables:
+        return []
+    table = draft.stored(name)
+    column = partition_column(table.partition_by)
+    stored = draft.scan(table._replace(schema=f"{schema_text(keys.schema)}, {column} bigint"), partitions)
+    return [partition for (partition,) in _joined(stored, keys, "left_semi").select(column).distinct().collect()]
+
+
 def upsert(
     draft: Draft, name: str, layout: Layout, partitions: Sequence[int], keys: DataFrame, rows: DataFrame
 ) -> None:
@@ -21,8 +37,6 @@ def upsert(
     table = draft.tables.setdefault(name, StoredTable(schema_text(rows.schema), [], layout.partition_by))
     if not partitions:
         return
-    stored, keys = draft.scan(table, partitions), keys.toDF(*(f"_{column}" for column in keys.columns))
-    is_same = reduce(operator.and_, (stored[column[1:]].eqNullSafe(keys[column]) for column in keys.columns))
-    merged = stored.join(broadcast_if_small(keys), is_same, "left_anti").unionByName(rows)
+    merged = _joined(draft.scan(table, partitions), keys, "left_anti").unionByName(rows)
     written = draft.write(name, layout.sorted(layout.distributed(merged)), layout.partition_by)
     draft.attach(name, written, instead_of=partitions)

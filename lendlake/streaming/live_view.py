@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.runtime import session_settings, shuffle_partitions, small_frame
+from lendlake.sources.files import Folder
 from lendlake.sources.layout import PART, Layout
 from lendlake.sources.releases import Draft, Release
-from lendlake.sources.upserts import upsert
+from lendlake.sources.upserts import partitions_holding, upsert
+from lendlake.streaming.partitioning import Partitioning, settled_partitioning
 from lendlake.tables import Table
 
 # A change names the partition that its row belongs in, and all in which the row may lie now.
@@ -26,9 +29,15 @@ _STATE_STORE = {
 
 
 def store_changes(draft: Draft, name: str, key: Sequence[str], changes: DataFrame) -> None:
-    """Give each key the rows that it has in ``changes``. One whose ``part`` is null only withdraws the stored ones."""
-    partitions = [partition for (partition,) in changes.select(F.explode(PARTS)).distinct().collect()]
-    upsert(draft, name, Layout(PART), partitions, changes.select(*key), changes.where(F.isnotnull(PART)).drop(PARTS))
+    """Give each key the rows that it has in ``changes``. One whose ``part`` is null only withdraws the stored ones.
+
+    A partition is rewritten only if it gains or loses a row, and not because a key once passed through it.
+    """
+    named = changes.select(PART, F.explode(PARTS).alias("named")).groupBy("named")
+    gains_a_row = dict(named.agg(F.bool_or(F.col("named").eqNullSafe(F.col(PART)))).collect())
+    keys, gaining = changes.select(*key), [partition for partition, gains in gains_a_row.items() if gains]
+    losing = partitions_holding(draft, name, list(gains_a_row.keys() - gaining), keys)
+    upsert(draft, name, Layout(PART), gaining + losing, keys, changes.where(F.isnotnull(PART)).drop(PARTS))
 
 
 class LiveView(ABC):
@@ -36,6 +45,7 @@ class LiveView(ABC):
 
     :param state_partitions: how many tasks share the state, by default the session's shuffle partitions. Spark keeps
         the number of the first run.
+    :param partitioning: how finely the stored view is cut. Later runs may leave it out, but cannot change it.
     """
 
     name: ClassVar[str]
@@ -43,10 +53,21 @@ class LiveView(ABC):
     schema: ClassVar[str]
     key: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, location: str, state_partitions: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        state_partitions: int | None = None,
+        partitioning: Partitioning | None = None,
+    ):
         self.spark = spark
         self.location = location
         self._state_partitions = state_partitions or shuffle_partitions(spark)
+        self._wanted_partitioning = partitioning
+
+    @cached_property
+    def _partitioning(self) -> Partitioning:
+        return settled_partitioning(Folder(self.spark, self.location), self._wanted_partitioning)
 
     @abstractmethod
     def _changes(self, feed: DataFrame) -> DataFrame:

@@ -16,17 +16,6 @@ from lendlake.sources.releases import Draft
 from lendlake.streaming.live_view import PARTS, LiveView, store_changes
 from lendlake.streaming.state import changed_rows, gaps_memory, last_per_task, versions_memory
 
-# Rows that have no place in time are spread over this many partitions.
-_HASH_PARTITIONS = 16
-
-
-def _month(moment: str) -> Column:
-    return F.zeroifnull(F.year(moment) * 100 + F.month(moment))
-
-
-def _hashed(*key: Column | str) -> Column:
-    return F.pmod(F.hash(*key), F.lit(_HASH_PARTITIONS))
-
 
 def _placed(rows: DataFrame, partition: Column) -> DataFrame:
     """Changes from rows whose own values decide their partition, and which may be marked ``is_withdrawn``."""
@@ -37,7 +26,7 @@ def _placed(rows: DataFrame, partition: Column) -> DataFrame:
 class PaymentStates(LiveView):
     """Each payment as its highest message has it. A lower message that arrives later overwrites nothing.
 
-    A payment lies in the month in which it occurred. A correction can move it, so its state has every month it named.
+    A payment lies in the period in which it occurred. A correction can move it, so its state has each one it named.
     """
 
     name = "payment_states"
@@ -49,11 +38,11 @@ class PaymentStates(LiveView):
     key = ("txn_id",)
 
     def _changes(self, feed: DataFrame) -> DataFrame:
-        month = _month("occurred_at")
-        message = F.struct("message_id", "occurred_at", "customer_id", "amount", "status", month.alias(PART))
+        period = self._partitioning.by_time("occurred_at")
+        message = F.struct("message_id", "occurred_at", "customer_id", "amount", "status", period.alias(PART))
         return (
             feed.groupBy("txn_id")
-            .agg(F.max_by(message, "message_id").alias("latest"), F.collect_set(month).alias(PARTS))
+            .agg(F.max_by(message, "message_id").alias("latest"), F.collect_set(period).alias(PARTS))
             .select("txn_id", "latest.*", PARTS)
         )
 
@@ -80,13 +69,13 @@ class ChannelHours(LiveView):
             F.zeroifnull(F.sum(F.when(is_success(), F.col("amount")))).cast(MONEY).alias("success_amount"),
             F.max("response_ms").alias("max_response_ms"),
         )
-        return _placed(hours, _month("hour_start"))
+        return _placed(hours, self._partitioning.by_time("hour_start"))
 
 
 class CustomerHistory(LiveView):
     """Type 2 customer history, in which a late change splits or joins versions.
 
-    A closed version lies in the month in which it ended, and the current ones are spread by a hash of the customer.
+    A closed version lies in the period in which it ended, and the current ones are spread by a hash of the customer.
     """
 
     name = "customer_history"
@@ -107,7 +96,8 @@ class CustomerHistory(LiveView):
             F.inline(F.array(F.from_json("value", usable.select(*history.TRACKED).schema))),
             "is_withdrawn",
         )
-        return _placed(versions, F.nvl2("valid_to", _month("valid_to"), _hashed("customer_id")))
+        closed, current = self._partitioning.by_time("valid_to"), self._partitioning.by_hash("customer_id")
+        return _placed(versions, F.nvl2("valid_to", closed, current))
 
 
 class Reactivations(LiveView):
@@ -128,7 +118,7 @@ class Reactivations(LiveView):
             (F.col("day_after") - F.col("day_before")).alias("days_inactive"),
             "is_withdrawn",
         )
-        return _placed(returns, _month("reactivated_on"))
+        return _placed(returns, self._partitioning.by_time("reactivated_on"))
 
 
 class LoanArrears(LiveView):
@@ -136,7 +126,8 @@ class LoanArrears(LiveView):
 
     The state has one row per block of 32 steps, with the movement that stands for each. Ordinary loans end within block
     0. Any other block is stored condensed whenever it changes, and these summaries are merged in ever larger blocks, so
-    a loan of any length is spread over tasks. A loan lies in the month in which it was last heard of.
+    a loan of any length is spread over tasks. Block 0 knows in which partitions its loan has summaries, and a batch
+    reads no others. A loan lies in the period in which it was last heard of.
     """
 
     name = "loan_arrears"
@@ -147,16 +138,24 @@ class LoanArrears(LiveView):
     _SUMMARIES = "further_blocks"
     _BLOCK_BITS, _MERGED_BITS = 5, (16, 24)
 
+    def _summary_partition(self) -> Column:
+        return self._partitioning.by_hash("contract_no", F.shiftright("step_no", self._MERGED_BITS[0]))
+
     def _changes(self, feed: DataFrame) -> DataFrame:
-        # Every movement also visits block 0, which thus comes along with each change of its loan and knows its months.
-        blocks = F.array_distinct(F.array(F.shiftright("step_no", self._BLOCK_BITS), F.lit(0)))
+        # Every movement also visits block 0, which thus comes along with each change of its loan and knows its places.
+        own_block = F.shiftright("step_no", self._BLOCK_BITS)
+        blocks = F.array_distinct(F.array(own_block, F.lit(0)))
         slot = F.col("step_no") - F.shiftleft("block", self._BLOCK_BITS)
         in_slot = (F.when(slot == number, F.col("movement_id")) for number in range(2**self._BLOCK_BITS))
         deltas = F.array(*(F.max_by(F.zeroifnull("dpd_delta"), movement) for movement in in_slot))
         return (
             feed.withColumn("block", F.explode(blocks))
             .groupBy("contract_no", "block")
-            .agg(deltas.alias("deltas"), F.collect_set(_month("received_at")).alias(PARTS))
+            .agg(
+                deltas.alias("deltas"),
+                F.collect_set(self._partitioning.by_time("received_at")).alias(PARTS),
+                F.collect_set(F.when(own_block != 0, self._summary_partition())).alias("summary_parts"),
+            )
         )
 
     def _segments(self, blocks: DataFrame) -> DataFrame:
@@ -166,15 +165,15 @@ class LoanArrears(LiveView):
 
     def _store(self, draft: Draft, changes: DataFrame) -> None:
         loans, further = changes.where(F.col("block") == 0), changes.where(F.col("block") != 0)
-        if further.count():
-            summaries = arrears.condense(self._segments(further), self._BLOCK_BITS)
+        partitions = [partition for (partition,) in loans.select(F.explode("summary_parts")).distinct().collect()]
+        if partitions and further.count():
+            summaries = _placed(arrears.condense(self._segments(further), self._BLOCK_BITS), self._summary_partition())
             summaries = summaries.withColumn("block", F.shiftright("step_no", self._BLOCK_BITS))
-            partition = _hashed("contract_no", F.shiftright("step_no", self._MERGED_BITS[0]))
-            store_changes(draft, self._SUMMARIES, ("contract_no", "block"), _placed(summaries, partition))
+            store_changes(draft, self._SUMMARIES, ("contract_no", "block"), summaries)
 
         segments = self._segments(loans)
-        if self._SUMMARIES in draft.tables:
-            summaries = narrowed_to(draft.read(self._SUMMARIES), loans, "contract_no")
+        if partitions:
+            summaries = narrowed_to(draft.read(self._SUMMARIES, partitions), loans, "contract_no")
             for block_bits in self._MERGED_BITS:
                 summaries = arrears.condense(summaries, block_bits)
             segments = segments.unionByName(summaries)

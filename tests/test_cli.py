@@ -51,8 +51,11 @@ def test_publish_copies_whole_tables(spark, extract):
 def test_stream_catches_up_and_ends(spark, tmp_path, location, capsys):
     (tmp_path / "inbox").mkdir()
     pq.write_table(arrow_table(ARREARS_FEED, [{"dpd_delta": 77}]), tmp_path / "inbox" / "first.parquet")
-    assert main(["stream", "loan_arrears", "--inbox", str(tmp_path / "inbox"), "--output", location]) == 0
+    command = ["stream", "loan_arrears", "--inbox", str(tmp_path / "inbox"), "--output", location]
+    assert main(command) == 0
     assert "77" in capsys.readouterr().out
+    assert main([*command, "--period", "day"]) == 1
+    assert "start a new one" in capsys.readouterr().err
 
 
 def test_an_expected_failure_is_one_line(spark, location, capsys):

@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from lendlake.errors import ConfigurationError
 from lendlake.operators import arrears
 from lendlake.runtime import small_frame
 from lendlake.sources.releases import Draft, Release
 from lendlake.streaming import LIVE_VIEWS, views
+from lendlake.streaming.partitioning import Partitioning
 from lendlake.streaming.state import last_per_task
 from tests.builders import arrow_table, each, values
 from tests.hostile import hostile_rows
@@ -67,6 +69,48 @@ def test_a_batch_rewrites_only_its_months_and_a_read_is_a_plain_scan(spark, loca
     assert not any(step in plan for step in ("Exchange", "Window", "Aggregate", "Join"))
 
 
+def test_a_finely_cut_view_rewrites_single_hours_and_keeps_its_cut(spark, location, after):
+    view = views.PaymentStates(spark, location, partitioning=Partitioning("hour"))
+    after(view, each(occurred_at=["2024-09-08 00:30:00", "2024-09-08 01:30:00", "9999-12-31 23:00:00"]))
+    before, view = folders(view), views.PaymentStates(spark, location)
+    assert after(view, [{"message_id": 4, "occurred_at": "2024-09-08 02:00:00"}], "message_id") == [2, 3, 4]
+    assert sorted(folder.rpartition("=")[2] for folder in before ^ folders(view)) == ["2024090800", "2024090802"]
+    with pytest.raises(ConfigurationError, match="start a new one"):
+        after(views.PaymentStates(spark, location, partitioning=Partitioning("day")), [{}])
+
+
+@pytest.mark.parametrize("settings", [{"period": "week"}, {"hashes": 0}])
+def test_an_impossible_cut_is_refused(settings):
+    with pytest.raises(ConfigurationError):
+        Partitioning(**settings)
+
+
+def test_a_month_that_a_loan_has_left_is_not_rewritten_again(spark, location, after):
+    view = views.LoanArrears(spark, location)
+    after(view, each(contract_no=[1, 2, 1], step_no=[0, 0, 1], received_at=["2024-01-05", "2024-01-05", "2024-02-05"]))
+    (january,) = (folder for folder in folders(view) if folder.endswith("=202401"))
+    march = {"movement_id": 4, "step_no": 2, "received_at": "2024-03-05"}
+    assert after(view, [march], "contract_no", "last_step") == [(1, 2), (2, 0)]
+    assert [folder.rpartition("=")[2] for folder in folders(view) - {january}] == ["202403"]
+
+
+def test_a_batch_reads_only_the_summaries_of_its_own_loans(spark, location, after, monkeypatch):
+    view = views.LoanArrears(spark, location, partitioning=Partitioning(hashes=1000))
+    after(view, each(contract_no=[1, 2, 3], step_no=[40, 40, 40], dpd_delta=[10, 20, 30]))
+    loans_read, narrowed_to = [], views.narrowed_to
+
+    def recording(summaries, *arguments):
+        loans_read.append(values(summaries, "contract_no"))
+        return narrowed_to(summaries, *arguments)
+
+    monkeypatch.setattr(views, "narrowed_to", recording)
+    after(view, [{"movement_id": 4, "contract_no": 4, "step_no": 1, "dpd_delta": 1}])
+    assert loans_read == []
+    early = {"movement_id": 5, "contract_no": 2, "step_no": 1, "dpd_delta": 5}
+    assert after(view, [early], "contract_no", "dpd") == [(1, 10), (2, 25), (3, 30), (4, 1)]
+    assert loans_read == [[2]]
+
+
 def test_a_redelivery_in_a_later_batch_counts_once(spark, location, after):
     view = views.ChannelHours(spark, location)
     rows = each(occurred_at=["2024-09-08 00:30:00"] * 2, channel_id=[None] * 2, status=["success", "failed"])
