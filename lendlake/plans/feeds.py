@@ -16,6 +16,7 @@ from lendlake.runtime import run_together
 from lendlake.sources.extracts import read_extract
 from lendlake.sources.releases import Release
 from lendlake.sources.warehouse import Warehouse
+from lendlake.tables import Table
 
 _SUMMARIZED = ("dim/", "fact/", "quarantine/")
 
@@ -30,15 +31,21 @@ def _load_customers(load: Load, feed: DataFrame) -> None:
     )
 
 
-def _validate(load: Load, before: Warehouse) -> None:
-    """Check all dimensions, and the keys of the added facts, whose values were checked as they were written.
+def _added_rows(load: Load, before: Release, fact: Table) -> DataFrame:
+    """The fact's new rows. They lie in the folders that this load wrote, so no other is opened for them."""
+    stored, earlier = load.draft.stored(fact.path), set(before.stored(fact.path).folders)
+    written = load.draft.scan(stored._replace(folders=[folder for folder in stored.folders if folder not in earlier]))
+    return written.where(F.col(fact.key) >= Warehouse.of_release(before).next_key(fact))
 
-    Faults of older facts are not this load's, and do not block it. Nor does overlong text.
+
+def _validate_keys(load: Load, before: Release) -> None:
+    """Check the keys of all dimensions and of the added facts. Required values were checked as they were written.
+
+    Other faults of older rows are not this load's, and do not block it. Nor does overlong text.
     """
-    added = {fact: load.table(fact).where(F.col(fact.key) >= before.next_key(fact)) for fact in tables.FACTS}
-    rules = [rule for rule in declared_rules(*tables.DIMENSIONS) if rule.name != "max_length"]
-    rules += [rule for rule in declared_rules(*tables.FACTS) if not rule.condition]
-    require_integrity(rules, lambda table: added.get(table, load.table(table)))
+    added = {fact: _added_rows(load, before, fact) for fact in tables.FACTS}
+    rules = [rule for rule in declared_rules(*tables.WAREHOUSE) if not rule.condition]
+    require_integrity(rules, lambda table: added[table] if table.is_fact else load.table(table))
 
 
 def _row_changes(before: Release, after: Release) -> DataFrame:
@@ -68,6 +75,8 @@ def warehouse_build_from_feeds(
     with loading(spark, location, dry_run_from=source, run_id=run_id) as load:
         before = Release(spark, load.draft.location, load.draft.number - 1)
         last_day = date(as_of.year + 1, 12, 31)
+        load.require_values(tables.CALENDAR)
+        load.require_values(tables.CUSTOMERS, F.col("customer_sk") >= load.next_key(tables.CUSTOMERS))
         run_together(
             spark,
             lambda: load.step("calendar", calendar.extend_calendar, calendar.FIRST_DAY, last_day),
@@ -78,5 +87,5 @@ def warehouse_build_from_feeds(
             lambda: load.step("payments", payments.load_payments, messages),
             lambda: load.step("loans", loans.load_loans, contracts, movements, as_of),
         )
-        _validate(load, Warehouse.of_release(before))
+        _validate_keys(load, before)
     return _row_changes(before, load.draft)

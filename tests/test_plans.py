@@ -14,6 +14,7 @@ from lendlake.loads import customers, loans, payments
 from lendlake.loads.load import loading
 from lendlake.operators import constraints, ordering
 from lendlake.operators.joins import BROADCAST_BYTES
+from lendlake.plans import feeds
 from lendlake.plans.creation import create_warehouse
 from lendlake.plans.exports import database_publish, localized_report_export
 from lendlake.plans.feeds import warehouse_build_from_feeds
@@ -268,6 +269,26 @@ def test_feed_load_publishes_nothing_that_breaks_a_constraint(spark, stored, loc
     assert Release(spark, location).number == 1
 
 
+def test_feed_load_finds_a_missing_customer_value_while_it_writes(spark, stored, location, monkeypatch):
+    source = stored(customer_feed=[{"customer_id": "C2"}])
+    monkeypatch.setitem(constraints._FINDERS, "not_null", fail)
+    monkeypatch.setattr(customers, "assigned_risk_level", lambda _: F.lit(None))
+    with pytest.raises(LoadRefused, match=r"published: dim_customer.risk_level breaks not_null in 1 rows$"):
+        warehouse_build_from_feeds(spark, source, location)
+    assert Release(spark, location).number == 1
+
+
+def test_feed_load_checks_keys_in_the_days_that_it_wrote(spark, stored, location):
+    stored(fact_transactions=each(date_sk=[20240110, 20240111, 20240112], customer_sk=[9, 9, 9]))
+    before, orphan = Release(spark, location), {"txn_sk": 4, "date_sk": 20240111, "customer_sk": 8}
+    refusal = r"published: fact_transactions.customer_sk breaks foreign_key in 1 rows$"
+    with pytest.raises(LoadRefused, match=refusal), loading(spark, location) as load:
+        load.append(TRANSACTIONS, frame(spark, TRANSACTIONS, [orphan]))
+        (opened,) = feeds._added_rows(load, before, TRANSACTIONS).inputFiles()
+        feeds._validate_keys(load, before)
+    assert "/date_sk=20240111/" in opened and Release(spark, location).number == before.number
+
+
 def test_report_pack_resumes_on_the_release_it_began_with(spark, stored, extract, location, tmp_path, monkeypatch):
     stored(fact_loans=each(dpd=[1, 2]))
     output, names = str(tmp_path / "pack"), ["channel_profitability", "portfolio_by_dpd"]
