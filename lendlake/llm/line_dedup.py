@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.batches import slices
 from lendlake.llm.corpus import texts_for_python, unwrapped, whole_text, wrapped
 from lendlake.llm.line_index import LineIndex
-from lendlake.operators.joins import lookup, narrowed_to
+from lendlake.operators.joins import lookup
 from lendlake.scratch import Scratch
 
 
@@ -59,17 +59,18 @@ class LineDeduplicator:
             index = LineIndex(docs.sparkSession, scratch.path())
             batches = (lines.where(F.col("batch") == number).drop("batch") for number in range(self.batches))
             repeats = [index.add(str(number), batch) for number, batch in enumerate(batches)]
-            return self._without(docs, reduce(DataFrame.union, repeats), index.repeats(), scratch)
+            return self._without(docs, reduce(DataFrame.union, repeats), index.holders(), scratch)
 
     def deduplicate_batch(self, docs: DataFrame, index: LineIndex, batch: str) -> DataFrame:
         """Like :meth:`deduplicate`, for the next batch of a growing corpus. Earlier batches are not read again.
 
         A line stays with the first batch that held it. It goes from the others once enough documents hold it, those of
-        this batch included. A doc_id must not come in two batches.
+        this batch included. A doc_id must not come in two batches. Running a batch again gives the same result, even
+        after later ones.
         """
         repeats = index.add(batch, self._hashed_lines(docs))
         with Scratch(docs.sparkSession, "line-dedup") as scratch:
-            return self._without(docs, repeats, narrowed_to(index.repeats(), repeats, "line_hash"), scratch)
+            return self._without(docs, repeats, index.holders(batch), scratch)
 
     def _batch_numbers(self, docs: DataFrame) -> Column:
         """Ranges of about equal size. The largest ids come first, so a line is first seen where it is to stay."""
@@ -94,10 +95,9 @@ class LineDeduplicator:
         texts = texts_for_python(docs, _text_hash())
         return texts.mapInArrow(split, "doc_id long, text_hash long, line_no long, line_hash binary")
 
-    def _without(self, docs: DataFrame, repeats: DataFrame, known_repeats: DataFrame, scratch: Scratch) -> DataFrame:
-        """Drop those of ``repeats`` whose line is in enough documents: its owner, and those in ``known_repeats``."""
-        holders = known_repeats.distinct().groupBy("line_hash").count()
-        shared = scratch.table(holders.where(F.col("count") + 1 >= self.least_documents).select("line_hash"))
+    def _without(self, docs: DataFrame, repeats: DataFrame, holders: DataFrame, scratch: Scratch) -> DataFrame:
+        """Drop those of ``repeats`` whose line is in enough documents according to ``holders``."""
+        shared = scratch.table(holders.where(F.col("documents") >= self.least_documents).select("line_hash"))
         losses = scratch.table(
             lookup(repeats, shared, "line_hash", spread_by="doc_id", how="left_semi")
             .groupBy(F.concat_ws("", "doc_id").alias("document"), F.col("text_hash").alias("losing_text"))

@@ -4,23 +4,41 @@ A run is a Parquet table that Spark has bucketed and sorted by hash. A batch is
 then merge-anti-joins every run where it lies, so the runs are neither shuffled nor sorted again. What is left are its
 new lines, which become a run of level 0. When a level is full, its runs are merged into one of the next level. A batch
 thus meets a number of runs, and a hash is rewritten a number of times, that grow with the logarithm of the batches.
+
+The lines that a batch repeats go into a second family of runs, the tallies, with the number of documents that have held
+them so far. These are joined and compacted in the same way, so no batch reads the rows of an earlier one.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.runtime import session_settings, shuffle_partitions
+from lendlake.runtime import run_each, session_settings, shuffle_partitions
 from lendlake.sources.catalog import sql_literal, table_location
 from lendlake.sources.files import Folder
 from lendlake.sources.releases import Draft, StoredTable
 
-_RUN = "line_hash binary, owner bigint"
-_LEVELS, _REPEATS, _BUCKETS = "runs/level-", "repeats/", "_buckets"
+
+class _Family(NamedTuple):
+    """Runs that give each hash a number. Where several hold the same hash, the largest number stands."""
+
+    levels: str
+    number: str
+
+    def table(self, runs: list[str]) -> StoredTable:
+        return StoredTable(f"line_hash binary, {self.number} bigint", runs)
+
+    def merged(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("line_hash").agg(F.max(self.number).alias(self.number))
+
+
+_LINES, _TALLIES = _Family("runs/level-", "owner"), _Family("tallies/level-", "documents")
+_REPEATS, _HOLDERS, _BUCKETS = "repeats/", "holders/", "_buckets"
 # With these, Spark reads a run bucket by bucket and trusts its order.
 _AS_STORED = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
@@ -53,59 +71,73 @@ class LineIndex:
         if _REPEATS + batch not in self._draft.tables:
             draft = Draft(self._spark, self._draft.location)
             with session_settings(self._spark, _AS_STORED):
-                self._compact(draft)
-                owners = self._add_run(draft, 0, self._unseen(draft, lines))
+                run_each(self._spark, lambda family: self._compact(draft, family), (_LINES, _TALLIES))
+                owners = self._scan(self._add_run(draft, _LINES, 0, self._unseen(draft, lines)))
             is_own = (lines["line_hash"] == owners["line_hash"]) & lines["doc_id"].eqNullSafe(owners["owner"])
-            draft.replace(_REPEATS + batch, lines.join(owners, is_own, "left_anti"))
+            repeats = draft.replace(_REPEATS + batch, lines.join(owners, is_own, "left_anti"))
+            with session_settings(self._spark, _AS_STORED):
+                draft.tables[_HOLDERS + batch] = self._add_run(draft, _TALLIES, 0, self._tallied(draft, repeats))
             draft.publish()
             self._draft = draft
         return self._draft.read(_REPEATS + batch)
 
-    def repeats(self) -> DataFrame:
-        """(line_hash, doc_id) for the repeats of all batches."""
-        return self._draft.scan(StoredTable("line_hash binary, doc_id bigint", _folders(self._draft, _REPEATS)))
+    def holders(self, batch: str | None = None) -> DataFrame:
+        """(line_hash, documents) for every repeated line, or for those of one batch as they stood when it was added."""
+        if batch is not None:
+            return self._draft.read(_HOLDERS + batch)
+        return _TALLIES.merged(self._draft.scan(_TALLIES.table(_runs(self._draft, _TALLIES))))
 
     def levels(self) -> list[int]:
-        """How many runs each level holds."""
-        depth = sum(name.startswith(_LEVELS) for name in self._draft.tables)
-        return [len(self._draft.stored(f"{_LEVELS}{level}").folders) for level in range(depth)]
+        """How many runs each level holds, which is the same for lines and tallies."""
+        depth = sum(name.startswith(_LINES.levels) for name in self._draft.tables)
+        return [len(self._draft.stored(f"{_LINES.levels}{level}").folders) for level in range(depth)]
 
     def _unseen(self, draft: Draft, lines: DataFrame) -> DataFrame:
         """Each task reduces its lines first, so one that a third of all documents hold is a row per task."""
         unseen = lines.groupBy("line_hash").agg(F.max("doc_id").alias("owner")).repartition(self._buckets, "line_hash")
-        for run in _folders(draft, _LEVELS):
-            unseen = unseen.join(self._scan([run]).select("line_hash").hint("merge"), "line_hash", "left_anti")
+        for run in _runs(draft, _LINES):
+            seen = self._scan(_LINES.table([run])).select("line_hash")
+            unseen = unseen.join(seen.hint("merge"), "line_hash", "left_anti")
         return unseen
 
-    def _compact(self, draft: Draft) -> None:
+    def _tallied(self, draft: Draft, repeats: DataFrame) -> DataFrame:
+        """The documents that repeat each line, plus those before them. Without a tally that is the owner alone."""
+        tallies = repeats.select("line_hash", "doc_id").distinct().groupBy("line_hash").count()
+        tallies = tallies.repartition(self._buckets, "line_hash").withColumn("before", F.lit(1))
+        for run in _runs(draft, _TALLIES):
+            tallies = tallies.join(self._scan(_TALLIES.table([run])).hint("merge"), "line_hash", "left")
+            tallies = tallies.withColumn("before", F.greatest("before", "documents")).drop("documents")
+        return tallies.select("line_hash", (F.col("before") + F.col("count")).alias("documents"))
+
+    def _compact(self, draft: Draft, family: _Family) -> None:
         for level in count():
-            runs = draft.tables.get(f"{_LEVELS}{level}", StoredTable(_RUN, [])).folders
-            if len(runs) < self._fan_in:
+            runs = draft.tables.get(f"{family.levels}{level}", family.table([]))
+            if len(runs.folders) < self._fan_in:
                 return
-            self._add_run(draft, level + 1, self._scan(runs))
-            draft.tables[f"{_LEVELS}{level}"] = StoredTable(_RUN, [])
-
-    def _add_run(self, draft: Draft, level: int, hashes: DataFrame) -> DataFrame:
-        """Write rows that are already partitioned by bucket, as one sorted file each, and return them as stored."""
-        name = f"{_LEVELS}{level}"
-        run = StoredTable(_RUN, [draft.new_folder(name)])
-        with self._declared(run.folders) as table:
+            self._add_run(draft, family, level + 1, family.merged(self._scan(runs)))
+            draft.tables[f"{family.levels}{level}"] = family.table([])
+
+    def _add_run(self, draft: Draft, family: _Family, level: int, hashes: DataFrame) -> StoredTable:
+        """Write rows that are already partitioned by bucket, as one sorted file each."""
+        name = f"{family.levels}{level}"
+        run = family.table([draft.new_folder(name)])
+        with self._declared(run) as table:
             hashes.write.insertInto(table)
         draft.attach(name, run)
-        return self._scan(run.folders)
+        return run
 
-    def _scan(self, runs: list[str]) -> DataFrame:
+    def _scan(self, runs: StoredTable) -> DataFrame:
         with self._declared(runs) as table:
             return self._spark.table(table)
 
     @contextmanager
-    def _declared(self, runs: list[str]) -> Iterator[str]:
+    def _declared(self, runs: StoredTable) -> Iterator[str]:
         """Spark knows of buckets only through its catalog, so runs are an external table for a moment."""
         table = f"lendlake_runs_{uuid.uuid4().hex}"
         self._spark.sql(
-            f"CREATE TABLE {table} ({_RUN}) USING parquet "
+            f"CREATE TABLE {table} ({runs.schema}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS "
-            f"LOCATION {sql_literal(table_location(self._draft, runs))}"
+            f"LOCATION {sql_literal(table_location(self._draft, runs.folders))}"
         )
         try:
             yield table
@@ -113,5 +145,5 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE {table}")
 
 
-def _folders(draft: Draft, prefix: str) -> list[str]:
-    return [folder for name, table in draft.tables.items() if name.startswith(prefix) for folder in table.folders]
+def _runs(draft: Draft, family: _Family) -> list[str]:
+    return [run for name, level in draft.tables.items() if name.startswith(family.levels) for run in level.folders]

@@ -71,17 +71,28 @@ def test_full_levels_are_merged_and_no_line_is_forgotten(spark, location):
         levels.append(index.levels())
     assert levels == [[1], [2], [1, 1], [2, 1], [1, 0, 1]]
     assert sorted(row.line_hash.decode() for row in repeats.collect()) == list("abcde")
+    holders = {line.decode(): documents for line, documents in index.holders().collect()}
+    assert holders == {"a": 3, "b": 3, "c": 2, "d": 2, "e": 2}
 
 
 def test_runs_are_merged_with_a_batch_where_they_lie(spark, location, monkeypatch):
-    plans, add_run = [], LineIndex._add_run
-    monkeypatch.setattr(LineIndex, "_add_run", lambda *given: plans.append(plan_of(given[-1])) or add_run(*given))
+    plans, add_run = defaultdict(list), LineIndex._add_run
+
+    def recording(index, draft, family, level, hashes):
+        plans[family.number].append(plan_of(hashes))
+        return add_run(index, draft, family, level, hashes)
+
+    monkeypatch.setattr(LineIndex, "_add_run", recording)
     index = LineIndex(spark, location, fan_in=2)
     for batch in range(4):
         index.add(str(batch), hashed(spark, batch, "abc"))
-    _, _, compaction, _, last_batch = plans
+    _, _, compaction, _, last_batch = plans["owner"]
     assert "Exchange" not in compaction
     assert [last_batch.count(step) for step in ("SortMergeJoin", "LeftAnti", "Exchange", "Sort [")] == [2, 2, 1, 1]
+    # A batch's repeats are shuffled twice, to count each document once. Beside them it reads only the two runs.
+    _, _, compaction, _, last_batch = plans["documents"]
+    assert "Exchange" not in compaction
+    assert [last_batch.count(step) for step in ("SortMergeJoin", "FileScan", "Exchange", "Sort [")] == [2, 3, 2, 1]
 
 
 def test_a_growing_corpus_survives_a_stop_and_a_repeated_batch(spark, location, stopped):
@@ -95,6 +106,7 @@ def test_a_growing_corpus_survives_a_stop_and_a_repeated_batch(spark, location,
         cleaned("tuesday", 3)
     assert cleaned("tuesday", 3) == cleaned("tuesday", 3) == []
     assert cleaned("friday", 4, 5) == [4, 5]
+    assert cleaned("tuesday", 3) == []
 
 
 def test_query_matches_its_definition(spark, sample):
