@@ -3,7 +3,8 @@
 Both models grow with the corpus, so neither is broadcast. Documents are hashed into blocks of bounded size. Each block
 lists its distinct words and byte grams with their training counts; the sums of these lists are the models, and each
 block gets back the entries that it asked for. A symbol is listed once per block however frequent it is, and a row is
-in its block once however often it is repeated.
+in its block once however often it is repeated. Entries travel back by way of groups of blocks, so a symbol that every
+block asks for is spread over tasks like any other.
 """
 
 import math
@@ -29,6 +30,9 @@ _END_TOKEN = 0
 _MOST_DEPTH = 6
 # What a row weighs in a block beside its text.
 _ROW_BYTES = 64
+# With blocks of the usual size, 100 TB make some two thousand groups of this many.
+_GROUP_BLOCKS = 4096
+_SYMBOL = ["is_word", "symbol"]
 _SCORES = "key string, n_tokens long, n_known long, unigram_log10 double, n_bytes long, bits double"
 
 
@@ -77,6 +81,12 @@ def _block_vocabularies(blocks: DataFrame, depth: int) -> DataFrame:
     return blocks.groupBy("block").applyInArrow(listed, "is_word boolean, symbol long, count long, block long")
 
 
+def _answers(asked: DataFrame, asking_groups: DataFrame, model: DataFrame) -> DataFrame:
+    """The entry for each row of ``asked``. No join key has more rows than there are groups, or blocks in a group."""
+    per_group = asking_groups.drop("count").join(model, _SYMBOL)
+    return asked.drop("count").join(per_group, [*_SYMBOL, "group"]).drop("group")
+
+
 def _score_blocks(blocks: DataFrame, entries: DataFrame, depth: int) -> DataFrame:
     def score(block: pa.Table, model: pa.Table) -> pa.Table:
         words, grams = (_Entries(model.filter(pc.field("is_word") == is_word)) for is_word in (True, False))
@@ -132,7 +142,9 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
         rows = scratch.table(texts.select("doc_id", "trains", "key", size, serial))
         blocks = _distinct_blocks(texts, rows, block_bytes, scratch)
         asked = scratch.table(_block_vocabularies(blocks, depth))
-        counts = scratch.table(asked.groupBy("is_word", "symbol").agg(F.sum("count").alias("count")))
+        asked, total = asked.withColumn("group", F.expr(f"block div {_GROUP_BLOCKS}")), F.sum("count").alias("count")
+        asking_groups = scratch.table(asked.groupBy(*_SYMBOL, "group").agg(total))
+        counts = scratch.table(asking_groups.groupBy(_SYMBOL).agg(total))
         words, grams = counts.where("is_word"), counts.where(~F.col("is_word"))
 
         tokens, types = words.agg(F.zeroifnull(F.sum("count")), F.count_if(F.col("count") > 0)).first()
@@ -143,7 +155,7 @@ def score_texts(docs: DataFrame, trains: Column, depth: int = 3, block_bytes: in
         model = unigrams.union(scratch.table(lengths).select(F.lit(False), "gram", "bits", F.lit(True)))
         model = model.toDF("is_word", "symbol", "value", "known")
 
-        entries = scratch.table(asked.drop("count").join(model, ["is_word", "symbol"]))
+        entries = scratch.table(_answers(asked, asking_groups, model))
         scored = scratch.table(_score_blocks(blocks, entries, depth))
         scores = lookup(rows, scored, "key", spread_by="serial", how="inner").withColumns(
             {

@@ -96,6 +96,23 @@ def test_a_much_repeated_row_counts_each_time_but_is_in_its_block_once(spark, as
     assert seated == [4]
 
 
+def test_a_symbol_of_every_block_is_split_over_groups(spark, as_if_huge, monkeypatch):
+    largest, answers = [], scoring._answers
+
+    def recording(asked, *arguments):
+        for key in (["is_word", "symbol"], ["is_word", "symbol", "group"]):
+            largest.append(asked.groupBy(key).count().agg(F.max("count")).first()[0])
+        return answers(asked, *arguments)
+
+    monkeypatch.setattr(scoring, "_answers", recording)
+    monkeypatch.setattr(scoring, "_GROUP_BLOCKS", 3)
+    texts = ["ab a", "ab b"] * 20
+    scores = score_texts(documents(spark, enumerate(texts)), F.lit(True), depth=1, block_bytes=64).collect()
+    bits = {text: brute_force_bits(texts, text, 1) for text in set(texts)}
+    assert len(scores) == 40 and all(row.bits == pytest.approx(bits[texts[row.doc_id]]) for row in scores)
+    assert largest[0] > 15 and largest[1] <= 3
+
+
 def test_an_empty_table_has_no_scores(spark):
     assert score_texts(documents(spark, []), F.lit(True)).collect() == []
 
