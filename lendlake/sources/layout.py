@@ -5,6 +5,7 @@ partitions, and a correction rewrites one day. The customer dimension is partiti
 keeps all versions of a customer together. Within a file, rows are in customer order, and ids have Bloom filters.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +23,10 @@ JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 _ROWS_PER_FILE = 4_000_000
 
-# A row group of this size has about a million rows, for which such a filter errs well under once in a hundred. Parquet
-# takes the smallest of the halved sizes that serves the rows at hand.
-_BLOOM_FILTERS = {
-    "parquet.block.size": str(32 * 2**20),
-    "parquet.bloom.filter.max.bytes": str(2 * 2**20),
-    "parquet.bloom.filter.adaptive.enabled": "true",
-}
+# A row group of this size has about a million rows. With two bytes a row, a filter errs well under once in a hundred.
+# Parquet fills a filter of each halved size, and keeps the smallest that serves the rows at hand.
+_BLOOM_FILTERS = {"parquet.block.size": str(32 * 2**20), "parquet.bloom.filter.adaptive.enabled": "true"}
+_LEAST_FILTER_BYTES, _MOST_FILTER_BYTES = 2**12, 2**21
 _PER_SEARCHED_COLUMN = {"parquet.bloom.filter.enabled": "true", "parquet.bloom.filter.candidates.number": "12"}
 
 
@@ -37,11 +35,15 @@ def partition_column(partition_by: str) -> str:
 
 
 class Layout(NamedTuple):
-    """``partition_by`` is a column or a SQL expression of whole numbers. ``searched`` columns get Bloom filters."""
+    """``partition_by`` is a column or a SQL expression of whole numbers. ``searched`` columns get Bloom filters.
+
+    Where files are known to be small, ``file_rows`` spares each of them the filters that it could not fill.
+    """
 
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     searched: tuple[str, ...] = ()
+    file_rows: int = _ROWS_PER_FILE
 
     def distributed(self, rows: DataFrame) -> DataFrame:
         """Rebalancing splits a large partition over tasks and lets small ones share a task, so files come out even."""
@@ -57,7 +59,8 @@ class Layout(NamedTuple):
     @property
     def write_options(self) -> dict[str, str]:
         own = {f"{option}#{name}": value for name in self.searched for option, value in _PER_SEARCHED_COLUMN.items()}
-        return _BLOOM_FILTERS | own if own else {}
+        size = min(max(2 << self.file_rows.bit_length(), _LEAST_FILTER_BYTES), _MOST_FILTER_BYTES)
+        return _BLOOM_FILTERS | {"parquet.bloom.filter.max.bytes": str(size)} | own if own else {}
 
 
 def layout_of(spark: SparkSession, table: Table) -> Layout:
@@ -71,17 +74,29 @@ def layout_of(spark: SparkSession, table: Table) -> Layout:
     return layouts.get(table, Layout())
 
 
-def joined_by_day(rows: DataFrame, additions: DataFrame, key: str) -> DataFrame:
-    """Join fact rows to one row each of ``additions``, in the very shuffle that brings them to their day's files.
+class DayFiles:
+    """The files into which fact rows are about to be written. A day is cut into as many as it needs.
 
-    Both sides have ``date_sk``, and ``additions`` only days of the calendar, which bounds the broadcast. A day is cut
-    into as many pieces as it needs files. Write the result under ``JOIN_IN_PLACE``, without distributing it again.
+    :param keys: the ``key`` and ``date_sk`` of every row. They name only days of the calendar, which bounds what is
+        collected and broadcast here.
     """
-    files = additions.groupBy("date_sk").agg(F.ceil(F.count("*") / _ROWS_PER_FILE)).collect()
-    days = small_frame(rows.sparkSession, files, "date_sk bigint, _piece bigint")
-
-    def placed(side: DataFrame) -> DataFrame:
-        pieces = side.join(F.broadcast(days), "date_sk").withColumn("_piece", F.pmod(F.hash(key), "_piece"))
-        return pieces.repartition("date_sk", "_piece")
 
-    return placed(rows).join(placed(additions).hint("merge"), ["date_sk", "_piece", key]).drop("_piece")
+    def __init__(self, keys: DataFrame, key: str):
+        sizes = dict(keys.groupBy("date_sk").count().collect())
+        files = [(day, math.ceil(rows / _ROWS_PER_FILE)) for day, rows in sizes.items()]
+        self.most_rows = max(sizes.values(), default=0)
+        self._key, self._days = key, small_frame(keys.sparkSession, files, "date_sk bigint, _piece bigint")
+
+    def _placed(self, side: DataFrame) -> DataFrame:
+        pieces = side.join(F.broadcast(self._days), "date_sk").withColumn("_piece", F.pmod(F.hash(self._key), "_piece"))
+        return pieces.repartition("date_sk", "_piece").hint("merge")
+
+    def joined(self, rows: DataFrame, required: DataFrame, optional: DataFrame) -> DataFrame:
+        """Join fact rows by day and key, in the very shuffle that brings them to their files.
+
+        A row stays if ``required`` has a match for it. Write the result under ``JOIN_IN_PLACE``, without distributing
+        it again.
+        """
+        on = ["date_sk", "_piece", self._key]
+        kept = self._placed(rows).join(self._placed(required), on)
+        return kept.join(self._placed(optional), on, "left").drop("_piece")
