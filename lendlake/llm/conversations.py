@@ -101,6 +101,22 @@ class ConversationRepair:
         null role or text is empty, and the rows with a null conv_id are one conversation. A repeated row is a
         duplicate. Texts and conversations of any length count whole, and an empty table gives no rows.
         """
+        short, long = self._chunked(conversations)
+        return self._traced(short if long is None else short.unionByName(long))
+
+    def report(self, conversations: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+        """:func:`summarize` of :meth:`edits`. Short conversations are summed up in the task that repaired them.
+
+        :param expected: conversations (conv_id) to report even if they have no message: with zeros and no edits.
+        """
+        short, long = self._chunked(conversations)
+        summaries = _summarize_in_place(self._traced(short))
+        if long is not None:
+            summaries = summaries.union(summarize(self._traced(long)))
+        return summaries if expected is None else summaries.unionByName(_absent(expected, conversations))
+
+    def _chunked(self, conversations: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The messages of the short conversations, each of which lies in one partition, and those of any long ones."""
         conv_id = F.col("conv_id").cast("long")
         messages = conversations.select(
             F.concat_ws("", conv_id).alias("conversation"),
@@ -113,9 +129,9 @@ class ConversationRepair:
         with Scratch(conversations.sparkSession, "conversations") as scratch:
             long = scratch.table(sizes.where(F.col("count") > self.chunk_messages).select("conversation"))
             if long.isEmpty():
-                return self._traced(_single_chunks(messages))
+                return _single_chunks(messages), None
             short = _single_chunks(all_but(messages, scratch.result(long), "conversation"))
-            return self._traced(short.unionByName(self._stitched_chunks(messages, long, scratch)))
+            return short, self._stitched_chunks(messages, long, scratch)
 
     def _stitched_chunks(self, messages: DataFrame, long: DataFrame, scratch: Scratch) -> DataFrame:
         """The messages of long conversations, in the shape of :func:`_single_chunks`."""
@@ -172,8 +188,6 @@ def _summary(conv_id: int | None, edits: Iterable[tuple]) -> dict:
     counts, audit, transcript = Counter(), bytearray(), hashlib.sha256()
     last_turn = last_initial = None
     for _, edit, cost, fault, turn, initial, line in edits:
-        if edit is None:
-            continue
         audit += edit.encode()
         counts["cost"] += cost
         counts[fault] += 1
@@ -190,17 +204,8 @@ def _summary(conv_id: int | None, edits: Iterable[tuple]) -> dict:
     return {name: counts[name] for name in _SUMMARY.names} | named
 
 
-def summarize(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
-    """One row per conversation of :meth:`ConversationRepair.edits`.
-
-    The columns are conv_id; gaps, the turn numbers that are missing between its first and last; the number of messages
-    with each fault; illegal, the neighbours whose roles could not follow each other; cost; audit, the initials of the
-    edits; and repaired_sha256, the hash of the repaired ``role:text`` lines.
-
-    SHA-256 cannot be computed in parts, so the messages of a conversation stream past one task, a batch at a time.
-
-    :param expected: conversations (conv_id) to report even if they have no message: with zeros and no edits.
-    """
+def _summarize_in_place(edits: DataFrame) -> DataFrame:
+    """:func:`summarize`, for edits of which no conversation spans two partitions."""
 
     def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
@@ -212,7 +217,26 @@ def summarize(edits: DataFrame, expected: DataFrame | None = None) -> DataFrame:
     initial = F.left("old_role", F.lit(1)).alias("initial")
     line = F.concat("role", F.lit(":"), "text").cast("binary").alias("line")
     rows = edits.select("conv_id", "edit", "cost", "fault", "turn", initial, line, "position")
-    if expected is not None:
-        rows = rows.unionByName(expected.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
-    in_order = rows.repartition("conv_id").sortWithinPartitions("conv_id", "position").drop("position")
+    in_order = rows.sortWithinPartitions("conv_id", "position").drop("position")
     return in_order.mapInArrow(summaries, from_arrow_schema(_SUMMARY))
+
+
+def _absent(expected: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The summaries of the expected conversations that have no message."""
+    conv_id = F.col("conv_id").cast("long")
+    present = conversations.select(conv_id.alias("present")).distinct()
+    ids = expected.select(conv_id).distinct().join(present, conv_id.eqNullSafe(F.col("present")), "left_anti")
+    nothing, (_, *figures) = _summary(None, ()), from_arrow_schema(_SUMMARY)
+    return ids.withColumns({figure.name: F.lit(nothing[figure.name]).cast(figure.dataType) for figure in figures})
+
+
+def summarize(edits: DataFrame) -> DataFrame:
+    """One row per conversation of :meth:`ConversationRepair.edits`, which may have been stored in between.
+
+    The columns are conv_id; gaps, the turn numbers that are missing between its first and last; the number of messages
+    with each fault; illegal, the neighbours whose roles could not follow each other; cost; audit, the initials of the
+    edits; and repaired_sha256, the hash of the repaired ``role:text`` lines.
+
+    SHA-256 cannot be computed in parts, so the messages of a conversation stream past one task, a batch at a time.
+    """
+    return _summarize_in_place(edits.repartition("conv_id"))

@@ -13,7 +13,7 @@ from lendlake.llm.conversations import ConversationRepair, summarize
 from lendlake.llm.queries import conversation_edits
 from lendlake.llm.viterbi import AT_END, START, EditCosts, Lattice
 from lendlake.runtime import small_frame
-from tests.llm.helpers import ODD_TEXTS, with_clashes
+from tests.llm.helpers import ODD_TEXTS, by_id, plan_of, with_clashes
 from tests.llm.plain_repair import summaries
 
 ROLES = ("user", "assistant")
@@ -24,7 +24,8 @@ def messages(spark, rows):
 
 
 def summarized(spark, rows, **settings):
-    return {row[0]: row[1:] for row in summarize(ConversationRepair(**settings).edits(messages(spark, rows))).collect()}
+    report = ConversationRepair(**settings).report(messages(spark, rows))
+    return {conv_id: row[1:] for conv_id, row in by_id(report, "conv_id").items()}
 
 
 def every_repair(symbols, costs, initials="", insertions=0):
@@ -113,7 +114,24 @@ def test_an_expected_conversation_without_messages(spark):
     edits = ConversationRepair().edits(messages(spark, []))
     assert edits.collect() == summarize(edits).collect() == []
     expected = small_frame(spark, [(4,), (4,)], "conv_id int")
-    assert summarize(edits, expected).collect() == [(4, 0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())]
+    report = ConversationRepair().report(messages(spark, []), expected)
+    assert report.collect() == [(4, 0, 0, 0, 0, 0, 0, "", hashlib.sha256().hexdigest())]
+
+
+def test_an_expected_conversation_with_messages_is_reported_once(spark):
+    given = messages(spark, [(None, 0, "user", "Hi."), (1, 0, "user", "Hi."), (1, 1, "assistant", "Hello.")])
+    expected = small_frame(spark, [(None,), (1,), (2,)], "conv_id int")
+    report = by_id(ConversationRepair().report(given, expected), "conv_id")
+    assert {conv_id: row.audit for conv_id, row in report.items()} == {None: "KI", 1: "KK", 2: ""}
+
+
+def test_a_report_shuffles_short_conversations_once(spark, as_if_huge, tmp_path):
+    rows = [(conv_id, turn, ROLES[turn % 3 % 2], f"{turn % 5}.") for conv_id in range(40) for turn in range(7)]
+    messages(spark, rows).write.parquet(str(tmp_path / "chats"))
+    stored, repair = spark.read.parquet(str(tmp_path / "chats")), ConversationRepair()
+    report = repair.report(stored)
+    assert plan_of(report).count("Exchange") == 1
+    assert by_id(report, "conv_id") == by_id(summarize(repair.edits(stored).repartition(5)), "conv_id")
 
 
 def test_every_conversation_of_the_sample_ends_up_well_formed(spark, sample):
