@@ -76,10 +76,16 @@ class LiveView(ABC):
     def _store(self, draft: Draft, changes: DataFrame) -> None:
         store_changes(draft, self.name, self.key, changes)
 
+    def _completed(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with any columns of the view that follow from them."""
+        return stored
+
     def read(self) -> DataFrame:
         """The view as of the last finished batch."""
         release, nothing = Release(self.spark, self.location), small_frame(self.spark, [], self.schema)
-        return release.read(self.name).select(nothing.columns) if self.name in release.tables else nothing
+        if self.name not in release.tables:
+            return nothing
+        return self._completed(release.read(self.name)).select(nothing.columns)
 
     def _publish(self, draft: Draft, changes: DataFrame) -> None:
         """A batch shows wholly or not at all. After a stop Spark repeats it from the earlier state, to the same end."""

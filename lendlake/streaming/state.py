@@ -79,7 +79,7 @@ def changed_rows(events: DataFrame, memory: Memory) -> DataFrame:
 
 
 def versions_memory() -> Memory:
-    """From events (day, sequence, value), the runs of days with one value. Each day's highest sequence stands.
+    """From events (day, sequence, value), the days on which the value changes. Each day's highest sequence stands.
 
     One record a day is kept even if it changes nothing, since a late event may land just before it.
     """
@@ -88,12 +88,10 @@ def versions_memory() -> Memory:
         return list({record[0]: record for record in sorted([*days, *events])}.values())
 
     def rows(days: list[tuple]) -> set[tuple]:
-        starts = [(day, value) for (*_, before), (day, _, value) in pairwise([(None,), *days]) if value != before]
-        closed = {(day, next_day - 1, False, value) for (day, value), (next_day, _) in pairwise(starts)}
-        return closed | {(day, day, True, value) for day, value in starts[-1:]}
+        return {(day, value) for (*_, before), (day, _, value) in pairwise([(None,), *days]) if value != before}
 
     state_schema = "days array<int>, sequences array<long>, values array<string>"
-    return Memory(state_schema, absorb, "first_day int, last_day int, is_current boolean, value string", rows)
+    return Memory(state_schema, absorb, "first_day int, value string", rows)
 
 
 def gaps_memory(least_gap: int) -> Memory:

@@ -1,6 +1,6 @@
 """The live views. Their results do not depend on arrival order, batch boundaries or restarts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake import tables
@@ -75,7 +75,8 @@ class ChannelHours(LiveView):
 class CustomerHistory(LiveView):
     """Type 2 customer history, in which a late change splits or joins versions.
 
-    A closed version lies in the period in which it ended, and the current ones are spread by a hash of the customer.
+    A version is stored without its end, in the period in which it starts, and :meth:`read` ends it where the next one
+    starts. Closing versions of any age thus rewrites none of them, and a batch touches only the periods of its changes.
     """
 
     name = "customer_history"
@@ -91,13 +92,15 @@ class CustomerHistory(LiveView):
         versions = changed_rows(events, versions_memory()).select(
             "customer_id",
             F.date_from_unix_date("first_day").alias("valid_from"),
-            F.when(~F.col("is_current"), F.date_from_unix_date("last_day")).alias("valid_to"),
-            "is_current",
             F.inline(F.array(F.from_json("value", usable.select(*history.TRACKED).schema))),
             "is_withdrawn",
         )
-        closed, current = self._partitioning.by_time("valid_to"), self._partitioning.by_hash("customer_id")
-        return _placed(versions, F.nvl2("valid_to", closed, current))
+        return _placed(versions, self._partitioning.by_time("valid_from"))
+
+    def _completed(self, stored: DataFrame) -> DataFrame:
+        """A customer starts at most one version a day, which bounds the window."""
+        next_start = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+        return stored.withColumn("valid_to", F.date_sub(next_start, 1)).withColumn("is_current", F.isnull("valid_to"))
 
 
 class Reactivations(LiveView):

@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 from itertools import count
 
 import numpy as np
@@ -122,13 +123,29 @@ def test_a_late_change_splits_and_joins_versions(spark, location, after):
     view, late = views.CustomerHistory(spark, location), {"effective_on": "2024-02-01"}
     first = each(effective_on=["2023-01-01", "2024-01-01", "2024-03-01"], credit_score=[None, 700, 700])
     assert after(view, first, "valid_to") == [None, "2023-12-31"]
-    (settled,) = (folder for folder in folders(view) if folder.endswith("=202312"))
+    (settled,) = (folder for folder in folders(view) if folder.endswith("=202301"))
     split = after(view, [late | {"change_id": 4, "segment": "new"}], "valid_to")
     assert split == [None, "2023-12-31", "2024-01-31", "2024-02-29"]
     assert after(view, [late | {"change_id": 5}], "valid_to") == [None, "2023-12-31"]
     assert settled in folders(view)
 
 
+def test_changing_every_customer_reads_and_rewrites_no_earlier_period(spark, location, after, monkeypatch):
+    view, customers = views.CustomerHistory(spark, location), [f"C{number}" for number in range(120)]
+    after(view, each(customer_id=customers, effective_on=[f"2023-{1 + number % 12:02}-05" for number in range(120)]))
+    before, periods_read, scan = folders(view), [], Draft.scan
+
+    def recording(draft, table, partitions):
+        periods_read.extend(partitions)
+        return scan(draft, table, partitions)
+
+    monkeypatch.setattr(Draft, "scan", recording)
+    change = {"effective_on": "2024-06-01", "segment": "dormant"}
+    changes = [change | {"change_id": 200 + number, "customer_id": name} for number, name in enumerate(customers)]
+    assert Counter(after(view, changes, "valid_to", "is_current")) == {("2024-05-31", False): 120, (None, True): 120}
+    assert periods_read == [202406] and [folder[-6:] for folder in before ^ folders(view)] == ["202406"]
+
+
 def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, after):
     view = views.Reactivations(spark, location)
     assert after(view, each(occurred_at=["2024-01-01", "2024-05-01"]), "days_inactive") == [121]
