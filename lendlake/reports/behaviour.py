@@ -11,7 +11,7 @@ from lendlake.functions.dates import REPORTING_DAY, age_in_years, month_number,
 from lendlake.functions.payments import is_success
 from lendlake.functions.text import full_name
 from lendlake.operators.activity import REACTIVATION_GAP_DAYS, activity_blocks, returns_after_gap, rfm_by_version
-from lendlake.operators.joins import join_catalog, join_for_sums, lookup
+from lendlake.operators.joins import broadcast_or_shuffled, join_catalog, join_for_sums, lookup
 from lendlake.operators.ordering import with_tiles
 from lendlake.operators.picking import earliest_snapshots, last_per_key, latest_snapshots
 from lendlake.reports.presentation import present
@@ -19,9 +19,13 @@ from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
 from lendlake.tables import TRANSACTIONS
 
 
+def _names(warehouse: Warehouse) -> DataFrame:
+    return broadcast_or_shuffled(warehouse.customers.select("customer_sk", full_name()))
+
+
 def _rfm_segments(warehouse: Warehouse, as_of: date, direction: int) -> DataFrame:
     measures = rfm_by_version(warehouse.dated(warehouse.successful_transactions, "cal_date"), as_of)
-    customers = warehouse.customers.select("customer_sk", full_name()).join(measures, "customer_sk")
+    customers = _names(warehouse).join(measures, "customer_sk")
     scores = {
         "r_score": F.col("recency"),
         "f_score": F.col("frequency") * direction,
@@ -53,7 +57,7 @@ def cohort_retention(spark: SparkSession, source: Source, max_months: int = 12)
         warehouse.dated(warehouse.successful_transactions, month_number("cal_date").alias("month"))
         .select("customer_sk", "month")
         .distinct()
-        .join(members, "customer_sk")
+        .join(broadcast_or_shuffled(members), "customer_sk")
         .groupBy("cohort", (F.col("month") - F.col("cohort")).alias("month_offset"))
         .agg(F.count("*").alias("active_customers"))
         .where(F.col("month_offset").between(0, max_months))
@@ -86,7 +90,7 @@ def churn_risk(spark: SparkSession, source: Source, min_txns: int = 2, streak: i
         .groupBy("customer_sk")
         .agg(month_start(F.max("month")).alias("streak_month"))
     )
-    return last_runs.join(warehouse.customers, "customer_sk").select("customer_sk", full_name(), "streak_month")
+    return last_runs.join(_names(warehouse), "customer_sk").select("customer_sk", "full_name", "streak_month")
 
 
 def churn_risk_corrected(spark: SparkSession, source: Source, min_txns: int = 2, streak: int = 3) -> DataFrame:
@@ -105,8 +109,8 @@ def churn_risk_corrected(spark: SparkSession, source: Source, min_txns: int = 2,
         .where((F.col("active_months") == streak) & (F.col("next_month_txns") < min_txns))
         .where(F.col("month") < month_number(F.lit(last_day)))
     )
-    return broken_runs.join(warehouse.customers, "customer_sk").select(
-        "customer_sk", month_start("month").alias("streak_month"), full_name(), "next_month_txns"
+    return broken_runs.join(_names(warehouse), "customer_sk").select(
+        "customer_sk", month_start("month").alias("streak_month"), "full_name", "next_month_txns"
     )
 
 

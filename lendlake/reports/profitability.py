@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lendlake.functions import first_match
 from lendlake.functions.arithmetic import FINE_MONEY, percent_change, ratio, rounded_percent_change, total, whole_mean
 from lendlake.functions.payments import SUCCESS
-from lendlake.operators.joins import join_catalog, join_for_sums, lookup
+from lendlake.operators.joins import broadcast_or_shuffled, join_catalog, join_for_sums, lookup, shuffled
 from lendlake.operators.ordering import rank_within
 from lendlake.operators.picking import latest_snapshots
 from lendlake.sources.warehouse import Source, Warehouse, open_warehouse
@@ -87,7 +87,8 @@ def _lifetime_values(warehouse: Warehouse, loans: DataFrame, how: str) -> DataFr
     interest = loans.groupBy("customer_sk").agg(F.sum("accrued_interest").cast(FINE_MONEY).alias("interest"))
     current = warehouse.current_customers.select("customer_sk", "segment")
     values = (
-        current.join(commission.join(interest, "customer_sk", how), "customer_sk")
+        broadcast_or_shuffled(current)
+        .join(commission.join(shuffled(interest), "customer_sk", how), "customer_sk")
         .withColumns({"commission": F.zeroifnull("commission"), "interest": F.zeroifnull("interest")})
         .withColumn("ltv", (F.col("commission") + F.col("interest")).cast(FINE_MONEY))
     )
