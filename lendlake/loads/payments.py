@@ -232,6 +232,7 @@ def _outdated(transactions: DataFrame, statuses: DataFrame, feed: DataFrame) ->
         where=F.col("status") != F.col("old_status"),
         how="inner",
         spread_by="txn_sk",
+        skew_of=stored,
     )
 
 

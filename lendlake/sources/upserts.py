@@ -37,6 +37,7 @@ def upsert(
     table = draft.tables.setdefault(name, StoredTable(schema_text(rows.schema), [], layout.partition_by))
     if not partitions:
         return
-    merged = _joined(draft.scan(table, partitions), keys, "left_anti").unionByName(rows)
+    stored = draft.scan(table, partitions)
+    merged = (_joined(stored, keys, "left_anti") if table.folders else stored).unionByName(rows)
     written = draft.write(name, layout.sorted(layout.distributed(merged)), layout.partition_by)
     draft.attach(name, written, instead_of=partitions)
