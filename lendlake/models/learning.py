@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.runtime import checkpoint
+from lendlake.scratch import Scratch
 from lendlake.sources.files import Folder
 
 TRAIN = "train"
@@ -40,6 +41,15 @@ def fitted(
     return model
 
 
+def _without_summary(spark: SparkSession, model: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as saved. Its training summary holds the session, which tasks cannot be sent after an observation."""
+    if not model.hasSummary:
+        return model
+    with Scratch(spark, "model") as scratch:
+        model.save(path := scratch.path())
+        return LogisticRegressionModel.load(path)
+
+
 def with_probability(
     examples: DataFrame,
     numbers: Mapping[str, Column],
@@ -66,4 +76,5 @@ def with_probability(
     model = fitted(stages, training_rows(examples), F.count("*") > 0, model_folder)
     if model is None:
         return examples.withColumn("probability", F.lit(0.5))
+    model = PipelineModel([*model.stages[:-1], _without_summary(examples.sparkSession, model.stages[-1])])
     return model.transform(examples).withColumn("probability", vector_to_array(F.col("chances"))[1])

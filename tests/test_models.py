@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendlake import Warehouse, open_warehouse, tables
@@ -121,3 +122,10 @@ def test_poor_data_still_gets_finite_scores(spark, tmp_path, name, data):
     scores = [row[-1] for row in MODELS[name](spark, write_extract(tmp_path, **_POOR_DATA[data])).collect()]
     assert bool(scores) == (data != "none")
     assert np.isfinite(np.array(scores, dtype=float)).all()
+
+
+def test_scoring_works_in_a_session_that_has_observed_rows(spark):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    examples = spark.range(20).selectExpr("id", "double(id >= 10) as label", "'train' as data_split")
+    scored = with_probability(examples, {"size": F.col("id")}).select("label", "probability").collect()
+    assert [round(row.probability) for row in scored] == [row.label for row in scored]
