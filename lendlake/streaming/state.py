Find reactivations with Spark's own streaming aggregation

Symptom: stream_reactivations spent nine tenths of its CPU in Python, for a few date comparisons per customer.
Evidence: on 0.02 GB it took 6040 CPU s a GB (Python 5501, JVM 510, GC 19); the three stages that build pandas frames for every customer took 125 of 132 task seconds.
Fix: a built-in aggregation keeps each customer's distinct active days, and gaps are looked for only around the days of the batch. Returns that are stored already rewrite nothing. The state has a new shape, so a running view must be started anew.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2308 -> 938 s, shuffle 0.05 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11526 -> 1813 s, shuffle 0.36 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 3.22 GB, longest task 34 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2260 -> 896 s, shuffle 0.05 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.51 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
@@ -56,11 +57,46 @@ class Memory(NamedTuple):
     rows: Callable[[list[tuple]], set[tuple]]
 
 
-def changed_rows(events: DataFrame, memory: Memory) -> DataFrame:
+class DayMemory(NamedTuple):
+    """A key's distinct days are remembered. As none replaces another, Spark's own aggregation can keep them.
+
+    :param changes: given the sorted days and the first and last that a batch brought, the array of rows that the batch
+        may have added or, with ``is_withdrawn``, taken away.
+    """
+
+    changes: Callable[[Column, Column, Column], Column]
+
+
+def changed_rows(events: DataFrame, memory: Memory | DayMemory) -> DataFrame:
     """The rows that each batch adds to the view, and with ``is_withdrawn`` those that it takes away.
 
-    The first column of ``events`` is the key. Rows that stay as they are do not show, however long its past.
+    The first column of ``events`` is the key. Rows that stay as they are do not show, however long its past. Only a
+    :class:`DayMemory` may repeat some, or withdraw some that were never added, around the days of the batch.
     """
+    return _collected(events, memory) if isinstance(memory, DayMemory) else _absorbed(events, memory)
+
+
+def _collected(events: DataFrame, memory: DayMemory) -> DataFrame:
+    """Beside its days, a key keeps the first and the last that its latest batch brought."""
+    # In a stream this is the start of the batch, which Spark logs and uses again if it has to repeat the batch.
+    this_batch = F.current_timestamp()
+    key, day = events.columns
+    stamped = events.withColumn("batch", this_batch)
+    known = stamped.groupBy(key).agg(
+        F.sort_array(F.collect_set(day)).alias("days"),
+        F.max(F.struct("batch", (-F.col(day)).alias("negated"))).alias("first"),
+        F.max(F.struct("batch", F.col(day).alias("day"))).alias("last"),
+    )
+    # If the clock was set back, another batch looks like the latest, and any day may be new.
+    is_latest = F.col("last.batch") == this_batch
+    first = F.when(is_latest, -F.col("first.negated")).otherwise(F.array_min("days"))
+    last = F.when(is_latest, F.col("last.day")).otherwise(F.array_max("days"))
+    touched = known.select(key, "days", first.alias("first"), last.alias("last"))
+    return touched.select(key, F.inline(memory.changes(F.col("days"), F.col("first"), F.col("last"))))
+
+
+def _absorbed(events: DataFrame, memory: Memory) -> DataFrame:
+    """Python is called once for each key of a batch, which costs far more than the work on its records."""
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         records = earlier = list(zip(*state.get)) if state.exists else []
@@ -94,19 +130,22 @@ def versions_memory() -> Memory:
     return Memory(state_schema, absorb, "first_day int, value string", rows)
 
 
-def gaps_memory(least_gap: int) -> Memory:
-    """From events (day), the gaps of ``least_gap`` days or more. Only the ends of the spells between them are kept."""
+def gaps_memory(least_gap: int) -> DayMemory:
+    """From events (day), the gaps of ``least_gap`` days or more. The days in use bound what is kept of a key."""
+
+    def changes(days: Column, first: Column, last: Column) -> Column:
+        # No gap that the batch has closed can reach back beyond the last day before it.
+        settled = F.coalesce(F.get(days, F.array_position(days, first).cast("int") - 2), first)
+
+        def step_to(day: Column, place: Column) -> Column:
+            before = F.get(days, place - 1)
+            is_short = day - before < least_gap
+            return F.struct(before.alias("day_before"), day.alias("day_after"), is_short.alias("is_withdrawn"))
 
-    def absorb(spells: list[tuple], events: Iterable[tuple]) -> list[tuple]:
-        merged = []
-        for first, last in sorted([*spells, *((day, day) for (day,) in events)]):
-            if merged and first - merged[-1][1] < least_gap:
-                merged[-1] = merged[-1][0], max(merged[-1][1], last)
-            else:
-                merged.append((first, last))
-        return merged
+        def may_have_changed(step: Column) -> Column:
+            return (step["day_before"] <= last) & (step["day_after"] >= first)
 
-    def rows(spells: list[tuple]) -> set[tuple]:
-        return {(last, first) for (_, last), (first, _) in pairwise(spells)}
+        steps = F.filter(F.transform(days, step_to), may_have_changed)
+        return F.filter(steps, lambda step: step["day_after"] - settled >= least_gap)
 
-    return Memory("first_days array<int>, last_days array<int>", absorb, "day_before int, day_after int", rows)
+    return DayMemory(changes)

@@ -10,7 +10,7 @@ from lendlake.functions.dates import hour_start
 from lendlake.functions.payments import FAILED, is_success
 from lendlake.operators import arrears, history
 from lendlake.operators.activity import REACTIVATION_GAP_DAYS
-from lendlake.operators.joins import narrowed_to
+from lendlake.operators.joins import broadcast_or_shuffled, narrowed_to
 from lendlake.sources.layout import PART
 from lendlake.sources.releases import Draft
 from lendlake.streaming.live_view import PARTS, LiveView, store_changes
@@ -123,6 +123,14 @@ class Reactivations(LiveView):
         )
         return _placed(returns, self._partitioning.by_time("reactivated_on"))
 
+    def _store(self, draft: Draft, changes: DataFrame) -> None:
+        """A return that is stored just so already must not have its period rewritten."""
+        if self.name in draft.tables:
+            periods = [period for (period,) in changes.select(PART).dropna().distinct().collect()]
+            stored = draft.read(self.name, periods)
+            changes = changes.join(broadcast_or_shuffled(stored), stored.columns, "left_anti")
+        super()._store(draft, changes)
+
 
 class LoanArrears(LiveView):
     """Each loan's days past due and whether it is written off, which a late correction can undo.

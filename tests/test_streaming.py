@@ -1,7 +1,8 @@
 import os
 import random
 from collections import Counter
-from itertools import count
+from datetime import date, timedelta
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +155,46 @@ def test_a_late_payment_corrects_and_then_withdraws_a_return(spark, location, af
     assert after(view, [{"customer_id": "C2"}]) == []
 
 
+def test_returns_are_found_without_calling_python_for_each_customer(spark, tmp_path, location, capsys):
+    view, inbox = views.Reactivations(spark, location), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table(view.feed, [{}]), inbox / "0.parquet")
+    query = view.follow_inbox(str(inbox))
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "InPandas" not in plan
+
+
+def test_repeated_and_unusable_payments_rewrite_no_return(spark, location, after):
+    view, days = views.Reactivations(spark, location), ["2023-01-01", "2023-04-01", "2023-06-29", "2023-12-01"]
+    returns = [("C1", "2023-04-01", "2023-01-01", 90), ("C1", "2023-12-01", "2023-06-29", 155)]
+    assert after(view, each(customer_id=["C1"] * 8, occurred_at=days * 2)) == returns
+    before = folders(view)
+    odd = [
+        *each(customer_id=[None] * 4, occurred_at=days),
+        *each(customer_id=["C1"] * 5, occurred_at=[*days, None]),
+        {"customer_id": "C1", "occurred_at": "2023-02-01", "status": None},
+        {"customer_id": "C1", "occurred_at": "2023-12-02"},
+        {"customer_id": "", "occurred_at": "2023-02-01"},
+    ]
+    assert after(view, odd) == returns and after(view, []) == returns and folders(view) == before
+    again_and_late = each(customer_id=["C1"] * 2, occurred_at=["2023-04-01", "2023-03-01"])
+    assert after(view, again_and_late) == returns[1:] and folders(view) < before
+
+
+def test_returns_follow_scattered_batches_even_if_the_clock_is_set_back(spark, location, after, monkeypatch):
+    view, rng, active = views.Reactivations(spark, location), random.Random(3), set()
+    for second in (10, 30, 20, 40):
+        monkeypatch.setattr(F, "current_timestamp", lambda second=second: F.timestamp_seconds(F.lit(second)))
+        batch = [(f"C{rng.randrange(150)}", date(2023, 1, 1) + timedelta(15 * rng.randrange(50))) for _ in range(300)]
+        active.update(batch)
+        steps = ((name, day, before) for (other, before), (name, day) in pairwise(sorted(active)) if name == other)
+        returns = [(name, str(day), str(before), (day - before).days) for name, day, before in steps]
+        payments = [{"customer_id": name, "occurred_at": str(day)} for name, day in batch]
+        assert after(view, payments) == [row for row in returns if row[-1] >= 90]
+
+
 def test_a_hot_key_leaves_each_task_as_one_row_a_day(spark):
     events = spark.range(90_000, numPartitions=3).selectExpr("'hot' as key", "id % 10 as day", "id")
     thinned = values(last_per_task(events, ["key", "day"], "id"), "id")
