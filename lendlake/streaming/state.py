Build fewer pandas columns per customer in the history stream

Symptom: stream_customer_history spent nine tenths of its CPU in Python, mostly building and merging tiny pandas frames.
Evidence: on 0.005 GB it took 163 CPU s (Python 145, JVM 16.7, GC 0.7); the three stages that convert four columns for every customer took 160 of 169 task seconds.
Fix: a change reaches Python as one JSON column beside its key, and result rows leave in a frame that needs no type inference. The state is unchanged, still one record per customer and day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2385 -> 1604 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 13918 -> 7237 s, shuffle 0.73 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.62 GB, longest task 32 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 2432 -> 1516 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -1,5 +1,6 @@
 """State by key, for views in which a late row splits, joins or withdraws its neighbours."""
 
+import json
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -47,7 +48,7 @@ def last_per_task(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 class Memory(NamedTuple):
     """What is remembered of a key, as a list of records that are stored with one array per field.
 
-    :param absorb: the records after further events.
+    :param absorb: the records after further events, whose fields are whole numbers or texts.
     :param rows: the rows that the key has in the view, given its records.
     """
 
@@ -96,21 +97,26 @@ def _collected(events: DataFrame, memory: DayMemory) -> DataFrame:
 
 
 def _absorbed(events: DataFrame, memory: Memory) -> DataFrame:
-    """Python is called once for each key of a batch, which costs far more than the work on its records."""
+    """Spark builds and merges pandas frames for each key, at a cost per column that dwarfs the work on its records.
+
+    Each event therefore arrives as a single JSON text, and rows leave in a frame whose types pandas need not infer.
+    """
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         records = earlier = list(zip(*state.get)) if state.exists else []
         for frame in frames:
-            records = memory.absorb(records, (tuple(event[1:]) for event in frame.to_numpy().tolist()))
+            records = memory.absorb(records, (tuple(json.loads(event).values()) for _, event in frame.to_numpy()))
         if records != earlier:
             state.update(tuple(map(list, zip(*records))))
         before, after = memory.rows(earlier), memory.rows(records)
         if before != after:
-            yield pd.DataFrame([(*key, *row, row in before) for row in before ^ after], columns=columns)
+            changes = np.array([(*key, *row, row in before) for row in before ^ after], dtype=object)
+            yield pd.DataFrame(changes, columns=columns, dtype=object)
 
     name, kind = events.dtypes[0]
     schema = StructType.fromDDL(f"{name} {kind}, {memory.row_schema}, is_withdrawn boolean")
-    keyed, columns = events.groupBy(name), schema.names
+    text = F.to_json(F.struct(*events.columns[1:]), {"ignoreNullFields": "false"})
+    keyed, columns = events.select(name, text.alias("event")).groupBy(name), pd.Index(schema.names)
     return keyed.applyInPandasWithState(update, schema, memory.state_schema, "update", GroupStateTimeout.NoTimeout)
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from lendlake.errors import ConfigurationError
@@ -131,6 +132,34 @@ def test_a_late_change_splits_and_joins_versions(spark, location, after):
     assert settled in folders(view)
 
 
+def test_a_change_reaches_pandas_as_one_column_beside_its_key(spark, location, after, monkeypatch):
+    widths, apply = [], GroupedData.applyInPandasWithState
+
+    def recording(keyed, *arguments):
+        widths.append(len(keyed._df.columns))
+        return apply(keyed, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", recording)
+    assert after(views.CustomerHistory(spark, location), [{}], "is_current") == [True] and widths == [2]
+
+
+def test_odd_and_repeated_changes_keep_their_values(spark, location, after):
+    # The segment is made up for the test, of characters that JSON has to escape.
+    view, segment, huge = views.CustomerHistory(spark, location), 'a"\\\n\x00ñ😀', 2**62
+    changes = each(
+        change_id=[huge + 1, 1, 2, 3, 4],
+        customer_id=["", "C1", "C1", "C1", "C1"],
+        effective_on=["2024-01-01", "1960-01-01", None, "2024-01-01", "2024-02-01"],
+        segment=[segment, "", "new", None, ""],
+        credit_score=[None, 1000, 700, 700, 950],
+    )
+    versions = [("", "2024-01-01", None, True, segment, None), ("C1", "1960-01-01", None, True, "", 950)]
+    assert after(view, changes * 2) == versions
+    before, overtaken = folders(view), changes[0] | {"change_id": huge, "segment": "new"}
+    assert after(view, [overtaken, *changes[1:]]) == versions and after(view, []) == versions
+    assert folders(view) == before
+
+
 def test_changing_every_customer_reads_and_rewrites_no_earlier_period(spark, location, after, monkeypatch):
     view, customers = views.CustomerHistory(spark, location), [f"C{number}" for number in range(120)]
     after(view, each(customer_id=customers, effective_on=[f"2023-{1 + number % 12:02}-05" for number in range(120)]))
