@@ -104,8 +104,13 @@ class Load(Warehouse):
         self.drop_summaries(table)
 
     def partitions_of(self, table: Table, rows: DataFrame) -> list[int]:
-        """The partitions of the table in which these rows belong. They need only the column that decides it."""
-        partition = self.draft.stored(table.path).partition_by or "0"
+        """The partitions of the table in which these rows belong. They need only the column that decides it.
+
+        A table that is not partitioned is a single one, so the first row settles the answer.
+        """
+        partition = self.draft.stored(table.path).partition_by
+        if not partition:
+            return [] if rows.isEmpty() else [0]
         return [value for (value,) in rows.selectExpr(partition).distinct().collect() if value is not None]
 
     def rows_in(self, table: Table, partitions: Sequence[int]) -> DataFrame:

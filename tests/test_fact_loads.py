@@ -6,6 +6,7 @@ from lendlake.errors import LoadRefused
 from lendlake.loads.calendar import calendar_extend
 from lendlake.loads.customers import customer_dimension_merge
 from lendlake.loads.first_events import first_event_flags
+from lendlake.loads.load import loading
 from lendlake.loads.loans import loan_contract_intake, loan_fact_load, loan_snapshot_build
 from lendlake.loads.merchants import merchant_dimension_build
 from lendlake.loads.payments import (
@@ -102,6 +103,22 @@ def test_a_replay_releases_what_the_dimensions_now_cover(spark, stored, location
         assert fact == [(1, "T1", False), (2, "earliest", True), (3, "later", False)]
 
 
+def test_each_task_stops_early_once_a_table_without_partitions_is_touched(spark, extract):
+    rows = spark.range(400_000, numPartitions=4).where("assert_true(id % 100000 < 5000, 'read too far') is null")
+    with loading(spark, None, dry_run_from=extract()) as load:
+        assert load.partitions_of(TRANSACTIONS, rows.selectExpr("id as date_sk")) == [0]
+
+
+@pytest.mark.parametrize("is_partitioned", [False, True])
+def test_partitions_of_null_repeated_and_no_days(spark, extract, is_partitioned):
+    days = spark.sql("select explode(array(null, 20240101L, 20240101L)) as date_sk")
+    with loading(spark, None, dry_run_from=extract(fact_transactions=[{}])) as load:
+        if is_partitioned:
+            load.replace(TRANSACTIONS, load.transactions)
+        found = [load.partitions_of(TRANSACTIONS, days.where(kept)) for kept in ("true", "date_sk is null", "false")]
+    assert found == ([[20240101], [], []] if is_partitioned else [[0], [0], []])
+
+
 def test_payments_find_their_merchant_after_it_got_a_new_id(spark, stored, location):
     source = stored(payment_feed=[{}])
     merchant_dimension_build(spark, source, location)
